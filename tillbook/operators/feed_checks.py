@@ -1,0 +1,85 @@
+"""What a staged feed would do to the warehouse, beyond passing or failing the rules."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillbook.functions.dates import utc_date
+from tillbook.functions.parsing import parse_date
+from tillbook.functions.text import names_where
+from tillbook.operators.enrich import type_staged_orders
+from tillbook.operators.incremental import order_ids
+from tillbook.operators.quality import valid_rows
+from tillbook.operators.skew import lookup_join
+from tillbook.operators.summaries import by_dimension
+from tillbook.schemas import LABEL_COLUMNS, ORDER_COLUMNS, ORDER_DETAILS
+from tillbook.sources.scratch import materialize
+
+
+def late_arrivals(feed: DataFrame, grace_days: int = 1) -> DataFrame:
+    """Per batch, how long after their date its orders arrive and how many days they touch."""
+    dated = feed.select("batch_id", "received_at", parse_date(F.col("order_date")).alias("day"))
+    lag = F.datediff(utc_date(F.col("received_at")), "day")
+    return dated.groupBy("batch_id").agg(
+        F.count("day").alias("dated_rows"),
+        F.count_if(F.col("day").isNull()).alias("undated_rows"),
+        F.count_if(lag > grace_days).alias("late_rows"),
+        F.count_if(lag < 0).alias("future_rows"),
+        F.max(lag).alias("max_lag_days"),
+        F.count_distinct("day").alias("days_touched"),
+    )
+
+
+def mix_drift(feed: DataFrame, facts: DataFrame) -> DataFrame:
+    """How far each batch's mix of categories, stores and payment methods is from history.
+
+    ``distance`` is the total variation distance between the two sets of shares, and
+    ``unseen_values`` counts the labels that history lacks.
+    """
+    batch = _label_counts(feed, ["batch_id"]).withColumn(
+        "share", F.col("rows") / F.sum("rows").over(Window.partitionBy("batch_id", "dimension"))
+    )
+    history = _label_counts(facts, []).toDF("past_dimension", "past_member", "past_rows")
+    same_label = (F.col("dimension") == F.col("past_dimension")) & F.col("member").eqNullSafe(
+        F.col("past_member")
+    )
+    past_total = facts.count()
+    past_rows = F.coalesce("past_rows", F.lit(0))
+    on_batch_labels = F.sum(F.abs(F.col("share") - past_rows / max(past_total, 1)))
+    # Labels that the batch lacks differ by their whole share, which is what history has left.
+    on_other_labels = (past_total - F.sum(past_rows)) / max(past_total, 1)
+    return (
+        batch.join(history, same_label, "left")
+        .groupBy("batch_id", "dimension")
+        .agg(
+            F.least((on_batch_labels + on_other_labels) / 2, F.lit(1.0)).alias("distance"),
+            F.count_if(F.col("member").isNotNull() & (past_rows == 0)).alias("unseen_values"),
+        )
+    )
+
+
+def _label_counts(orders: DataFrame, by: list[str]) -> DataFrame:
+    labels = by_dimension(orders, LABEL_COLUMNS, by)
+    return labels.groupBy(*by, "dimension", "member").agg(F.count("*").alias("rows"))
+
+
+def skipped_changes(feed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Valid staged rows that re-send a stored order with a value none of its stored rows has.
+
+    An insert-only load skips these corrections. Both sides are compared as (order, column, value)
+    cells, so an order with many rows on both sides never multiplies them.
+    """
+    sent = type_staged_orders(valid_rows(feed))
+    stored = materialize(
+        lookup_join(facts.select(*ORDER_COLUMNS), order_ids(feed), ["order_id"], "left_semi")
+    )
+    resent = lookup_join(sent, order_ids(stored), ["order_id"], "left_semi")
+
+    row = ["row_id", "batch_id", "order_id"]
+    stored_cells = by_dimension(stored, ORDER_DETAILS, ["order_id"]).distinct()
+    changed_cells = lookup_join(
+        by_dimension(resent, ORDER_DETAILS, row), stored_cells, stored_cells.columns, "left_anti"
+    )
+    changed = {name: F.bool_or(F.col("dimension") == name) for name in ORDER_DETAILS}
+    return changed_cells.groupBy(*row).agg(names_where(changed).alias("changed_columns"))

@@ -1,0 +1,67 @@
+"""Keep a key that holds a large share of the rows from landing in a single task.
+
+Aggregations need no help, since Spark combines each key before it shuffles. Joins and windows do.
+Adaptive execution does not split a skewed join whose other side is an aggregate, and that is the
+shape of nearly every join here.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS_SETTING = "spark.tillbook.hotKeyRows"
+DEFAULT_HOT_ROWS = 100_000
+
+# Any key outside the hottest thousand holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys with very many ``rows``; ``None`` if there are none.
+
+    The keys are found in a sample. That decides only the route a row takes, never the result.
+    """
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    expected = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    fingerprint = F.xxhash64(*keys)
+    hottest = (
+        rows.select(*keys)
+        .sample(expected / hot_rows, seed=0)
+        .groupBy(fingerprint)
+        .count()
+        .where(F.col("count") >= expected)
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return fingerprint.isin([row[0] for row in hottest]) if hottest else None
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` that has one row per key.
+
+    ``how`` is inner, left, left_semi or left_anti. Spark broadcasts a small lookup by itself.
+    With a large one, ordinary keys are shuffled, while the rows of hot keys stay where they are
+    and receive their at most one thousand lookup rows by broadcast.
+    """
+    keys = list(keys)
+    is_hot = None if _fits_broadcast(lookup) else hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.join(lookup, keys, how)
+    ordinary = rows.where(~is_hot).join(lookup, keys, how)
+    # The test hashes the keys, so the lookup's must have the same types as those of the rows.
+    retyped = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    hot = rows.where(is_hot).join(F.broadcast(retyped.where(is_hot)), keys, how)
+    return ordinary.unionByName(hot)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the planner sizes ``table`` within ``spark.sql.autoBroadcastJoinThreshold``."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(plan.stats().sizeInBytes())) <= settings.autoBroadcastJoinThreshold()
