@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillbook.functions import parsing
 from tillbook.functions.money import order_amounts
@@ -71,18 +70,3 @@ def price_staged_orders(feed: DataFrame) -> DataFrame:
 def flag_conforming(orders: DataFrame) -> DataFrame:
     """Add ``conforms``: whether the row fills all the fact table's required columns."""
     return orders.withColumn("conforms", all_present(FACT_COLUMNS))
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast the columns of ``schema``. A null in a required one fails the job.
-
-    Parquet readers treat every column as nullable, so this is where the requirement is enforced.
-    """
-
-    def conformed(field: StructField) -> Column:
-        value = F.col(field.name).cast(field.dataType)
-        if not field.nullable:
-            value = F.coalesce(value, F.raise_error(f"required column {field.name} is null"))
-        return value.alias(field.name)
-
-    return rows.select(*map(conformed, schema))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tillbook.operators.enrich import conform
 from tillbook.operators.incremental import unseen_staged_orders
 from tillbook.operators.summaries import dimension_totals, rolled_up, stack, summarize, unstack
 from tillbook.schemas import DAILY_SALES, FEED_FACT_SCHEMA, SUMMARIES, TOTALS_SCHEMA, required
+from tillbook.session import side_by_side
 from tillbook.sources.scratch import staged
-from tillbook.sources.tables import BatchLog
+from tillbook.sources.tables import BatchLog, VersionedTable, conform
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -22,12 +24,11 @@ def refresh_summaries(facts: DataFrame, warehouse: Warehouse) -> None:
     job before any of them is touched.
     """
     with staged(conform(dimension_totals(facts), TOTALS_SCHEMA)) as totals:
-        is_empty = totals.isEmpty()
-        for summary in SUMMARIES:
-            if is_empty:
-                warehouse.summary(summary).create_if_absent()
-            else:
-                warehouse.summary(summary).replace(unstack(totals, summary))
+        if totals.isEmpty():
+            writes = [warehouse.summary(each).create_if_absent for each in SUMMARIES]
+        else:
+            writes = [partial(warehouse.summary(s).replace, unstack(totals, s)) for s in SUMMARIES]
+        side_by_side(warehouse.spark, *writes)
 
 
 def stored_summaries(warehouse: Warehouse) -> DataFrame:
@@ -46,12 +47,12 @@ class RunningDailySummary:
 
     def __init__(self, warehouse: Warehouse):
         folder = warehouse.root / "running_daily_sales"
-        self.versions = BatchLog(folder / "versions", self.SCHEMA)
+        self.versions = VersionedTable(folder / "versions", self.SCHEMA)
         self.added = BatchLog(folder / "added_orders", FEED_FACT_SCHEMA)
 
     def read(self) -> DataFrame:
         """The current summary; ``added_orders`` tells how many of a day's orders were folded in."""
-        return self.versions.read_latest()
+        return self.versions.read()
 
     def start(self, facts: DataFrame) -> None:
         """Store the summary of ``facts`` as the first version, unless there is one already."""

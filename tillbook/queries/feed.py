@@ -8,6 +8,7 @@ from tillbook.operators import enrich, feed_checks, incremental, quality, versio
 from tillbook.queries import shared_sql as sql
 from tillbook.schemas import FACT_SCHEMA, LABEL_COLUMNS, ORDER_DETAILS
 from tillbook.sources.datasets import order_facts, order_feed
+from tillbook.sources.tables import conform
 
 
 def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +25,7 @@ FROM ({sql.priced_feed("readable")})"""
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete staged orders as the fact table's writer takes them: its columns and types."""
-    return enrich.conform(enriched_sales(spark, data_dir).where("conforms"), FACT_SCHEMA)
+    return conform(enriched_sales(spark, data_dir).where("conforms"), FACT_SCHEMA)
 
 
 CONFORM_SCHEMA_SQL = f"SELECT {sql.FACTS} FROM ({ENRICHED_SALES_SQL}) WHERE conforms"

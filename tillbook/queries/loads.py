@@ -12,15 +12,15 @@ from tillbook.plans.gate import admit_batches
 from tillbook.plans.load import audit_table, load_orders
 from tillbook.plans.ungated_load import load_without_gate
 from tillbook.queries import shared_sql as sql
-from tillbook.queries.workspace import empty_warehouse, landing_folder, warehouse_copy
+from tillbook.queries.workspace import empty_warehouse, ready_to_load, warehouse_copy
 from tillbook.schemas import FACT_COLUMNS, FEED_SCHEMA
 from tillbook.sources.datasets import flat_orders, order_facts, order_feed
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the gated load of all order files."""
-    warehouse = warehouse_copy(spark, data_dir)
-    load_orders(spark, landing_folder(spark, data_dir), warehouse.root.path)
+    source, warehouse = ready_to_load(spark, data_dir)
+    load_orders(spark, source, warehouse.root.path)
     return warehouse.facts.read()
 
 
@@ -29,8 +29,8 @@ INCREMENTAL_LOAD_SQL = f"WITH {sql.GATED_LOAD} SELECT * FROM loaded"
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit row that the gated load stores for each order file."""
-    warehouse = warehouse_copy(spark, data_dir)
-    load_orders(spark, landing_folder(spark, data_dir), warehouse.root.path)
+    source, warehouse = ready_to_load(spark, data_dir)
+    load_orders(spark, source, warehouse.root.path)
     return audit_table(warehouse).read().select(
         "file_id",
         "source_records",
@@ -46,8 +46,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ungated_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading all order files without the quality gate appends."""
-    target = warehouse_copy(spark, data_dir).root.path
-    return load_without_gate(spark, landing_folder(spark, data_dir), target).appended
+    source, warehouse = ready_to_load(spark, data_dir)
+    return load_without_gate(spark, source, warehouse.root.path).appended
 
 
 UNGATED_APPEND_LOAD_SQL = f"""

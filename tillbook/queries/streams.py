@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.queries import shared_sql as sql
-from tillbook.queries.workspace import landing_folder, warehouse_copy
+from tillbook.queries.workspace import ready_to_load
 from tillbook.sources.datasets import order_facts
 from tillbook.sources.scratch import scratch_folder
 from tillbook.streaming.file_load import FileLoad, arriving_files
@@ -21,8 +21,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the gated load appends as it picks up order files from a watched folder."""
-    source, table = landing_folder(spark, data_dir), warehouse_copy(spark, data_dir).facts
-    job = FileLoad(spark, scratch_folder(spark, "stream"), source, table)
+    source, warehouse = ready_to_load(spark, data_dir)
+    job = FileLoad(spark, scratch_folder(spark, "stream"), source, warehouse.facts)
     return job.catch_up(arriving_files(spark, source))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.session import side_by_side
 from tillbook.sources import datasets
 from tillbook.sources.landing import land_files
 from tillbook.sources.order_files import OrderFile, list_order_files, read_orders
@@ -31,6 +32,14 @@ def landing_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def ready_to_load(spark: SparkSession, data_dir: str) -> tuple[str, Warehouse]:
+    """A fresh ``landing_folder`` and a ``warehouse_copy`` to load it into."""
+    source, warehouse = side_by_side(
+        spark, lambda: landing_folder(spark, data_dir), lambda: warehouse_copy(spark, data_dir)
+    )
+    return source, warehouse
+
+
 def landed_files(spark: SparkSession, data_dir: str) -> list[OrderFile]:
     """The files of a fresh ``landing_folder``."""
     return list_order_files(spark, landing_folder(spark, data_dir))

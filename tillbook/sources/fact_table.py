@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.enrich import conform
 from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN
 from tillbook.sources import layout
 from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.literal import no_rows
-from tillbook.sources.tables import isolated_writer
+from tillbook.sources.tables import conform, isolated_writer, scan_parquet
 
 Days = Collection[date | None]
 
@@ -49,7 +48,7 @@ class FactTable:
 
     def read(self) -> DataFrame:
         """All rows. A filter on ``order_date`` reads only the matching folders."""
-        return self._current(self.spark.read.schema(self.schema).parquet(self.location.pattern))
+        return self._current(scan_parquet(self.schema, self.location))
 
     def read_day(self, day: date) -> DataFrame:
         """The rows of one day, without listing or opening the files of any other."""
@@ -144,7 +143,7 @@ class FactTable:
         return [rewrite for rewrite in rewrites if (rewrite / "pending").exists()]
 
     def _saved_rows(self, rewrite: Location) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet((rewrite / "rows").pattern)
+        return scan_parquet(self.schema, rewrite / "rows")
 
     def _day_folder(self, day: date | None) -> Location:
         return self.location / f"{PARTITION_COLUMN}={day or layout.NULL_DAY}"

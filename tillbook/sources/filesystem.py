@@ -84,6 +84,11 @@ class Location:
         visible = (entry for entry in listed if not entry.name.startswith(("_", ".")))
         return sorted(visible, key=lambda entry: entry.name)
 
+    def glob(self, pattern: str) -> list[Location]:
+        """The paths below this folder that match ``pattern``, hidden ones included."""
+        matches = self._store.globStatus(Location(self.spark, f"{self.pattern}/{pattern}")._hadoop_path)
+        return [Location(self.spark, status.getPath().toString()) for status in matches or ()]
+
     def files(self) -> Iterator[Location]:
         """This file, or the files at any depth below this folder, listed only as far as needed."""
         if not self.is_folder():

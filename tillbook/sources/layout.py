@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN
 from tillbook.sources.filesystem import Location
+from tillbook.sources.tables import scan_parquet
 
 OK = "ok"
 MISSING = "missing"
@@ -43,7 +44,7 @@ def scan_days(table: Location, schema: StructType) -> DataFrame:
         raise LayoutError(table, UNPARTITIONED)
     if not all(map(_DAY_FOLDER.fullmatch, names)):
         raise LayoutError(table, WRONG_PARTITION)
-    scan = table.spark.read.schema(schema).parquet(table.pattern)
+    scan = scan_parquet(schema, table)
     # Spark lists partition columns last, the innermost at the very end.
     if names and scan.columns[-1] != PARTITION_COLUMN:
         raise LayoutError(table, WRONG_PARTITION)

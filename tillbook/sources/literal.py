@@ -6,16 +6,14 @@ from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.range(1).limit(0).select(
-        *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    return spark.range(1).limit(0).selectExpr(*nulls)
 
 
 def literal_rows(

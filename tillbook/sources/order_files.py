@@ -8,13 +8,13 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from tillbook.schemas import ORDER_COLUMNS, optional
 from tillbook.sources.filesystem import Location
@@ -22,7 +22,8 @@ from tillbook.sources.literal import literal_rows, no_rows
 
 Header = tuple[str, ...]
 
-_TORN_LINE = "torn line"
+_PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_ ]*")
+_TORN_LINE = "_torn_line"
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -31,6 +32,8 @@ _CSV_OPTIONS = {
     # The parser notices a wrong number of fields only if it splits the whole line.
     "columnPruning": False,
 }
+# In a line cut right after an opening quote, the parser takes that quote for the value.
+_FIELD_VALUE = """IF(endswith(torn_line, ',"') AND {0} = '"', NULL, {0}) AS {0}"""
 _LISTING_SCHEMA = StructType(
     optional(file_id=LongType(), uri=StringType(), header=ArrayType(StringType()))
 )
@@ -99,70 +102,65 @@ def read_orders(spark: SparkSession, files: Sequence[OrderFile]) -> DataFrame:
     or absent. ``malformed`` marks lines with more or fewer fields than their header.
     """
 
-    def by_name(header: Header, fields: list[Column]) -> list[Column]:
-        absent = F.lit(None).cast("string")
-        return [
-            (fields[header.index(name)] if name in header else absent).alias(name)
-            for name in ORDER_COLUMNS
-        ]
+    def places(header: Header) -> dict[str, int]:
+        return {name: header.index(name) for name in ORDER_COLUMNS if name in header}
 
-    return _read(spark, files, by_name)
+    return _read(spark, files, ORDER_COLUMNS, places)
 
 
 def read_fields(spark: SparkSession, files: Sequence[OrderFile]) -> DataFrame:
-    """Every record as ``file_id``, the array of its ``fields`` in header order, and ``malformed``."""
-    return _read(
-        spark, files, lambda _, fields: [F.array(*fields).cast("array<string>").alias("fields")]
-    )
+    """Every record as ``file_id`` and ``fields``, an array in the order of the file's header."""
+    widest = max((len(file.header) for file in files), default=0)
+    columns = [f"field_{place}" for place in range(widest)]
+    records = _read(spark, files, columns, lambda header: dict(zip(columns, range(len(header)))))
+    return records.select("file_id", F.array(*columns).cast("array<string>").alias("fields"))
 
 
 def _read(
     spark: SparkSession,
     files: Sequence[OrderFile],
-    project: Callable[[Header, list[Column]], list[Column]],
+    columns: Sequence[str],
+    places: Callable[[Header], Mapping[str, int]],
 ) -> DataFrame:
-    """One CSV scan per distinct header, since Spark maps fields to columns by position."""
+    """Fill ``columns`` from the fields at their ``places`` under each file's header.
+
+    Spark maps fields to columns by position, so each distinct header gets a scan of its own.
+    """
     by_header = defaultdict(list)
     for file in files:
         if file.header:
             by_header[file.header].append(file)
-    if not by_header:
-        nothing = no_rows(spark, StructType(optional(file_id=LongType(), malformed=BooleanType())))
-        return nothing.select("file_id", *project((), []), "malformed")
 
-    scans = []
+    texts = dict.fromkeys(["uri", "torn_line", *columns], StringType())
+    records = no_rows(spark, StructType(optional(**texts)))
     for header, alike in by_header.items():
-        scan = _scan(spark, header, alike)
-        fields = [F.col(f"field_{place}") for place in range(len(header))]
-        scans.append(scan.select("uri", *project(header, fields), "malformed"))
-    records = reduce(DataFrame.unionByName, scans)
-    unlisted = F.raise_error(F.concat(F.lit("read from an unlisted file: "), "uri"))
-    return records.join(file_listing(spark, files).drop("header"), "uri", "left").select(
-        F.coalesce("file_id", unlisted).alias("file_id"), *records.columns[1:]
+        scan = _scan(spark, header, alike, places(header))
+        records = records.unionByName(scan, allowMissingColumns=True)
+
+    return records.join(file_listing(spark, files), "uri", "left").selectExpr(
+        "coalesce(file_id, raise_error('read from an unlisted file: ' || uri)) AS file_id",
+        *(_FIELD_VALUE.format(name) for name in columns),
+        "torn_line IS NOT NULL AS malformed",
     )
 
 
-def _scan(spark: SparkSession, header: Header, files: Sequence[OrderFile]) -> DataFrame:
-    """Files of one folder that share ``header``, as ``uri``, numbered fields and ``malformed``."""
-    numbered = [f"field_{place}" for place in range(len(header))]
+def _scan(
+    spark: SparkSession, header: Header, files: Sequence[OrderFile], places: Mapping[str, int]
+) -> DataFrame:
+    """Files of one folder that share ``header``: ``uri``, the wanted fields and ``torn_line``."""
     # Where the header's names can serve as a schema, Spark checks that every part repeats them.
-    usable = len({name.lower() for name in header if name.isidentifier()}) == len(header)
-    names = list(header) if usable else numbered
+    usable = len({name.lower() for name in header if _PLAIN_NAME.fullmatch(name)}) == len(header)
+    names = header if usable else [f"field_{place}" for place in range(len(header))]
     schema = StructType(optional(**dict.fromkeys([*names, _TORN_LINE], StringType())))
     lines = (
         spark.read.schema(schema)
         .options(enforceSchema=not usable, **_CSV_OPTIONS)
         .csv([file.location.pattern for file in files])
+        .withColumn("_uri", order_file_uri(F.col("_metadata.file_path"), files[0].location.parent))
+    )
+    return lines.selectExpr(
+        "_uri AS uri",
+        *(f"`{names[place]}` AS {column}" for column, place in places.items()),
+        # Spark refuses to read the torn line without any real field, so one is put before it.
+        f"coalesce(`{names[0]}`, '') || ',' || {_TORN_LINE} AS torn_line",
     )
-
-    torn = F.col(_TORN_LINE)
-    # In a line cut right after an opening quote, the parser takes the quote for the value.
-    cut_at_quote = torn.rlike(r'(^|,)"\z')
-    fields = [
-        F.when(cut_at_quote & (F.col(name) == '"'), None).otherwise(F.col(name)).alias(number)
-        for name, number in zip(names, numbered)
-    ]
-    # Spark refuses to read the torn line without a real field, so the flag involves one.
-    malformed = F.concat(torn, F.coalesce(names[0], F.lit(""))).isNotNull()
-    uri = order_file_uri(F.col("_metadata.file_path"), files[0].location.parent)
-    return lines.select(uri.alias("uri"), *fields, malformed.alias("malformed"))

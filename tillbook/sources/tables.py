@@ -1,16 +1,41 @@
-"""Plain Parquet tables, and logs of numbered batches for writes that may be repeated."""
+"""Plain Parquet tables, and tables of numbered batches for writes that may be repeated."""
 
 from __future__ import annotations
 
 import secrets
+from collections import deque
 
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from tillbook.operators.enrich import conform
-from tillbook.sources.filesystem import Location
+from tillbook.session import temporary_settings
+from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.literal import no_rows
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Select and cast the columns of ``schema``. A null in a required one fails the job.
+
+    Parquet readers treat every column as nullable, so this is where the requirement is enforced.
+    """
+
+    def conformed(field: StructField) -> str:
+        value = f"CAST(`{field.name}` AS {field.dataType.simpleString()})"
+        if not field.nullable:
+            value = f"coalesce({value}, raise_error('required column {field.name} is null'))"
+        return f"{value} AS `{field.name}`"
+
+    return rows.selectExpr(*map(conformed, schema))
+
+
+def scan_parquet(schema: StructType, *folders: Location) -> DataFrame:
+    """Read Parquet folders, listing them in one task per core instead of one per subfolder."""
+    spark = folders[0].spark
+    with temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
+
 
 def isolated_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that commits only its own files.
@@ -33,10 +58,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows; none if the table has not been written yet."""
-        spark = self.location.spark
         if not self.exists():
-            return no_rows(spark, self.schema)
-        return spark.read.schema(self.schema).parquet(self.location.pattern)
+            return no_rows(self.location.spark, self.schema)
+        return scan_parquet(self.schema, self.location)
 
     def append(self, rows: DataFrame) -> None:
         self._write(rows, "append")
@@ -51,46 +75,73 @@ class Table:
         isolated_writer(conform(rows, self.schema)).mode(mode).parquet(self.location.path)
 
 
-class BatchLog:
-    """A table kept as one folder per numbered batch.
+class _NumberedWrites:
+    """Every write goes to a new folder and counts once it has finished; none is overwritten.
 
-    A step that reads only earlier batches and writes only its own can be repeated after a stop
-    without counting anything twice. A batch is visible once its write has finished.
+    A step that reads only lower numbers and writes only its own can therefore be repeated after
+    a stop without counting anything twice. The last finished try of a number stands.
     """
 
     def __init__(self, location: Location, schema: StructType):
         self.location = location
         self.schema = schema
 
-    def batch(self, number: int) -> Table:
-        return Table(self.location / f"batch-{number}", self.schema)
+    def numbers(self, before: int | None = None) -> list[int]:
+        """The finished numbers in ascending order, optionally only those below ``before``."""
+        return list(self._finished(before))
+
+    def _tries(self) -> list[tuple[int, int, Location]]:
+        folders = (marker.parent for marker in self.location.glob("batch-*/_FINISHED"))
+        tries = ((*map(int, folder.name.split("-")[1:3]), folder) for folder in folders)
+        return sorted(tries, key=lambda each: each[:2])
+
+    def _finished(self, before: int | None = None) -> dict[int, Location]:
+        return {n: folder for n, _, folder in self._tries() if before is None or n < before}
 
-    def holds(self, number: int) -> bool:
-        return (self.batch(number).location / "_COMPLETE").exists()
+    def _store(self, number: int, rows: DataFrame) -> OwnFolder:
+        attempt = 1 + max((tried for n, tried, _ in self._tries() if n == number), default=0)
+        folder = OwnFolder(self.location, f"batch-{number}-{attempt}")
+        Table(folder, self.schema).append(rows)
+        (folder / "_FINISHED").write_text("")
+        return folder
+
+    def _scan(self, *folders: Location) -> DataFrame:
+        if not folders:
+            return no_rows(self.location.spark, self.schema)
+        return scan_parquet(self.schema, *folders)
+
+
+class BatchLog(_NumberedWrites):
+    """A table that grows by one numbered batch of rows at a time."""
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as batch ``number``, in place of any earlier try, and read them back."""
-        batch = self.batch(number)
-        batch.replace(rows)
-        (batch.location / "_COMPLETE").write_text("")
-        return batch.read()
+        """Store ``rows`` as batch ``number`` and read them back."""
+        return self._scan(self._store(number, rows))
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The finished batches in ascending order, optionally only those below ``before``."""
-        found = (int(entry.name.removeprefix("batch-")) for entry in self.location.entries())
-        return sorted(n for n in found if (before is None or n < before) and self.holds(n))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows of all batches, or of those below ``before``."""
+        return self._scan(*self._finished(before).values())
+
+    def read_batch(self, number: int) -> DataFrame:
+        return self._scan(self._finished()[number])
+
+
+class VersionedTable(_NumberedWrites):
+    """A small table that is replaced as a whole, and that readers never find half written."""
+
+    KEPT_VERSIONS = 3
+
+    def __init__(self, location: Location, schema: StructType):
+        super().__init__(location, schema)
+        self._own_versions: deque[OwnFolder] = deque()
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Store ``rows`` as version ``number``, and let go of old versions this object wrote."""
+        self._own_versions.append(self._store(number, rows))
+        kept = {folder.name for folder in list(self._finished().values())[-self.KEPT_VERSIONS :]}
+        while self._own_versions and self._own_versions[0].name not in kept:
+            self._own_versions.popleft().discard()
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches."""
-        return self._read(self.numbers(before))
-
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last finished batch, for logs whose batches are whole versions."""
-        return self._read(self.numbers(before)[-1:])
-
-    def _read(self, numbers: list[int]) -> DataFrame:
-        spark = self.location.spark
-        if not numbers:
-            return no_rows(spark, self.schema)
-        paths = (self.batch(number).location.pattern for number in numbers)
-        return spark.read.schema(self.schema).parquet(*paths)
+        """The latest version, or the latest one below ``before``."""
+        return self._scan(*list(self._finished(before).values())[-1:])

@@ -63,8 +63,8 @@ class FileLoad(StreamJob):
         self.appended = BatchLog(self.folder / "appended", FILE_FACT_SCHEMA)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        if self.appended.holds(number):
-            append_missing(self.table, self.appended.batch(number).read())
+        if number in self.appended.numbers():
+            append_missing(self.table, self.appended.read_batch(number))
             return
         verdicts = judge_files(self.spark, self._due_files(batch, number))
         self.verdicts.write(number, self._verdict_rows(verdicts))

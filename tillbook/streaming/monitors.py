@@ -16,7 +16,7 @@ from tillbook.functions.dates import further_apart, slot_start
 from tillbook.operators import quality
 from tillbook.schemas import optional, required
 from tillbook.sources.scratch import staged
-from tillbook.sources.tables import BatchLog
+from tillbook.sources.tables import VersionedTable
 from tillbook.streaming.job import StreamJob
 
 # Rows are combined before the shuffle, so a few state stores suffice on a cluster of any size.
@@ -36,7 +36,7 @@ class QualityWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = BatchLog(self.folder / "hours", self.SCHEMA)
+        self.hours = VersionedTable(self.folder / "hours", self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hour = slot_start(F.col("received_at"), timedelta(hours=1)).alias("hour_start")
@@ -48,7 +48,7 @@ class QualityWindows(StreamJob):
         self.hours.write(number, hours.withColumn("alert", quality.sum_of(self.COUNTS) > 0))
 
     def read(self) -> DataFrame:
-        return self.hours.read_latest()
+        return self.hours.read()
 
 
 class StoreSilence(StreamJob):
@@ -68,7 +68,7 @@ class StoreSilence(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = timedelta(hours=12)):
         super().__init__(spark, folder)
         self.limit = limit
-        self.silences = BatchLog(self.folder / "silences", self.SCHEMA)
+        self.silences = VersionedTable(self.folder / "silences", self.SCHEMA)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Rows without a store stay in: they too tell how far time has moved on.
@@ -86,4 +86,4 @@ class StoreSilence(StreamJob):
             self.silences.write(number, pauses.where(too_long))
 
     def read(self) -> DataFrame:
-        return self.silences.read_latest()
+        return self.silences.read()

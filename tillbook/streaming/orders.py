@@ -18,7 +18,7 @@ from tillbook.schemas import DIMENSIONS, FEED_FACT_SCHEMA, TOTALS_SCHEMA
 from tillbook.sources.fact_table import FactTable
 from tillbook.sources.literal import no_rows
 from tillbook.sources.scratch import staged
-from tillbook.sources.tables import BatchLog
+from tillbook.sources.tables import BatchLog, VersionedTable
 from tillbook.streaming.job import StreamJob
 
 
@@ -69,7 +69,7 @@ class LiveSummaries(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.versions = BatchLog(self.folder / "order_versions", self.VERSION_SCHEMA)
-        self.totals = BatchLog(self.folder / "totals", self.SCHEMA)
+        self.totals = VersionedTable(self.folder / "totals", self.SCHEMA)
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.versions.write(number, latest_staged_orders(batch))
@@ -80,14 +80,14 @@ class LiveSummaries(StreamJob):
         cells = _signed_changes(arrived, counted).groupBy(*DIMENSIONS).agg(*rolled_up(self.MEASURES))
         totals = (
             by_dimension(cells, DIMENSIONS, self.MEASURES)
-            .unionByName(self.totals.read_latest(before=number))
+            .unionByName(self.totals.read(before=number))
             .groupBy("dimension", "member")
             .agg(*rolled_up(self.MEASURES))
         )
         self.totals.write(number, totals.where(F.col("order_count") > 0))
 
     def read(self) -> DataFrame:
-        return self.totals.read_latest()
+        return self.totals.read()
 
 
 def _signed_changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
