@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from tillbook.session import build_session
+from tests.awkward import write_awkward_folder
+from tillbook.operators.joins import HOT_ROWS_SETTING
+from tillbook.session import build_session, temporary_settings
+from tillbook.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +28,33 @@ def spark():
 def data_root() -> Path:
     """The folder that holds the sample data sets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture
+def as_if_large(spark):
+    """Make small tables take the routes of large ones: no broadcasts, hot keys, many ranges."""
+    settings = {
+        HOT_ROWS_SETTING: "20",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "5",
+    }
+    with temporary_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Run a test once as it is and once ``as_if_large``."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "warehouse"))

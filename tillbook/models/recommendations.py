@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.ranking import running_totals
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.joins import lookup_join
 from tillbook.sources.scratch import materialize
 
 _ALL_PRODUCTS = "all"
@@ -54,10 +54,11 @@ def recommend_products(history: DataFrame, count: int = 5, prior_orders: float =
     places = shelves.groupBy("product_id").agg(F.collect_list(F.struct("shelf", "rank")).alias("at"))
     purchases = history.groupBy("customer_id", "product_id").count()
     customer = Window.partitionBy("customer_id")
-    # A list of bought ranks names each product once, however often the customer ordered it.
+    # A customer has one purchase row per product by now, so one shuffle by customer serves the rest.
     tastes = (
         lookup_join(purchases, places, ["product_id"])
         .select("customer_id", "count", F.inline("at"))
+        .repartition("customer_id")
         .groupBy("customer_id", "shelf")
         .agg(F.sum("count").alias("shelf_orders"), F.collect_list("rank").alias("bought"))
         .withColumn("own_orders", F.max("shelf_orders").over(customer))

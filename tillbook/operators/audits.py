@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import fold_label, lower_case
 from tillbook.operators.enrich import exact_amounts
 from tillbook.operators.ranking import exact_cut_points
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.joins import lookup_join, shuffle_join
 from tillbook.operators.summaries import by_dimension, measures, rolled_up
 from tillbook.schemas import FACT_COLUMNS, LABEL_COLUMNS, MONEY_TOTAL, ORDER_COLUMNS, ORDER_DETAILS
 from tillbook.sources.fact_table import days_of, on_days
@@ -123,7 +123,7 @@ def double_entered_orders(facts: DataFrame) -> DataFrame:
     originals = suspects.groupBy("details").agg(F.min("order_id").alias("original_order_id"))
     shown = ("order_date", "customer_id", "product_id", "store_id")
     return (
-        lookup_join(suspects, originals, ["details"])
+        shuffle_join(suspects, originals, ["details"])
         .where(F.col("order_id") > F.col("original_order_id"))
         .select("order_id", "original_order_id", *(f"details.{name}" for name in shown))
     )

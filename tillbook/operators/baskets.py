@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.components import connected_components
-from tillbook.operators.skew import hot_key_test, lookup_join
+from tillbook.operators.joins import hot_key_test, lookup_both_ends, lookup_join, shuffle_join
 from tillbook.sources.scratch import materialize
 
 BASKET_KEY = ("customer_id", "store_id", "order_date")
@@ -94,27 +94,18 @@ def _add_holders(pairs: DataFrame, few_baskets: DataFrame) -> DataFrame:
         .agg(F.collect_list("basket").alias("holders"))
     )
     both = F.coalesce(F.array_size(F.array_intersect("holders_a", "holders_b")), F.lit(0))
-    return _for_both_products(pairs, holders).select(
+    return lookup_both_ends(pairs, holders, "product").select(
         "product_a", "product_b", (F.col("pair_baskets") + both).alias("pair_baskets")
     )
 
 
-def _for_both_products(pairs: DataFrame, per_product: DataFrame) -> DataFrame:
-    """Attach the value in a (product, value) table to each pair, as <value>_a and <value>_b."""
-    value = per_product.columns[1]
-    for side in ("a", "b"):
-        renamed = per_product.toDF(f"product_{side}", f"{value}_{side}")
-        pairs = lookup_join(pairs, renamed, [f"product_{side}"], "left")
-    return pairs
-
-
 def basket_pairs(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` baskets, with support and lift."""
     baskets = build_baskets(facts)
     pairs = materialize(frequent_pairs(baskets, min_baskets))
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
     lift = F.col("pair_baskets").cast("double") * baskets.count() / by_chance
-    return _for_both_products(pairs, materialize(product_support(baskets))).select(
+    return lookup_both_ends(pairs, materialize(product_support(baskets)), "product").select(
         *pairs.columns, "baskets_a", "baskets_b", lift.alias("lift")
     )
 
@@ -186,7 +177,7 @@ def product_groups(facts: DataFrame, min_baskets: int = 3, min_percent: int = 3)
     """
     baskets = build_baskets(facts)
     support = materialize(product_support(baskets))
-    pairs = _for_both_products(materialize(frequent_pairs(baskets, min_baskets)), support)
+    pairs = lookup_both_ends(materialize(frequent_pairs(baskets, min_baskets)), support, "product")
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("pair_baskets")
     links = pairs.where(F.col("pair_baskets") * 100 >= either * min_percent)
     linked = materialize(connected_components(links.select("product_a", "product_b")))
@@ -194,7 +185,7 @@ def product_groups(facts: DataFrame, min_baskets: int = 3, min_percent: int = 3)
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
-    members = lookup_join(linked, groups, ["component"]).withColumnRenamed("node", "product_id")
+    members = shuffle_join(linked, groups, ["component"]).withColumnRenamed("node", "product_id")
     return support.join(members, "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.joins import lookup_both_ends, lookup_join
 from tillbook.sources.scratch import materialize
 
+_ENDS = ("node_a", "node_b")
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a two-column table of links, each linked ``node`` and a ``component`` naming its group.
@@ -15,34 +19,32 @@ def connected_components(links: DataFrame) -> DataFrame:
     In each pass every node merges into its neighbour with the lowest hash, which removes a fixed
     share of the nodes on average. Even a long chain takes only logarithmically many passes.
     """
-    links = materialize(links.toDF("a", "b"))
-    passes = []
-    while not passes or not links.isEmpty():
-        merges = materialize(_merge_targets(links, seed=len(passes)))
-        passes.append(merges)
-        links = materialize(_contract(links, merges))
-
-    components = passes.pop()
-    for merges in reversed(passes):
-        later = components.toDF("component", "final")
-        components = lookup_join(merges, later, ["component"], "left").select(
-            "node", F.coalesce("final", "component").alias("component")
+    links = materialize(links.toDF(*_ENDS))
+    components = merges = materialize(_merge_targets(links, seed=0))
+    for seed in count(1):
+        links = materialize(_merge_ends(links, merges))
+        if links.isEmpty():
+            break
+        merges = materialize(_merge_targets(links, seed))
+        moves = merges.toDF("component", "moved_to")
+        components = lookup_join(components, moves, ["component"], "left").select(
+            "node", F.coalesce("moved_to", "component").alias("component")
         )
     return components
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the ``component`` it merges into: itself or a neighbour."""
     lots = (
         F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
-        for end in ("a", "b")
+        for end in _ENDS
     )
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("lowest"))
+    ends = links.select(F.explode(F.array(*_ENDS)).alias("node"), F.least(*lots).alias("lowest"))
     return ends.groupBy("node").agg(F.min("lowest")["node"].alias("component"))
 
 
-def _contract(links: DataFrame, merges: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        links = lookup_join(links, merges.toDF(end, f"merged_{end}"), [end])
-    a, b = F.col("merged_a"), F.col("merged_b")
-    ordered = links.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
-    return ordered.distinct()
+def _merge_ends(links: DataFrame, merges: DataFrame) -> DataFrame:
+    """The distinct links that remain between different merged nodes."""
+    a, b = F.col("component_a"), F.col("component_b")
+    merged = lookup_both_ends(links, merges, "node").where(a != b)
+    return merged.select(F.least(a, b), F.greatest(a, b)).toDF(*_ENDS).distinct()

@@ -9,11 +9,11 @@ from tillbook.functions.dates import utc_date
 from tillbook.functions.parsing import parse_date
 from tillbook.functions.text import names_where
 from tillbook.operators.enrich import type_staged_orders
-from tillbook.operators.incremental import order_ids
+from tillbook.operators.incremental import order_ids, stored_ids
 from tillbook.operators.quality import valid_rows
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.joins import lookup_join, shuffle_join
 from tillbook.operators.summaries import by_dimension
-from tillbook.schemas import LABEL_COLUMNS, ORDER_COLUMNS, ORDER_DETAILS
+from tillbook.schemas import LABEL_COLUMNS, ORDER_DETAILS
 from tillbook.sources.scratch import materialize
 
 
@@ -70,16 +70,15 @@ def skipped_changes(feed: DataFrame, facts: DataFrame) -> DataFrame:
     An insert-only load skips these corrections. Both sides are compared as (order, column, value)
     cells, so an order with many rows on both sides never multiplies them.
     """
-    sent = type_staged_orders(valid_rows(feed))
-    stored = materialize(
-        lookup_join(facts.select(*ORDER_COLUMNS), order_ids(feed), ["order_id"], "left_semi")
+    resent_ids = materialize(
+        order_ids(feed).join(stored_ids(facts, feed).hint("merge"), "order_id", "left_semi")
     )
-    resent = lookup_join(sent, order_ids(stored), ["order_id"], "left_semi")
+    stored = lookup_join(facts, resent_ids, ["order_id"], "left_semi")
+    resent = type_staged_orders(valid_rows(lookup_join(feed, resent_ids, ["order_id"], "left_semi")))
 
     row = ["row_id", "batch_id", "order_id"]
     stored_cells = by_dimension(stored, ORDER_DETAILS, ["order_id"]).distinct()
-    changed_cells = lookup_join(
-        by_dimension(resent, ORDER_DETAILS, row), stored_cells, stored_cells.columns, "left_anti"
-    )
+    resent_cells = by_dimension(materialize(resent), ORDER_DETAILS, row)
+    changed_cells = shuffle_join(resent_cells, stored_cells, stored_cells.columns, "left_anti")
     changed = {name: F.bool_or(F.col("dimension") == name) for name in ORDER_DETAILS}
     return changed_cells.groupBy(*row).agg(names_where(changed).alias("changed_columns"))

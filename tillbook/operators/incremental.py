@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.enrich import price_staged_orders
 from tillbook.operators.quality import storable_rows
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.joins import fits_broadcast, shuffle_join
 from tillbook.schemas import ORDER_COLUMNS
 
 
@@ -20,6 +20,28 @@ def order_ids(orders: DataFrame) -> DataFrame:
     return orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
 
 
+def narrowed_to(facts: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """Only the orders of ``facts`` that a small ``batch`` mentions; all of them for a large one.
+
+    The ids of a small batch travel to the scan, so a large table is read but not shuffled.
+    ``batch_rows`` saves counting a batch that is costly to read.
+    """
+    wanted = batch.select("order_id")
+    if fits_broadcast(wanted, batch_rows):
+        return facts.join(F.broadcast(wanted), "order_id", "left_semi")
+    return facts
+
+
+def stored_ids(facts: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
+    """Distinct ids of ``facts`` that include all those which ``batch`` sends again."""
+    return order_ids(narrowed_to(facts, batch, batch_rows))
+
+
+def without_ids(orders: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``orders``, which has few per id, whose id is not among ``ids``."""
+    return orders.join(ids.hint("merge"), "order_id", "left_anti")
+
+
 def new_orders(source: DataFrame, facts: DataFrame) -> DataFrame:
     """The ``source`` rows, repeats included, whose id is not in ``facts``.
 
@@ -28,7 +50,8 @@ def new_orders(source: DataFrame, facts: DataFrame) -> DataFrame:
     if facts.isEmpty():
         return source
     keyed = source.where(F.col("order_id").isNotNull())
-    return lookup_join(keyed, order_ids(facts), ["order_id"], "left_anti").select(*source.columns)
+    unseen = shuffle_join(keyed, stored_ids(facts, source), ["order_id"], "left_anti")
+    return unseen.select(*source.columns)
 
 
 def reconcile(source: DataFrame, facts: DataFrame, batch: str = "batch_id") -> DataFrame:
@@ -37,7 +60,7 @@ def reconcile(source: DataFrame, facts: DataFrame, batch: str = "batch_id") -> D
     sent = source.groupBy(batch, "order_id").count()
     has_id = F.col("order_id").isNotNull()
     counts = (
-        sent.join(stored.withColumn("is_stored", F.lit(True)), "order_id", "left")
+        sent.join(stored.withColumn("is_stored", F.lit(True)).hint("merge"), "order_id", "left")
         .groupBy(batch)
         .agg(
             F.sum("count").alias("source_records"),
@@ -86,15 +109,11 @@ def _one_per_order(rows: DataFrame, choice: Column) -> DataFrame:
     return chosen.select("order_id", "details.*").select(*rows.columns)
 
 
-def first_unseen(rows: DataFrame, facts: DataFrame, by: str) -> DataFrame:
-    """For each order that is not in ``facts``, its row with the lowest ``by``."""
-    return first_per_order(rows, by).join(order_ids(facts), "order_id", "left_anti")
-
-
 def unseen_staged_orders(feed: DataFrame, facts: DataFrame) -> DataFrame:
     """The first valid staged row of each order not in ``facts``: ``row_id`` and fact columns."""
     versions = storable_rows(feed).select("row_id", *ORDER_COLUMNS)
-    return price_staged_orders(first_unseen(versions, facts, "row_id"))
+    unseen = without_ids(first_per_order(versions, "row_id"), stored_ids(facts, feed))
+    return price_staged_orders(unseen)
 
 
 def latest_staged_orders(feed: DataFrame) -> DataFrame:

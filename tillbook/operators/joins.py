@@ -1,0 +1,111 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+Aggregations need no help with such a key, since Spark combines it before the shuffle. Joins do:
+adaptive execution does not split a skewed join whose other side is an aggregate, and that is the
+shape of nearly every join here.
+
+Whether a side is broadcast is decided by measuring it. The planner's own estimate starts from
+compressed file sizes and takes millions of order ids for a small table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+
+from tillbook.session import broadcast_limit
+
+HOT_ROWS_SETTING = "spark.tillbook.hotKeyRows"
+DEFAULT_HOT_ROWS = 100_000
+
+# Any key outside the hottest thousand holds less than a thousandth of the rows.
+_MAX_HOT_KEYS = 1_000
+_SAMPLED_ROWS_PER_HOT_KEY = 50
+_WORD_BYTES = 8
+_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
+
+
+def fits_broadcast(table: DataFrame, row_count: int | None = None) -> bool:
+    """Whether ``table``, uncompressed, is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    This reads the table, so it should be a stored one. Fixed-width columns need only the number
+    of rows, which Parquet has in its footers and which a caller may pass as ``row_count``.
+    """
+    limit = broadcast_limit(table.sparkSession)
+    if limit < 0:
+        return False
+    fixed = _WORD_BYTES * (1 + len(table.columns))
+    lengths = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)
+    ]
+    if lengths:
+        return (table.agg(F.sum(sum(lengths, fixed))).first()[0] or 0) <= limit
+    return fixed * (table.count() if row_count is None else row_count) <= limit
+
+
+def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for the keys with very many ``rows``; ``None`` if there are none.
+
+    The keys are found in a sample. That decides only the route a row takes, never the result.
+    """
+    hot_rows = int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    expected = min(hot_rows, _SAMPLED_ROWS_PER_HOT_KEY)
+    # The cast makes equal keys hash alike in a table that types them differently.
+    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hottest = (
+        rows.select(*keys)
+        .sample(expected / hot_rows, seed=0)
+        .groupBy(fingerprint)
+        .count()
+        .where(F.col("count") >= expected)
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS)
+    )
+    return fingerprint.isin([row[0] for row in hottest]) if hottest else None
+
+
+def shuffle_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, whose keys may be hot, to a ``lookup`` of any size with one row per key.
+
+    ``how`` is inner, left, left_semi or left_anti. Ordinary keys are shuffled. The rows of hot
+    keys stay where they are and receive their at most one thousand lookup rows by broadcast.
+    """
+    keys = list(keys)
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.join(lookup.hint("merge"), keys, how)
+    ordinary = rows.where(~is_hot).join(lookup.hint("merge"), keys, how)
+    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return ordinary.unionByName(hot)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Broadcast a stored ``lookup`` if it measures small enough, or else ``shuffle_join`` it."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return shuffle_join(rows, lookup, keys, how)
+
+
+def lookup_both_ends(pairs: DataFrame, lookup: DataFrame, end: str) -> DataFrame:
+    """Attach the value of a stored (key, value) ``lookup`` to columns <end>_a and <end>_b.
+
+    The new columns are named <value>_a and <value>_b, and are null where the key is absent.
+    """
+    is_small = fits_broadcast(lookup)
+    for side in ("a", "b"):
+        key = [f"{end}_{side}"]
+        renamed = lookup.toDF(*key, f"{lookup.columns[1]}_{side}")
+        if is_small:
+            pairs = pairs.join(F.broadcast(renamed), key, "left")
+        else:
+            pairs = shuffle_join(pairs, renamed, key, "left")
+    return pairs

@@ -17,7 +17,9 @@ def infer_field_types(records: DataFrame) -> DataFrame:
     value = F.col("value")
     number = F.when(parsing.parse_integer(value).isNotNull(), _INTEGER).otherwise(_DECIMAL)
     kind = (
-        F.when(parsing.is_plain_decimal(value), number)
+        # Most text is known by its first character, without any pattern matching.
+        F.when(F.ascii(value) > ord("9"), _TEXT)
+        .when(parsing.is_plain_decimal(value), number)
         .when(parsing.parse_date(F.trim(value)).isNotNull(), _DATE)
         .otherwise(_TEXT)
     )

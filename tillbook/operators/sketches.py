@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, StringType, StructType
 
@@ -16,7 +16,9 @@ CUSTOMER_SKETCH_SCHEMA = StructType(
     optional(category=StringType(), order_date=DateType(), customers=BinaryType())
 )
 
-# 2**14 HyperLogLog registers: 16 KiB at most, and a standard error of 0.8%.
+# The standard error of a distinct count.
+_DISTINCT_ERROR = 0.015
+# A stored sketch has 2**14 HyperLogLog registers: 16 KiB at most, and a standard error of 0.8%.
 _REGISTER_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
@@ -24,12 +26,6 @@ _QUANTILE_ACCURACY = 2_000
 _TRACKED_VALUES = 10_000
 
 
-def _customer_sketch() -> Column:
-    # The sketch skips empty text, so it is given a hash of the id.
-    customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
-    return F.hll_sketch_agg(customer, _REGISTER_BITS)
-
-
 def distinct_customers(facts: DataFrame) -> DataFrame:
     """Exact orders and estimated customers for every row of the four summaries."""
     dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
@@ -39,7 +35,7 @@ def distinct_customers(facts: DataFrame) -> DataFrame:
         .agg(
             dimension.alias("dimension"),
             F.count("*").alias("order_count"),
-            F.hll_sketch_estimate(_customer_sketch()).alias("customers"),
+            F.approx_count_distinct("customer_id", _DISTINCT_ERROR).alias("customers"),
         )
         .select("dimension", member.alias("member"), "order_count", "customers")
     )
@@ -47,7 +43,10 @@ def distinct_customers(facts: DataFrame) -> DataFrame:
 
 def customer_sketches(facts: DataFrame) -> DataFrame:
     """One sketch of the ``customers`` per category and day, to be stored."""
-    return facts.groupBy("category", "order_date").agg(_customer_sketch().alias("customers"))
+    # The sketch skips empty text, so it is given a hash of the id.
+    customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
+    sketch = F.hll_sketch_agg(customer, _REGISTER_BITS)
+    return facts.groupBy("category", "order_date").agg(sketch.alias("customers"))
 
 
 def active_customers(sketches: DataFrame, periods: Sequence[int] = (7, 28)) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.operators.quality import valid_rows
-from tillbook.operators.skew import hot_key_test
+from tillbook.operators.joins import hot_key_test
 from tillbook.schemas import ORDER_DETAILS
 from tillbook.sources.scratch import materialize
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from tillbook.functions.dates import further_apart, slot_start
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.joins import shuffle_join
 from tillbook.schemas import optional, required
 
 VISITOR = ["customer_id", "store_id"]
@@ -56,7 +56,7 @@ def assemble_visits(activity: DataFrame, gap: timedelta) -> DataFrame:
         .select(*key, F.max("opened").over(in_order).alias("visit_start"))
     )
     return (
-        lookup_join(activity, slots, key)
+        shuffle_join(activity, slots, key)
         .groupBy(*VISITOR, "visit_start")
         .agg(
             F.max("last").alias("visit_end"),

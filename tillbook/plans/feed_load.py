@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillbook.operators.enrich import price_staged_orders
-from tillbook.operators.incremental import latest_staged_orders, order_ids
+from tillbook.operators.incremental import latest_staged_orders, stored_ids, without_ids
 from tillbook.operators.quality import failed_columns, storable_rows
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.joins import lookup_join, shuffle_join
 from tillbook.schemas import FEED_SCHEMA, required
 from tillbook.sources.fact_table import FactTable, days_of, on_days
 from tillbook.sources.scratch import materialize, staged
@@ -30,12 +30,8 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the feed with each row's ``failed_columns`` and ``outcome``: quarantined,
     already_loaded, repeat or loaded. A second run adds nothing to either table.
     """
-    unseen = (
-        storable_rows(feed)
-        .groupBy("order_id")
-        .agg(F.min("row_id").alias("first_row_id"))
-        .join(order_ids(warehouse.facts.read_checked()), "order_id", "left_anti")
-    )
+    first_rows = storable_rows(feed).groupBy("order_id").agg(F.min("row_id").alias("first_row_id"))
+    unseen = without_ids(first_rows, stored_ids(warehouse.facts.read_checked(), feed))
     outcome = (
         F.when(F.col("failed_columns").isNotNull(), "quarantined")
         .when(F.col("first_row_id").isNull(), "already_loaded")
@@ -43,7 +39,7 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
         .otherwise("loaded")
     )
     judged = materialize(
-        lookup_join(feed, unseen, ["order_id"], "left")
+        shuffle_join(feed, unseen, ["order_id"], "left")
         .withColumn("failed_columns", failed_columns())
         .select(*feed.columns, "failed_columns", outcome.alias("outcome"))
     )
@@ -51,7 +47,8 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     warehouse.facts.append(price_staged_orders(judged.where(F.col("outcome") == "loaded")))
     quarantine = quarantine_table(warehouse)
     invalid = judged.where(F.col("outcome") == "quarantined")
-    quarantine.append(invalid.join(quarantine.read(), "row_id", "left_anti"))
+    set_aside = quarantine.read().select("row_id").hint("merge")
+    quarantine.append(invalid.join(set_aside, "row_id", "left_anti"))
     return judged
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructType, TimestampType
 
 from tillbook.operators.enrich import type_text_orders, with_amounts
-from tillbook.operators.incremental import first_unseen, order_ids
+from tillbook.operators.incremental import first_per_order, stored_ids, without_ids
 from tillbook.plans.gate import FileVerdict, judge_files
 from tillbook.plans.retries import FAILED, NOT_RUN, SUCCESS, RetryPolicy, StepLog
 from tillbook.plans.summaries import refresh_summaries
@@ -114,15 +114,17 @@ def load_orders(
     return load.record(None)
 
 
-def unseen_file_orders(spark: SparkSession, files: Sequence[OrderFile], facts: DataFrame) -> DataFrame:
-    """Each order of valid ``files`` that is not in ``facts``, from the first file that brings it."""
-    orders = type_text_orders(read_orders(spark, files)).select("file_id", *ORDER_COLUMNS)
-    return with_amounts(first_unseen(orders, facts, "file_id"))
+def unseen_file_orders(admitted: Sequence[FileVerdict], facts: DataFrame) -> DataFrame:
+    """Each order of the admitted files that is not in ``facts``, from the first file to bring it."""
+    records = read_orders(facts.sparkSession, [verdict.file for verdict in admitted])
+    orders = type_text_orders(records).select("file_id", *ORDER_COLUMNS)
+    stored = stored_ids(facts, orders, sum(verdict.records for verdict in admitted))
+    return with_amounts(without_ids(first_per_order(orders, "file_id"), stored))
 
 
 def append_missing(table: FactTable, orders: DataFrame) -> None:
     """Finish an append of distinct ``orders`` that may already have stored some of them."""
-    table.append(orders.join(order_ids(table.read()), "order_id", "left_anti"))
+    table.append(without_ids(orders, stored_ids(table.read(), orders)))
 
 
 class _Load:
@@ -143,7 +145,7 @@ class _Load:
         self.files = run("list_source", lambda: list_order_files(spark, self.source))
         stored = run("check_target", self._open_target)
         self.verdicts = run("validate", lambda: judge_files(spark, self.files))
-        admitted = [verdict.file for verdict in self.verdicts if not verdict.refusal]
+        admitted = [verdict for verdict in self.verdicts if not verdict.refusal]
         if not admitted:
             return
         with ExitStack() as scratch:
@@ -158,9 +160,9 @@ class _Load:
         return self.warehouse.facts.read_checked()
 
     def _select_new(
-        self, files: Sequence[OrderFile], stored: DataFrame, scratch: ExitStack
+        self, admitted: Sequence[FileVerdict], stored: DataFrame, scratch: ExitStack
     ) -> tuple[DataFrame, dict[int, int]]:
-        new = scratch.enter_context(staged(unseen_file_orders(self.warehouse.spark, files, stored)))
+        new = scratch.enter_context(staged(unseen_file_orders(admitted, stored)))
         return new, dict(new.groupBy("file_id").count().collect())
 
     def _append(self, new: DataFrame) -> None:

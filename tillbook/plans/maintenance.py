@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.incremental import smallest_per_order
+from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.summaries import measures
 from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN
 from tillbook.sources.fact_table import FactTable, days_of, on_days
 from tillbook.sources.filesystem import Location
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, staged
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,13 @@ def dedupe_and_compact(table: FactTable) -> None:
     The table's files need not be clustered beforehand. Rows without an id are all kept.
     """
     stored = table.read_checked(clustered=False)
-    has_id = F.col("order_id").isNotNull()
-    repaired = smallest_per_order(stored.where(has_id)).unionByName(stored.where(~has_id))
-    table.replace_days(repaired, days_of(stored))
+    keyed = stored.where(F.col("order_id").isNotNull())
+    repeats = keyed.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
+    with staged(repeats) as repeated_ids:
+        # With few repeated ids, all other rows are spared the shuffle by id.
+        if fits_broadcast(repeated_ids):
+            doubtful = stored.join(F.broadcast(repeated_ids), "order_id", "left_semi")
+            sound = stored.join(F.broadcast(repeated_ids), "order_id", "left_anti")
+        else:
+            doubtful, sound = keyed, stored.where(F.col("order_id").isNull())
+        table.replace_days(sound.unionByName(smallest_per_order(doubtful)), days_of(stored))

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import all_present
 from tillbook.operators.enrich import price_text_orders
-from tillbook.operators.incremental import order_ids
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.incremental import stored_ids, without_ids
+from tillbook.operators.joins import shuffle_join
 from tillbook.plans.summaries import refresh_summaries
 from tillbook.schemas import FACT_COLUMNS, FILE_FACT_SCHEMA
 from tillbook.sources.order_files import OrderFile, list_order_files, read_orders
@@ -44,7 +44,7 @@ def load_without_gate(spark: SparkSession, source: str, target: str) -> UngatedL
     with staged(priced) as orders, staged(_claims(orders, stored)) as claims:
         refused_ids = _refused_file_ids(claims)
         owners = _owners(claims, refused_ids).select("order_id", "file_id")
-        owned = lookup_join(orders, owners, owners.columns, "left_semi")
+        owned = shuffle_join(orders, owners, owners.columns, "left_semi")
         appended = materialize(owned.select(*orders.columns))
 
     refused = [file for file in files if file.file_id in refused_ids]
@@ -60,12 +60,12 @@ def load_without_gate(spark: SparkSession, source: str, target: str) -> UngatedL
 
 def _claims(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """One row per unseen order and file that brings it: whether any of those rows has a null."""
-    return (
+    claims = (
         orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id", "file_id")
         .agg(F.bool_or(~all_present(FACT_COLUMNS)).alias("has_null"))
-        .join(order_ids(stored), "order_id", "left_anti")
     )
+    return without_ids(claims, stored_ids(stored, orders))
 
 
 def _owners(claims: DataFrame, refused: set[int]) -> DataFrame:
@@ -84,6 +84,8 @@ def _refused_file_ids(claims: DataFrame) -> set[int]:
     refusal is ever undone by that, so each pass can refuse all the files at fault together.
     """
     refused: set[int] = set()
-    while at_fault := _owners(claims, refused).where("has_null").select("file_id").distinct().collect():
+    while True:
+        at_fault = _owners(claims, refused).where("has_null").select("file_id").distinct().collect()
+        if not at_fault:
+            return refused
         refused.update(row.file_id for row in at_fault)
-    return refused

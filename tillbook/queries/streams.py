@@ -31,7 +31,7 @@ STREAM_FILE_LOAD_SQL = f"WITH {sql.GATED_LOAD} SELECT * FROM appended"
 
 def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid, unseen orders accepted from the row feed."""
-    job = NewOrders(spark, scratch_folder(spark, "stream"), order_facts(spark, data_dir))
+    job = NewOrders(spark, scratch_folder(spark, "stream"), lambda: order_facts(spark, data_dir))
     return job.catch_up(_feed(spark, data_dir))
 
 

@@ -68,10 +68,10 @@ class FileLoad(StreamJob):
             return
         verdicts = judge_files(self.spark, self._due_files(batch, number))
         self.verdicts.write(number, self._verdict_rows(verdicts))
-        admitted = [verdict.file for verdict in verdicts if not verdict.refusal]
+        admitted = [verdict for verdict in verdicts if not verdict.refusal]
         if admitted:
             self.table.create_if_absent()
-            unseen = unseen_file_orders(self.spark, admitted, self.table.read_checked())
+            unseen = unseen_file_orders(admitted, self.table.read_checked())
             self.table.append(self.appended.write(number, unseen))
 
     def read(self) -> DataFrame:

@@ -6,12 +6,19 @@ watermarked state that would forget it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.operators.incremental import last_per_order, latest_staged_orders, unseen_staged_orders
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.incremental import (
+    last_per_order,
+    latest_staged_orders,
+    narrowed_to,
+    unseen_staged_orders,
+)
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.summaries import by_dimension, rolled_up
 from tillbook.plans.feed_load import replace_orders
 from tillbook.schemas import DIMENSIONS, FEED_FACT_SCHEMA, TOTALS_SCHEMA
@@ -23,25 +30,29 @@ from tillbook.streaming.job import StreamJob
 
 
 class NewOrders(StreamJob):
-    """A day-partitioned table with the first valid row of every order that ``facts`` lacks.
+    """A day-partitioned table with the first valid row of every order that the fact table lacks.
 
-    First means the lowest ``row_id``, even if that row is the last to arrive.
+    First means the lowest ``row_id``, even if that row is the last to arrive. ``read_facts`` is
+    called for every micro-batch, so that a running stream sees what other loads have added.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, facts: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, read_facts: Callable[[], DataFrame]):
         super().__init__(spark, folder)
-        self.facts = facts
+        self.read_facts = read_facts
         self.accepted = FactTable(spark, (self.folder / "accepted").path, FEED_FACT_SCHEMA)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        unseen = unseen_staged_orders(batch, self.facts)
+        unseen = unseen_staged_orders(batch, self.read_facts())
         if not self.accepted.exists():
             self.accepted.create(unseen)
             return
-        held = self.accepted.read().select("order_id", F.col("row_id").alias("held_row_id"))
+        held = narrowed_to(self.accepted.read(), batch).select(
+            "order_id", F.col("row_id").alias("held_row_id")
+        )
+        matched = unseen.join(held.hint("merge"), "order_id", "left")
         is_new = F.col("held_row_id").isNull()
         is_earlier = F.col("row_id") < F.col("held_row_id")
-        with staged(unseen.join(held, "order_id", "left").where(is_new | is_earlier)) as winners:
+        with staged(matched.where(is_new | is_earlier)) as winners:
             if winners.where(is_earlier).isEmpty():
                 self.accepted.append(winners)
             else:
@@ -96,7 +107,7 @@ def _signed_changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
     old = counted.select("order_id", F.struct(F.lit(-1).alias("sign"), "*").alias("old"))
     sign = F.col("sign")
     return (
-        new.join(old, "order_id", "left")
+        new.join(old.hint("merge"), "order_id", "left")
         .where(F.col("old").isNull() | (F.col("old.row_id") < F.col("new.row_id")))
         .select(F.inline(F.array("new", "old")))
         .where(sign.isNotNull())

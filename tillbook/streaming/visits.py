@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tillbook.functions.dates import shifted
-from tillbook.operators.skew import lookup_join
+from tillbook.operators.joins import shuffle_join
 from tillbook.operators.visits import (
     ACTIVITY_SCHEMA,
     VISIT_SCHEMA,
@@ -68,7 +68,7 @@ def _from_since(rows: DataFrame, time: str, since: DataFrame) -> DataFrame:
     # The overall bound reaches the Parquet scan, which then skips the old batches.
     earliest = since.agg(F.unix_micros(F.min("since"))).first()[0]
     recent = rows.where(F.col(time) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
-    return lookup_join(recent, since, VISITOR).where(F.col(time) >= F.col("since")).drop("since")
+    return shuffle_join(recent, since, VISITOR).where(F.col(time) >= F.col("since")).drop("since")
 
 
 def _standing(changes: DataFrame) -> DataFrame:
