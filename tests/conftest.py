@@ -15,7 +15,6 @@ def spark():
         "tillbook-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
@@ -14,31 +15,34 @@ from pyspark.sql import functions as F
 from tillbook.models.holdout import cutoff_date
 from tillbook.sources.scratch import materialize
 
-_FEATURES = ["log_recency", "log_rate", "log_recent_visits"]
+_FEATURES = ["log_recency", "log_visits", "log_pace", "missed_visits"]
 
 
-def customer_features(visits: DataFrame, as_of: date, horizon: int) -> DataFrame:
-    """What was known of each customer on ``as_of``, and whether they bought in the next days.
+def customer_snapshots(facts: DataFrame, days: Sequence[date], horizon: int) -> DataFrame:
+    """What was known of each customer ``as_of`` each of ``days``, and whether they bought soon after.
 
-    ``visits`` has one row per customer and day. Frequency enters as a rate, so that it means the
-    same whether the history is short or long.
+    ``missed_visits`` is how often the customer would have come since their last visit at their
+    earlier pace. It tells a regular who has left from someone who rarely comes anyway.
     """
-    age = F.datediff(F.lit(as_of), "order_date")
-    observed_days = visits.agg(F.max(age) + 1).scalar()
+    visits = facts.select("customer_id", "order_date").distinct()
+    age = F.datediff("as_of", "order_date")
+    pace = F.col("visits") / (F.col("first_seen") - F.col("recency_days") + horizon)
     return (
-        visits.groupBy("customer_id")
+        visits.withColumn("as_of", F.explode(F.lit(list(days))))
+        .groupBy("customer_id", "as_of")
         .agg(
             F.min(F.when(age >= 0, age)).alias("recency_days"),
+            F.max(age).alias("first_seen"),
             F.count_if(age >= 0).alias("visits"),
-            F.count_if(age.between(0, horizon - 1)).alias("recent_visits"),
             F.bool_or(age.between(-horizon, -1)).alias("bought_again"),
         )
         .where(F.col("visits") > 0)
         .withColumns(
             {
                 "log_recency": F.log1p("recency_days"),
-                "log_rate": F.log(F.col("visits") / observed_days),
-                "log_recent_visits": F.log1p("recent_visits"),
+                "log_visits": F.log("visits"),
+                "log_pace": F.log(pace),
+                "missed_visits": pace * F.col("recency_days"),
             }
         )
     )
@@ -50,13 +54,12 @@ def repeat_purchase_scores(facts: DataFrame, as_of: date, horizon: int = 28) ->
     The model learns from the period before: customers as they stood ``horizon`` days earlier, and
     whether they came back by ``as_of``. Later rows only fill ``bought_again``.
     """
-    visits = materialize(facts.select("customer_id", "order_date").distinct())
-    examples = materialize(
-        customer_features(visits, as_of - timedelta(days=horizon), horizon).select(
-            *_FEATURES, F.col("bought_again").cast("double").alias("label")
-        )
+    earlier = as_of - timedelta(days=horizon)
+    snapshots = materialize(customer_snapshots(facts, [earlier, as_of], horizon))
+    customers = snapshots.where(F.col("as_of") == as_of)
+    examples = snapshots.where(F.col("as_of") == earlier).select(
+        *_FEATURES, F.col("bought_again").cast("double").alias("label")
     )
-    customers = customer_features(visits, as_of, horizon)
 
     seen, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returned < seen:

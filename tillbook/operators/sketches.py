@@ -24,6 +24,9 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 # A frequent value's count is off by at most 3.5 parts in this many of all rows.
 _TRACKED_VALUES = 10_000
+# All the sketches of one group are merged by a single task. Reading with no more tasks than this
+# keeps their number from growing with the table.
+_MOST_TASKS = 10_000
 
 
 def distinct_customers(facts: DataFrame) -> DataFrame:
@@ -31,7 +34,8 @@ def distinct_customers(facts: DataFrame) -> DataFrame:
     dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
     member = F.coalesce(*(F.col(name).cast("string") for name in DIMENSIONS))
     return (
-        facts.groupingSets([[name] for name in DIMENSIONS], *DIMENSIONS)
+        facts.coalesce(_MOST_TASKS)
+        .groupingSets([[name] for name in DIMENSIONS], *DIMENSIONS)
         .agg(
             dimension.alias("dimension"),
             F.count("*").alias("order_count"),
@@ -46,7 +50,8 @@ def customer_sketches(facts: DataFrame) -> DataFrame:
     # The sketch skips empty text, so it is given a hash of the id.
     customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     sketch = F.hll_sketch_agg(customer, _REGISTER_BITS)
-    return facts.groupBy("category", "order_date").agg(sketch.alias("customers"))
+    days = facts.coalesce(_MOST_TASKS).groupBy("category", "order_date")
+    return days.agg(sketch.alias("customers"))
 
 
 def active_customers(sketches: DataFrame, periods: Sequence[int] = (7, 28)) -> DataFrame:
@@ -67,6 +72,7 @@ def order_value_quantiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 9
         F.count("*").alias("order_count"),
         F.percentile_approx("net_sales", fractions, _QUANTILE_ACCURACY).alias("quantiles"),
     ]
+    facts = facts.coalesce(_MOST_TASKS)
     per_store, overall = facts.groupBy("store_id").agg(*estimates), facts.agg(*estimates)
     return per_store.unionByName(overall, allowMissingColumns=True).select(
         "store_id",
@@ -85,13 +91,14 @@ def heavy_hitters(
     None of them is missed. Values with four fifths of that share or more may be listed too.
     """
     most = math.ceil(1 / (0.8 * share))
-    tracked = max(_TRACKED_VALUES, 40 * most)
+    sizes = F.lit(most), F.lit(max(_TRACKED_VALUES, 40 * most))
     tops = (
-        F.call_function("approx_top_k", F.col(name).cast("string"), F.lit(most), F.lit(tracked))
+        F.call_function("approx_top_k", F.col(name).cast("string"), *sizes).alias(name)
         for name in columns
     )
     return (
-        facts.agg(F.count("*").alias("rows"), *(top.alias(n) for top, n in zip(tops, columns)))
+        facts.coalesce(_MOST_TASKS)
+        .agg(F.count("*").alias("rows"), *tops)
         .unpivot("rows", list(columns), "dimension", "top")
         .select("rows", "dimension", F.inline("top").alias("member", "estimated_orders"))
         .where(F.col("estimated_orders") >= F.col("rows") * 0.9 * share)

@@ -7,7 +7,7 @@ the fact table is searched and summed once, not once per file.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
@@ -97,15 +97,21 @@ def audit_table(warehouse: Warehouse) -> Table:
 
 
 def load_orders(
-    spark: SparkSession, source: str, target: str, policy: RetryPolicy = RetryPolicy()
+    spark: SparkSession,
+    source: str,
+    target: str,
+    policy: RetryPolicy | None = None,
+    on_step: Callable[[str], None] | None = None,
 ) -> list[FileRun]:
     """Load the order file or folder of files ``source`` into the warehouse at ``target``.
 
     A file that fails validation adds nothing and does not hold up the others; its run is returned
     as FAILED. Any other failure is raised once its retries are used up. The audit rows are stored
     in both cases. After a stop at any point, running the load again completes it.
+
+    ``on_step`` is called with the name of each step that has finished, to report progress.
     """
-    load = _Load(Warehouse(spark, target), source, StepLog(policy))
+    load = _Load(Warehouse(spark, target), source, StepLog(policy or RetryPolicy(), on_step))
     try:
         load.run()
     except Exception as error:

@@ -34,6 +34,7 @@ class StepLog:
     """The status of each step that was run, and the number of retries they took together."""
 
     policy: RetryPolicy
+    on_success: Callable[[str], None] | None = None
     statuses: dict[str, str] = field(default_factory=dict)
     retries: int = 0
 
@@ -53,4 +54,6 @@ class StepLog:
                 time.sleep(self.policy.delay_seconds)
             else:
                 self.statuses[name] = SUCCESS
+                if self.on_success:
+                    self.on_success(name)
                 return result

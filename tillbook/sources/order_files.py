@@ -34,6 +34,8 @@ _CSV_OPTIONS = {
 }
 # In a line cut right after an opening quote, the parser takes that quote for the value.
 _FIELD_VALUE = """IF(endswith(torn_line, ',"') AND {0} = '"', NULL, {0}) AS {0}"""
+# A longer listing is joined by shuffle, where adaptive execution splits the largest files.
+_BROADCAST_FILES = 100_000
 _LISTING_SCHEMA = StructType(
     optional(file_id=LongType(), uri=StringType(), header=ArrayType(StringType()))
 )
@@ -137,7 +139,10 @@ def _read(
         scan = _scan(spark, header, alike, places(header))
         records = records.unionByName(scan, allowMissingColumns=True)
 
-    return records.join(file_listing(spark, files), "uri", "left").selectExpr(
+    listing = file_listing(spark, files).select("uri", "file_id")
+    if len(files) <= _BROADCAST_FILES:
+        listing = F.broadcast(listing)
+    return records.join(listing, "uri", "left").selectExpr(
         "coalesce(file_id, raise_error('read from an unlisted file: ' || uri)) AS file_id",
         *(_FIELD_VALUE.format(name) for name in columns),
         "torn_line IS NOT NULL AS malformed",
