@@ -11,7 +11,10 @@ from pathlib import Path
 from tests.builders import HEADER, day, fact, line, moment, sent, write_parquet
 from tillbook import schemas
 
-CATEGORIES = ["Gadgets", "gadgets", " Gadgets", "Café", "Café", "A  B", "a b", "", " ", "😀", "�"]
+CATEGORIES = [
+    *["Gadgets", "gadgets", " Gadgets", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "A  B", "a b"],
+    *["", " ", "\N{GRINNING FACE}", "\N{REPLACEMENT CHARACTER}"],
+]
 STORES = ["S1", "S1", "S1", "s1", "S2", "S3"]
 PRICES = ["1.15", "10.10", "10.10", "10.10", "10.20", "0", "101.00", "-3.33"]
 DISCOUNTS = ["0", "0", "0.05", "0.1", "0.1001", "0.25", "1", "1.5", "-0.05"]
@@ -36,7 +39,7 @@ ODD_FIELDS = [
 
 def _labels(rng: random.Random) -> dict:
     return {
-        "customer_id": rng.choice(["HOT", "HOT", "", f"C{rng.randrange(30)}", f"C{rng.randrange(9)}"]),
+        "customer_id": rng.choice(["HOT", "HOT", "", *(f"C{rng.randrange(n)}" for n in (30, 9))]),
         "product_id": rng.choice(["P0", f"P{rng.randrange(6)}", f"P{rng.randrange(25)}"]),
         "category": rng.choice(CATEGORIES + ["Gadgets"] * 5),
         "store_id": rng.choice(STORES),
@@ -57,7 +60,7 @@ def stored_orders(rng: random.Random) -> list[dict]:
         for number in range(900)
     ]
     repeats = rng.sample(rows, 40)
-    entered_twice = [row | {"order_id": 2000 + n} for n, row in enumerate(rows[:10] + rows[:1] * 40)]
+    entered_twice = [row | {"order_id": n} for n, row in enumerate(rows[:10] + rows[:1] * 40, 2000)]
     a_cent_off = [row | {"net_sales": row["net_sales"] + Decimal("0.01")} for row in rows[10:20]]
     return rows + repeats + entered_twice + a_cent_off
 
@@ -73,14 +76,10 @@ def staged_orders(rng: random.Random) -> list[dict]:
     rows = []
     for number in range(600):
         changes = rng.choice([{}, {}, {"quantity": 2}, _labels(rng), {"order_date": str(day(70))}])
-        row = sent(
-            number * 7 - 100,
-            rng.choice([1, rng.randrange(900), 5000 + rng.randrange(90)]),
-            batch_id=number // 150,
-            received_at=moment(minutes=rng.choice([0, 30 * rng.randrange(9), 720 * rng.randrange(40)])),
-            **changes,
-        )
-        rows.append(row | (rng.choice(BAD_STAGED_VALUES) if number % 4 == 0 else {}))
+        order_id = rng.choice([1, rng.randrange(900), 5000 + rng.randrange(90)])
+        arrival = moment(minutes=rng.choice([0, 30 * rng.randrange(9), 720 * rng.randrange(40)]))
+        row = sent(number * 7 - 100, order_id, batch_id=number // 150, received_at=arrival)
+        rows.append(row | changes | (rng.choice(BAD_STAGED_VALUES) if number % 4 == 0 else {}))
     every_fault = [sent(9000 + n, 7000 + n) | bad for n, bad in enumerate(BAD_STAGED_VALUES)]
     without_id = [sent(9100 + n, None, unit_price=NAN) for n in range(60)]
     clean_batch = [sent(9200 + n, 8000 + n, batch_id=9, category="") for n in range(5)]
@@ -116,7 +115,9 @@ def write_data_folder(folder: Path, facts=(), flat=(), feed=(), files=None) -> s
     ]
     texts = [(key, text) for key, (_, lines) in files.items() for text in lines]
     texts.append((99, "a line of an unknown file"))
-    lines = [{"line_id": 3 * n, "file_id": key, "line": text} for n, (key, text) in enumerate(texts)]
+    lines = [
+        {"line_id": 3 * n, "file_id": key, "line": text} for n, (key, text) in enumerate(texts)
+    ]
     write_parquet(folder / "order_facts.parquet", facts, schemas.FACT_SCHEMA)
     write_parquet(folder / "flat_orders.parquet", flat, schemas.FACT_SCHEMA)
     write_parquet(folder / "order_feed.parquet", feed, schemas.FEED_SCHEMA)
@@ -128,4 +129,5 @@ def write_data_folder(folder: Path, facts=(), flat=(), feed=(), files=None) -> s
 def write_awkward_folder(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     facts = stored_orders(rng)
-    return write_data_folder(folder, facts, flat_orders(rng, facts), staged_orders(rng), order_files())
+    flat = flat_orders(rng, facts)
+    return write_data_folder(folder, facts, flat, staged_orders(rng), order_files())

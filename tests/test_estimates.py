@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import data_files, values
+from tests.builders import values
 from tillbook.operators import key_screen, sampling
 from tillbook.queries import estimates
 from tillbook.schemas import DIMENSIONS
@@ -58,7 +58,8 @@ def test_active_customers(spark, data_dir, facts):
 def test_quantiles_are_stored_values_near_their_rank(spark, data_dir, facts):
     groups = dict(list(facts.groupby("store_id").net_sales)) | {None: facts.net_sales}
     found = estimates.approx_order_quantiles(spark, data_dir).collect()
-    assert {row.store_id: row.order_count for row in found} == {k: len(v) for k, v in groups.items()}
+    sizes = {store: len(sales) for store, sales in groups.items()}
+    assert {row.store_id: row.order_count for row in found} == sizes
     for row in found:
         sales, slack = groups[row.store_id], 0.002 * row.order_count + 1
         for share, value in {0.5: row.p50, 0.9: row.p90, 0.99: row.p99}.items():
@@ -71,7 +72,8 @@ def test_heavy_hitters(spark, data_dir, facts):
     for dimension in ("customer_id", "product_id", "store_id"):
         shares = facts[dimension].value_counts(normalize=True)
         listed = {row.member: row.estimated_orders for row in found if row.dimension == dimension}
-        assert set(shares.index[shares >= 0.005]) <= set(listed) <= set(shares.index[shares >= 0.004])
+        assert set(shares.index[shares >= 0.005]) <= set(listed)
+        assert set(shares.index[shares >= 0.004]) >= set(listed)
         assert all(abs(n / len(facts) - shares[member]) <= 0.001 for member, n in listed.items())
 
 
@@ -89,8 +91,8 @@ def test_the_key_filter_takes_a_few_bytes_per_id(spark, data_root, warehouse):
     facts = order_facts(spark, str(data_root / "sf0.1"))
     stored = warehouse.table("key_filter", key_screen.KEY_FILTER_SCHEMA)
     stored.replace(key_screen.build_key_filter(facts))
-    sizes = (Path(stored.location.path, name).stat().st_size for name in data_files(stored.location))
-    assert sum(sizes) < 4 * facts.count()
+    files = Path(stored.location.path).glob("*.parquet")
+    assert sum(file.stat().st_size for file in files) < 4 * facts.count()
 
 
 def test_the_sample_is_even_and_weighted(spark, data_dir, facts):
@@ -102,7 +104,8 @@ def test_the_sample_is_even_and_weighted(spark, data_dir, facts):
     assert sample.groupby("store_id").size().equals(by_store.size().clip(upper=20))
     assert (sample.store_orders == sample.exact_orders).all()
     assert np.allclose(sample.groupby("store_id").weight.sum(), by_store.size())
-    assert abs(((sample.place - 0.5) / sample.store_orders).mean() - 0.5) <= 1.2 / len(sample) ** 0.5
+    relative_place = (sample.place - 0.5) / sample.store_orders
+    assert abs(relative_place.mean() - 0.5) <= 1.2 / len(sample) ** 0.5
 
 
 def test_the_sample_depends_on_the_seed_but_not_on_order_or_repeats(spark, awkward_dir):

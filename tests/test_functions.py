@@ -40,8 +40,8 @@ def amounts(spark, orders) -> list[tuple]:
 
 
 def test_dates_must_be_real_and_in_one_form(spark):
-    unreadable = ["2026-02-30", "2026-7-1", "07/01/2026", "2026-07-01\n", " 2026-07-01", "0000-01-01"]
-    cases = {"2024-02-29": date(2024, 2, 29), "2026-07-01T10:15:00": None, None: None}
+    unreadable = ["2026-02-30", "2026-7-1", "07/01/2026", "2026-07-01\n", " 2026-07-01", None]
+    cases = {"2024-02-29": date(2024, 2, 29), "2026-07-01T10:15:00": None, "0000-01-01": None}
     assert_maps(spark, parsing.parse_date, cases | dict.fromkeys(unreadable))
 
 
@@ -111,8 +111,9 @@ def test_percentages_are_rounded_once(spark):
 
 
 def test_folding_joins_case_spaces_and_unicode_forms_but_keeps_accents(spark):
-    cases = {"  CAFÉ   Bar ": "café bar", "Cafe": "cafe", "a \tb": "a \tb"}
-    assert_maps(spark, text.fold_label, cases | {" ": "", None: None})
+    other_spaces = "a\N{NO-BREAK SPACE}\tb"
+    cases = {"  CAFE\N{COMBINING ACUTE ACCENT}   Bar ": "café bar", other_spaces: other_spaces}
+    assert_maps(spark, text.fold_label, cases | {"Cafe": "cafe", " ": "", None: None})
 
 
 def test_slots_and_dates_follow_utc_in_any_session(spark):

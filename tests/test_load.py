@@ -76,7 +76,7 @@ def test_without_a_loadable_file_no_facts_or_summaries_are_written(warehouse, de
         ("FAIL", "NOT_RUN"),
         ("PASS", "FAILED"),
     ]
-    assert warehouse.facts.read().isEmpty()
+    assert not warehouse.facts.exists()
     assert not warehouse.summary(DAILY_SALES).exists()
 
 

@@ -33,7 +33,9 @@ def area_under_roc(scores: pd.Series, outcomes: pd.Series) -> float:
 def with_other_last_days(facts, days):
     """The same history, but the last ``days`` days hold only one store's orders, twice."""
     held_out = F.col("order_date") > cutoff_date(facts, days)
-    changed = facts.where(held_out).withColumns({"store_id": F.lit("S1"), "customer_id": F.lit("C1")})
+    changed = facts.where(held_out).withColumns(
+        {"store_id": F.lit("S1"), "customer_id": F.lit("C1")}
+    )
     return facts.where(~held_out).union(changed).union(changed)
 
 
@@ -54,8 +56,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir, facts):
 
 def test_held_out_days_do_not_reach_the_forecast(spark, awkward_dir):
     def forecasts(facts):
-        rows = values(demand.backtest_store_volume(facts), "store_id", "order_date", "forecast_orders")
-        return {row[:2]: row[2] for row in rows}
+        rows = demand.backtest_store_volume(facts).collect()
+        return {(row.store_id, row.order_date): row.forecast_orders for row in rows}
 
     facts = order_facts(spark, awkward_dir)
     assert forecasts(with_other_last_days(facts, 14)) == pytest.approx(forecasts(facts))
@@ -81,9 +83,8 @@ def test_every_distinct_profile_gets_a_segment_while_there_are_enough(spark, pro
     for rare in range(1, profiles):
         rows += [fact(0, customer_id=f"rare {rare}")] * 3**rare
         rows += [fact(0, customer_id=f"rare {rare}", category="Other")]
-    assert set(values(segments.customer_segments(facts_of(spark, rows)), "segment")) == set(
-        range(profiles)
-    )
+    found = segments.customer_segments(facts_of(spark, rows))
+    assert set(values(found, "segment")) == set(range(profiles))
 
 
 def test_repeat_purchase_scores_beat_recency_and_are_calibrated(spark, data_dir, facts):
@@ -92,7 +93,8 @@ def test_repeat_purchase_scores_beat_recency_and_are_calibrated(spark, data_dir,
     last_known = facts[facts.order_date <= cutoff].groupby("customer_id").order_date.max()
 
     assert found.recency_days.to_dict() == {key: (cutoff - d).days for key, d in last_known.items()}
-    assert (found.bought_again == found.index.isin(facts.customer_id[facts.order_date > cutoff])).all()
+    later_buyers = facts.customer_id[facts.order_date > cutoff]
+    assert (found.bought_again == found.index.isin(later_buyers)).all()
     assert found.probability.between(0, 1).all()
     assert abs(found.probability.mean() - found.bought_again.mean()) < 0.05
     by_recency = area_under_roc(-found.recency_days, found.bought_again)
@@ -120,7 +122,8 @@ def test_suggestions_hit_more_often_than_best_sellers(spark, data_dir, facts):
         for product in [each for each in best_sellers[: len(own) + 5] if each not in own][:5]
     }
 
-    found = set(values(models.product_recommendations(spark, data_dir), "customer_id", "product_id"))
+    suggestions = models.product_recommendations(spark, data_dir)
+    found = set(values(suggestions, "customer_id", "product_id"))
     purchases = set(zip(later.customer_id, later.product_id))
     assert len(found) == len(baseline)
     assert len(found & purchases) > 1.1 * len(baseline & purchases)

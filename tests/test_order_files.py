@@ -58,7 +58,7 @@ def test_torn_lines_are_flagged_and_kept(spark, tmp_path):
 
 
 def test_compressed_files_byte_order_marks_and_windows_line_ends(spark, tmp_path):
-    content = f"﻿{HEADER}\r\n{line(1)}\r\n".encode()
+    content = f"\ufeff{HEADER}\r\n{line(1)}\r\n".encode()
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))
     (tmp_path / "empty.csv").write_bytes(b"")
     assert values(read(spark, tmp_path), "order_id", "payment_method") == [("1", "Card")]

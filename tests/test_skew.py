@@ -67,8 +67,9 @@ def test_running_totals_and_cut_points_span_ranges(spark, either_size):
 
 def test_a_hot_order_s_version_may_span_whole_ranges(spark, as_if_large):
     runs = [(1, 3), (2, 200), (1, 1), (2, 1), (3, 95)]
-    deliveries = [(batch, units) for batch, (units, n) in enumerate(runs) for _ in range(n)]
-    rows = [sent(n, 7, batch_id=batch, quantity=units) for n, (batch, units) in enumerate(deliveries)]
+    rows = []
+    for batch, (units, deliveries) in enumerate(runs):
+        rows += [sent(len(rows) + n, 7, batch_id=batch, quantity=units) for n in range(deliveries)]
     assert values(version_history(feed_of(spark, rows))) == [
         (7, 1, 0, 0, 1, 3),
         (7, 2, 3, 1, 2, 200),

@@ -82,7 +82,7 @@ def test_a_large_day_is_written_by_several_tasks(spark, warehouse):
         ([], ["category", "store_id"], layout.UNPARTITIONED),
     ],
 )
-def test_tables_of_other_writers_are_judged_by_their_files(spark, tmp_path, partitions, order, expected):
+def test_a_foreign_table_is_checked_from_its_files(spark, tmp_path, partitions, order, expected):
     table = FactTable(spark, str(tmp_path / "table"))
     assert verdict(table) == layout.MISSING
     rows = facts_of(spark, ROWS).coalesce(1).sortWithinPartitions(*partitions, *order)

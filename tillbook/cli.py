@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.plans import feed_load, maintenance
-from tillbook.plans.gate import judge_files
+from tillbook.plans.gate import validate_files
 from tillbook.plans.load import load_orders
 from tillbook.plans.reports import REPORTS
 from tillbook.plans.retries import SUCCESS, RetryPolicy
@@ -64,7 +64,7 @@ def load_ungated(spark: SparkSession, args: Namespace) -> int:
 
 def validate(spark: SparkSession, args: Namespace) -> int:
     """Count the errors in order files without loading them."""
-    verdicts = judge_files(spark, list_order_files(spark, args.source))
+    verdicts = validate_files(spark, list_order_files(spark, args.source))
     for verdict in verdicts:
         print(f"{verdict.status} {verdict.file.name}: {verdict.records} records {verdict.errors}")
     return REJECTED if any(verdict.refusal for verdict in verdicts) else OK
@@ -73,8 +73,8 @@ def validate(spark: SparkSession, args: Namespace) -> int:
 def load_feed(spark: SparkSession, args: Namespace) -> int:
     """Append a staged feed's valid, unseen orders and quarantine its invalid rows."""
     feed = spark.read.schema(FEED_SCHEMA).parquet(args.source)
-    judged = feed_load.load_with_quarantine(feed, Warehouse(spark, args.target))
-    judged.groupBy("outcome").count().show()
+    outcomes = feed_load.load_with_quarantine(feed, Warehouse(spark, args.target))
+    outcomes.groupBy("outcome").count().show()
     return refresh(spark, args)
 
 

@@ -29,7 +29,7 @@ def order_amounts(quantity: Column, unit_price: Column, discount: Column) -> dic
 def percentage(part: Column, whole: Column) -> Column:
     """100 * part / whole to two places; null if ``whole`` is 0.
 
-    Dividing wide decimals rounds to six places, and rounding that again can be a hundredth off.
+    A quotient of wide decimals has six places, and rounding it again can be a hundredth off.
     Cutting the quotient after the third place instead leaves a single rounding.
     """
     thousandths = F.call_function("div", part * 100_000, whole)

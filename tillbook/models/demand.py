@@ -108,7 +108,7 @@ def _chain_orders(recent: DataFrame) -> DataFrame:
     )
     level = days.where(F.col("age") < _LEVEL_DAYS).agg(F.median(F.col("orders") / F.col("usual")))
     expected = F.col("usual") * F.coalesce(level.scalar(), F.lit(1.0))
-    return days.select("weekday", "usual").distinct().select("weekday", expected.alias("chain_orders"))
+    return days.select("weekday", expected.alias("chain_orders")).distinct()
 
 
 def _store_shares(recent: DataFrame, stores: DataFrame) -> DataFrame:
@@ -141,7 +141,9 @@ def _weekday_leanings(recent: DataFrame) -> DataFrame:
     leaning = (F.col("orders") + _WEEKDAY_PRIOR_ORDERS) / (
         F.col("store_orders") * chain_pattern + _WEEKDAY_PRIOR_ORDERS
     )
-    return counts.select("store_id", (F.col("index") + 1).alias("weekday"), leaning.alias("leaning"))
+    return counts.select(
+        "store_id", (F.col("index") + 1).alias("weekday"), leaning.alias("leaning")
+    )
 
 
 def backtest_store_volume(facts: DataFrame, horizon: int = 14) -> DataFrame:

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.ranking import running_totals
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.ranking import running_totals
 from tillbook.sources.scratch import materialize
 
 _ALL_PRODUCTS = "all"
@@ -51,13 +51,14 @@ def recommend_products(history: DataFrame, count: int = 5, prior_orders: float =
     The chain's taste weighs as much as ``prior_orders`` of the customer's own orders.
     """
     shelves = materialize(ranked_shelves(history))
-    places = shelves.groupBy("product_id").agg(F.collect_list(F.struct("shelf", "rank")).alias("at"))
+    place = F.struct("shelf", "rank")
+    places = shelves.groupBy("product_id").agg(F.collect_list(place).alias("places"))
     purchases = history.groupBy("customer_id", "product_id").count()
     customer = Window.partitionBy("customer_id")
-    # A customer has one purchase row per product by now, so one shuffle by customer serves the rest.
+    # With one row per product left of each customer, one shuffle by customer serves the rest.
     tastes = (
         lookup_join(purchases, places, ["product_id"])
-        .select("customer_id", "count", F.inline("at"))
+        .select("customer_id", "count", F.inline("places"))
         .repartition("customer_id")
         .groupBy("customer_id", "shelf")
         .agg(F.sum("count").alias("shelf_orders"), F.collect_list("rank").alias("bought"))

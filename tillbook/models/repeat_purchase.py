@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +18,7 @@ _FEATURES = ["log_recency", "log_visits", "log_pace", "missed_visits"]
 
 
 def customer_snapshots(facts: DataFrame, days: Sequence[date], horizon: int) -> DataFrame:
-    """What was known of each customer ``as_of`` each of ``days``, and whether they bought soon after.
+    """Each customer as known on each of ``days``, and whether they bought again soon after.
 
     ``missed_visits`` is how often the customer would have come since their last visit at their
     earlier pace. It tells a regular who has left from someone who rarely comes anyway.
@@ -63,11 +62,9 @@ def repeat_purchase_scores(facts: DataFrame, as_of: date, horizon: int = 28) ->
 
     seen, returned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if 0 < returned < seen:
-        stages = [
-            VectorAssembler(inputCols=_FEATURES, outputCol="features"),
-            LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4),
-        ]
-        customers = Pipeline(stages=stages).fit(examples).transform(customers)
+        assemble = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform
+        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(assemble(examples))
+        customers = model.transform(assemble(customers))
         probability = vector_to_array("probability")[1]
     else:
         # With one outcome or none there is only a smoothed base rate to give.

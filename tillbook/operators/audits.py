@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import fold_label, lower_case
 from tillbook.operators.enrich import exact_amounts
-from tillbook.operators.ranking import exact_cut_points
 from tillbook.operators.joins import lookup_join, shuffle_join
+from tillbook.operators.ranking import exact_cut_points, in_ordered_ranges
 from tillbook.operators.summaries import by_dimension, measures, rolled_up
 from tillbook.schemas import FACT_COLUMNS, LABEL_COLUMNS, MONEY_TOTAL, ORDER_COLUMNS, ORDER_DETAILS
 from tillbook.sources.fact_table import days_of, on_days
@@ -129,6 +129,37 @@ def double_entered_orders(facts: DataFrame) -> DataFrame:
     )
 
 
+def order_id_gaps(facts: DataFrame) -> DataFrame:
+    """Runs of order numbers that are absent between two stored ones, with the dates around them.
+
+    Tills number their orders in sequence, so a gap points to orders that were never loaded.
+    Neighbours are found within ordered ranges of ids, and then between the ends of the ranges.
+    """
+    orders = facts.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    ranged = in_ordered_ranges(orders, "order_id")
+    order = F.struct("order_id", "order_date")
+    in_range = Window.partitionBy("range").orderBy("order_id")
+    within = ranged.select(order, F.lead(order).over(in_range))
+    between = (
+        ranged.groupBy("range")
+        .agg(F.min(order).alias("first"), F.max(order).alias("last"))
+        .select("last", F.lead("first").over(Window.orderBy("range")))
+    )
+    first_missing, next_stored = F.col("before.order_id") + 1, F.col("after.order_id")
+    return (
+        within.union(between)
+        .toDF("before", "after")
+        .where(F.col("before.order_id") < next_stored - 1)
+        .select(
+            first_missing.alias("first_missing_id"),
+            (next_stored - 1).alias("last_missing_id"),
+            F.try_subtract(next_stored, first_missing).alias("missing_orders"),
+            F.col("before.order_date").alias("date_before"),
+            F.col("after.order_date").alias("date_after"),
+        )
+    )
+
+
 def table_drift(flat: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day, the rows of the flat and the fact table that have no equal row in the other.
 

@@ -29,11 +29,14 @@ def build_baskets(facts: DataFrame) -> DataFrame:
     is_hot = hot_key_test(items, BASKET_KEY)
     if is_hot is not None:
         items = items.where(~is_hot).unionByName(items.where(is_hot).distinct())
-    products = F.sort_array(F.collect_set("product_id")).alias("products")
-    baskets = items.groupBy(*BASKET_KEY).agg(products)
+    baskets = items.groupBy(*BASKET_KEY).agg(_sorted_products())
     return materialize(baskets.select(F.monotonically_increasing_id().alias("basket"), "products"))
 
 
+def _sorted_products() -> Column:
+    return F.sort_array(F.collect_set("product_id")).alias("products")
+
+
 def product_support(baskets: DataFrame) -> DataFrame:
     """The number of ``baskets`` that hold each product."""
     items = baskets.select(F.explode("products").alias("product_id"))
@@ -46,7 +49,7 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int, width: int = STRIP_WIDT
     Each task adds co-occurrences straight into its partial counts, so only counts are shuffled.
     A frequent pair must also occur outside any ``min_baskets - 1`` baskets. The very widest are
     therefore never expanded, only searched for the pairs that the others propose. Other wide
-    baskets are cut into strips and spread over the cluster.
+    baskets lose their rare products and are cut into strips that spread over the cluster.
     """
     size = F.size("products")
     spare = min(min_baskets - 1, _MOST_SET_ASIDE)
@@ -57,8 +60,9 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int, width: int = STRIP_WIDT
 
     strips = baskets.where(size.between(2, width)).select("products")
     if widest_expanded > width:
-        cut = _strips(baskets.where(size.between(width + 1, widest_expanded)), width)
-        strips = strips.unionByName(cut)
+        to_cut = baskets.where(size.between(width + 1, widest_expanded))
+        to_cut = _without_rare_products(to_cut, product_support(baskets), min_baskets)
+        strips = strips.unionByName(_strips(to_cut, width))
     anchors = F.posexplode(F.slice("products", 1, width)).alias("index", "product_a")
     pairs = (
         strips.select("products", anchors)
@@ -77,13 +81,24 @@ def _after(products: str, index: str) -> Column:
     return F.slice(products, F.col(index) + 2, F.size(products))
 
 
+def _without_rare_products(baskets: DataFrame, support: DataFrame, min_baskets: int) -> DataFrame:
+    """``baskets`` without the products that are too rare to be part of a frequent pair."""
+    common = materialize(support.where(F.col("baskets") >= min_baskets).select("product_id"))
+    items = baskets.select("basket", F.explode("products").alias("product_id"))
+    kept = lookup_join(items, common, ["product_id"], "left_semi")
+    return kept.groupBy("basket").agg(_sorted_products())
+
+
 def _strips(baskets: DataFrame, width: int) -> DataFrame:
-    """Every ``width``-th suffix of each basket. A strip accounts for its first ``width`` products."""
+    """Every ``width``-th suffix of each basket; a strip accounts for its first ``width`` products.
+
+    Strips that start near each other share a task, which then has few counts to keep.
+    """
     starts = F.explode(F.sequence(F.lit(1), F.size("products"), F.lit(width)))
     suffix = F.slice("products", F.col("start"), F.size("products")).alias("products")
     tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strips = baskets.withColumn("start", starts).select("basket", "start", suffix)
-    return strips.repartition(tasks, "basket", "start").select("products")
+    strips = baskets.withColumn("start", starts).select("basket", suffix)
+    return strips.repartitionByRange(tasks, F.get("products", 0), "basket").select("products")
 
 
 def _add_holders(pairs: DataFrame, few_baskets: DataFrame) -> DataFrame:
@@ -155,7 +170,7 @@ def frequent_sets(
 def _extend_prefixes(tails: DataFrame, shortest_tail: int) -> DataFrame:
     """Move each product of a tail to the prefix in turn, leaving the later ones as the tail."""
     return (
-        tails.select("prefix", "tail", "baskets", F.posexplode("tail").alias("index", "product"))
+        tails.select("*", F.posexplode_outer("tail").alias("index", "product"))
         .where(F.col("index") + shortest_tail < F.size("tail"))
         .select(
             F.concat("prefix", F.array("product")).alias("prefix"),

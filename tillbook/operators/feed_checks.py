@@ -10,8 +10,8 @@ from tillbook.functions.parsing import parse_date
 from tillbook.functions.text import names_where
 from tillbook.operators.enrich import type_staged_orders
 from tillbook.operators.incremental import order_ids, stored_ids
-from tillbook.operators.quality import valid_rows
 from tillbook.operators.joins import lookup_join, shuffle_join
+from tillbook.operators.quality import valid_rows
 from tillbook.operators.summaries import by_dimension
 from tillbook.schemas import LABEL_COLUMNS, ORDER_DETAILS
 from tillbook.sources.scratch import materialize
@@ -74,7 +74,8 @@ def skipped_changes(feed: DataFrame, facts: DataFrame) -> DataFrame:
         order_ids(feed).join(stored_ids(facts, feed).hint("merge"), "order_id", "left_semi")
     )
     stored = lookup_join(facts, resent_ids, ["order_id"], "left_semi")
-    resent = type_staged_orders(valid_rows(lookup_join(feed, resent_ids, ["order_id"], "left_semi")))
+    sent = type_staged_orders(valid_rows(feed))
+    resent = lookup_join(sent, resent_ids, ["order_id"], "left_semi")
 
     row = ["row_id", "batch_id", "order_id"]
     stored_cells = by_dimension(stored, ORDER_DETAILS, ["order_id"]).distinct()

@@ -66,14 +66,16 @@ def violation_counts() -> list[Column]:
         F.count_if(F.col(column).isNull()).alias(name)
         for column, name in zip(ORDER_COLUMNS, NULL_COUNTS)
     ]
-    ranges = [F.count_if(rule.is_broken(F.col(rule.column))).alias(rule.name) for rule in RANGE_RULES]
+    ranges = [
+        F.count_if(rule.is_broken(F.col(rule.column))).alias(rule.name) for rule in RANGE_RULES
+    ]
     return nulls + ranges
 
 
 def quality_report(
     orders: DataFrame, by: Sequence[str] = (), also_count: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Judge typed orders in a single scan: one row per batch ``by``, or one for all of them.
+    """Check typed orders in a single scan: one row per batch ``by``, or one for all of them.
 
     It holds ``row_count``, the ``ERROR_COUNTS``, their sum ``total_errors`` and a ``status`` that
     is PASS only at 0. Violations are counted, not rows, and null ids repeat each other. The

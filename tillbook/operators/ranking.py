@@ -10,6 +10,14 @@ from pyspark.sql import functions as F
 from tillbook.sources.scratch import materialize
 
 
+def in_ordered_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Add ``range``, which cuts the rows into similar-sized pieces and rises with ``order``.
+
+    The result is written down, which fixes the sampled borders for everyone who reads it.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+
+
 def running_totals(
     rows: DataFrame,
     order: Sequence[Column | str],
@@ -22,10 +30,7 @@ def running_totals(
     ranges then has the sums of its earlier ranges added.
     """
     piece = [*group, "range"]
-    # Writing the ranges down fixes their sampled borders, even if a task is run again.
-    ranged = materialize(
-        rows.repartitionByRange(*group, *order).withColumn("range", F.spark_partition_id())
-    )
+    ranged = in_ordered_ranges(rows, *group, *order)
 
     all_pieces = Window.partitionBy(*group)
     earlier_pieces = all_pieces.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)

@@ -31,7 +31,7 @@ def infer_field_types(records: DataFrame) -> DataFrame:
         .otherwise("string")
     )
     return (
-        records.select("file_id", F.posexplode("fields").alias("index", "value"))
+        records.select("file_id", F.posexplode_outer("fields").alias("index", "value"))
         .where(value.isNotNull())
         .groupBy("file_id", (F.col("index") + 1).alias("position"))
         .agg(F.count("*").alias("filled_values"), inferred.alias("inferred_type"))

@@ -38,7 +38,7 @@ def summarize(orders: DataFrame, summary: Summary) -> DataFrame:
 
 
 def by_dimension(rows: DataFrame, dimensions: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Each row once per dimension: the ``keep`` columns, ``dimension`` and its ``member`` as text."""
+    """Each row once per dimension: the ``keep`` columns, ``dimension`` and ``member`` as text."""
     members = [F.col(name).cast("string").alias(name) for name in dimensions]
     return rows.unpivot(list(keep), members, "dimension", "member")
 
@@ -75,7 +75,8 @@ def unstack(stacked: DataFrame, summary: Summary) -> DataFrame:
 def stack(tables: Mapping[Summary, DataFrame]) -> DataFrame:
     """Summary tables in the shape of ``stacked_summaries``."""
     parts = (
-        by_dimension(rows, [summary.dimension], summary.measures) for summary, rows in tables.items()
+        by_dimension(rows, [summary.dimension], summary.measures)
+        for summary, rows in tables.items()
     )
     stacked = reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), parts)
     return stacked.select("dimension", "member", *(m for m in MEASURES if m in stacked.columns))

@@ -1,4 +1,4 @@
-"""Sales over time. Orders are summed per day or month first, so the calendar bounds every window."""
+"""Sales over time. Orders are summed per day first, so the calendar bounds every window."""
 
 from __future__ import annotations
 

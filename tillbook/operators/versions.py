@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.quality import valid_rows
 from tillbook.operators.joins import hot_key_test
+from tillbook.operators.quality import valid_rows
+from tillbook.operators.ranking import in_ordered_ranges
 from tillbook.schemas import ORDER_DETAILS
 from tillbook.sources.scratch import materialize
 
@@ -29,13 +30,16 @@ def version_history(feed: DataFrame) -> DataFrame:
     return _describe(ordinary).unionByName(_describe(_stitched_starts(deliveries.where(is_hot))))
 
 
-def _version_starts(deliveries: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The deliveries that differ from the one before, with their ``place`` in the group."""
+def _version_starts(
+    deliveries: DataFrame, group: Sequence[str], before_first: Column | None = None
+) -> DataFrame:
+    """The deliveries that differ from the one before, with their ``place`` in the group.
+
+    ``before_first`` holds the details that precede the group's first delivery, if any do.
+    """
     in_order = Window.partitionBy(*group).orderBy("row_id")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    previous = F.lag("details").over(in_order)
-    if "details_before" in deliveries.columns:
-        previous = F.coalesce(previous, "details_before")
+    previous = F.coalesce(F.lag("details").over(in_order), F.lit(before_first))
     return (
         deliveries.select(
             *group,
@@ -61,11 +65,8 @@ def _stitched_starts(deliveries: DataFrame) -> DataFrame:
     piece = ["order_id", "range"]
     pieces = Window.partitionBy("order_id").orderBy("range")
     earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    ranged = materialize(
-        deliveries.repartitionByRange("order_id", "row_id").withColumn(
-            "range", F.spark_partition_id()
-        )
-    )
+    ranged = in_ordered_ranges(deliveries, "order_id", "row_id")
+    # What each piece must know of those before it to find and place its own version starts.
     borders = materialize(
         ranged.groupBy(*piece)
         .agg(F.count("*").alias("rows"), F.max_by("details", "row_id").alias("last_details"))
@@ -77,7 +78,7 @@ def _stitched_starts(deliveries: DataFrame) -> DataFrame:
         )
     )
     starts = materialize(
-        _version_starts(ranged.join(borders, piece), piece)
+        _version_starts(ranged.join(borders, piece), piece, F.col("details_before"))
         .join(borders.drop("details_before"), piece)
         .withColumns(
             {
@@ -87,6 +88,7 @@ def _stitched_starts(deliveries: DataFrame) -> DataFrame:
             }
         )
     )
+    # Numbering goes on from earlier pieces, and a piece's last version ends in a later one.
     links = (
         starts.groupBy(*piece)
         .agg(F.count("*").alias("versions"), F.min(F.struct("place", "batch_id")).alias("opening"))

@@ -8,8 +8,8 @@ from pyspark.sql.types import StringType, StructType
 
 from tillbook.operators.enrich import price_staged_orders
 from tillbook.operators.incremental import latest_staged_orders, stored_ids, without_ids
-from tillbook.operators.quality import failed_columns, storable_rows
 from tillbook.operators.joins import lookup_join, shuffle_join
+from tillbook.operators.quality import failed_columns, storable_rows
 from tillbook.schemas import FEED_SCHEMA, required
 from tillbook.sources.fact_table import FactTable, days_of, on_days
 from tillbook.sources.scratch import materialize, staged
@@ -38,18 +38,18 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
         .when(F.col("first_row_id") < F.col("row_id"), "repeat")
         .otherwise("loaded")
     )
-    judged = materialize(
+    outcomes = materialize(
         shuffle_join(feed, unseen, ["order_id"], "left")
         .withColumn("failed_columns", failed_columns())
         .select(*feed.columns, "failed_columns", outcome.alias("outcome"))
     )
 
-    warehouse.facts.append(price_staged_orders(judged.where(F.col("outcome") == "loaded")))
+    warehouse.facts.append(price_staged_orders(outcomes.where(F.col("outcome") == "loaded")))
     quarantine = quarantine_table(warehouse)
-    invalid = judged.where(F.col("outcome") == "quarantined")
+    invalid = outcomes.where(F.col("outcome") == "quarantined")
     set_aside = quarantine.read().select("row_id").hint("merge")
     quarantine.append(invalid.join(set_aside, "row_id", "left_anti"))
-    return judged
+    return outcomes
 
 
 def upsert_feed(feed: DataFrame, table: FactTable) -> None:

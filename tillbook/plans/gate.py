@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.enrich import price_text_orders
-from tillbook.operators.quality import FAIL, PASS, blank_unreadable, errors_of, quality_report
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.quality import FAIL, PASS, blank_unreadable, errors_of, quality_report
 from tillbook.sources.order_files import OrderFile, read_orders
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table
@@ -52,7 +52,7 @@ class FileVerdict:
         return None
 
 
-def judge_files(spark: SparkSession, files: Sequence[OrderFile]) -> list[FileVerdict]:
+def validate_files(spark: SparkSession, files: Sequence[OrderFile]) -> list[FileVerdict]:
     """Validate each file on its own, all in one scan, and log those that cannot be loaded."""
     orders = price_text_orders(read_orders(spark, files))
     report = quality_report(orders, ["file_id"], {"unpriced": F.col("gross_sales").isNull()})

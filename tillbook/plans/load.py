@@ -17,12 +17,12 @@ from pyspark.sql.types import IntegerType, LongType, MapType, StringType, Struct
 
 from tillbook.operators.enrich import type_text_orders, with_amounts
 from tillbook.operators.incremental import first_per_order, stored_ids, without_ids
-from tillbook.plans.gate import FileVerdict, judge_files
+from tillbook.plans.gate import FileVerdict, validate_files
 from tillbook.plans.retries import FAILED, NOT_RUN, SUCCESS, RetryPolicy, StepLog
 from tillbook.plans.summaries import refresh_summaries
 from tillbook.schemas import ORDER_COLUMNS, optional
 from tillbook.sources.fact_table import FactTable
-from tillbook.sources.literal import literal_rows
+from tillbook.sources.literal import literal_rows, no_rows
 from tillbook.sources.order_files import OrderFile, list_order_files, read_orders
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import Table
@@ -121,7 +121,7 @@ def load_orders(
 
 
 def unseen_file_orders(admitted: Sequence[FileVerdict], facts: DataFrame) -> DataFrame:
-    """Each order of the admitted files that is not in ``facts``, from the first file to bring it."""
+    """Each admitted order that is not in ``facts``, from the first file that brings it."""
     records = read_orders(facts.sparkSession, [verdict.file for verdict in admitted])
     orders = type_text_orders(records).select("file_id", *ORDER_COLUMNS)
     stored = stored_ids(facts, orders, sum(verdict.records for verdict in admitted))
@@ -150,20 +150,20 @@ class _Load:
         spark, table, run = self.warehouse.spark, self.warehouse.facts, self.steps.run
         self.files = run("list_source", lambda: list_order_files(spark, self.source))
         stored = run("check_target", self._open_target)
-        self.verdicts = run("validate", lambda: judge_files(spark, self.files))
+        self.verdicts = run("validate", lambda: validate_files(spark, self.files))
         admitted = [verdict for verdict in self.verdicts if not verdict.refusal]
         if not admitted:
             return
         with ExitStack() as scratch:
             new, counts = run("select_new", lambda: self._select_new(admitted, stored, scratch))
-            run("append", lambda: self._append(new) if counts else None)
+            run("append", lambda: self._append(new, sum(counts.values())))
         self.new_records = counts
         # Also without new rows: an earlier load may have stopped right after its append.
         run("refresh_summaries", lambda: refresh_summaries(table.read(), self.warehouse))
 
     def _open_target(self) -> DataFrame:
-        self.warehouse.facts.create_if_absent()
-        return self.warehouse.facts.read_checked()
+        table = self.warehouse.facts
+        return table.read_checked() if table.exists() else no_rows(table.spark, table.schema)
 
     def _select_new(
         self, admitted: Sequence[FileVerdict], stored: DataFrame, scratch: ExitStack
@@ -171,12 +171,14 @@ class _Load:
         new = scratch.enter_context(staged(unseen_file_orders(admitted, stored)))
         return new, dict(new.groupBy("file_id").count().collect())
 
-    def _append(self, new: DataFrame) -> None:
+    def _append(self, new: DataFrame, row_count: int) -> None:
+        table = self.warehouse.facts
+        table.create_if_absent()
         if self.append_started:
-            append_missing(self.warehouse.facts, new)
-        else:
+            append_missing(table, new)
+        elif row_count:
             self.append_started = True
-            self.warehouse.facts.append(new)
+            table.append(new)
 
     def record(self, error: Exception | None) -> list[FileRun]:
         """Store and return one audit record per file."""
@@ -192,13 +194,13 @@ class _Load:
         )
         runs = [replace(whole, file_id=f.file_id, source=f.location.path) for f in self.files]
         if self.verdicts:
-            runs = list(map(self._judged, runs, self.verdicts))
+            runs = list(map(self._with_verdict, runs, self.verdicts))
         runs = runs or [whole]
         rows = ({name: getattr(run, name) for name in AUDIT_SCHEMA.names} for run in runs)
         audit_table(self.warehouse).append(literal_rows(self.warehouse.spark, rows, AUDIT_SCHEMA))
         return runs
 
-    def _judged(self, run: FileRun, verdict: FileVerdict) -> FileRun:
+    def _with_verdict(self, run: FileRun, verdict: FileVerdict) -> FileRun:
         run = replace(
             run,
             source_records=verdict.records,

@@ -107,6 +107,20 @@ FROM (SELECT DISTINCT {sql.ORDERS} FROM order_facts)
 QUALIFY order_id > original_order_id"""
 
 
+def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of order numbers that the fact table lacks, pointing to orders that were lost."""
+    return audits.order_id_gaps(order_facts(spark, data_dir))
+
+
+ORDER_ID_GAPS_SQL = """
+SELECT order_id + 1 AS first_missing_id, lead(order_id) OVER ids - 1 AS last_missing_id,
+    lead(order_id) OVER ids - order_id - 1 AS missing_orders,
+    min(order_date) AS date_before, lead(min(order_date)) OVER ids AS date_after
+FROM order_facts GROUP BY order_id
+WINDOW ids AS (ORDER BY order_id)
+QUALIFY missing_orders > 0"""
+
+
 def missing_store_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of days on which a store has no orders."""
     return trends.missing_store_days(order_facts(spark, data_dir))

@@ -8,7 +8,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.queries import analytics, audits, estimates, feed, files, loads, models, reports, streams
+from tillbook.queries import (
+    analytics,
+    audits,
+    estimates,
+    feed,
+    files,
+    loads,
+    models,
+    reports,
+    streams,
+)
 
 _MODULES = (files, loads, reports, feed, audits, analytics, streams, estimates, models)
 

@@ -19,7 +19,8 @@ def enriched_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ENRICHED_SALES_SQL = f"""
 WITH {sql.READABLE_FEED}
-SELECT row_id, {sql.FACTS}, {sql.for_each("{0} IS NOT NULL", FACT_SCHEMA.names, " AND ")} AS conforms
+SELECT row_id, {sql.FACTS},
+    {sql.for_each("{0} IS NOT NULL", FACT_SCHEMA.names, " AND ")} AS conforms
 FROM ({sql.priced_feed("readable")})"""
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import enrich, quality
+from tillbook.operators.file_overlap import file_overlap
 from tillbook.operators.reports import ORDER_VIEW
 from tillbook.operators.schema_drift import schema_drift
 from tillbook.operators.summaries import stacked_summaries
@@ -111,3 +112,21 @@ SELECT file_id, coalesce(name, '') AS column_name, CAST(place AS INTEGER) AS "po
         ELSE 'same' END AS status,
     coalesce(filled, 0) AS filled_values, inferred_type
 FROM placed LEFT JOIN kinds USING (file_id, place)"""
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order files that repeat or correct earlier ones, with the orders they share."""
+    return file_overlap(enrich.type_text_orders(landed_orders(spark, data_dir)))
+
+
+RESENT_FILES_SQL = f"""
+WITH {sql.FILE_RECORDS},
+sent AS (
+    SELECT file_id, order_id, list_sort(list(DISTINCT ({sql.DETAILS}))) AS content,
+        count(*) OVER (PARTITION BY file_id) AS file_orders
+    FROM typed WHERE order_id IS NOT NULL GROUP BY file_id, order_id)
+SELECT s.file_id, e.file_id AS earlier_file_id, count(*) AS shared_orders,
+    count(*) FILTER (s.content IS DISTINCT FROM e.content) AS changed_orders,
+    count(*) / s.file_orders AS share_of_file
+FROM sent s ASOF JOIN sent e ON s.order_id = e.order_id AND s.file_id > e.file_id
+GROUP BY s.file_id, e.file_id, s.file_orders"""

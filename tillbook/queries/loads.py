@@ -103,8 +103,8 @@ FROM readable GROUP BY batch_id"""
 def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each staged row when good rows were loaded and bad ones set aside."""
     warehouse = warehouse_copy(spark, data_dir)
-    judged = feed_load.load_with_quarantine(order_feed(spark, data_dir), warehouse)
-    return judged.select("row_id", "batch_id", "order_id", "outcome", "failed_columns")
+    outcomes = feed_load.load_with_quarantine(order_feed(spark, data_dir), warehouse)
+    return outcomes.select("row_id", "batch_id", "order_id", "outcome", "failed_columns")
 
 
 QUARANTINE_LOAD_SQL = f"""
@@ -178,7 +178,10 @@ PARTITIONED_COPY_SQL = "SELECT * FROM flat_orders"
 
 
 def backfill_days(
-    spark: SparkSession, data_dir: str, first: date = date(2026, 3, 16), last: date = date(2026, 3, 22)
+    spark: SparkSession,
+    data_dir: str,
+    first: date = date(2026, 3, 16),
+    last: date = date(2026, 3, 22),
 ) -> DataFrame:
     """Each day of the fact table after a range of days was restored from the flat table."""
     table = warehouse_copy(spark, data_dir).facts

@@ -86,7 +86,8 @@ class Location:
 
     def glob(self, pattern: str) -> list[Location]:
         """The paths below this folder that match ``pattern``, hidden ones included."""
-        matches = self._store.globStatus(Location(self.spark, f"{self.pattern}/{pattern}")._hadoop_path)
+        glob = Location(self.spark, f"{self.pattern}/{pattern}")
+        matches = self._store.globStatus(glob._hadoop_path)
         return [Location(self.spark, status.getPath().toString()) for status in matches or ()]
 
     def files(self) -> Iterator[Location]:
@@ -107,7 +108,7 @@ class Location:
                 stream = codec.createInputStream(stream)
             text = self._java("java.io.InputStreamReader")(stream, "UTF-8")
             lines = iter(self._java("java.io.BufferedReader")(text).readLine, None)
-            unmarked = (line.removeprefix("﻿") for line in lines)
+            unmarked = (line.removeprefix("\ufeff") for line in lines)
             return next((line for line in unmarked if line.strip(" \t")), None)
         finally:
             stream.close()

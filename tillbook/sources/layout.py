@@ -1,4 +1,4 @@
-"""Judge from the stored files whether a table is partitioned by day and clustered."""
+"""Tell from the stored files whether a table is partitioned by day and clustered."""
 
 from __future__ import annotations
 
@@ -45,8 +45,8 @@ def scan_days(table: Location, schema: StructType) -> DataFrame:
     if not all(map(_DAY_FOLDER.fullmatch, names)):
         raise LayoutError(table, WRONG_PARTITION)
     scan = scan_parquet(schema, table)
-    # Spark lists partition columns last, the innermost at the very end.
-    if names and scan.columns[-1] != PARTITION_COLUMN:
+    # Spark moves the partition columns that it finds to the end, the innermost last.
+    if scan.columns != schema.names and scan.columns[-1] != PARTITION_COLUMN:
         raise LayoutError(table, WRONG_PARTITION)
     return scan
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructType
 
-from tillbook.plans.gate import FileVerdict, judge_files
+from tillbook.plans.gate import FileVerdict, validate_files
 from tillbook.plans.load import append_missing, unseen_file_orders
 from tillbook.schemas import FILE_FACT_SCHEMA, optional
 from tillbook.sources.fact_table import FactTable
@@ -30,7 +30,9 @@ VERDICT_SCHEMA = StructType(
 )
 
 
-def arriving_files(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving_files(
+    spark: SparkSession, source: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream with the ``path`` of every file or part that lands below ``source``.
 
     Contents are left to the load, which must read each file whole and under its own header.
@@ -66,7 +68,7 @@ class FileLoad(StreamJob):
         if number in self.appended.numbers():
             append_missing(self.table, self.appended.read_batch(number))
             return
-        verdicts = judge_files(self.spark, self._due_files(batch, number))
+        verdicts = validate_files(self.spark, self._due_files(batch, number))
         self.verdicts.write(number, self._verdict_rows(verdicts))
         admitted = [verdict for verdict in verdicts if not verdict.refusal]
         if admitted:
@@ -89,10 +91,10 @@ class FileLoad(StreamJob):
         """
         uris = batch.select(order_file_uri(F.col("path"), Location(self.spark, self.source)))
         announced = {row[0] for row in uris.distinct().collect()}
-        judged = {row.uri for row in self.verdicts.read(before=number).select("uri").collect()}
+        handled = {row.uri for row in self.verdicts.read(before=number).select("uri").collect()}
         files = list_order_files(self.spark, self.source)
         reach = max((n for n, file in enumerate(files, 1) if file.uri in announced), default=0)
-        return [file for file in files[:reach] if file.uri not in judged]
+        return [file for file in files[:reach] if file.uri not in handled]
 
     def _verdict_rows(self, verdicts: Sequence[FileVerdict]) -> DataFrame:
         records = (

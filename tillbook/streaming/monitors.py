@@ -72,8 +72,9 @@ class StoreSilence(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Rows without a store stay in: they too tell how far time has moved on.
-        slots = stream.groupBy("store_id", slot_start(F.col("received_at"), self.limit).alias("slot"))
-        return slots.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last"))
+        seen = F.col("received_at")
+        slots = stream.groupBy("store_id", slot_start(seen, self.limit).alias("slot"))
+        return slots.agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
 
     def store(self, batch: DataFrame, number: int) -> None:
         with staged(batch) as slots:
@@ -82,7 +83,8 @@ class StoreSilence(StreamJob):
             pauses = slots.where(F.col("store_id").isNotNull()).select(
                 "store_id", F.col("last").alias("silent_from"), resumed.alias("silent_until")
             )
-            too_long = further_apart(F.col("silent_from"), F.coalesce("silent_until", now), self.limit)
+            end = F.coalesce("silent_until", now)
+            too_long = further_apart(F.col("silent_from"), end, self.limit)
             self.silences.write(number, pauses.where(too_long))
 
     def read(self) -> DataFrame:

@@ -88,7 +88,8 @@ class LiveSummaries(StreamJob):
         counted = last_per_order(
             lookup_join(history, arrived.select("order_id"), ["order_id"], "left_semi"), "row_id"
         )
-        cells = _signed_changes(arrived, counted).groupBy(*DIMENSIONS).agg(*rolled_up(self.MEASURES))
+        changes = _signed_changes(arrived, counted)
+        cells = changes.groupBy(*DIMENSIONS).agg(*rolled_up(self.MEASURES))
         totals = (
             by_dimension(cells, DIMENSIONS, self.MEASURES)
             .unionByName(self.totals.read(before=number))

@@ -45,7 +45,8 @@ class CustomerVisits(StreamJob):
             self.changes.write(number, self._added(arrived))
             return
         with staged(self._reopened(arrived, number)) as reopened:
-            starts = arrived.select(*VISITOR, "first").union(reopened.select(*VISITOR, "visit_start"))
+            earlier_starts = reopened.select(*VISITOR, "visit_start")
+            starts = arrived.select(*VISITOR, "first").union(earlier_starts)
             since = starts.groupBy(*VISITOR).agg(F.min("first").alias("since"))
             stretch = _from_since(self.activity.read(before=number + 1), "last", since)
             withdrawn = reopened.withColumn("sign", F.lit(-1))
