@@ -94,7 +94,7 @@ def order_files() -> dict[int, tuple[str, list[str]]]:
         -1: (HEADER, [line(1), line(6000), "", "   ", line(6001, order_date="2026-12-31")]),
         2: (",".join(reordered), [line(n, reordered, quantity="2.9") for n in (6000, 6002)]),
         3: (HEADER, odd + [line(6003)]),
-        4: (HEADER, torn),
+        4: (HEADER, [*torn, "\t"]),
         5: (HEADER, []),
         6: (HEADER + ',"a, note",category', [line(6003) + ',"x, y",ignored', line(6004)]),
         7: (HEADER.replace("payment_method", "Payment_Method"), [line(1), line(6005)]),

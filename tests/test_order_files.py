@@ -10,8 +10,8 @@ from pathlib import Path
 import pytest
 
 from tests.builders import HEADER, line, values, write_csv
+from tillbook.plans.landing import land_files
 from tillbook.schemas import ORDER_COLUMNS
-from tillbook.sources.landing import land_files
 from tillbook.sources.order_files import list_order_files, read_fields, read_orders
 
 

@@ -57,7 +57,8 @@ def test_the_gate_admits_whole_batches_and_signals_the_others(spark, warehouse):
     admitted, rejections = warehouse.table("admitted", FEED_SCHEMA), []
     admit_batches(feed_of(spark, MIXED_FEED), admitted, rejections.append)
     assert values(admitted.read()) == values(feed_of(spark, MIXED_FEED[:2]))
-    assert [(error.batch, error.errors) for error in rejections] == [(2, {"invalid_quantity": 1})]
+    (rejection,) = rejections
+    assert (rejection.batch, rejection.errors) == ("batch_id=2", {"invalid_quantity": 1})
 
 
 def test_raising_a_rejection_stops_the_gate_before_it_writes(spark, warehouse):

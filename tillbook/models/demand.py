@@ -12,8 +12,6 @@ from tillbook.sources.scratch import materialize
 
 _LEARNING_WEEKS = 12
 _LEVEL_DAYS = 28
-# A store's own weekday pattern takes over from the chain's as its orders outnumber these.
-_WEEKDAY_PRIOR_ORDERS = 300
 
 
 def smoothed_demand(facts: DataFrame, alpha: float = 0.1) -> DataFrame:
@@ -76,9 +74,9 @@ def daily_store_orders(facts: DataFrame) -> DataFrame:
 def forecast_store_volume(daily: DataFrame, origin: date, horizon: int = 14) -> DataFrame:
     """``forecast_orders`` of each store known by ``origin`` for the ``horizon`` days after it.
 
-    The forecast is the chain's expected orders on that weekday, times the store's usual share of
-    the chain, times its own leaning to that weekday. Medians keep promotions, closures and lost
-    days out of the estimates. Days after ``origin`` are ignored.
+    The forecast is the chain's expected orders on that weekday times the store's usual share of
+    the chain. Medians keep promotions, closures and lost days out of both estimates. Days after
+    ``origin`` are ignored.
     """
     known = daily.withColumns(
         {"age": F.datediff(F.lit(origin), "order_date"), "weekday": F.dayofweek("order_date")}
@@ -87,14 +85,13 @@ def forecast_store_volume(daily: DataFrame, origin: date, horizon: int = 14) ->
     recent = known.where(F.col("age") < 7 * _LEARNING_WEEKS)
 
     coming_days = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    forecast = F.col("chain_orders") * F.col("share") * F.col("leaning")
+    forecast = F.col("chain_orders") * F.col("share")
     return (
         stores.select("store_id", coming_days.alias("ahead"))
         .withColumn("order_date", F.date_add(F.lit(origin), F.col("ahead")))
         .withColumn("weekday", F.dayofweek("order_date"))
         .join(_chain_orders(recent), "weekday", "left")
         .join(_store_shares(recent, stores), "store_id", "left")
-        .join(_weekday_leanings(recent), ["store_id", "weekday"], "left")
         .select("store_id", "order_date", F.coalesce(forecast, F.lit(0.0)).alias("forecast_orders"))
     )
 
@@ -127,25 +124,6 @@ def _store_shares(recent: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def _weekday_leanings(recent: DataFrame) -> DataFrame:
-    """A store's orders on each weekday over those that the chain's pattern would give it."""
-    on_weekday = [F.sum(F.when(F.col("weekday") == day, F.col("orders"))) for day in range(1, 8)]
-    counts = (
-        recent.groupBy("store_id")
-        .agg(F.array(*on_weekday).alias("week"), F.sum("orders").alias("store_orders"))
-        .select("store_id", "store_orders", F.posexplode("week").alias("index", "orders"))
-        .fillna({"orders": 0})
-    )
-    weekday = Window.partitionBy("index")
-    chain_pattern = F.sum("orders").over(weekday) / F.sum("store_orders").over(weekday)
-    leaning = (F.col("orders") + _WEEKDAY_PRIOR_ORDERS) / (
-        F.col("store_orders") * chain_pattern + _WEEKDAY_PRIOR_ORDERS
-    )
-    return counts.select(
-        "store_id", (F.col("index") + 1).alias("weekday"), leaning.alias("leaning")
-    )
-
-
 def backtest_store_volume(facts: DataFrame, horizon: int = 14) -> DataFrame:
     """Forecast the last ``horizon`` days from the earlier ones, beside what happened.
 

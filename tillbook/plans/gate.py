@@ -20,11 +20,11 @@ log = logging.getLogger(__name__)
 
 
 class QualityError(ValueError):
-    """A batch failed validation. ``errors`` holds its counts above zero."""
+    """The file or staged batch named ``batch`` failed validation. ``errors`` has its counts."""
 
-    def __init__(self, batch: object, errors: Mapping[str, int]):
+    def __init__(self, batch: str, errors: Mapping[str, int]):
         counts = ", ".join(f"{name}={count}" for name, count in errors.items())
-        super().__init__(f"batch {batch} failed validation: {counts}")
+        super().__init__(f"{batch} failed validation: {counts}")
         self.batch = batch
         self.errors = dict(errors)
 
@@ -74,7 +74,7 @@ def admit_batches(
     report = materialize(quality_report(blank_unreadable(feed), ["batch_id"]))
     passed = F.col("status") == PASS
     for row in report.where(~passed).orderBy("batch_id").toLocalIterator():
-        on_rejection(QualityError(row.batch_id, errors_of(row)))
+        on_rejection(QualityError(f"batch_id={row.batch_id}", errors_of(row)))
     passing = report.where(passed).select("batch_id")
     admitted.replace(lookup_join(feed, passing, ["batch_id"], "left_semi"))
     return report.select(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup_join
 from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.order_files import stated_file_id
 
@@ -16,16 +17,15 @@ def land_files(files: DataFrame, lines: DataFrame, folder: str) -> None:
     alone. The files appear in the folder whole and in ``file_id`` order, which makes it safe for
     a stream to watch. Lines of unknown files are left out.
     """
+    headers = files.select("file_id", _quoted_if_invisible("header").alias("header"))
+    is_blank = F.trim("line") == ""
+    line = F.when(is_blank, F.col("line")).otherwise(_quoted_if_invisible("line"))
+    entries = lines.withColumns({"line": line, "part": F.spark_partition_id()})
     # An entry without a line makes sure that a file without lines still lands.
     openers = files.select("file_id", F.lit(0).alias("part"))
-    entries = lines.withColumn("part", F.spark_partition_id()).unionByName(
-        openers, allowMissingColumns=True
-    )
-    # A reader would skip a blank header and take the first record for it.
-    header = F.when(F.col("header").rlike(r"[^\x00-\x20]"), F.col("header")).otherwise('""')
     is_first = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("line_id")) == 1
     parts = (
-        entries.join(files.select("file_id", header.alias("header")), "file_id")
+        lookup_join(entries.unionByName(openers, allowMissingColumns=True), headers, ["file_id"])
         .withColumn("text", F.concat_ws("\n", F.when(is_first, F.col("header")), "line"))
         .sortWithinPartitions("file_id", "part", "line_id")
         .select("file_id", "part", "text")
@@ -37,3 +37,10 @@ def land_files(files: DataFrame, lines: DataFrame, folder: str) -> None:
         parts.write.partitionBy("file_id", "part").text(written.path)
         for name in sorted((entry.name for entry in written.entries()), key=stated_file_id):
             (written / name).rename(target / name)
+
+
+def _quoted_if_invisible(column: str) -> Column:
+    """Keep Spark's CSV reader from skipping a line of only spaces and control characters."""
+    text = F.col(column)
+    invisible = (F.ascii(text) <= ord(" ")) & ~text.rlike(r"[^\x00-\x20]")
+    return F.when(invisible, F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)

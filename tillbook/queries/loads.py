@@ -7,11 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.incremental import unseen_staged_orders
+from tillbook.operators.quality import ERROR_COUNTS
 from tillbook.plans import feed_load, maintenance, summaries
 from tillbook.plans.gate import admit_batches
 from tillbook.plans.load import audit_table, load_orders
 from tillbook.plans.ungated_load import load_without_gate
 from tillbook.queries import shared_sql as sql
+from tillbook.queries.files import QUALITY_REPORT_SQL
 from tillbook.queries.workspace import empty_warehouse, ready_to_load, warehouse_copy
 from tillbook.schemas import FACT_COLUMNS, FEED_SCHEMA
 from tillbook.sources.datasets import flat_orders, order_facts, order_feed
@@ -44,6 +46,29 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+LOAD_AUDIT_SQL = f"""
+WITH {sql.GATED_LOAD},
+counts AS (
+    SELECT *,
+        (SELECT count(*) FROM priced p WHERE p.file_id = q.file_id) AS sent,
+        (SELECT count(gross_sales) FROM priced p WHERE p.file_id = q.file_id) AS with_amounts,
+        (SELECT count(*) FROM appended a WHERE a.file_id = q.file_id) AS added,
+        file_id NOT IN (SELECT file_id FROM priced EXCEPT SELECT file_id FROM passing) AS is_loaded
+    FROM ({QUALITY_REPORT_SQL}) q)
+SELECT file_id, sent AS source_records, sent AS transformed_records, added AS new_records,
+    c.status AS data_quality_status,
+    CASE WHEN is_loaded THEN 'SUCCESS' WHEN total_errors > 0 THEN 'NOT_RUN' ELSE 'FAILED' END
+        AS load_status,
+    CASE WHEN is_loaded THEN 'SUCCESS' ELSE 'FAILED' END AS status,
+    CAST(NOT is_loaded AS INTEGER) AS failed_tasks,
+    'file_id=' || file_id || CASE
+        WHEN total_errors > 0 THEN ' failed validation: '
+            || concat_ws(', ', {sql.for_each("'{0}=' || nullif({0}, 0)", ERROR_COUNTS)})
+        WHEN NOT is_loaded THEN ' has ' || (sent - with_amounts) || ' orders too large to store'
+        END AS error_message
+FROM counts c"""
+
+
 def ungated_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that loading all order files without the quality gate appends."""
     source, warehouse = ready_to_load(spark, data_dir)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.plans.landing import land_files
 from tillbook.session import side_by_side
 from tillbook.sources import datasets
-from tillbook.sources.landing import land_files
 from tillbook.sources.order_files import OrderFile, list_order_files, read_orders
 from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.warehouse import Warehouse

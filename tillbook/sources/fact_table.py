@@ -138,9 +138,7 @@ class FactTable:
         return rows
 
     def _pending_rewrites(self) -> list[Location]:
-        folder = self.location / _REWRITES
-        rewrites = (folder / entry.name for entry in folder.entries())
-        return [rewrite for rewrite in rewrites if (rewrite / "pending").exists()]
+        return (self.location / _REWRITES).folders_holding("pending")
 
     def _saved_rows(self, rewrite: Location) -> DataFrame:
         return scan_parquet(self.schema, rewrite / "rows")

@@ -84,11 +84,11 @@ class Location:
         visible = (entry for entry in listed if not entry.name.startswith(("_", ".")))
         return sorted(visible, key=lambda entry: entry.name)
 
-    def glob(self, pattern: str) -> list[Location]:
-        """The paths below this folder that match ``pattern``, hidden ones included."""
-        glob = Location(self.spark, f"{self.pattern}/{pattern}")
-        matches = self._store.globStatus(glob._hadoop_path)
-        return [Location(self.spark, status.getPath().toString()) for status in matches or ()]
+    def folders_holding(self, marker: str) -> list[Location]:
+        """The subfolders that contain a file named ``marker``."""
+        glob = Location(self.spark, f"{self.pattern}/*/{marker}")
+        matches = self._store.globStatus(glob._hadoop_path) or ()
+        return [self / status.getPath().getParent().getName() for status in matches]
 
     def files(self) -> Iterator[Location]:
         """This file, or the files at any depth below this folder, listed only as far as needed."""

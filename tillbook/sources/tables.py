@@ -12,6 +12,7 @@ from tillbook.session import temporary_settings
 from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.literal import no_rows
 
+_FINISHED = "_FINISHED"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -91,7 +92,7 @@ class _NumberedWrites:
         return list(self._finished(before))
 
     def _tries(self) -> list[tuple[int, int, Location]]:
-        folders = (marker.parent for marker in self.location.glob("batch-*/_FINISHED"))
+        folders = self.location.folders_holding(_FINISHED)
         tries = ((*map(int, folder.name.split("-")[1:3]), folder) for folder in folders)
         return sorted(tries, key=lambda each: each[:2])
 
@@ -102,7 +103,7 @@ class _NumberedWrites:
         attempt = 1 + max((tried for n, tried, _ in self._tries() if n == number), default=0)
         folder = OwnFolder(self.location, f"batch-{number}-{attempt}")
         Table(folder, self.schema).append(rows)
-        (folder / "_FINISHED").write_text("")
+        (folder / _FINISHED).write_text("")
         return folder
 
     def _scan(self, *folders: Location) -> DataFrame:
