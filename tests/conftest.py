@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_folder
-from tillbook.operators.joins import HOT_ROWS_SETTING
 from tillbook.session import build_session, temporary_settings
+from tillbook.skew import HOT_ROWS_SETTING
 from tillbook.sources.warehouse import Warehouse
 
 

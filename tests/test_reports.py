@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 
 from tests.builders import day, fact, facts_of, values
-from tillbook.operators import quality, reports, trends
+from tillbook.operators import audits, quality, reports, trends
 from tillbook.operators.summaries import summarize
 from tillbook.queries.catalogue import catalogue
 from tillbook.schemas import CATEGORY_SALES
@@ -58,6 +58,11 @@ def test_a_share_of_nothing_is_null(spark):
     assert depths == [("Free", None), ("Gadgets", Decimal(0)), ("Returns", Decimal(0))]
 
 
+def test_the_amount_audit_sees_an_exact_amount_too_large_to_store(spark):
+    audit = audits.amount_audit(facts_of(spark, [fact(1) | {"quantity": 10**17}])).first()
+    assert (audit.mismatched_rows, audit.net_difference) == (1, 10 - 10**18)
+
+
 @pytest.mark.parametrize("orders, alerts", [(8, []), (9, [3.5])])
 def test_exactly_three_deviations_raise_no_alert(spark, orders, alerts):
     weekly = [1, 1, 1, 5, orders]

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import fact, facts_of, feed_of, sent, values
-from tillbook.operators import baskets, joins, ranking
+from tillbook import skew
+from tillbook.operators import baskets, ranking
 from tillbook.operators.components import connected_components
 from tillbook.operators.versions import version_history
 from tillbook.session import temporary_settings
@@ -31,11 +32,11 @@ def skewed(spark):
 def test_joins_equal_the_plain_join(spark, skewed, either_size, how):
     lookup = spark.range(0, 3000, 2).selectExpr("int(id) AS key", "-id AS found")
     expected = values(skewed.join(lookup, "key", how))
-    assert values(joins.lookup_join(skewed, lookup, ["key"], how)) == expected
+    assert values(skew.lookup_join(skewed, lookup, ["key"], how)) == expected
 
 
 def test_no_task_of_a_join_receives_a_whole_hot_key(spark, skewed, as_if_large):
-    joined = joins.shuffle_join(skewed, skewed.groupBy("key").count(), ["key"], "left")
+    joined = skew.shuffle_join(skewed, skewed.groupBy("key").count(), ["key"], "left")
     tasks = Counter(row.task for row in joined.withColumn("task", F.spark_partition_id()).collect())
     assert tasks.total() == 3000 and max(tasks.values()) < 300
 
@@ -43,9 +44,9 @@ def test_no_task_of_a_join_receives_a_whole_hot_key(spark, skewed, as_if_large):
 def test_broadcasts_are_decided_by_measured_size(spark):
     ids = spark.range(1000)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
-        assert joins.fits_broadcast(ids)
-        assert not joins.fits_broadcast(ids, row_count=10_000)
-        assert not joins.fits_broadcast(ids.selectExpr("repeat('x', 100) AS text"))
+        assert skew.fits_broadcast(ids)
+        assert not skew.fits_broadcast(ids, row_count=10_000)
+        assert not skew.fits_broadcast(ids.selectExpr("repeat('x', 100) AS text"))
 
 
 def test_running_totals_and_cut_points_span_ranges(spark, either_size):

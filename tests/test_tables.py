@@ -72,6 +72,13 @@ def test_a_large_day_is_written_by_several_tasks(spark, warehouse):
     assert len(data_files(warehouse.facts.location)) >= 4
 
 
+def test_copies_of_one_order_are_spread_over_tasks_too(spark, warehouse, as_if_large):
+    columns = {name: F.lit(value) for name, value in fact(1).items()}
+    warehouse.facts.append(spark.range(0, 900, numPartitions=9).withColumns(columns))
+    assert len(data_files(warehouse.facts.location)) >= 4
+    assert warehouse.facts.read_checked().count() == 900
+
+
 @pytest.mark.parametrize(
     "partitions, order, expected",
     [

@@ -6,6 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillbook.schemas import MONEY
 
@@ -13,16 +14,18 @@ from tillbook.schemas import MONEY
 _LARGEST_RATIO = 9e13
 
 
-def order_amounts(quantity: Column, unit_price: Column, discount: Column) -> dict[str, Column]:
-    """Gross, discount and net amounts in cents; null if an operand is null or they overflow.
+def order_amounts(
+    quantity: Column, unit_price: Column, discount: Column, kind: DecimalType = MONEY
+) -> dict[str, Column]:
+    """Gross, discount and net amounts; null if an operand is null or they overflow ``kind``.
 
     Each is rounded on its own from the exact product, so discount plus net may be a cent off gross.
     """
     gross = F.try_multiply(quantity, unit_price)
     return {
-        "gross_sales": gross.try_cast(MONEY),
-        "discount_amount": F.try_multiply(gross, discount).try_cast(MONEY),
-        "net_sales": F.try_multiply(gross, 1 - discount).try_cast(MONEY),
+        "gross_sales": gross.try_cast(kind),
+        "discount_amount": F.try_multiply(gross, discount).try_cast(kind),
+        "net_sales": F.try_multiply(gross, 1 - discount).try_cast(kind),
     }
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
 from tillbook.operators.ranking import running_totals
+from tillbook.skew import lookup_join
 from tillbook.sources.scratch import materialize
 
 _ALL_PRODUCTS = "all"

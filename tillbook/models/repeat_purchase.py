@@ -67,8 +67,8 @@ def repeat_purchase_scores(facts: DataFrame, as_of: date, horizon: int = 28) ->
         customers = model.transform(assemble(customers))
         probability = vector_to_array("probability")[1]
     else:
-        # With one outcome or none there is only a smoothed base rate to give.
-        probability = F.lit((returned + 1) / (seen + 2))
+        # Nothing can be fitted to a single outcome, so a smoothed base rate fades with recency.
+        probability = (returned + 1) / (seen + 2) * horizon / (horizon + F.col("recency_days"))
     return customers.select(
         "customer_id", "recency_days", "bought_again", probability.alias("probability")
     )

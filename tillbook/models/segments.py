@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
-from tillbook.operators.joins import lookup_join
 from tillbook.schemas import optional
+from tillbook.skew import lookup_join
 from tillbook.sources.scratch import materialize
 
 _PROFILE_SCHEMA = StructType(

@@ -8,19 +8,19 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import order_amounts
 from tillbook.functions.text import fold_label, lower_case
-from tillbook.operators.enrich import exact_amounts
-from tillbook.operators.joins import lookup_join, shuffle_join
 from tillbook.operators.ranking import exact_cut_points, in_ordered_ranges
 from tillbook.operators.summaries import by_dimension, measures, rolled_up
 from tillbook.schemas import FACT_COLUMNS, LABEL_COLUMNS, MONEY_TOTAL, ORDER_COLUMNS, ORDER_DETAILS
+from tillbook.skew import lookup_join, shuffle_join
 from tillbook.sources.fact_table import days_of, on_days
 from tillbook.sources.scratch import materialize
 
 
 def amount_audit(facts: DataFrame) -> DataFrame:
     """Per day, the rows whose stored amounts differ from exact arithmetic or do not add up."""
-    exact = exact_amounts()
+    exact = order_amounts(facts.quantity, facts.unit_price, facts.discount, MONEY_TOTAL)
     priced = facts.withColumns({f"exact_{name}": amount for name, amount in exact.items()})
     differences = (~F.col(name).eqNullSafe(F.col(f"exact_{name}")) for name in exact)
     unbalanced = F.col("discount_amount") + F.col("net_sales") != F.col("gross_sales")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.components import connected_components
-from tillbook.operators.joins import hot_key_test, lookup_both_ends, lookup_join, shuffle_join
+from tillbook.skew import hot_key_test, lookup_both_ends, lookup_join, shuffle_join
 from tillbook.sources.scratch import materialize
 
 BASKET_KEY = ("customer_id", "store_id", "order_date")

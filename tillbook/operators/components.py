@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_both_ends, lookup_join
+from tillbook.skew import lookup_both_ends, lookup_join
 from tillbook.sources.scratch import materialize
 
 _ENDS = ("node_a", "node_b")

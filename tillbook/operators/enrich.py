@@ -47,14 +47,9 @@ def type_staged_orders(feed: DataFrame) -> DataFrame:
     )
 
 
-def exact_amounts() -> dict[str, Column]:
-    """The three amounts of a typed order, by name."""
-    return order_amounts(F.col("quantity"), F.col("unit_price"), F.col("discount"))
-
-
 def with_amounts(orders: DataFrame) -> DataFrame:
     """Add ``gross_sales``, ``discount_amount`` and ``net_sales`` to typed orders."""
-    return orders.withColumns(exact_amounts())
+    return orders.withColumns(order_amounts(orders.quantity, orders.unit_price, orders.discount))
 
 
 def price_text_orders(raw: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from tillbook.functions.parsing import parse_date
 from tillbook.functions.text import names_where
 from tillbook.operators.enrich import type_staged_orders
 from tillbook.operators.incremental import order_ids, stored_ids
-from tillbook.operators.joins import lookup_join, shuffle_join
 from tillbook.operators.quality import valid_rows
 from tillbook.operators.summaries import by_dimension
 from tillbook.schemas import LABEL_COLUMNS, ORDER_DETAILS
+from tillbook.skew import lookup_join, shuffle_join
 from tillbook.sources.scratch import materialize
 
 

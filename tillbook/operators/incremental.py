@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.enrich import price_staged_orders
-from tillbook.operators.joins import fits_broadcast, shuffle_join
 from tillbook.operators.quality import storable_rows
 from tillbook.schemas import ORDER_COLUMNS
+from tillbook.skew import fits_broadcast, shuffle_join
 
 
 def order_ids(orders: DataFrame) -> DataFrame:

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import hot_key_test
 from tillbook.operators.quality import valid_rows
 from tillbook.operators.ranking import in_ordered_ranges
 from tillbook.schemas import ORDER_DETAILS
+from tillbook.skew import hot_key_test
 from tillbook.sources.scratch import materialize
 
 

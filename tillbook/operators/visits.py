@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType, TimestampType
 
 from tillbook.functions.dates import further_apart, slot_start
-from tillbook.operators.joins import shuffle_join
 from tillbook.schemas import optional, required
+from tillbook.skew import shuffle_join
 
 VISITOR = ["customer_id", "store_id"]
 

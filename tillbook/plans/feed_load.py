@@ -7,10 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillbook.operators.enrich import price_staged_orders
-from tillbook.operators.incremental import latest_staged_orders, stored_ids, without_ids
-from tillbook.operators.joins import lookup_join, shuffle_join
+from tillbook.operators.incremental import (
+    latest_staged_orders,
+    stored_ids,
+    unseen_staged_orders,
+    without_ids,
+)
 from tillbook.operators.quality import failed_columns, storable_rows
 from tillbook.schemas import FEED_SCHEMA, required
+from tillbook.skew import lookup_join, shuffle_join
 from tillbook.sources.fact_table import FactTable, days_of, on_days
 from tillbook.sources.scratch import materialize, staged
 from tillbook.sources.tables import Table
@@ -24,6 +29,12 @@ def quarantine_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine", QUARANTINE_SCHEMA)
 
 
+def append_unseen(feed: DataFrame, table: FactTable) -> None:
+    """Append the first valid staged row of each order that ``table`` does not hold yet."""
+    with staged(unseen_staged_orders(feed, table.read_checked())) as unseen:
+        table.append(unseen)
+
+
 def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append the first valid row of each unseen order, and set the invalid rows aside.
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.enrich import price_text_orders
-from tillbook.operators.joins import lookup_join
 from tillbook.operators.quality import FAIL, PASS, blank_unreadable, errors_of, quality_report
+from tillbook.skew import lookup_join
 from tillbook.sources.order_files import OrderFile, read_orders
 from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import Table

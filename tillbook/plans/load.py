@@ -130,7 +130,8 @@ def unseen_file_orders(admitted: Sequence[FileVerdict], facts: DataFrame) -> Dat
 
 def append_missing(table: FactTable, orders: DataFrame) -> None:
     """Finish an append of distinct ``orders`` that may already have stored some of them."""
-    table.append(without_ids(orders, stored_ids(table.read(), orders)))
+    with staged(without_ids(orders, stored_ids(table.read(), orders))) as missing:
+        table.append(missing)
 
 
 class _Load:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.incremental import smallest_per_order
-from tillbook.operators.joins import fits_broadcast
 from tillbook.operators.summaries import measures
 from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN
+from tillbook.skew import fits_broadcast
 from tillbook.sources.fact_table import FactTable, days_of, on_days
 from tillbook.sources.filesystem import Location
 from tillbook.sources.scratch import materialize, staged

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.text import all_present
 from tillbook.operators.enrich import price_text_orders
 from tillbook.operators.incremental import stored_ids, without_ids
-from tillbook.operators.joins import shuffle_join
 from tillbook.plans.summaries import refresh_summaries
 from tillbook.schemas import FACT_COLUMNS, FILE_FACT_SCHEMA
+from tillbook.skew import shuffle_join
 from tillbook.sources.order_files import OrderFile, list_order_files, read_orders
 from tillbook.sources.scratch import materialize, staged
 from tillbook.sources.warehouse import Warehouse

@@ -15,16 +15,16 @@ def amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.amount_audit(order_facts(spark, data_dir))
 
 
-AMOUNT_AUDIT_SQL = f"""
+AMOUNT_AUDIT_SQL = """
 WITH exact AS (
-    SELECT order_date, gross_sales AS stored_gross, discount_amount AS stored_discount,
-        net_sales AS stored_net, {sql.AMOUNTS}
+    SELECT *, CAST(quantity AS DECIMAL(19, 0)) * unit_price AS gross,
+        round(gross * discount, 2) AS taken_off, round(gross * (1 - discount), 2) AS net
     FROM order_facts)
 SELECT order_date, count(*) AS row_count,
-    count(*) FILTER ((stored_gross, stored_discount, stored_net)
-        IS DISTINCT FROM (gross_sales, discount_amount, net_sales)) AS mismatched_rows,
-    count(*) FILTER (stored_discount + stored_net <> stored_gross) AS unbalanced_rows,
-    CAST(sum(stored_net - net_sales) AS DECIMAL(28, 2)) AS net_difference
+    count(*) FILTER ((gross_sales, discount_amount, net_sales) <> (gross, taken_off, net))
+        AS mismatched_rows,
+    count(*) FILTER (discount_amount + net_sales <> gross_sales) AS unbalanced_rows,
+    CAST(sum(net_sales - net) AS DECIMAL(28, 2)) AS net_difference
 FROM exact GROUP BY order_date"""
 
 

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators.incremental import unseen_staged_orders
 from tillbook.operators.quality import ERROR_COUNTS
 from tillbook.plans import feed_load, maintenance, summaries
 from tillbook.plans.gate import admit_batches
@@ -98,7 +97,7 @@ QUALIFY file_id = min(file_id) OVER (PARTITION BY order_id)"""
 def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after appending the feed's valid, unseen orders."""
     table = warehouse_copy(spark, data_dir).facts
-    table.append(unseen_staged_orders(order_feed(spark, data_dir), table.read_checked()))
+    feed_load.append_unseen(order_feed(spark, data_dir), table)
     return table.read()
 
 

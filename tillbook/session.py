@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # The fact table's writer relies on adaptive execution to split large days.
     "spark.sql.adaptive.enabled": "true",
     # Lets a few thousand sketches, one per day or store, be built without sorting their rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Find keys that hold a large share of the rows, and join without sending them to one task.
 
 Aggregations need no help with such a key, since Spark combines it before the shuffle. Joins do:
 adaptive execution does not split a skewed join whose other side is an aggregate, and that is the

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN
+from tillbook.skew import hot_key_test
 from tillbook.sources import layout
 from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.literal import no_rows
@@ -20,6 +21,7 @@ Days = Collection[date | None]
 
 # Files that this module sorted carry this prefix, so a load need not read them to trust them.
 CLUSTERED_PREFIX = "clustered"
+_MOST_ROWS_PER_FILE = 10_000_000
 _REWRITES = "_rewrites"
 
 
@@ -36,7 +38,10 @@ def days_of(rows: DataFrame) -> list[date | None]:
 
 
 class FactTable:
-    """A day-partitioned, clustered order table. One job at a time may write to it."""
+    """A day-partitioned, clustered order table. One job at a time may write to it.
+
+    A write first looks at the days of its rows, so rows that are costly to compute are best staged.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = FACT_SCHEMA):
         self.spark = spark
@@ -79,7 +84,7 @@ class FactTable:
             raise FileExistsError(self.location.path)
         with OwnFolder(self.location.parent, "_creating") as folder:
             table = folder / "table"
-            self._writer(rows.select(*self.schema.names)).parquet(table.path)
+            _clustered_writer(rows.select(*self.schema.names)).parquet(table.path)
             table.rename(self.location)
 
     def create_if_absent(self) -> None:
@@ -89,7 +94,7 @@ class FactTable:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``. A null in a required column fails the write, which then adds nothing."""
         self.finish_rewrites()
-        self._writer(conform(rows, self.schema)).mode("append").parquet(self.location.path)
+        _clustered_writer(conform(rows, self.schema)).mode("append").parquet(self.location.path)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
         """Make ``rows``, which may derive from this table, the whole content of ``days``.
@@ -122,8 +127,8 @@ class FactTable:
 
     def _swap(self, rewrite: Location, filled: Days) -> None:
         rows = self._saved_rows(rewrite)
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location.path)
+        writer = _clustered_writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.location.path)
         # A dynamic overwrite passes over the days for which it has no rows.
         for day in set(_pending_days(rewrite)) - set(filled):
             emptied = rows.drop(PARTITION_COLUMN).limit(0)
@@ -146,15 +151,24 @@ class FactTable:
     def _day_folder(self, day: date | None) -> Location:
         return self.location / f"{PARTITION_COLUMN}={day or layout.NULL_DAY}"
 
-    @staticmethod
-    def _writer(rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small day in one task and splits a large one over many, so files
-        # come out near the advisory partition size however uneven the days are.
-        arranged = rows.hint("rebalance", PARTITION_COLUMN).sortWithinPartitions(
-            PARTITION_COLUMN, *CLUSTER_COLUMNS
-        )
-        writer = isolated_writer(arranged).option("mapreduce.output.basename", CLUSTERED_PREFIX)
-        return writer.partitionBy(PARTITION_COLUMN)
+
+def _clustered_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that gives each small day one file and spreads a large day over many tasks.
+
+    A large day is cut along the cluster columns, so that a filter on them skips whole files.
+    """
+    order = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
+    if hot_key_test(rows, [PARTITION_COLUMN]) is None:
+        spread = rows.hint("rebalance", PARTITION_COLUMN)
+    else:
+        # The last two keys also split one store's orders, and the copies of one order.
+        spread = rows.repartitionByRange(*order, "order_id", F.spark_partition_id())
+    return (
+        isolated_writer(spread.sortWithinPartitions(*order))
+        .option("mapreduce.output.basename", CLUSTERED_PREFIX)
+        .option("maxRecordsPerFile", _MOST_ROWS_PER_FILE)
+        .partitionBy(PARTITION_COLUMN)
+    )
 
 
 def _pending_days(rewrite: Location) -> list[date | None]:

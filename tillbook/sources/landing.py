@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import lookup_join
+from tillbook.skew import lookup_join
 from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.order_files import stated_file_id
 

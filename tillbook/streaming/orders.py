@@ -18,12 +18,11 @@ from tillbook.operators.incremental import (
     narrowed_to,
     unseen_staged_orders,
 )
-from tillbook.operators.joins import lookup_join
 from tillbook.operators.summaries import by_dimension, rolled_up
 from tillbook.plans.feed_load import replace_orders
 from tillbook.schemas import DIMENSIONS, FEED_FACT_SCHEMA, TOTALS_SCHEMA
+from tillbook.skew import lookup_join
 from tillbook.sources.fact_table import FactTable
-from tillbook.sources.literal import no_rows
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import BatchLog, VersionedTable
 from tillbook.streaming.job import StreamJob
@@ -40,12 +39,10 @@ class NewOrders(StreamJob):
         super().__init__(spark, folder)
         self.read_facts = read_facts
         self.accepted = FactTable(spark, (self.folder / "accepted").path, FEED_FACT_SCHEMA)
+        self.accepted.create_if_absent()
 
     def store(self, batch: DataFrame, number: int) -> None:
         unseen = unseen_staged_orders(batch, self.read_facts())
-        if not self.accepted.exists():
-            self.accepted.create(unseen)
-            return
         held = narrowed_to(self.accepted.read(), batch).select(
             "order_id", F.col("row_id").alias("held_row_id")
         )
@@ -59,8 +56,6 @@ class NewOrders(StreamJob):
                 replace_orders(self.accepted, winners)
 
     def read(self) -> DataFrame:
-        if not self.accepted.exists():
-            return no_rows(self.spark, FEED_FACT_SCHEMA)
         return self.accepted.read()
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
 from tillbook.functions.dates import shifted
-from tillbook.operators.joins import shuffle_join
 from tillbook.operators.visits import (
     ACTIVITY_SCHEMA,
     VISIT_SCHEMA,
@@ -18,6 +17,7 @@ from tillbook.operators.visits import (
     visitor_activity,
 )
 from tillbook.schemas import required
+from tillbook.skew import shuffle_join
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import BatchLog
 from tillbook.streaming.job import StreamJob
