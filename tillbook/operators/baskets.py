@@ -130,7 +130,7 @@ def frequent_sets(
 ) -> DataFrame:
     """All sets of two or more products in ``min_baskets`` baskets and ``min_share`` of them.
 
-    Sets grow by one product per pass. For each frequent ``prefix`` in a basket, the ``tail`` keeps
+    Sets grow by one product per pass. For each ``prefix`` in a basket, the ``tail`` is narrowed to
     the basket's later products that are frequent together with it, so the work shrinks quickly.
     """
     baskets = build_baskets(facts)
@@ -142,13 +142,10 @@ def frequent_sets(
             F.col("pair_baskets").alias("baskets"),
         )
     )
-    tails = _extend_prefixes(
-        baskets.where(F.size("products") > 2).select(
-            F.array().cast("array<string>").alias("prefix"),
-            F.col("products").alias("tail"),
-            F.lit(1).alias("baskets"),
-        ),
-        shortest_tail=2,
+    tails = (
+        baskets.where(F.size("products") > 2)
+        .select(F.explode("products").alias("product"), F.col("products").alias("tail"))
+        .select(F.array("product").alias("prefix"), "tail", F.lit(1).alias("baskets"))
     )
     levels = [found]
     while not found.isEmpty():
@@ -156,7 +153,7 @@ def frequent_sets(
         narrowed = lookup_join(tails.where(F.size("tail") > 1), partners, ["prefix"]).withColumn(
             "tail", F.sort_array(F.array_intersect("partners", "tail"))
         )
-        tails = materialize(_sum_baskets(_extend_prefixes(narrowed, 1), "prefix", "tail"))
+        tails = materialize(_sum_baskets(_extend_prefixes(narrowed), "prefix", "tail"))
         grown = _sum_baskets(tails.withColumn("last", F.explode("tail")), "prefix", "last")
         found = materialize(grown.where(F.col("baskets") >= needed))
         levels.append(found)
@@ -167,11 +164,11 @@ def frequent_sets(
     )
 
 
-def _extend_prefixes(tails: DataFrame, shortest_tail: int) -> DataFrame:
+def _extend_prefixes(tails: DataFrame) -> DataFrame:
     """Move each product of a tail to the prefix in turn, leaving the later ones as the tail."""
     return (
         tails.select("*", F.posexplode_outer("tail").alias("index", "product"))
-        .where(F.col("index") + shortest_tail < F.size("tail"))
+        .where(F.col("index") + 1 < F.size("tail"))
         .select(
             F.concat("prefix", F.array("product")).alias("prefix"),
             _after("tail", "index").alias("tail"),

@@ -32,7 +32,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit row that the gated load stores for each order file."""
     source, warehouse = ready_to_load(spark, data_dir)
     load_orders(spark, source, warehouse.root.path)
-    return audit_table(warehouse).read().select(
+    file_runs = audit_table(warehouse).read().where("file_id IS NOT NULL")
+    return file_runs.select(
         "file_id",
         "source_records",
         "transformed_records",
