@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tests.builders import day, fact, facts_of, feed_of, sent, values
 from tillbook.models import anomalies, demand, recommendations, repeat_purchase, segments
 from tillbook.models.holdout import cutoff_date
+from tillbook.operators.quality import valid_rows
 from tillbook.queries import models
-from tillbook.sources.datasets import order_facts
+from tillbook.sources.datasets import order_facts, order_feed
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
@@ -146,6 +147,18 @@ def test_suggestions_equal_scoring_every_product(spark, awkward_dir, either_size
     assert values(found, "customer_id", "position", "product_id") == expected
 
 
+def test_slipped_decimal_points_rank_near_the_top_of_the_sample_feed(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    feed = valid_rows(order_feed(spark, data_dir))
+    slipped = values(feed.where("unit_price > 0"), "row_id")[::300]
+    factor = F.when(F.col("row_id").isin(slipped), 10).otherwise(1)
+    altered = feed.withColumn("unit_price", F.col("unit_price") * factor)
+
+    scores = anomalies.score_orders(altered, anomalies.learn_norms(order_facts(spark, data_dir)))
+    positions = values(scores.where(F.col("row_id").isin(slipped)), "position")
+    assert np.percentile(positions, 90) < 0.03 * scores.count()
+
+
 def test_planted_faults_rank_first_and_are_named(spark):
     history = [
         fact(n, 1 + n % 3, discount=["0", "0.1"][n % 2], order_date=day(n % 9)) for n in range(300)

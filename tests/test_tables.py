@@ -160,6 +160,14 @@ def test_staged_rows_live_in_the_shared_folder_until_their_block_ends(spark):
     assert not Path(path).exists()
 
 
+def test_a_local_session_without_a_shared_folder_gets_one(tmp_path):
+    context = mock.Mock(master="local[2]", **{"getCheckpointDir.side_effect": [None, "chosen"]})
+    with mock.patch("tempfile.mkdtemp", return_value=str(tmp_path)):
+        folder = scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+    context.setCheckpointDir.assert_called_once_with(str(tmp_path))
+    assert folder.path == "chosen"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

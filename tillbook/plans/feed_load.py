@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from tillbook.operators.enrich import price_staged_orders
 from tillbook.operators.incremental import (
     latest_staged_orders,
+    order_ids,
     stored_ids,
     unseen_staged_orders,
     without_ids,
@@ -74,8 +75,12 @@ def replace_orders(table: FactTable, orders: DataFrame) -> None:
 
     Only the days that gain or lose a row are rewritten. ``orders`` is read several times.
     """
-    stored, ids = table.read_checked(), orders.select("order_id")
-    superseded = lookup_join(stored, ids, ["order_id"], "left_semi")
-    days = days_of(superseded.select("order_date").union(orders.select("order_date")))
-    kept = lookup_join(stored.where(on_days(days)), ids, ["order_id"], "left_anti")
-    table.replace_days(kept.unionByName(orders.select(*stored.columns)), days)
+    stored = table.read_checked()
+    matches = lookup_join(stored, orders.select("order_id"), ["order_id"], "left_semi")
+    # Most orders are new. The few that replace something can often be broadcast, which spares
+    # the whole rows of the rewritten days a shuffle by id.
+    with staged(matches.select("order_id", "order_date").distinct()) as superseded:
+        days = days_of(superseded.union(orders.select(*superseded.columns)))
+        affected = stored.where(on_days(days))
+        kept = lookup_join(affected, order_ids(superseded), ["order_id"], "left_anti")
+        table.replace_days(kept.unionByName(orders.select(*stored.columns)), days)

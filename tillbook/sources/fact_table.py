@@ -127,7 +127,7 @@ class FactTable:
 
     def _swap(self, rewrite: Location, filled: Days) -> None:
         rows = self._saved_rows(rewrite)
-        writer = _clustered_writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer = _clustered_writer(rows).option("partitionOverwriteMode", "DYNAMIC")
         writer.mode("overwrite").parquet(self.location.path)
         # A dynamic overwrite passes over the days for which it has no rows.
         for day in set(_pending_days(rewrite)) - set(filled):

@@ -34,7 +34,9 @@ def land_files(files: DataFrame, lines: DataFrame, folder: str) -> None:
     target = Location(files.sparkSession, folder)
     with OwnFolder(target, "_incoming") as incoming:
         written = incoming / "files"
-        parts.write.partitionBy("file_id", "part").text(written.path)
+        # A part that the writer cut in two would go on without its header.
+        writer = parts.write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("file_id", "part").text(written.path)
         for name in sorted((entry.name for entry in written.entries()), key=stated_file_id):
             (written / name).rename(target / name)
 
