@@ -41,6 +41,11 @@ def test_no_task_of_a_join_receives_a_whole_hot_key(spark, skewed, as_if_large):
     assert tasks.total() == 3000 and max(tasks.values()) < 300
 
 
+def test_only_hot_keys_are_thinned(skewed, as_if_large):
+    thinned = Counter(values(skew.thin_hot_keys(skewed.union(skewed).drop("id"), ["key"]), "key"))
+    assert (thinned[0], thinned[None], thinned[1], len(thinned)) == (1, 1, 2, 1002)
+
+
 def test_broadcasts_are_decided_by_measured_size(spark):
     ids = spark.range(1000)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.components import connected_components
-from tillbook.skew import hot_key_test, lookup_both_ends, lookup_join, shuffle_join
+from tillbook.skew import lookup_both_ends, lookup_join, shuffle_join, thin_hot_keys
 from tillbook.sources.scratch import materialize
 
 BASKET_KEY = ("customer_id", "store_id", "order_date")
@@ -25,10 +25,7 @@ def build_baskets(facts: DataFrame) -> DataFrame:
 
     However many orders a basket has, it lists each product of the catalogue once at most.
     """
-    items = facts.select(*BASKET_KEY, "product_id")
-    is_hot = hot_key_test(items, BASKET_KEY)
-    if is_hot is not None:
-        items = items.where(~is_hot).unionByName(items.where(is_hot).distinct())
+    items = thin_hot_keys(facts.select(*BASKET_KEY, "product_id"), BASKET_KEY)
     baskets = items.groupBy(*BASKET_KEY).agg(_sorted_products())
     return materialize(baskets.select(F.monotonically_increasing_id().alias("basket"), "products"))
 

@@ -6,13 +6,15 @@ stored ids are never narrowed down by date.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.enrich import price_staged_orders
 from tillbook.operators.quality import storable_rows
 from tillbook.schemas import ORDER_COLUMNS
-from tillbook.skew import fits_broadcast, shuffle_join
+from tillbook.skew import fits_broadcast, shuffle_join, thin_hot_keys
 
 
 def order_ids(orders: DataFrame) -> DataFrame:
@@ -21,7 +23,7 @@ def order_ids(orders: DataFrame) -> DataFrame:
 
 
 def narrowed_to(facts: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
-    """Only the orders of ``facts`` that a small ``batch`` mentions; all of them for a large one.
+    """Only the orders of ``facts`` that a small ``batch`` mentions; for a large one, ``facts``.
 
     The ids of a small batch travel to the scan, so a large table is read but not shuffled.
     ``batch_rows`` saves counting a batch that is costly to read.
@@ -33,8 +35,13 @@ def narrowed_to(facts: DataFrame, batch: DataFrame, batch_rows: int | None = Non
 
 
 def stored_ids(facts: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
-    """Distinct ids of ``facts`` that include all those which ``batch`` sends again."""
-    return order_ids(narrowed_to(facts, batch, batch_rows))
+    """Ids of ``facts``, among them all that ``batch`` sends again, for a semi or anti join.
+
+    An id may repeat, but never so often that it would burden one task.
+    """
+    ids = facts.select("order_id")
+    mentioned = narrowed_to(ids, batch, batch_rows)
+    return thin_hot_keys(ids, ["order_id"]) if mentioned is ids else mentioned.distinct()
 
 
 def without_ids(orders: DataFrame, ids: DataFrame) -> DataFrame:
@@ -109,9 +116,14 @@ def _one_per_order(rows: DataFrame, choice: Column) -> DataFrame:
     return chosen.select("order_id", "details.*").select(*rows.columns)
 
 
-def unseen_staged_orders(feed: DataFrame, facts: DataFrame) -> DataFrame:
-    """The first valid staged row of each order not in ``facts``: ``row_id`` and fact columns."""
-    versions = storable_rows(feed).select("row_id", *ORDER_COLUMNS)
+def unseen_staged_orders(
+    feed: DataFrame, facts: DataFrame, columns: Sequence[str] = ORDER_COLUMNS
+) -> DataFrame:
+    """The first valid staged row of each order not in ``facts``, typed and with its amounts.
+
+    Besides ``row_id``, only the named order ``columns`` are carried through the shuffle.
+    """
+    versions = storable_rows(feed).select("row_id", *columns)
     unseen = without_ids(first_per_order(versions, "row_id"), stored_ids(facts, feed))
     return price_staged_orders(unseen)
 

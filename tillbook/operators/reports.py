@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import percentage
-from tillbook.operators.summaries import measures
+from tillbook.operators.summaries import measures, rolled_up
 from tillbook.schemas import AMOUNT_COLUMNS
 
 ORDER_VIEW = ("order_id", "order_date", "category", "quantity", *AMOUNT_COLUMNS)
@@ -104,6 +104,8 @@ def discount_bands(facts: DataFrame) -> DataFrame:
         .when(discount <= Decimal("0.25"), "medium")
         .otherwise("deep")
     )
-    return facts.groupBy("category", band.alias("band")).agg(
-        F.count_distinct("customer_id").alias("customers"), *measures()
-    )
+    bands = facts.groupBy("category", band.alias("band"))
+    # In one aggregation, every sum would be carried through the shuffle per customer.
+    customers = bands.agg(F.count_distinct("customer_id").alias("customers"))
+    both = customers.unionByName(bands.agg(*measures()), allowMissingColumns=True)
+    return both.groupBy("category", "band").agg(F.sum("customers").alias("customers"), *rolled_up())

@@ -10,7 +10,14 @@ from pyspark.sql.types import LongType, StructType
 
 from tillbook.operators.incremental import unseen_staged_orders
 from tillbook.operators.summaries import dimension_totals, rolled_up, stack, summarize, unstack
-from tillbook.schemas import DAILY_SALES, FEED_FACT_SCHEMA, SUMMARIES, TOTALS_SCHEMA, required
+from tillbook.schemas import (
+    AMOUNT_COLUMNS,
+    DAILY_SALES,
+    FACT_SCHEMA,
+    SUMMARIES,
+    TOTALS_SCHEMA,
+    required,
+)
 from tillbook.session import side_by_side
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import BatchLog, VersionedTable, conform
@@ -44,11 +51,13 @@ class RunningDailySummary:
     """
 
     SCHEMA = StructType(DAILY_SALES.schema.fields + required(added_orders=LongType()))
+    _NEEDED = ("order_id", "order_date", "quantity", "unit_price", "discount")
+    _ADDED_SCHEMA = StructType([FACT_SCHEMA[name] for name in (*_NEEDED, *AMOUNT_COLUMNS)])
 
     def __init__(self, warehouse: Warehouse):
         folder = warehouse.root / "running_daily_sales"
         self.versions = VersionedTable(folder / "versions", self.SCHEMA)
-        self.added = BatchLog(folder / "added_orders", FEED_FACT_SCHEMA)
+        self.added = BatchLog(folder / "added_orders", self._ADDED_SCHEMA)
 
     def read(self) -> DataFrame:
         """The current summary; ``added_orders`` tells how many of a day's orders were folded in."""
@@ -68,7 +77,7 @@ class RunningDailySummary:
         self.start(facts)
         version = self.versions.numbers()[-1] + 1
         known = facts.select("order_id").union(self.added.read(before=version).select("order_id"))
-        added = self.added.write(version, unseen_staged_orders(feed, known))
+        added = self.added.write(version, unseen_staged_orders(feed, known, self._NEEDED))
         gains = summarize(added, DAILY_SALES).withColumn("added_orders", F.col("order_count"))
         days = self.read().unionByName(gains).groupBy("order_date")
         self.versions.write(

@@ -69,21 +69,33 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return fingerprint.isin([row[0] for row in hottest]) if hottest else None
 
 
+def thin_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop repeated rows of hot keys only, for work that is indifferent to repeats.
+
+    On nearly unique rows this is far cheaper than ``distinct``, which must hash them all.
+    """
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+
+
 def shuffle_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` of any size with one row per key.
 
-    ``how`` is inner, left, left_semi or left_anti. Ordinary keys are shuffled. The rows of hot
-    keys stay where they are and receive their at most one thousand lookup rows by broadcast.
+    ``how`` is inner, left, left_semi or left_anti; the last two allow repeats in the lookup.
+    Ordinary keys are shuffled. The rows of hot keys stay where they are and receive their at most
+    one thousand lookup rows by broadcast.
     """
     keys = list(keys)
     is_hot = hot_key_test(rows, keys)
     if is_hot is None:
         return rows.join(lookup.hint("merge"), keys, how)
     ordinary = rows.where(~is_hot).join(lookup.hint("merge"), keys, how)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
-    return ordinary.unionByName(hot)
+    hot_lookup = F.broadcast(lookup.where(is_hot).dropDuplicates(keys))
+    return ordinary.unionByName(rows.where(is_hot).join(hot_lookup, keys, how))
 
 
 def lookup_join(
