@@ -2,7 +2,7 @@ from unittest import mock
 
 import pytest
 
-from tests.builders import day, fact, line, sent, values, write_csv, write_parquet
+from tests.builders import day, fact, facts_of, line, sent, values, write_csv, write_parquet
 from tillbook import cli
 from tillbook.schemas import FACT_SCHEMA, FEED_SCHEMA
 
@@ -58,6 +58,14 @@ def test_a_warehouse_from_migration_to_report(spark, tillbook, tmp_path, warehou
     assert report == [(day(0), 4, 40), (day(1), 1, 10)]
 
 
+def test_one_day_and_one_category_can_be_looked_up(spark, tillbook, warehouse, capsys):
+    warehouse.facts.create(facts_of(spark, [fact(111), fact(222, 7, order_date=day(1))]))
+    assert tillbook("day", target=warehouse.root, date=day(1)) == cli.OK
+    assert tillbook("category-total", target=warehouse.root, category="Gadgets") == cli.OK
+    printed = capsys.readouterr().out
+    assert "222" in printed and "111" not in printed and "80.00" in printed
+
+
 def test_queries_and_streams_print_their_result(tillbook, awkward_dir, warehouse, capsys):
     feed = f"{awkward_dir}/order_feed.parquet"
     assert tillbook("query", "table_profile", source=awkward_dir) == cli.OK

@@ -64,6 +64,12 @@ def test_one_day_is_read_without_the_others(table):
     assert table.read_day(day(9)).isEmpty()
 
 
+def test_a_date_filter_prunes_partitions(table, capsys):
+    table.read().where(F.col("order_date") == day(1)).explain("formatted")
+    (filters,) = [row for row in capsys.readouterr().out.splitlines() if "PartitionFilters" in row]
+    assert str(day(1)) in filters
+
+
 def test_a_large_day_is_written_by_several_tasks(spark, warehouse):
     columns = {name: F.lit(value) for name, value in fact(0).items()}
     rows = spark.range(0, 40_000, numPartitions=8).withColumns(columns | {"order_id": F.hash("id")})
@@ -143,6 +149,17 @@ def test_a_log_shows_only_the_last_finished_try_of_each_batch(spark, warehouse):
     assert values(log.read(before=1), "id") == [0]
 
 
+def test_a_long_log_is_merged_without_losing_or_doubling_a_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(BatchLog, "MERGE_AFTER", 3)
+    log = BatchLog(warehouse.root, IDS)
+    for number in (0, 1, 2, 3, 3, 4, 5, 6, 7, 7):
+        log.write(number, spark.range(number, number + 1, numPartitions=1))
+        assert values(log.read(before=number), "id") == list(range(number))
+    assert values(log.read(), "id") == list(range(8))
+    assert len({Path(path).parent for path in log.read().inputFiles()}) == 2
+    assert log.numbers() == [4, 5, 6, 7]
+
+
 def test_old_versions_are_removed_only_by_the_run_that_wrote_them(spark, warehouse):
     VersionedTable(warehouse.root, IDS).write(0, spark.range(1))
     versions = VersionedTable(warehouse.root, IDS)

@@ -13,6 +13,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.operators import reports
 from tillbook.plans import feed_load, maintenance
 from tillbook.plans.gate import validate_files
 from tillbook.plans.load import load_orders
@@ -124,7 +125,8 @@ def watch(spark: SparkSession, args: Namespace) -> int:
     """Run the gated load on order files as they land in a folder."""
     warehouse = Warehouse(spark, args.target)
     job = FileLoad(spark, f"{warehouse.root}/streams/file_load", args.source, warehouse.facts)
-    job.start(arriving_files(spark, args.source), args.interval).awaitTermination()
+    files = arriving_files(spark, args.source, args.files_per_batch)
+    job.start(files, args.interval).awaitTermination()
     return OK
 
 
@@ -132,7 +134,8 @@ def stream(spark: SparkSession, args: Namespace) -> int:
     """Run a streaming job on a folder in which staged orders arrive as Parquet."""
     warehouse = Warehouse(spark, args.target)
     job = _FEED_STREAMS[args.name](warehouse, f"{warehouse.root}/streams/{args.name}")
-    job.start(feed_stream(spark, args.source), args.interval).awaitTermination()
+    feed = feed_stream(spark, args.source, args.files_per_batch)
+    job.start(feed, args.interval).awaitTermination()
     return _deliver(job.read(), args)
 
 
@@ -144,6 +147,17 @@ def report(spark: SparkSession, args: Namespace) -> int:
     return _deliver(REPORTS[args.name](warehouse), args)
 
 
+def day(spark: SparkSession, args: Namespace) -> int:
+    """Read the orders of one day."""
+    return _deliver(Warehouse(spark, args.target).facts.read_day(args.date), args)
+
+
+def category_total(spark: SparkSession, args: Namespace) -> int:
+    """Sum the net sales of one category."""
+    facts = Warehouse(spark, args.target).facts.read()
+    return _deliver(reports.category_total(facts, args.category), args)
+
+
 def query(spark: SparkSession, args: Namespace) -> int:
     """Run a ready-made query on a folder with the five input tables."""
     return _deliver(catalogue()[args.name].run(spark, args.source), args)
@@ -157,14 +171,18 @@ def _deliver(result: DataFrame, args: Namespace) -> int:
     return OK
 
 
+_DATE = {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"}
 _OPTIONS = {
     "source": {"required": True, "help": "path or URI to read"},
     "target": {"required": True, "help": "path or URI of the warehouse"},
     "attempts": {"type": int, "default": RetryPolicy.attempts, "help": "tries per step"},
     "retry-delay": {"type": float, "default": RetryPolicy.delay_seconds, "metavar": "SECONDS"},
-    "first": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
-    "last": {"type": date.fromisoformat, "required": True, "metavar": "YYYY-MM-DD"},
+    "first": _DATE,
+    "last": _DATE,
+    "date": _DATE,
+    "category": {"required": True, "help": "matched exactly"},
     "interval": {"help": "such as '1 minute'; without it, take what has arrived and stop"},
+    "files-per-batch": {"type": int, "help": "the most new files that one micro-batch takes"},
     "output": {"help": "write the whole result to this new Parquet folder"},
     "rows": {"type": int, "default": 40, "help": "rows to print if there is no --output"},
 }
@@ -194,9 +212,12 @@ def parse(argv: Sequence[str] | None) -> Namespace:
     add(compact, "target")
     add(refresh, "target")
     add(audit_layout, "target")
-    add(watch, "source", "target", "interval")
-    add(stream, "source", "target", "interval", "output", "rows", names=list(_FEED_STREAMS))
+    streaming = ("source", "target", "interval", "files-per-batch")
+    add(watch, *streaming)
+    add(stream, *streaming, "output", "rows", names=list(_FEED_STREAMS))
     add(report, "target", "output", "rows", names=list(REPORTS))
+    add(day, "target", "date", "output", "rows")
+    add(category_total, "target", "category", "output", "rows")
     add(query, "source", "output", "rows", names=list(catalogue()))
     return parser.parse_args(argv)
 

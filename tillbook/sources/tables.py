@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections import deque
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructField, StructType
@@ -13,6 +13,7 @@ from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.literal import no_rows
 
 _FINISHED = "_FINISHED"
+_MERGED = "merged"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -86,6 +87,7 @@ class _NumberedWrites:
     def __init__(self, location: Location, schema: StructType):
         self.location = location
         self.schema = schema
+        self._own_folders: list[OwnFolder] = []
 
     def numbers(self, before: int | None = None) -> list[int]:
         """The finished numbers in ascending order, optionally only those below ``before``."""
@@ -99,13 +101,20 @@ class _NumberedWrites:
     def _finished(self, before: int | None = None) -> dict[int, Location]:
         return {n: folder for n, _, folder in self._tries() if before is None or n < before}
 
-    def _store(self, number: int, rows: DataFrame) -> OwnFolder:
+    def _store(self, number: int, rows: DataFrame, kind: str = "batch") -> Location:
         attempt = 1 + max((tried for n, tried, _ in self._tries() if n == number), default=0)
-        folder = OwnFolder(self.location, f"batch-{number}-{attempt}")
+        folder = OwnFolder(self.location, f"{kind}-{number}-{attempt}")
+        self._own_folders.append(folder)
         Table(folder, self.schema).append(rows)
         (folder / _FINISHED).write_text("")
         return folder
 
+    def _discard_own_folders(self, keep: Iterable[Location]) -> None:
+        names = {folder.name for folder in keep}
+        for folder in [each for each in self._own_folders if each.name not in names]:
+            folder.discard()
+            self._own_folders.remove(folder)
+
     def _scan(self, *folders: Location) -> DataFrame:
         if not folders:
             return no_rows(self.location.spark, self.schema)
@@ -113,35 +122,47 @@ class _NumberedWrites:
 
 
 class BatchLog(_NumberedWrites):
-    """A table that grows by one numbered batch of rows at a time."""
+    """A table that grows by one numbered batch of rows at a time.
+
+    Now and then the earlier batches are copied into one folder, so that a reader opens few files
+    however long a stream has run.
+    """
+
+    MERGE_AFTER = 100
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as batch ``number`` and read them back."""
-        return self._scan(self._store(number, rows))
+        """Store ``rows`` as batch ``number`` and read them back. Lower numbers become final."""
+        written = self._store(number, rows)
+        earlier = self._needed(before=number)
+        if len(earlier) >= self.MERGE_AFTER:
+            # What the last merge replaced was left until now for readers still at work on it.
+            self._discard_own_folders(keep=[*earlier.values(), written])
+            self._store(max(earlier), self._scan(*earlier.values()), _MERGED)
+        return self._scan(written)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those below ``before``."""
-        return self._scan(*self._finished(before).values())
+        """The rows of all batches, or of those below the current batch ``before``."""
+        return self._scan(*self._needed(before).values())
 
     def read_batch(self, number: int) -> DataFrame:
+        """The rows of the current batch ``number``."""
         return self._scan(self._finished()[number])
 
+    def _needed(self, before: int | None) -> dict[int, Location]:
+        finished = self._finished(before)
+        merges = [n for n, folder in finished.items() if folder.name.startswith(_MERGED)]
+        return {n: folder for n, folder in finished.items() if not merges or n >= merges[-1]}
+
 
 class VersionedTable(_NumberedWrites):
     """A small table that is replaced as a whole, and that readers never find half written."""
 
     KEPT_VERSIONS = 3
 
-    def __init__(self, location: Location, schema: StructType):
-        super().__init__(location, schema)
-        self._own_versions: deque[OwnFolder] = deque()
-
     def write(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as version ``number``, and let go of old versions this object wrote."""
-        self._own_versions.append(self._store(number, rows))
-        kept = {folder.name for folder in list(self._finished().values())[-self.KEPT_VERSIONS :]}
-        while self._own_versions and self._own_versions[0].name not in kept:
-            self._own_versions.popleft().discard()
+        self._store(number, rows)
+        self._discard_own_folders(keep=list(self._finished().values())[-self.KEPT_VERSIONS :])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The latest version, or the latest one below ``before``."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +13,9 @@ from tillbook.schemas import FEED_SCHEMA
 from tillbook.session import temporary_settings
 from tillbook.sources.filesystem import Location
 
+# A stream copies the session's settings as it starts, so jobs with their own take turns.
+_STARTING = Lock()
+
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Staged orders from a Parquet file, or from a folder as files arrive in it."""
@@ -34,7 +39,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
-    settings: dict[str, str] = {}
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -62,8 +67,7 @@ class StreamJob(ABC):
             .foreachBatch(self.store)
             .trigger(**trigger)
         )
-        # A stream copies the session's settings as it starts.
-        with temporary_settings(self.spark, self.settings):
+        with _STARTING, temporary_settings(self.spark, self.settings):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
