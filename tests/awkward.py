@@ -10,6 +10,15 @@ from pathlib import Path
 
 from tests.builders import HEADER, day, fact, line, moment, sent, write_parquet
 from tillbook import schemas
+from tillbook.skew import HOT_ROWS_SETTING
+
+# Small tables take the routes of large ones: no broadcasts, hot keys and many ranges.
+AS_IF_LARGE = {
+    HOT_ROWS_SETTING: "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
 
 CATEGORIES = [
     *["Gadgets", "gadgets", " Gadgets", "Café", "Cafe\N{COMBINING ACUTE ACCENT}", "A  B", "a b"],

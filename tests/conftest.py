@@ -3,9 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.awkward import write_awkward_folder
+from tests.awkward import AS_IF_LARGE, write_awkward_folder
 from tillbook.session import build_session, temporary_settings
-from tillbook.skew import HOT_ROWS_SETTING
 from tillbook.sources.warehouse import Warehouse
 
 
@@ -36,14 +35,7 @@ def awkward_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the routes of large ones: no broadcasts, hot keys, many ranges."""
-    settings = {
-        HOT_ROWS_SETTING: "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "5",
-    }
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -1,8 +1,10 @@
 """Every ready-made query against its SQL, on sample data, on awkward data and on no data."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.awkward import write_data_folder
+from tests.awkward import AS_IF_LARGE, write_data_folder
 from tests.comparison import assert_matches_sql
 from tillbook.queries.catalogue import catalogue
 from tillbook.session import temporary_settings
@@ -10,30 +12,55 @@ from tillbook.session import temporary_settings
 QUERIES = catalogue()
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    result = query.run(spark, str(data_dir)).toArrow()
-    if query.sql:
-        assert_matches_sql(result, query.sql, data_dir)
-    return result
+def run_selected(request, spark, data_dir):
+    """Run the queries that the selected tests of a fixture need, several at a time.
+
+    Returns a function that checks one query's result against its SQL and hands it over.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+
+    def run(name):
+        return QUERIES[name].run(spark, str(data_dir)).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        results = {name: pool.submit(run, name) for name in names}
+
+    def check(name):
+        result = results[name].result()
+        if QUERIES[name].sql:
+            assert_matches_sql(result, QUERIES[name].sql, data_dir)
+        return result
+
+    return check
+
+
+@pytest.fixture(scope="module")
+def check_on_sample(request, spark, data_root):
+    return run_selected(request, spark, data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def check_on_awkward(request, spark, awkward_dir):
+    with temporary_settings(spark, AS_IF_LARGE | {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
+        return run_selected(request, spark, awkward_dir)
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_data_folder(tmp_path_factory.mktemp("empty"))
+def check_on_empty(request, spark, tmp_path_factory):
+    return run_selected(request, spark, write_data_folder(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.sql])
-def test_on_sample_data(spark, data_root, name):
-    check(spark, name, data_root / "sf0.001")
+def test_on_sample_data(check_on_sample, name):
+    check_on_sample(name)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_data_in_an_odd_time_zone(spark, awkward_dir, as_if_large, name):
-    with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
-        assert check(spark, name, awkward_dir).num_rows > 0
+def test_on_awkward_data_in_an_odd_time_zone(check_on_awkward, name):
+    assert check_on_awkward(name).num_rows > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert check(spark, name, empty_dir).num_rows <= 1
+def test_on_empty_tables(check_on_empty, name):
+    assert check_on_empty(name).num_rows <= 1
