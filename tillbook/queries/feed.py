@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.operators import enrich, feed_checks, incremental, quality, versions
+from tillbook.operators import enrich, feed_audits, incremental, quality, versions
 from tillbook.queries import shared_sql as sql
 from tillbook.schemas import FACT_SCHEMA, LABEL_COLUMNS, ORDER_DETAILS
 from tillbook.sources.datasets import order_facts, order_feed
@@ -117,7 +117,7 @@ GROUP BY f.batch_id"""
 
 def skipped_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections of stored orders that the insert-only load skips."""
-    return feed_checks.skipped_changes(order_feed(spark, data_dir), order_facts(spark, data_dir))
+    return feed_audits.skipped_changes(order_feed(spark, data_dir), order_facts(spark, data_dir))
 
 
 SKIPPED_CHANGES_SQL = f"""
@@ -153,7 +153,7 @@ FROM numbered GROUP BY order_id, n"""
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each staged batch's orders are, and how many days they touch."""
-    return feed_checks.late_arrivals(order_feed(spark, data_dir))
+    return feed_audits.late_arrivals(order_feed(spark, data_dir))
 
 
 LATE_ARRIVALS_SQL = f"""
@@ -169,7 +169,7 @@ FROM lags GROUP BY batch_id"""
 
 def batch_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each staged batch's mix of labels departs from history."""
-    return feed_checks.mix_drift(order_feed(spark, data_dir), order_facts(spark, data_dir))
+    return feed_audits.mix_drift(order_feed(spark, data_dir), order_facts(spark, data_dir))
 
 
 BATCH_MIX_DRIFT_SQL = f"""
