@@ -6,16 +6,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
-TABLES = ("order_facts", "flat_orders", "order_feed", "landing_files", "landing_lines")
-
 
 def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table."""
     database = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
+    for path in Path(data_dir).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
     return database
 
 
