@@ -1,14 +1,10 @@
-"""Column expressions and settings that several corpus operators share."""
+"""Column expressions that several corpus operators share."""
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
-
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.session import temporary_settings
-
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
@@ -36,9 +32,3 @@ def hex_digits(number: Column | str) -> Column:
 def bit_mask(bits: int) -> Column:
     """An unsigned 64-bit pattern as a long."""
     return F.lit(bits - (bits >> 63 << 64)).cast("long")
-
-
-def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark frees each write's shuffle files as soon as the write ends."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    return temporary_settings(spark, {setting: "true"})

@@ -14,7 +14,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.columns import bit_mask, shuffles_released
+from tillbook.llm.columns import bit_mask
+from tillbook.llm.settings import shuffles_released
 from tillbook.skew import lookup_join
 from tillbook.sources.scratch import materialize, staged
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm.batches import binary_array, bounded_slices, spread, text_slices
 from tillbook.llm.columns import or_empty
 from tillbook.llm.ranges import range_number, range_starts
+from tillbook.llm.settings import use_small_batches
 from tillbook.llm.tokens import Encoder, TokenStream
 
 _PIECES = (
@@ -62,6 +63,7 @@ def pack_documents(
     A null or empty text is ``end_id`` alone. Every row is packed: null ids come first, and rows
     with one id follow each other. Other columns are ignored.
     """
+    use_small_batches(documents.sparkSession)
     starts = range_starts(documents, range_bytes)
     number = range_number(F.col("doc_id"), starts)
     pack_range = partial(

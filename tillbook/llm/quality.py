@@ -15,6 +15,7 @@ from tillbook.llm.attention import AttentionModel
 from tillbook.llm.batches import binary_array, flat_bytes, text_slices
 from tillbook.llm.columns import byte_count
 from tillbook.llm.passages import FEATURE_COUNT, PASSAGE_BYTES, Bags, describe_passages
+from tillbook.llm.settings import use_small_batches
 from tillbook.operators.ranking import running_totals
 from tillbook.sources.scratch import staged
 
@@ -80,6 +81,7 @@ def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:
             results.append(pa.StructArray.from_arrays([scores, attention], ["score", "attention"]))
         return pa.concat_arrays(results)
 
+    use_small_batches(documents.sparkSession)
     judged = judge("text")
     return documents.withColumns({"score": judged["score"], "attention": judged["attention"]})
 

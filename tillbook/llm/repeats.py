@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tillbook.llm import bwt
 from tillbook.llm.anchors import candidate_passages
 from tillbook.llm.batches import bounded_slices, flat_bytes, run_offsets, whole_groups
-from tillbook.llm.columns import shuffles_released, utf8
+from tillbook.llm.columns import utf8
+from tillbook.llm.settings import shuffles_released
 from tillbook.skew import lookup_join, shuffle_join
 from tillbook.sources.scratch import materialize, staged
 

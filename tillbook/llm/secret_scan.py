@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.automaton import Automaton, compile_patterns
 from tillbook.llm.batches import flat_bytes, text_slices
+from tillbook.llm.settings import use_small_batches
 
 
 @dataclass(frozen=True)
@@ -76,6 +77,7 @@ def find_secrets(documents: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) ->
         found = dict(_scan(texts, automaton, rules))
         return pa.array([found.get(row, []) for row in range(len(texts))], _SECRETS)
 
+    use_small_batches(documents.sparkSession)
     return documents.withColumn("secrets", secrets("text"))
 
 
@@ -97,6 +99,7 @@ def redact_secrets(
             done = row + 1
         return pa.concat_arrays([*pieces, texts[done:]])
 
+    use_small_batches(documents.sparkSession)
     return documents.withColumn("text", redacted("text"))
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillbook.llm.columns import byte_count, shuffles_released
+from tillbook.llm.columns import byte_count
 from tillbook.llm.flow import cheapest_transfers
+from tillbook.llm.settings import shuffles_released
 from tillbook.skew import lookup_join
 from tillbook.sources.filesystem import Location
 from tillbook.sources.literal import literal_rows

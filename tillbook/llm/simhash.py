@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillbook.llm.batches import whole_groups
-from tillbook.llm.columns import bit_mask, shuffles_released, utf8
+from tillbook.llm.columns import bit_mask, utf8
+from tillbook.llm.settings import shuffles_released, use_small_batches
 from tillbook.operators.components import connected_components
 from tillbook.skew import lookup_join
 from tillbook.sources.scratch import materialize, staged
@@ -54,6 +55,7 @@ def near_duplicate_groups(
 
     See ``group_fingerprints``. Texts without words form one group. Other columns are ignored.
     """
+    use_small_batches(documents.sparkSession)
     fingerprints = documents.select("doc_id", simhash("text", shingle_words).alias("fingerprint"))
     return group_fingerprints(materialize(fingerprints), max_distance)
 
@@ -65,6 +67,7 @@ def drop_near_duplicates(
 
     A null id wins only among null ids. Rows that share an id are told apart by their texts.
     """
+    use_small_batches(documents.sparkSession)
     key = "_simhash_row"
     doc_id = F.col("doc_id")
     row = F.struct(doc_id.isNull().alias("no_id"), doc_id, F.xxhash64(utf8("text")).alias("text"))

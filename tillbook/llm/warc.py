@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillbook.llm.batches import bounded_slices, text_slices
 from tillbook.llm.columns import utf8
 from tillbook.llm.seekable import FrameWriter, read_frame, read_seek_table
+from tillbook.llm.settings import use_small_batches
 from tillbook.skew import lookup_join
 from tillbook.sources.filesystem import Location
 from tillbook.sources.scratch import materialize, staged
@@ -68,6 +69,7 @@ def write_archive(
     Characters that a URL may not hold are percent-encoded. Rows that agree in id and payload are
     all written and share a record id. Other columns are ignored.
     """
+    use_small_batches(pages.sparkSession)
     archive = Location(pages.sparkSession, path)
     digested = pages.select(F.col("page_id").cast("long"), "url", utf8("html").alias("payload"))
     digested = digested.withColumn("digest", F.sha2("payload", 256))
