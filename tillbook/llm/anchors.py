@@ -55,7 +55,7 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     buckets = _next_prime(max(parallelism, total // _BUCKET_BYTES))
 
     def shared_stretches(table: pa.Table) -> pa.Table:
-        return _shared_stretches(table, buckets)
+        return _address_to_texts(_routed_stretches(table), buckets)
 
     def cut_passages(documents: pa.Table, stretches: pa.Table) -> pa.Table:
         return _cut_passages(documents, stretches, window)
@@ -63,8 +63,8 @@ def candidate_passages(texts: DataFrame, window: int) -> DataFrame:
     tag_stretches = partial(_tag_stretches, window=window, buckets=buckets)
     shared = (
         texts.select("doc_id", "bytes")
-        .mapInArrow(tag_stretches, "bucket long, salt long, records binary")
-        .groupBy("bucket", "salt")
+        .mapInArrow(tag_stretches, "bucket long, is_routed boolean, records binary")
+        .groupBy("bucket", "is_routed")
         .applyInArrow(shared_stretches, "home long, records binary")
     )
     with staged(shared) as shared:
@@ -138,8 +138,8 @@ def _tag_stretches(
 ) -> Iterator[pa.RecordBatch]:
     """Address each stretch to the bucket of its anchor.
 
-    If a slice of the input already shows an anchor to be common, its stretches are salted and only
-    one record tells the bucket so.
+    If a slice of the input already shows an anchor to be common, its stretches are routed at once
+    and travel apart; only one record tells the anchor's bucket so.
     """
     for batch in batches:
         for rows in text_slices(batch["bytes"], _SLICE_BYTES):
@@ -152,45 +152,52 @@ def _tag_stretches(
             offsets = run_offsets(keys)
             sizes = np.diff(offsets)
             is_common = np.repeat(sizes > _COMMON_ANCHOR, sizes)
-            salted = _packed(records.compress(is_common), keys[is_common] >> 32)
+            routed = _with_routes(records.compress(is_common), keys[is_common])
+            apart = _packed(routed, np.full(len(routed), batch["doc_id"][rows.start].as_py()))
             notices = offsets[:-1][sizes > _COMMON_ANCHOR]
             records["windows"][notices], is_common[notices] = 0, False
-            plain = _packed(records.compress(~is_common), keys[~is_common] >> 32)
+            tagged = _packed(records.compress(~is_common), keys[~is_common] >> 32)
+            for is_routed, (bucket, packed) in ((False, tagged), (True, apart)):
+                flags = np.full(len(bucket), is_routed)
+                yield pa.record_batch({"bucket": bucket, "is_routed": flags, "records": packed})
 
-            first_id = batch["doc_id"][rows.start]
-            for salt, (bucket, packed) in ((pa.scalar(None, pa.int64()), plain), (first_id, salted)):
-                salts = pa.repeat(salt, len(bucket))
-                yield pa.record_batch({"bucket": bucket, "salt": salts, "records": packed})
+
+def _with_routes(records: np.ndarray, routes: np.ndarray) -> np.ndarray:
+    routed = records.astype(_ROUTED)
+    routed["route"] = routes.view(np.int64)
+    return routed
 
 
-def _shared_stretches(table: pa.Table, homes: int) -> pa.Table:
-    """Route the stretches of one bucket whose anchor is shared, and address them to their texts."""
-    records = flat_bytes(table["records"])[0].view(_TAGGED)
-    is_salted = table["salt"][0].is_valid
+def _routed_stretches(bucket: pa.Table) -> np.ndarray:
+    """The stretches of one bucket whose anchor is shared, each with its route."""
+    data, _ = flat_bytes(bucket["records"])
+    if bucket["is_routed"][0].as_py():
+        return data.view(_ROUTED)
+    records = data.view(_TAGGED)
     by_tag = np.sort(records["tag"].astype(np.uint64) << 32 | np.arange(len(records), dtype="u8"))
-    records = records.take(by_tag.astype(np.uint32))
-    offsets = run_offsets(by_tag >> 32)
-    sizes = np.diff(offsets)
-    if not is_salted:
-        records, sizes = records.compress(np.repeat(sizes > 1, sizes)), sizes[sizes > 1]
+    sizes = np.diff(run_offsets(by_tag >> 32))
+    repeated = by_tag[np.repeat(sizes > 1, sizes)].astype(np.uint32)
+    records, sizes = records.take(repeated), sizes[sizes > 1]
 
     def over_anchor(reduce: np.ufunc, values: np.ndarray) -> np.ndarray:
         return np.repeat(reduce.reduceat(values, offsets_of(sizes)[:-1]), sizes)
 
-    doc_ids = records["doc_id"]
+    doc_ids, stride = records["doc_id"], records["start"] // _LONGEST_STRETCH
     first_id = over_anchor(np.minimum, doc_ids)
-    first_start = over_anchor(np.minimum, np.where(doc_ids == first_id, records["start"], 2**32 - 1))
-    first_place = _mixed(first_id.view(np.uint64)) + first_start // _LONGEST_STRETCH
-    own_route = records["tag"].astype(np.int64) | table["bucket"][0].as_py() << 32
-    is_noticed = is_salted | (over_anchor(np.minimum, records["windows"]) == 0)
+    first_stride = over_anchor(np.minimum, np.where(doc_ids == first_id, stride, 2**32 - 1))
+    first_place = _mixed(first_id.view(np.uint64)) + first_stride
+    own_route = records["tag"].astype(np.uint64) | bucket["bucket"][0].as_py() << 32
+    is_noticed = over_anchor(np.minimum, records["windows"]) == 0
     is_common = is_noticed | np.repeat(sizes > _COMMON_ANCHOR, sizes)
     is_shared = is_noticed | (over_anchor(np.maximum, doc_ids) > first_id)
+    routed = _with_routes(records, np.where(is_common, own_route, first_place))
+    return routed.compress(is_shared & (records["windows"] > 0))
 
-    routed = records.astype(_ROUTED)
-    routed["route"] = np.where(is_common, own_route, first_place.view(np.int64))
-    routed = routed.compress(is_shared & (records["windows"] > 0))
-    routed = routed.take(np.lexsort((routed["doc_id"], routed["doc_id"] % homes)))
-    return pa.table(list(_packed(routed, routed["doc_id"] % homes)), ["home", "records"])
+
+def _address_to_texts(routed: np.ndarray, homes: int) -> pa.Table:
+    home = routed["doc_id"] % homes
+    order = np.lexsort((routed["doc_id"], home))
+    return pa.table(list(_packed(routed.take(order), home[order])), ["home", "records"])
 
 
 def _cut_passages(documents: pa.Table, stretches: pa.Table, window: int) -> pa.Table:
