@@ -158,7 +158,8 @@ class ShardStore:
 
         for file in sorted(files, key=lambda file: -file.bytes):
             open_quotas = quotas[file.shard]
-            new = file.shard if open_quotas[file.shard] >= file.bytes else int(open_quotas.argmax())
+            can_stay = file.shard < len(open_quotas) and open_quotas[file.shard] >= file.bytes
+            new = file.shard if can_stay else int(open_quotas.argmax())
             if open_quotas[new] >= file.bytes:
                 routes[file] = [send(file.bytes, file.shard, new)]
             else:
