@@ -45,6 +45,7 @@ def test_the_stream_holds_the_tokenizer_s_ids_and_marks_sentences(name):
     rng, encoder = random.Random(11), Encoder(tokenizer_file(name), END_ID)
     pieces = [*"aZ9.'s \n\té́Σİ \x85\x1f", "<|endoftext|>", "'ll", "\N{GRINNING FACE}"]
     texts = [*ODD_TEXTS, *("".join(rng.choices(pieces, k=30)) for _ in range(300))]
+    texts += [f"{chr(code)} a{chr(code)}. {chr(code)}B!?" for code in range(0x20, 0x460)]
     stream = encoder.encode(pa.array(texts))
     found = [stream.ids[start:end].tolist() for start, end in pairwise(stream.document_offsets)]
     assert found == plain_ids(name, texts)

@@ -57,9 +57,14 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int) -> list[slice]:
     return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit)
 
 
+def is_in_word(data: np.ndarray) -> np.ndarray:
+    """Whether each byte is anything but ASCII white space."""
+    return (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and end of each run of bytes that are not ASCII white space, text by text."""
-    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    """The start and end of each word in texts that lie end to end."""
+    in_word = is_in_word(data)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = in_word[1:] & in_word[:-1]
     joined[offsets] = False

@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
-
-from tillbook.llm.batches import binary_array, flat_bytes, offsets_of, spread, text_slices, word_spans
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
+
+from tillbook.llm.batches import (
+    binary_array,
+    flat_bytes,
+    is_in_word,
+    offsets_of,
+    text_slices,
+    word_spans,
+)
 
 _SLICE_BYTES = 256 << 10
 _WORDS_PER_CALL = 256
-_PROBE = " It's a probe,\tof  white\r\nspace: 12 3. "
+# Latin, Greek or Cyrillic letters, then perhaps punctuation. In lower case, İ is not only a letter.
+_PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωА-я]+)(?P<rest>[.,;:!?*#$%&)]*)$"
+_PROBE = " It's a PROBE,\tof  White\r\nspace: 12 3. Été!? (x*#$%&); "
 
 # For each of some texts: the ids end to end, where each text's ids begin, where sentences end.
 _Encoded = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -37,8 +48,8 @@ class TokenStream:
 class Encoder:
     """Encodes texts with a ``tokenizers`` file and closes each with ``end_id``.
 
-    If the tokenizer drops white space, each distinct word is encoded only once per call, which is
-    several times faster and gives the same ids.
+    A tokenizer that marks the ends of words and ignores case and white space is asked only once
+    for each distinct word, which is several times faster and gives the same ids.
     """
 
     def __init__(self, path: str, end_id: int):
@@ -46,15 +57,17 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        self._drops_white_space = by_word == self._ids(_PROBE)
-        if self._drops_white_space:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self._reads_words = False
+        if suffix := getattr(self._tokenizer.model, "end_of_word_suffix", None):
+            tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+            self._ends_word = np.array([(token or "").endswith(suffix) for token in tokens])
+            ids, _, _ = next(self._by_word([pa.array([_PROBE])]))
+            self._reads_words = [ids.tolist()] == self._ids([_PROBE])
 
     def encode(self, texts: pa.Array | pa.ChunkedArray) -> TokenStream:
         """The stream of at least one text; null counts as empty."""
         slices = [texts[rows] for rows in text_slices(texts, _SLICE_BYTES)]
-        parts = self._by_word(slices) if self._drops_white_space else self._by_text(slices)
+        parts = self._by_word(slices) if self._reads_words else self._by_text(slices)
         streams, lengths, sentence_ends, done = [], [], [], 0
         for ids, offsets, ends in parts:
             streams.append(np.insert(ids, offsets[1:], self._end_id))
@@ -65,38 +78,52 @@ class Encoder:
             np.concatenate(streams), offsets_of(np.concatenate(lengths)), np.concatenate(sentence_ends)
         )
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _by_word(self, slices: list[pa.Array]) -> Iterator[_Encoded]:
         words, first_words, last_words = [], [], []
         for texts in slices:
             data, offsets = flat_bytes(texts)
             starts, ends = word_spans(data, offsets)
-            words.append(binary_array(data[spread(starts, ends - starts)], offsets_of(ends - starts)))
+            words.append(binary_array(data[is_in_word(data)], offsets_of(ends - starts)))
             first_words.append(starts.searchsorted(offsets))
             last_words.append(np.flatnonzero(_ends_sentence(data, ends)))
         words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-        word_ids, word_offsets = self._encode_words(words.dictionary)
+        word_ids = self._encode_words(words.dictionary.view(pa.string()))
 
         done = 0
         for firsts, lasts in zip(first_words, last_words):
-            numbers = words.indices[done : done + firsts[-1]].to_numpy()
+            ids = word_ids.take(words.indices[done : done + firsts[-1]])
             done += firsts[-1]
-            starts = word_offsets[numbers]
-            lengths = word_offsets[numbers + 1] - starts
-            places = offsets_of(lengths)
-            yield word_ids[spread(starts, lengths)], places[firsts], places[lasts + 1]
-
-    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and the offsets between the words."""
-        parts = [np.empty(0, "<u4")]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            parts.append(np.array(self._ids(b"\n".join([*some, b""]).decode(errors="replace")), "<u4"))
-        ids = np.concatenate(parts)
-        is_break = ids == self._tokenizer.token_to_id("\n")
-        return ids[~is_break], np.append(0, np.flatnonzero(is_break) - np.arange(len(words)))
+            places = ids.offsets.to_numpy().astype(np.int64)
+            yield ids.values.to_numpy(), places[firsts], places[lasts + 1]
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Words that differ only in case and punctuation share their stem."""
+        parts = pc.extract_regex(words, _PLAIN_WORD)
+        stems = pc.ascii_lower(pc.struct_field(parts, "stem")).dictionary_encode()
+        rests = pc.coalesce(pc.struct_field(parts, "rest"), words).dictionary_encode()
+        stem_ids = self._encode_stems(stems.dictionary.to_numpy(zero_copy_only=False))
+        rest_texts = rests.dictionary.view(pa.binary()).to_numpy(zero_copy_only=False)
+        rest_ids = self._encode_each([rest.decode(errors="replace") for rest in rest_texts])
+
+        halves = pa.concat_arrays([stem_ids.take(stems.indices), rest_ids.take(rests.indices)])
+        in_pairs = halves.take(np.arange(len(halves)).reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(in_pairs.offsets.to_numpy()[::2], in_pairs.values)
+
+    def _encode_stems(self, stems: Sequence[str]) -> pa.ListArray:
+        """Encode runs of letters many to a text, and find their borders again by the end marks."""
+        texts = (" ".join(some) for some in batched(stems, _WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(self._ids([text])[0] for text in texts), "<u4")
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(stems):
+            return self._encode_each(stems)
+        return pa.ListArray.from_arrays(np.append(0, ends), ids)
+
+    def _encode_each(self, texts: Sequence[str]) -> pa.ListArray:
+        ids = chain.from_iterable(self._ids(list(some)) for some in batched(texts, _WORDS_PER_CALL))
+        return pa.array(ids, pa.list_(pa.uint32()))
 
     def _by_text(self, slices: list[pa.Array]) -> Iterator[_Encoded]:
         for text in (text or "" for texts in slices for text in texts.to_pylist()):
