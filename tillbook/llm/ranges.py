@@ -39,7 +39,7 @@ def range_starts(documents: DataFrame, range_bytes: int) -> list[int]:
             .groupBy(F.floor((F.col("running_bytes") - F.col("bytes")) / total * range_count))
             .agg(F.min("doc_id").alias("start"))
         )
-        return sorted(starts.toArrow()["start"].to_pylist())
+        return sorted(row.start for row in starts.collect())
 
 
 def range_start(number: Column, starts: Sequence[int]) -> Column:
