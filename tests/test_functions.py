@@ -102,6 +102,7 @@ def test_percentages_are_rounded_once(spark):
         ("1", "800"): Decimal("0.13"),
         ("-1", "800"): Decimal("-0.13"),
         ("124999999999.99", "100000000000000"): Decimal("0.12"),
+        ("999999999999.99", "0.01"): Decimal("9999999999999900.00"),
         ("1", "0"): None,
         ("0", "0"): None,
         ("1e25", "0.01"): None,

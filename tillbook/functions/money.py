@@ -10,9 +10,6 @@ from pyspark.sql.types import DecimalType
 
 from tillbook.schemas import MONEY
 
-# The largest ratio whose thousandths of a percent still fit a 64-bit integer.
-_LARGEST_RATIO = 9e13
-
 
 def order_amounts(
     quantity: Column, unit_price: Column, discount: Column, kind: DecimalType = MONEY
@@ -30,11 +27,11 @@ def order_amounts(
 
 
 def percentage(part: Column, whole: Column) -> Column:
-    """100 * part / whole to two places; null if ``whole`` is 0.
+    """100 * part / whole to two places; null if ``whole`` is 0 or decimal(18,2) cannot hold it.
 
     A quotient of wide decimals has six places, and rounding it again can be a hundredth off.
     Cutting the quotient after the third place instead leaves a single rounding.
     """
-    thousandths = F.call_function("div", part * 100_000, whole)
-    divisible = F.abs(part) < F.abs(whole) * _LARGEST_RATIO
-    return F.when(divisible, (thousandths * Decimal("0.001")).cast(MONEY))
+    scaled = part * 100_000
+    thousandths = F.try_divide(scaled - F.try_mod(scaled, whole), whole)
+    return F.try_multiply(thousandths, F.lit(Decimal("0.001"))).try_cast(MONEY)
