@@ -64,6 +64,12 @@ def test_held_out_days_do_not_reach_the_forecast(spark, awkward_dir):
     assert forecasts(with_other_last_days(facts, 14)) == pytest.approx(forecasts(facts))
 
 
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    year_old = facts_of(spark, [fact(n, order_date=day(-364 - n % 7)) for n in range(21)])
+    forecast = demand.forecast_store_volume(demand.daily_store_orders(year_old), day(0))
+    assert values(forecast, "forecast_orders") == [3] * 14
+
+
 def test_segments_are_tight_and_settled(spark, data_dir, facts):
     found = models.customer_segments(spark, data_dir).toPandas().set_index("customer_id")
     counts = pd.crosstab(facts.customer_id, facts.category)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.models.holdout import cutoff_date
 from tillbook.sources.scratch import materialize
 
-_LEARNING_WEEKS = 12
-_LEVEL_DAYS = 28
+# The weight of the latest day; no day is ever old enough to weigh less than 1.
+_FULL_WEIGHT = 1_000_000
 
 
 def smoothed_demand(facts: DataFrame, alpha: float = 0.1) -> DataFrame:
@@ -71,18 +71,25 @@ def daily_store_orders(facts: DataFrame) -> DataFrame:
     return facts.groupBy("store_id", "order_date").agg(F.count("*").alias("orders"))
 
 
-def forecast_store_volume(daily: DataFrame, origin: date, horizon: int = 14) -> DataFrame:
+def forecast_store_volume(
+    daily: DataFrame,
+    origin: date,
+    horizon: int = 14,
+    half_life_days: int = 42,
+    level_half_life_days: int = 14,
+) -> DataFrame:
     """``forecast_orders`` of each store known by ``origin`` for the ``horizon`` days after it.
 
     The forecast is the chain's expected orders on that weekday times the store's usual share of
-    the chain. Medians keep promotions, closures and lost days out of both estimates. Days after
-    ``origin`` are ignored.
+    the chain. Medians keep promotions, closures and lost days out of both estimates.
+
+    All days up to ``origin`` count, and later ones are ignored. A day's weight halves every
+    ``half_life_days``, and every ``level_half_life_days`` for the chain's current level.
     """
     known = daily.withColumns(
         {"age": F.datediff(F.lit(origin), "order_date"), "weekday": F.dayofweek("order_date")}
     ).where(F.col("age") >= 0)
     stores = known.groupBy("store_id").agg(F.max("age").alias("oldest"))
-    recent = known.where(F.col("age") < 7 * _LEARNING_WEEKS)
 
     coming_days = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
     forecast = F.col("chain_orders") * F.col("share")
@@ -90,37 +97,42 @@ def forecast_store_volume(daily: DataFrame, origin: date, horizon: int = 14) ->
         stores.select("store_id", coming_days.alias("ahead"))
         .withColumn("order_date", F.date_add(F.lit(origin), F.col("ahead")))
         .withColumn("weekday", F.dayofweek("order_date"))
-        .join(_chain_orders(recent), "weekday", "left")
-        .join(_store_shares(recent, stores), "store_id", "left")
+        .join(_chain_orders(known, half_life_days, level_half_life_days), "weekday", "left")
+        .join(_store_shares(known, stores, half_life_days), "store_id", "left")
         .select("store_id", "order_date", F.coalesce(forecast, F.lit(0.0)).alias("forecast_orders"))
     )
 
 
-def _chain_orders(recent: DataFrame) -> DataFrame:
+def _fading_median(value: Column, age: Column, half_life_days: int) -> Column:
+    weight = F.greatest(F.ceil(_FULL_WEIGHT * F.pow(0.5, age / half_life_days)), F.lit(1))
+    return F.percentile(value, 0.5, weight)
+
+
+def _chain_orders(known: DataFrame, half_life_days: int, level_half_life_days: int) -> DataFrame:
     """Each weekday's median orders over all stores, scaled to the level of the latest days."""
-    days = (
-        recent.groupBy("weekday", "age")
-        .agg(F.sum("orders").alias("orders"))
-        .withColumn("usual", F.median("orders").over(Window.partitionBy("weekday")))
-    )
-    level = days.where(F.col("age") < _LEVEL_DAYS).agg(F.median(F.col("orders") / F.col("usual")))
-    expected = F.col("usual") * F.coalesce(level.scalar(), F.lit(1.0))
+    orders, age = F.col("orders"), F.col("age")
+    usual = _fading_median(orders, age, half_life_days).over(Window.partitionBy("weekday"))
+    days = known.groupBy("weekday", "age").agg(F.sum(orders).alias("orders"))
+    days = days.withColumn("usual", usual)
+    level = days.agg(_fading_median(orders / F.col("usual"), age, level_half_life_days))
+    expected = F.col("usual") * level.scalar()
     return days.select("weekday", expected.alias("chain_orders")).distinct()
 
 
-def _store_shares(recent: DataFrame, stores: DataFrame) -> DataFrame:
+def _store_shares(known: DataFrame, stores: DataFrame, half_life_days: int) -> DataFrame:
     """Each store's median weekly share of the chain since it opened, idle weeks counting as 0."""
-    weekly = recent.groupBy("store_id", F.floor(F.col("age") / 7).alias("week")).agg(
+    weekly = known.groupBy("store_id", F.floor(F.col("age") / 7).alias("week")).agg(
         F.sum("orders").alias("orders")
     )
     chain = weekly.groupBy("week").agg(F.sum("orders").alias("chain"))
-    oldest_week = F.least(F.floor(F.col("oldest") / 7), F.lit(_LEARNING_WEEKS - 1))
+    weeks_open = F.explode(F.sequence(F.lit(0), F.floor(F.col("oldest") / 7)))
+    share = F.coalesce("orders", F.lit(0)) / F.col("chain")
     return (
-        stores.select("store_id", F.explode(F.sequence(F.lit(0), oldest_week)).alias("week"))
+        stores.select("store_id", weeks_open.alias("week"))
         .join(chain, "week")
         .join(weekly, ["store_id", "week"], "left")
         .groupBy("store_id")
-        .agg(F.median(F.coalesce("orders", F.lit(0)) / F.col("chain")).alias("share"))
+        .agg(_fading_median(share, F.col("week") * 7, half_life_days).alias("share"))
     )
 
 
