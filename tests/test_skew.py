@@ -131,3 +131,22 @@ def test_frequent_sets_equal_counting_every_subset(spark):
         if count >= 5
     ]
     assert values(baskets.frequent_sets(purchases(spark, contents))) == sorted(expected)
+
+
+def test_frequent_sets_are_exact_with_wide_baskets(spark, either_size):
+    rng, catalogue = random.Random(5), "ABCDEFGHIJKLMNOPQRST"
+    contents = [rng.sample(catalogue, size) for size in [20, 17, 12] + [2, 3, 4] * 50]
+    expected = [
+        (list(products), size, count)
+        for size in range(2, 5)
+        for products, count in subsets(contents, size).items()
+        if count >= 5
+    ]
+    assert values(baskets.frequent_sets(purchases(spark, contents), width=3)) == sorted(expected)
+
+
+def test_a_giant_basket_gives_its_products_only_their_frequent_partners(spark):
+    giant = spark.range(1).selectExpr("id AS basket", "sequence(1, 200000) AS products")
+    pairs = spark.sql("SELECT array(1) AS prefix, explode(array(2, 3, 200001)) AS last")
+    (row,) = baskets._first_tails(giant, pairs, baskets.STRIP_WIDTH).collect()
+    assert (row.prefix, sorted(row.tail)) == ([1], [2, 3])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.components import connected_components
 from tillbook.skew import lookup_both_ends, lookup_join, shuffle_join, thin_hot_keys
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, staged
 
 BASKET_KEY = ("customer_id", "store_id", "order_date")
 
@@ -123,7 +123,10 @@ def basket_pairs(facts: DataFrame, min_baskets: int = 3) -> DataFrame:
 
 
 def frequent_sets(
-    facts: DataFrame, min_baskets: int = 5, min_share: Fraction = Fraction(1, 10_000)
+    facts: DataFrame,
+    min_baskets: int = 5,
+    min_share: Fraction = Fraction(1, 10_000),
+    width: int = STRIP_WIDTH,
 ) -> DataFrame:
     """All sets of two or more products in ``min_baskets`` baskets and ``min_share`` of them.
 
@@ -139,18 +142,12 @@ def frequent_sets(
             F.col("pair_baskets").alias("baskets"),
         )
     )
-    tails = (
-        baskets.where(F.size("products") > 2)
-        .select(F.explode("products").alias("product"), F.col("products").alias("tail"))
-        .select(F.array("product").alias("prefix"), "tail", F.lit(1).alias("baskets"))
-    )
-    levels = [found]
+    tails, levels = _first_tails(baskets, found, width), [found]
     while not found.isEmpty():
-        partners = found.groupBy("prefix").agg(F.collect_list("last").alias("partners"))
-        narrowed = lookup_join(tails.where(F.size("tail") > 1), partners, ["prefix"]).withColumn(
-            "tail", F.sort_array(F.array_intersect("partners", "tail"))
-        )
-        tails = materialize(_sum_baskets(_extend_prefixes(narrowed), "prefix", "tail"))
+        with staged(found.groupBy("prefix").agg(F.collect_list("last").alias("partners"))) as partners:
+            narrowed = lookup_join(tails.where(F.size("tail") > 1), partners, ["prefix"])
+            narrowed = narrowed.withColumn("tail", F.sort_array(F.array_intersect("partners", "tail")))
+            tails = materialize(_sum_baskets(_extend_prefixes(narrowed), "prefix", "tail"))
         grown = _sum_baskets(tails.withColumn("last", F.explode("tail")), "prefix", "last")
         found = materialize(grown.where(F.col("baskets") >= needed))
         levels.append(found)
@@ -161,6 +158,31 @@ def frequent_sets(
     )
 
 
+def _first_tails(baskets: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """Each product of a basket as a ``prefix``, with the basket's later products as its ``tail``.
+
+    A wide basket is never copied to its products. Each of them is joined to its frequent partners
+    instead, and keeps those that the basket holds, so the work spreads over the cluster.
+    """
+    size, once = F.size("products"), F.lit(1).alias("baskets")
+    no_prefix = F.array().cast(pairs.schema["prefix"].dataType).alias("prefix")
+    narrow = baskets.where(size.between(3, width))
+    tails = _extend_prefixes(narrow.select(no_prefix, F.col("products").alias("tail"), once))
+    wide = baskets.where(size > width)
+    if wide.isEmpty():
+        return tails
+    items = wide.select("basket", F.explode("products").alias("last"))
+    proposed = items.select("basket", F.array("last").alias("prefix")).join(
+        pairs.select("prefix", "last").hint("merge"), "prefix"
+    )
+    return tails.unionByName(
+        proposed.join(items.hint("merge"), ["basket", "last"], "left_semi")
+        .groupBy("basket", "prefix")
+        .agg(F.collect_list("last").alias("tail"), once)
+        .drop("basket")
+    )
+
+
 def _extend_prefixes(tails: DataFrame) -> DataFrame:
     """Move each product of a tail to the prefix in turn, leaving the later ones as the tail."""
     return (
@@ -189,7 +211,7 @@ def product_groups(facts: DataFrame, min_baskets: int = 3, min_percent: int = 3)
     pairs = lookup_both_ends(materialize(frequent_pairs(baskets, min_baskets)), support, "product")
     either = F.col("baskets_a") + F.col("baskets_b") - F.col("pair_baskets")
     links = pairs.where(F.col("pair_baskets") * 100 >= either * min_percent)
-    linked = materialize(connected_components(links.select("product_a", "product_b")))
+    linked = connected_components(links.select("product_a", "product_b"))
 
     groups = linked.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.skew import lookup_both_ends, lookup_join
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, staged
 
 _ENDS = ("node_a", "node_b")
 
@@ -18,19 +19,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each pass every node merges into its neighbour with the lowest hash, which removes a fixed
     share of the nodes on average. Even a long chain takes only logarithmically many passes.
+    The result is stored, and the tables of the passes are removed.
     """
-    links = materialize(links.toDF(*_ENDS))
-    components = merges = materialize(_merge_targets(links, seed=0))
-    for seed in count(1):
-        links = materialize(_merge_ends(links, merges))
-        if links.isEmpty():
-            break
-        merges = materialize(_merge_targets(links, seed))
-        moves = merges.toDF("component", "moved_to")
-        components = lookup_join(components, moves, ["component"], "left").select(
-            "node", F.coalesce("moved_to", "component").alias("component")
-        )
-    return components
+    with ExitStack() as passes:
+        components, links = None, passes.enter_context(staged(links.toDF(*_ENDS)))
+        for seed in count():
+            merges = passes.enter_context(staged(_merge_targets(links, seed)))
+            components = merges if components is None else _follow(components, merges)
+            links = passes.enter_context(staged(_merge_ends(links, merges)))
+            if links.isEmpty():
+                return materialize(components)
+
+
+def _follow(components: DataFrame, merges: DataFrame) -> DataFrame:
+    moves = merges.toDF("component", "moved_to")
+    return lookup_join(components, moves, ["component"], "left").select(
+        "node", F.coalesce("moved_to", "component").alias("component")
+    )
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
