@@ -57,6 +57,20 @@ def test_torn_lines_are_flagged_and_kept(spark, tmp_path):
     assert orders.where("malformed").count() == 4
 
 
+def test_a_quoted_line_cut_at_any_character_keeps_the_fields_before_the_cut(spark, tmp_path):
+    whole = '"a, ""b""","""",\x01,"Tap, Card"'
+    lines = [f"{cut:02},{whole[:cut]}" for cut in range(len(whole) + 1)]
+    columns = ["order_id", "category", "customer_id", "store_id", "payment_method"]
+    orders = read(spark, write_csv(tmp_path / "a.csv", *lines, header=",".join(columns)))
+
+    found = values(orders, *columns, "malformed")
+    assert found == [
+        (*(field or None for field in fields), *[None] * (5 - len(fields)), len(fields) != 5)
+        for fields in (next(csv.reader([each])) for each in lines)
+    ]
+    assert found[whole.index("Tap")][1:] == ('a, "b"', '"', "\x01", None, False)
+
+
 def test_compressed_files_byte_order_marks_and_windows_line_ends(spark, tmp_path):
     content = f"\ufeff{HEADER}\r\n{line(1)}\r\n".encode()
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress(content))

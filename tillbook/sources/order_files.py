@@ -8,7 +8,7 @@ from __future__ import annotations
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -22,23 +22,25 @@ from tillbook.sources.literal import literal_rows, no_rows
 
 Header = tuple[str, ...]
 
-_PLAIN_NAME = re.compile(r"[A-Za-z][A-Za-z0-9_ ]*")
-_TORN_LINE = "_torn_line"
-_CSV_OPTIONS = {
+# Spark's CSV reader only skips headers and blank lines, and hands over all other lines whole: it
+# is given no quote and a separator that hardly occurs. A line that has it arrives as corrupt.
+_SEPARATED_LINE = "_separated_line"
+_WHOLE_LINES = {
     "header": True,
-    "escape": '"',
+    "sep": "\x01",
+    "quote": "",
     "recursiveFileLookup": True,
-    "columnNameOfCorruptRecord": _TORN_LINE,
-    # The parser notices a wrong number of fields only if it splits the whole line.
+    "columnNameOfCorruptRecord": _SEPARATED_LINE,
     "columnPruning": False,
 }
-# In a line cut right after an opening quote, the parser takes that quote for the value.
-_FIELD_VALUE = """IF(endswith(torn_line, ',"') AND {0} = '"', NULL, {0}) AS {0}"""
+# A quoted field ends at its closing quote or, failing that, with the line.
+_QUOTED = r'"((?:[^"]++|"")*+)"?'
 # A longer listing is joined by shuffle, where adaptive execution splits the largest files.
 _BROADCAST_FILES = 100_000
 _LISTING_SCHEMA = StructType(
     optional(file_id=LongType(), uri=StringType(), header=ArrayType(StringType()))
 )
+_LINE_SCHEMA = StructType(optional(line=StringType(), uri=StringType()))
 
 
 @dataclass(frozen=True)
@@ -57,10 +59,13 @@ class OrderFile:
         return self.location.uri
 
     @cached_property
+    def header_line(self) -> str:
+        return next(filter(None, (part.first_line() for part in self.location.files())), "")
+
+    @property
     def header(self) -> Header:
         """The column names in the file's first line; none if the file is empty."""
-        line = next(filter(None, (part.first_line() for part in self.location.files())), "")
-        return tuple(next(csv.reader([line])))
+        return tuple(next(csv.reader([self.header_line])))
 
 
 def stated_file_id(name: str) -> int | None:
@@ -69,11 +74,11 @@ def stated_file_id(name: str) -> int | None:
     return int(match[1]) if match else None
 
 
-def list_order_files(spark: SparkSession, source: str) -> list[OrderFile]:
+def list_order_files(spark: SparkSession, source: str, first_id: int = 1) -> list[OrderFile]:
     """The file ``source``, or the files in the folder ``source``, in loading order.
 
-    If all are named ``file_id=N`` they keep those numbers. Otherwise they are numbered from 1 in
-    the order in which they landed. A missing source raises ``FileNotFoundError``.
+    If all are named ``file_id=N`` they keep those numbers. Otherwise they are numbered from
+    ``first_id`` in the order in which they landed. A missing source raises ``FileNotFoundError``.
     """
     root = Location(spark, source)
     if not root.exists():
@@ -82,7 +87,7 @@ def list_order_files(spark: SparkSession, source: str) -> list[OrderFile]:
     ids = [stated_file_id(location.name) for location in found]
     if None in ids:
         found.sort(key=Location.modified_at)
-        ids = range(1, len(found) + 1)
+        ids = range(first_id, first_id + len(found))
     return sorted(map(OrderFile, ids, found), key=lambda file: file.file_id)
 
 
@@ -103,69 +108,65 @@ def read_orders(spark: SparkSession, files: Sequence[OrderFile]) -> DataFrame:
     A column takes the field under the first header name equal to it, and is null if that is empty
     or absent. ``malformed`` marks lines with more or fewer fields than their header.
     """
-
-    def places(header: Header) -> dict[str, int]:
-        return {name: header.index(name) for name in ORDER_COLUMNS if name in header}
-
-    return _read(spark, files, ORDER_COLUMNS, places)
+    places = [f"int(array_position(header, '{name}')) - 1 AS {name}" for name in ORDER_COLUMNS]
+    listing = file_listing(spark, files).selectExpr("uri", "file_id", "size(header) AS width", *places)
+    return _read(spark, files, listing).selectExpr(
+        "file_id",
+        *(f"nullif(get(fields, {name}), '') AS {name}" for name in ORDER_COLUMNS),
+        "size(fields) <> width AS malformed",
+    )
 
 
 def read_fields(spark: SparkSession, files: Sequence[OrderFile]) -> DataFrame:
     """Every record as ``file_id`` and ``fields``, an array in the order of the file's header."""
-    widest = max((len(file.header) for file in files), default=0)
-    columns = [f"field_{place}" for place in range(widest)]
-    records = _read(spark, files, columns, lambda header: dict(zip(columns, range(len(header)))))
-    return records.select("file_id", F.array(*columns).cast("array<string>").alias("fields"))
+    listing = file_listing(spark, files).selectExpr("uri", "file_id", "size(header) AS width")
+    return _read(spark, files, listing).selectExpr(
+        "file_id", "transform(slice(fields, 1, width), field -> nullif(field, '')) AS fields"
+    )
 
 
-def _read(
-    spark: SparkSession,
-    files: Sequence[OrderFile],
-    columns: Sequence[str],
-    places: Callable[[Header], Mapping[str, int]],
-) -> DataFrame:
-    """Fill ``columns`` from the fields at their ``places`` under each file's header.
+def split_fields(line: Column) -> Column:
+    """The fields of a CSV line. Within quotes a comma is text and two quotes mean one."""
 
-    Spark maps fields to columns by position, so each distinct header gets a scan of its own.
-    """
+    def unquoted(field: Column) -> Column:
+        inside, after = (F.regexp_extract(field, f"(?s){_QUOTED}(.*)", group) for group in (1, 2))
+        text = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), text).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",((?:{_QUOTED})?[^,]*)"))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
+def _read(spark: SparkSession, files: Sequence[OrderFile], listing: DataFrame) -> DataFrame:
+    """The ``fields`` of every line, beside the columns that ``listing`` has for its file."""
     by_header = defaultdict(list)
     for file in files:
-        if file.header:
-            by_header[file.header].append(file)
+        if file.header_line:
+            by_header[file.header_line].append(file)
+    lines = no_rows(spark, _LINE_SCHEMA)
+    for header_line, alike in by_header.items():
+        lines = lines.unionByName(_scan_lines(spark, header_line, alike))
 
-    texts = dict.fromkeys(["uri", "torn_line", *columns], StringType())
-    records = no_rows(spark, StructType(optional(**texts)))
-    for header, alike in by_header.items():
-        scan = _scan(spark, header, alike, places(header))
-        records = records.unionByName(scan, allowMissingColumns=True)
-
-    listing = file_listing(spark, files).select("uri", "file_id")
     if len(files) <= _BROADCAST_FILES:
         listing = F.broadcast(listing)
-    return records.join(listing, "uri", "left").selectExpr(
-        "coalesce(file_id, raise_error('read from an unlisted file: ' || uri)) AS file_id",
-        *(_FIELD_VALUE.format(name) for name in columns),
-        "torn_line IS NOT NULL AS malformed",
-    )
+    file_id = F.expr("coalesce(file_id, raise_error('read from an unlisted file: ' || uri))")
+    # Behind a generator, the line is split once however many filters test its fields.
+    fields = F.explode(F.array(split_fields(F.col("line")))).alias("fields")
+    return lines.select("uri", fields).join(listing, "uri", "left").withColumn("file_id", file_id)
 
 
-def _scan(
-    spark: SparkSession, header: Header, files: Sequence[OrderFile], places: Mapping[str, int]
-) -> DataFrame:
-    """Files of one folder that share ``header``: ``uri``, the wanted fields and ``torn_line``."""
-    # Where the header's names can serve as a schema, Spark checks that every part repeats them.
-    usable = len({name.lower() for name in header if _PLAIN_NAME.fullmatch(name)}) == len(header)
-    names = header if usable else [f"field_{place}" for place in range(len(header))]
-    schema = StructType(optional(**dict.fromkeys([*names, _TORN_LINE], StringType())))
-    lines = (
+def _scan_lines(spark: SparkSession, header_line: str, files: Sequence[OrderFile]) -> DataFrame:
+    """Each ``line`` and the ``uri`` of its file, for files of one folder that share a header."""
+    # With the header line as the column's name, Spark checks that every part starts with it.
+    schema = StructType(optional(**dict.fromkeys([header_line, _SEPARATED_LINE], StringType())))
+    return (
         spark.read.schema(schema)
-        .options(enforceSchema=not usable, **_CSV_OPTIONS)
+        .options(enforceSchema=not header_line.isprintable(), **_WHOLE_LINES)
         .csv([file.location.pattern for file in files])
-        .withColumn("_uri", order_file_uri(F.col("_metadata.file_path"), files[0].location.parent))
-    )
-    return lines.selectExpr(
-        "_uri AS uri",
-        *(f"`{names[place]}` AS {column}" for column, place in places.items()),
-        # Spark refuses to read the torn line without any real field, so one is put before it.
-        f"coalesce(`{names[0]}`, '') || ',' || {_TORN_LINE} AS torn_line",
+        .select("*", "_metadata.file_path")
+        .toDF("line", "separated_line", "part")
+        .select(
+            F.coalesce("separated_line", "line").alias("line"),
+            order_file_uri(F.col("part"), files[0].location.parent).alias("uri"),
+        )
     )
