@@ -1,12 +1,17 @@
 """The gated and the ungated load of order files."""
 
+from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import data_files, day, fact, facts_of, line, values, write_csv
 from tillbook.plans import load
+from tillbook.plans.maintenance import migrate_flat_table
+from tillbook.plans.reports import REPORTS
 from tillbook.plans.retries import RetryPolicy
+from tillbook.plans.summaries import stored_summaries
 from tillbook.plans.ungated_load import load_without_gate
 from tillbook.schemas import DAILY_SALES, SUMMARIES
 from tillbook.sources.fact_table import FactTable
@@ -80,6 +85,49 @@ def test_without_a_loadable_file_no_facts_or_summaries_are_written(warehouse, de
     assert not warehouse.summary(DAILY_SALES).exists()
 
 
+def test_an_oversized_order_fails_a_file_only_if_that_file_would_store_it(warehouse, deliver, run):
+    huge = {"quantity": 10**17}
+    files = [line(1)], [line(1, **huge), line(2)], [line(3, **huge), line(4)], [line(4, **huge)]
+    statuses = [each.load_status for each in run(deliver(*files))]
+    assert statuses == ["SUCCESS", "SUCCESS", "FAILED", "FAILED"]
+    assert values(warehouse.facts.read(), "order_id") == [1, 2]
+
+
+def test_a_line_cut_after_its_last_opening_quote_fails_the_gate(deliver, run):
+    (outcome,) = run(deliver([line(1, payment_method='"')]))
+    assert outcome.error_counts == {"null_payment_method": 1}
+
+
+def test_a_damaged_file_fails_alone_with_its_own_retries_and_end(warehouse, run, tmp_path):
+    source = tmp_path / "landing"
+    write_csv(source / "a.csv", line(1))
+    # Made up to look like a compressed file.
+    Path(source, "b.csv.gz").write_bytes(b"not compressed at all")
+    write_csv(source / "c.csv", line(2))
+    first, damaged, last = run(str(source))
+
+    assert values(warehouse.facts.read(), "order_id") == [1, 2]
+    assert audit(warehouse, "file_id", "status", "retries", "failed_tasks") == [
+        (1, "SUCCESS", 0, 0),
+        (2, "FAILED", 2, 1),
+        (3, "SUCCESS", 0, 0),
+    ]
+    assert damaged.error_message.startswith("b.csv.gz could not be read")
+    assert damaged.ended_at < first.ended_at <= last.ended_at
+    assert run(str(source / "a.csv"))[0].file_id == 4
+
+
+def test_a_migrated_table_with_nulls_can_be_loaded_and_reported(spark, warehouse, deliver, run, awkward_dir):
+    migrate_flat_table(spark, f"{awkward_dir}/flat_orders.parquet", warehouse.facts)
+    assert run(deliver([line(777_777)]))[0].new_records == 1
+
+    whole = warehouse.facts.read().agg(F.count("order_id"), F.sum("net_sales")).first()
+    sums = F.sum("order_count"), F.sum("net_sales"), F.count_if(F.col("member").isNull())
+    totals = stored_summaries(warehouse).groupBy("dimension").agg(*sums).drop("dimension")
+    assert values(totals) == [(*whole, 1)] * 4
+    assert None in values(REPORTS["category_share"](warehouse), "category")
+
+
 def test_a_missing_source_fails_at_once_and_is_audited(warehouse, run, tmp_path):
     with pytest.raises(FileNotFoundError):
         run(str(tmp_path / "nothing"))

@@ -2,17 +2,25 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import line, moment, sent, values, write_csv, write_parquet
+from tests.builders import fact, facts_of, feed_of, line, moment, sent, values, write_csv, write_parquet
 from tests.comparison import assert_matches_sql
+from tillbook.operators.incremental import in_id_ranges
+from tillbook.plans.load import audit_table
+from tillbook.plans.retries import RetryPolicy
 from tillbook.queries import streams
-from tillbook.schemas import FEED_SCHEMA
+from tillbook.schemas import DAILY_SALES, FEED_SCHEMA
 from tillbook.sources.datasets import order_facts
+from tillbook.streaming import orders
 from tillbook.streaming.file_load import FileLoad, arriving_files
 from tillbook.streaming.job import feed_stream
 from tillbook.streaming.monitors import QualityWindows, StoreSilence
@@ -112,7 +120,7 @@ def test_files_load_whole_in_order_and_once(spark, tmp_path, warehouse, files_pe
         os.utime(write_csv(source / name, *lines), (landed_at, landed_at))
 
     def new_job():
-        return FileLoad(spark, str(tmp_path / "job"), str(source), warehouse.facts)
+        return FileLoad(str(tmp_path / "job"), str(source), warehouse)
 
     land("file_id=1/a.csv", 10, line(1, unit_price=1))
     land("file_id=1/b.csv", 40, line(1, unit_price=1))
@@ -125,3 +133,92 @@ def test_files_load_whole_in_order_and_once(spark, tmp_path, warehouse, files_pe
     assert values(appended, "file_id", "order_id") == [(2, 1), (3, 2), (4, 3)]
     assert values(warehouse.facts.read(), "order_id", "unit_price") == [(1, 2), (2, 10), (3, 10)]
     assert values(new_job().rejected_files(), "file_id", "records") == [(1, 2)]
+
+
+def test_a_watch_outlives_a_damaged_file_and_loads_a_corrected_one(tmp_path, warehouse):
+    source = tmp_path / "landing"
+    write_csv(source / "a.csv", line(1, quantity=0))
+    # Made up to look like a compressed file.
+    (source / "b.csv.gz").write_bytes(b"not compressed at all")
+    job = FileLoad(str(tmp_path / "job"), str(source), warehouse, RetryPolicy(delay_seconds=0))
+    job.watch()
+    write_csv(source / "a.csv", line(1, quantity=3))
+    job.watch()
+
+    assert job.load_due() == []
+    runs = values(audit_table(warehouse).read(), "file_id", "status")
+    assert runs == [(1, "FAILED"), (2, "FAILED"), (3, "SUCCESS")]
+    assert values(warehouse.summary(DAILY_SALES).read(), "net_sales") == [30]
+
+
+def test_a_running_watch_on_one_path_keeps_the_summaries_current(spark, tmp_path, warehouse):
+    path = tmp_path / "sales.csv"
+    job = FileLoad(str(tmp_path / "job"), write_csv(path, line(1)), warehouse)
+
+    def summarized_after(runs):
+        deadline = time.monotonic() + 240
+        while job.verdicts.next_number() < runs and not watch.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        return values(warehouse.summary(DAILY_SALES).read(), "order_count")
+
+    with ThreadPoolExecutor(1) as pool:
+        watch = pool.submit(job.watch, "1 second")
+        try:
+            assert summarized_after(1) == [1]
+            os.replace(write_csv(tmp_path / "upload", line(1), line(2)), path)
+            assert summarized_after(2) == [2]
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+            watch.result()
+
+
+def test_live_totals_count_huge_orders_and_recover_from_absurd_ones(spark, tmp_path):
+    job = LiveSummaries(spark, str(tmp_path))
+    steps = [
+        (sent(1, 7), (1, 10)),
+        (sent(2, 7, quantity=10**15, unit_price=100.0, discount=1.0), (10**15, 0)),
+        (sent(3, 7, unit_price=1e300), (1, None)),
+        (sent(4, 7, quantity=10**15, unit_price=100.0), (10**15, 10**17)),
+    ]
+    for number, (row, totals) in enumerate(steps):
+        job.store(feed_of(spark, [row]), number)
+        assert values(job.read(), "total_quantity", "net_sales") == [totals] * 4
+
+
+def test_a_first_row_too_large_to_store_is_reported_whenever_it_arrives(spark, tmp_path):
+    job, huge = NewOrders(spark, str(tmp_path), lambda: facts_of(spark, [])), {"quantity": 10**17}
+    first = [sent(10, 1, **huge), sent(21, 2, order_date="0026-07-01"), sent(31, 3, **huge)]
+    second = [sent(11, 1), sent(20, 2, **huge), sent(30, 3, order_date="0001-01-01")]
+    for number, rows in ((0, first), (1, second), (1, second)):
+        job.store(feed_of(spark, rows), number)
+    assert values(job.read(), "row_id", "order_date") == [(30, date(1, 1, 1))]
+    assert values(job.too_large()) == [(10, 1), (20, 2)]
+
+
+def test_id_ranges_cover_a_batch_and_leave_out_its_wide_gaps(spark):
+    ids = [-(2**63), 5, *range(10**6, 10**6 + 9_000, 3), 2**63 - 1]
+    in_batch = in_id_ranges(feed_of(spark, [sent(0, order_id) for order_id in [*ids, None]]))
+    others = feed_of(spark, [sent(0, order_id) for order_id in [*ids, 4, 6, 10**5, 10**7]])
+    assert values(others.where(in_batch), "order_id") == ids
+    assert others.where(in_id_ranges(feed_of(spark, []))).isEmpty()
+
+
+def test_a_batch_s_ids_reach_the_scans_of_the_history(spark, tmp_path, warehouse, capsys):
+    def pushed_filters(rows):
+        rows.explain("formatted")
+        return [text for text in capsys.readouterr().out.splitlines() if "PushedFilters" in text]
+
+    batch, wanted = feed_of(spark, [sent(2, 4711)]), "GreaterThanOrEqual(order_id,4711)"
+    totals = LiveSummaries(spark, str(tmp_path / "totals"))
+    totals.store(feed_of(spark, [sent(1, 1)]), 0)
+    assert wanted in pushed_filters(totals.counted_versions(batch, before=1))[0]
+
+    warehouse.facts.create(facts_of(spark, [fact(1)]))
+    with (
+        mock.patch.object(orders, "unseen_staged_orders", wraps=orders.unseen_staged_orders) as facts,
+        mock.patch.object(orders, "narrowed_to", wraps=orders.narrowed_to) as accepted,
+    ):
+        NewOrders(spark, str(tmp_path / "new"), warehouse.facts.read).store(batch, 0)
+    assert wanted in pushed_filters(facts.call_args.args[1])[0]
+    assert wanted in pushed_filters(accepted.call_args.args[0])[0]

@@ -14,6 +14,7 @@ from tillbook.schemas import FACT_SCHEMA, required
 from tillbook.session import temporary_settings
 from tillbook.sources import layout, scratch
 from tillbook.sources.fact_table import FactTable
+from tillbook.sources.filesystem import Location
 from tillbook.sources.tables import BatchLog, VersionedTable
 
 ROWS = [
@@ -138,6 +139,42 @@ def test_a_stop_between_dropping_and_refilling_a_day_loses_nothing(spark, table)
     assert values(spark.read.parquet(table.location.path), "order_id") == [1, 2, 5, 6]
 
 
+def test_a_stop_after_some_new_days_have_moved_in_loses_nothing(spark, table):
+    move_entries = Location.move_entries
+
+    def move_one_day_in_and_stop(folder, names, target):
+        if folder.name != "rows":
+            return move_entries(folder, names, target)
+        move_entries(folder, sorted(names)[:1], target)
+        raise KeyboardInterrupt
+
+    with mock.patch.object(Location, "move_entries", move_one_day_in_and_stop):
+        with pytest.raises(KeyboardInterrupt):
+            table.replace_days(table.read().where("order_id IN (2, 4)"), [day(0), day(1)])
+    assert values(table.read(), "order_id", "order_date") == [(2, day(0)), (4, day(1)), (5, day(2))]
+    table.finish_rewrites()
+    assert values(spark.read.parquet(table.location.path), "order_id") == [2, 4, 5]
+
+
+def test_a_checked_file_is_not_read_again_unless_it_changes(table):
+    table.read_checked()
+    with mock.patch.object(layout, "file_clustering", side_effect=AssertionError):
+        table.read_checked()
+
+    known = Path(table.location.path, min(data_files(table.location)))
+    known.with_name(f".{known.name}.crc").unlink()
+    write_parquet(known, ROWS[:3], FACT_SCHEMA)
+    with pytest.raises(layout.LayoutError, match=layout.WRONG_CLUSTERING):
+        table.read_checked()
+
+
+def test_no_name_spares_a_file_the_check(table):
+    misordered = Path(table.location.path, f"order_date={day(0)}", "clustered-0.parquet")
+    write_parquet(misordered, ROWS[:3], FACT_SCHEMA)
+    with pytest.raises(layout.LayoutError, match=layout.WRONG_CLUSTERING):
+        table.read_checked()
+
+
 def test_a_log_shows_only_the_last_finished_try_of_each_batch(spark, warehouse):
     log = BatchLog(warehouse.root, IDS)
     log.write(0, spark.range(1))
@@ -149,15 +186,17 @@ def test_a_log_shows_only_the_last_finished_try_of_each_batch(spark, warehouse):
     assert values(log.read(before=1), "id") == [0]
 
 
-def test_a_long_log_is_merged_without_losing_or_doubling_a_row(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(BatchLog, "MERGE_AFTER", 3)
-    log = BatchLog(warehouse.root, IDS)
-    for number in (0, 1, 2, 3, 3, 4, 5, 6, 7, 7):
+def test_a_long_log_is_merged_in_tiers_without_losing_or_doubling_a_row(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(BatchLog, "MERGE_AFTER", 2)
+    log, folders = BatchLog(warehouse.root, IDS, sorted_by="id"), {}
+    for number in (0, 1, 2, 2, 3, 4, 5, 6, 7, 7):
         log.write(number, spark.range(number, number + 1, numPartitions=1))
         assert values(log.read(before=number), "id") == list(range(number))
+        folders[number] = {Path(path).parent for path in log.read().inputFiles()}
     assert values(log.read(), "id") == list(range(8))
-    assert len({Path(path).parent for path in log.read().inputFiles()}) == 2
-    assert log.numbers() == [4, 5, 6, 7]
+    assert log.numbers() == [3, 5, 6, 7]
+    # The merge of batches 4 and 5 has left the folder of batches 0 to 3 alone.
+    assert len(folders[4] & folders[7]) == 1
 
 
 def test_old_versions_are_removed_only_by_the_run_that_wrote_them(spark, warehouse):

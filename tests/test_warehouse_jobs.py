@@ -1,17 +1,20 @@
 """Feed loads, maintenance and summaries: what they store, what they spare, and their reruns."""
 
 from collections import Counter
+from datetime import date
 from unittest import mock
 
 import pytest
 
 from tests.builders import data_files, day, fact, facts_of, feed_of, sent, values
-from tillbook.operators import reports
+from tillbook.operators import audits, reports
 from tillbook.operators.summaries import dimension_totals, summarize
 from tillbook.plans import feed_load, maintenance
 from tillbook.plans.reports import REPORTS
 from tillbook.plans.summaries import RunningDailySummary, refresh_summaries, stored_summaries
 from tillbook.schemas import CATEGORY_SALES, SUMMARIES
+from tillbook.sources import fact_table
+from tillbook.sources.filesystem import Location
 from tillbook.sources.layout import audit_layouts
 
 STORED = [fact(1), fact(1, quantity=2), fact(2, order_date=day(1)), fact(3, order_date=day(2))]
@@ -48,13 +51,15 @@ def test_quarantine_keeps_bad_rows_apart_and_lets_corrections_in(spark, warehous
     ]
 
 
-def test_an_upsert_moves_orders_between_days_and_spares_other_days(spark, table):
+def test_an_upsert_moves_orders_between_days_and_spares_other_days(
+    spark, warehouse, table, either_size
+):
     spared = files_of_day(table, 2)
     moved = {"order_date": str(day(1))}
     feed = feed_of(spark, [sent(1, 1), sent(2, 1, quantity=5, **moved), sent(3, 1, quantity=0)])
     expected = values(facts_of(spark, [fact(1, quantity=5, order_date=day(1)), *STORED[2:]]))
     for _ in range(2):
-        feed_load.upsert_feed(feed, table)
+        feed_load.upsert_feed(feed, warehouse)
         assert values(table.read_checked()) == expected
     assert files_of_day(table, 2) == spared
 
@@ -107,8 +112,6 @@ def test_summaries_are_created_empty_and_never_emptied(spark, warehouse):
     refresh_summaries(facts_of(spark, STORED), warehouse)
     stored = values(stored_summaries(warehouse))
     refresh_summaries(facts_of(spark, []), warehouse)
-    with pytest.raises(Exception, match="required column"):
-        refresh_summaries(facts_of(spark, [fact(1, category=None)]), warehouse)
     assert len(stored) == 6 and values(stored_summaries(warehouse)) == stored
 
 
@@ -142,3 +145,71 @@ def test_the_running_summary_counts_nothing_twice_after_a_stop_or_a_rerun(spark,
         (day(2), 1, 10, 0),
         (day(5), 1, 10, 1),
     ]
+
+
+def test_an_order_too_large_to_store_is_reported_and_no_other_row_stands_in(spark, warehouse, table):
+    huge = {"quantity": 10**15, "unit_price": 100.0}
+    for _ in range(2):
+        feed_load.upsert_feed(feed_of(spark, [sent(1, 2, quantity=5), sent(2, 2, **huge)]), warehouse)
+    feed_load.append_unseen(feed_of(spark, [sent(3, 7, **huge), sent(4, 7), sent(5, 8)]), warehouse)
+
+    assert values(table.read()) == values(facts_of(spark, [*STORED, fact(8)]))
+    assert values(feed_load.too_large_table(warehouse).read()) == [(2, 2), (3, 7)]
+
+
+def test_the_running_summary_counts_orders_that_no_fact_row_could_hold(spark, warehouse):
+    absurd = sent(3, 8, unit_price=1e300, order_date=str(day(1)))
+    daily = RunningDailySummary(warehouse)
+    feed = feed_of(spark, [sent(1, 7, quantity=10**15, unit_price=100.0), sent(2, 7), absurd])
+    daily.update(feed, facts_of(spark, [fact(1)]))
+    assert values(daily.read()) == [
+        (day(0), 2, 10**15 + 1, 10**17 + 10, 0, 10**17 + 10, 1),
+        (day(1), 1, 1, None, 0, None, 1),
+    ]
+
+
+def test_the_earliest_and_latest_years_pass_through_an_upsert_and_the_drift(spark, warehouse, table):
+    days = [date(1, 1, 1), date(26, 7, 1), date(9999, 12, 31)]
+    for quantity in (1, 2):
+        rows = [sent(n, 50 + n, order_date=str(d), quantity=quantity) for n, d in enumerate(days)]
+        feed_load.upsert_feed(feed_of(spark, rows), warehouse)
+    odd = table.read_checked().where("order_id >= 50")
+    assert values(odd, "order_date", "quantity") == [(each, 2) for each in days]
+    assert values(audits.table_drift(odd, table.read()).where("only_fact = 0"), "order_date") == days
+
+
+@pytest.mark.parametrize("job", ["upsert", "compact"])
+def test_rewritten_rows_are_shuffled_once_and_written_once(
+    spark, warehouse, table, as_if_large, monkeypatch, capsys, job
+):
+    monkeypatch.setattr(fact_table, "_ROWS_PER_TASK", 1)
+    with mock.patch.object(fact_table, "isolated_writer", wraps=fact_table.isolated_writer) as write:
+        if job == "upsert":
+            feed_load.upsert_feed(feed_of(spark, [sent(1, 1)]), warehouse)
+        else:
+            maintenance.dedupe_and_compact(table)
+    assert values(table.read_checked()) == values(facts_of(spark, [STORED[0], *STORED[2:]]))
+
+    write.assert_called_once()
+    write.call_args.args[0].explain("formatted")
+    nodes = capsys.readouterr().out.split("\n\n")[1:]
+    assert sum(") Exchange" in node and "customer_id" in node for node in nodes) == 1
+
+
+def test_a_refresh_that_is_stopped_in_its_swap_leaves_the_old_summaries(spark, warehouse):
+    with pytest.raises(FileNotFoundError):
+        REPORTS["category_share"](warehouse)
+    refresh_summaries(facts_of(spark, STORED), warehouse)
+    before, rename = values(stored_summaries(warehouse)), Location.rename
+
+    def stop_before_the_new_table_arrives(source, target):
+        if source.name == "table":
+            raise OSError("stopped by the test")
+        rename(source, target)
+
+    with mock.patch.object(Location, "rename", stop_before_the_new_table_arrives):
+        with pytest.raises(OSError):
+            refresh_summaries(facts_of(spark, [fact(9)]), warehouse)
+    assert values(stored_summaries(warehouse)) == before
+    refresh_summaries(facts_of(spark, [fact(9)]), warehouse)
+    assert values(stored_summaries(warehouse), "order_count") == [1] * 4

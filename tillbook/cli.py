@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from tillbook.session import build_session
 from tillbook.sources import layout
 from tillbook.sources.order_files import list_order_files
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.file_load import FileLoad, arriving_files
+from tillbook.streaming.file_load import FileLoad
 from tillbook.streaming.job import feed_stream
 from tillbook.streaming.monitors import QualityWindows, StoreSilence
 from tillbook.streaming.orders import LiveSummaries, NewOrders
@@ -65,7 +66,9 @@ def load_ungated(spark: SparkSession, args: Namespace) -> int:
 
 def validate(spark: SparkSession, args: Namespace) -> int:
     """Count the errors in order files without loading them."""
-    verdicts = validate_files(spark, list_order_files(spark, args.source))
+    with ExitStack() as scratch:
+        files = list_order_files(spark, args.source)
+        _, verdicts = validate_files(spark, files, RetryPolicy(), scratch)
     for verdict in verdicts:
         print(f"{verdict.status} {verdict.file.name}: {verdict.records} records {verdict.errors}")
     return REJECTED if any(verdict.refusal for verdict in verdicts) else OK
@@ -82,7 +85,7 @@ def load_feed(spark: SparkSession, args: Namespace) -> int:
 def upsert(spark: SparkSession, args: Namespace) -> int:
     """Merge a staged feed into the fact table, so that corrections replace stored orders."""
     feed = spark.read.schema(FEED_SCHEMA).parquet(args.source)
-    feed_load.upsert_feed(feed, Warehouse(spark, args.target).facts)
+    feed_load.upsert_feed(feed, Warehouse(spark, args.target))
     return refresh(spark, args)
 
 
@@ -122,12 +125,12 @@ def audit_layout(spark: SparkSession, args: Namespace) -> int:
 
 
 def watch(spark: SparkSession, args: Namespace) -> int:
-    """Run the gated load on order files as they land in a folder."""
-    warehouse = Warehouse(spark, args.target)
-    job = FileLoad(spark, f"{warehouse.root}/streams/file_load", args.source, warehouse.facts)
-    files = arriving_files(spark, args.source, args.files_per_batch)
-    job.start(files, args.interval).awaitTermination()
-    return OK
+    """Run the gated load on every delivery to a folder or a single path."""
+    warehouse, policy = Warehouse(spark, args.target), RetryPolicy(args.attempts, args.retry_delay)
+    job = FileLoad(f"{warehouse.root}/streams/file_load", args.source, warehouse, policy)
+    rejected_before = job.rejected_files().count()
+    job.watch(args.interval, args.files_per_batch)
+    return REJECTED if job.rejected_files().count() > rejected_before else OK
 
 
 def stream(spark: SparkSession, args: Namespace) -> int:
@@ -213,7 +216,7 @@ def parse(argv: Sequence[str] | None) -> Namespace:
     add(refresh, "target")
     add(audit_layout, "target")
     streaming = ("source", "target", "interval", "files-per-batch")
-    add(watch, *streaming)
+    add(watch, *streaming, "attempts", "retry-delay")
     add(stream, *streaming, "output", "rows", names=list(_FEED_STREAMS))
     add(report, "target", "output", "rows", names=list(REPORTS))
     add(day, "target", "date", "output", "rows")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillbook.functions import parsing
 from tillbook.functions.money import order_amounts
 from tillbook.functions.text import all_present, names_where
-from tillbook.schemas import FACT_COLUMNS, FRACTION, MONEY
+from tillbook.schemas import FACT_COLUMNS, FRACTION, MONEY, MONEY_TOTAL
 
 
 def type_text_orders(raw: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def type_text_orders(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_staged_orders(feed: DataFrame) -> DataFrame:
+def type_staged_orders(feed: DataFrame, kind: DecimalType = MONEY) -> DataFrame:
     """Parse the dates of staged orders and round their floats to exact decimals.
 
     A float is rounded from its shortest decimal text, so 1.005 gives 1.01. NaN, infinite and
@@ -41,7 +42,7 @@ def type_staged_orders(feed: DataFrame) -> DataFrame:
     return feed.withColumns(
         {
             "order_date": parsing.parse_date(F.col("order_date")),
-            "unit_price": F.col("unit_price").try_cast(MONEY),
+            "unit_price": F.col("unit_price").try_cast(kind),
             "discount": F.col("discount").try_cast(FRACTION),
         }
     )
@@ -62,6 +63,18 @@ def price_staged_orders(feed: DataFrame) -> DataFrame:
     return with_amounts(type_staged_orders(feed))
 
 
+def price_for_totals(feed: DataFrame) -> DataFrame:
+    """Valid staged orders with amounts as wide as a total, for jobs that only sum them.
+
+    An amount is null only if no total could hold it either.
+    """
+    orders = type_staged_orders(feed, MONEY_TOTAL)
+    amounts = order_amounts(orders.quantity, orders.unit_price, orders.discount, MONEY_TOTAL)
+    for name, discount in (("discount_amount", 0), ("net_sales", 1)):
+        amounts[name] = F.when(orders.discount == discount, 0).otherwise(amounts[name])
+    return orders.withColumns(amounts)
+
+
 def flag_conforming(orders: DataFrame) -> DataFrame:
     """Add ``conforms``: whether the row fills all the fact table's required columns."""
     return orders.withColumn("conforms", all_present(FACT_COLUMNS))

@@ -7,21 +7,43 @@ stored ids are never narrowed down by date.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.enrich import price_staged_orders
-from tillbook.operators.quality import storable_rows
+from tillbook.operators.quality import valid_rows
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.skew import fits_broadcast, shuffle_join, thin_hot_keys
 
+_MOST_ID_CELLS = 2_048
+_MOST_ID_RANGES = 32
+
 
 def order_ids(orders: DataFrame) -> DataFrame:
     """The distinct non-null order ids. Only that column is read."""
     return orders.select("order_id").where(F.col("order_id").isNotNull()).distinct()
 
 
+def in_id_ranges(batch: DataFrame) -> Column:
+    """A few ranges that cover all order ids of ``batch``, as a filter that Parquet scans can use.
+
+    Ids are gathered into as fine cells as keep their number bounded. The widest gaps between the
+    cells are left out of the ranges.
+    """
+    ids, shifts = batch.select("order_id").dropna(), range(0, 64, 7)
+    counts = ids.agg(*(F.approx_count_distinct(F.shiftright("order_id", n)) for n in shifts)).first()
+    shift = next(n for n, count in zip(shifts, counts) if count <= _MOST_ID_CELLS)
+    by_cell = ids.groupBy(F.shiftright("order_id", shift))
+    cells = sorted(row[1:] for row in by_cell.agg(F.min("order_id"), F.max("order_id")).collect())
+    if not cells:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(cells)), key=lambda n: cells[n - 1][1] - cells[n][0])
+    borders = [0, *sorted(by_gap[: _MOST_ID_RANGES - 1]), len(cells)]
+    ranges = ((cells[first][0], cells[end - 1][1]) for first, end in pairwise(borders))
+    return F.expr(" OR ".join(f"order_id BETWEEN {low}L AND {high}L" for low, high in ranges))
+
+
 def narrowed_to(facts: DataFrame, batch: DataFrame, batch_rows: int | None = None) -> DataFrame:
     """Only the orders of ``facts`` that a small ``batch`` mentions; for a large one, ``facts``.
 
@@ -119,16 +141,14 @@ def _one_per_order(rows: DataFrame, choice: Column) -> DataFrame:
 def unseen_staged_orders(
     feed: DataFrame, facts: DataFrame, columns: Sequence[str] = ORDER_COLUMNS
 ) -> DataFrame:
-    """The first valid staged row of each order not in ``facts``, typed and with its amounts.
+    """The first valid staged row of each order not in ``facts``, as it was sent.
 
     Besides ``row_id``, only the named order ``columns`` are carried through the shuffle.
     """
-    versions = storable_rows(feed).select("row_id", *columns)
-    unseen = without_ids(first_per_order(versions, "row_id"), stored_ids(facts, feed))
-    return price_staged_orders(unseen)
+    versions = valid_rows(feed).select("row_id", *columns)
+    return without_ids(first_per_order(versions, "row_id"), stored_ids(facts, feed))
 
 
 def latest_staged_orders(feed: DataFrame) -> DataFrame:
-    """The last valid staged row of each order: ``row_id`` and the fact columns."""
-    versions = storable_rows(feed).select("row_id", *ORDER_COLUMNS)
-    return price_staged_orders(last_per_order(versions, "row_id"))
+    """The last valid staged row of each order, as it was sent: ``row_id`` and the order columns."""
+    return last_per_order(valid_rows(feed).select("row_id", *ORDER_COLUMNS), "row_id")

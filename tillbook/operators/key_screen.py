@@ -19,6 +19,8 @@ KEY_FILTER_SCHEMA = StructType(required(word=LongType(), bits=LongType(), word_c
 # About three stored bytes per id, and one false alarm in three hundred.
 _IDS_PER_WORD = 3.5
 _BITS_PER_ID = 6
+# A filter that is broadcast has no more words than this: 64 MB, and precise up to 15 million ids.
+_BROADCAST_WORDS = 1 << 22
 
 
 def _word(word_count: int) -> Column:
@@ -33,9 +35,13 @@ def _bits() -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), bits)
 
 
-def build_key_filter(facts: DataFrame) -> DataFrame:
-    """The words of the filter that have any bit set, sized from the number of fact rows."""
-    word_count = 1 + int(facts.count() / _IDS_PER_WORD)
+def _word_count(facts: DataFrame) -> int:
+    return 1 + int(facts.count() / _IDS_PER_WORD)
+
+
+def build_key_filter(facts: DataFrame, word_count: int | None = None) -> DataFrame:
+    """The words of the filter that have any bit set, by default sized from the number of rows."""
+    word_count = word_count or _word_count(facts)
     return (
         facts.groupBy(_word(word_count))
         .agg(F.bit_or(_bits()).alias("bits"), F.lit(word_count).cast("bigint").alias("word_count"))
@@ -43,6 +49,15 @@ def build_key_filter(facts: DataFrame) -> DataFrame:
     )
 
 
+def maybe_among(orders: DataFrame, ids: DataFrame) -> DataFrame:
+    """All ``orders`` whose id is among the stored ``ids`` and a few others, without a shuffle."""
+    word_count = min(_BROADCAST_WORDS, _word_count(ids))
+    words = F.broadcast(build_key_filter(ids, word_count).select("word", "bits"))
+    probed = orders.select("*", _word(word_count), _bits().alias("wanted")).join(words, "word")
+    all_set = F.col("bits").bitwiseAND(F.col("wanted")) == F.col("wanted")
+    return probed.where(all_set).select(*orders.columns)
+
+
 def screen_orders(feed: DataFrame, key_filter: DataFrame) -> DataFrame:
     """Per staged order id, its rows and whether it is ``maybe_loaded``; if not, it is new."""
     any_word = key_filter.select("word_count").first()

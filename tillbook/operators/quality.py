@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import order_amounts
 from tillbook.functions.parsing import finite, parse_date
-from tillbook.functions.text import names_where
+from tillbook.functions.text import all_present, names_where
 from tillbook.schemas import MONEY, ORDER_COLUMNS
 
 PASS = "PASS"
@@ -60,6 +60,12 @@ def sum_of(columns: Sequence[str]) -> Column:
     return reduce(operator.add, map(F.col, columns))
 
 
+def breaks_a_rule() -> Column:
+    """Whether a typed order misses a value or has one out of range."""
+    breaches = (rule.is_broken(F.col(rule.column)) for rule in RANGE_RULES)
+    return reduce(operator.or_, breaches, ~all_present(ORDER_COLUMNS))
+
+
 def violation_counts() -> list[Column]:
     """Aggregates that count the nulls of each order column and the breaches of each range rule."""
     nulls = [
@@ -128,11 +134,6 @@ def valid_rows(feed: DataFrame) -> DataFrame:
     return feed.where(~reduce(operator.or_, _staged_faults().values()))
 
 
-def storable_rows(feed: DataFrame) -> DataFrame:
-    """``valid_rows`` without orders too large for the fact table, which would fail its writer."""
-    return valid_rows(feed).where(_amounts_fit())
-
-
 def null_counts(feed: DataFrame) -> DataFrame:
     """Per staged batch and order column, the values that are absent and that typing would lose."""
     counts = [

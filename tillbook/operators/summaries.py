@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import order_month
-from tillbook.schemas import DIMENSIONS, LABEL_COLUMNS, MEASURE_TYPES, MEASURES, SUMMARIES, Summary
+from tillbook.schemas import (
+    DIMENSIONS,
+    LABEL_COLUMNS,
+    MEASURE_TYPES,
+    MEASURES,
+    SUMMARIES,
+    WIDE_QUANTITY,
+    Summary,
+)
 
 _SUMMED_COLUMNS = {
     "total_quantity": "quantity",
@@ -28,8 +36,23 @@ def measures(names: Sequence[str] = MEASURES, counted: str = "*") -> list[Column
 
 
 def rolled_up(names: Sequence[str] = MEASURES) -> list[Column]:
-    """Aggregates that add up measures of a finer summary, keeping their types."""
-    return [F.sum(name).cast(MEASURE_TYPES[name]).alias(name) for name in names]
+    """Aggregates that add up measures of a finer summary; null where their types overflow."""
+    return [F.sum(name).try_cast(MEASURE_TYPES[name]).alias(name) for name in names]
+
+
+def measures_of_order() -> list[Column]:
+    """What one order adds to each measure."""
+    summed = (F.col(column).alias(name) for name, column in _SUMMED_COLUMNS.items())
+    return [F.lit(1).alias("order_count"), *summed]
+
+
+def whole_sums() -> list[Column]:
+    """Like ``rolled_up``, for parts that are null because they overflowed: so is their sum."""
+
+    def whole(name: str) -> Column:
+        return F.when(F.count(name) == F.count("*"), F.try_sum(name)).try_cast(MEASURE_TYPES[name])
+
+    return [whole(name).alias(name) for name in MEASURES]
 
 
 def summarize(orders: DataFrame, summary: Summary) -> DataFrame:
@@ -49,6 +72,7 @@ def dimension_totals(orders: DataFrame, by: Sequence[str] = (), counted: str = "
     Orders are summed per combination of the four dimensions first, so that only those sums, and
     not the orders, are multiplied by four.
     """
+    orders = orders.withColumn("quantity", F.col("quantity").cast(WIDE_QUANTITY))
     cells = orders.groupBy(*by, *DIMENSIONS).agg(*measures(counted=counted))
     members = by_dimension(cells, DIMENSIONS, [*by, *MEASURES])
     return members.groupBy(*by, "dimension", "member").agg(*rolled_up())
@@ -85,7 +109,8 @@ def stack(tables: Mapping[Summary, DataFrame]) -> DataFrame:
 def sales_cube(orders: DataFrame) -> DataFrame:
     """Every subtotal by month, category, store and payment method; null marks "all".
 
-    The sixteen groupings are built from the finest one, not from the orders.
+    The sixteen groupings are built from the finest one, not from the orders. Only combinations
+    that occur are listed, so an empty table has no grand total either.
     """
     cells = orders.groupBy(order_month(), *LABEL_COLUMNS).agg(*measures())
     return cells.cube("order_month", *LABEL_COLUMNS).agg(*rolled_up())

@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
 from tillbook.operators.enrich import price_staged_orders
 from tillbook.operators.incremental import (
     latest_staged_orders,
-    order_ids,
     stored_ids,
     unseen_staged_orders,
     without_ids,
 )
-from tillbook.operators.quality import failed_columns, storable_rows
+from tillbook.operators.quality import failed_columns
 from tillbook.schemas import FEED_SCHEMA, required
 from tillbook.skew import lookup_join, shuffle_join
-from tillbook.sources.fact_table import FactTable, days_of, on_days
+from tillbook.sources.fact_table import ADDRESS, FactTable, days_of
 from tillbook.sources.scratch import materialize, staged
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
 
 QUARANTINE_SCHEMA = StructType(FEED_SCHEMA.fields + required(failed_columns=StringType()))
+TOO_LARGE_SCHEMA = StructType(required(row_id=LongType(), order_id=LongType()))
+
+log = logging.getLogger(__name__)
 
 
 def quarantine_table(warehouse: Warehouse) -> Table:
@@ -30,10 +34,29 @@ def quarantine_table(warehouse: Warehouse) -> Table:
     return warehouse.table("quarantine", QUARANTINE_SCHEMA)
 
 
-def append_unseen(feed: DataFrame, table: FactTable) -> None:
-    """Append the first valid staged row of each order that ``table`` does not hold yet."""
-    with staged(unseen_staged_orders(feed, table.read_checked())) as unseen:
-        table.append(unseen)
+def too_large_table(warehouse: Warehouse) -> Table:
+    """The staged rows that stood for their order but whose amounts no fact row can hold."""
+    return warehouse.table("too_large_orders", TOO_LARGE_SCHEMA)
+
+
+def without_too_large(orders: DataFrame, report: Table) -> DataFrame:
+    """The stored, priced ``orders`` that fit the fact table. The others are logged and reported."""
+    is_too_large = F.col("gross_sales").isNull()
+    if count := orders.where(is_too_large).count():
+        log.warning("%d orders are too large to store; see %s", count, report.location)
+        reported = report.read().select("row_id").hint("merge")
+        report.append(orders.where(is_too_large).join(reported, "row_id", "left_anti"))
+    return orders.where(~is_too_large)
+
+
+def append_unseen(feed: DataFrame, warehouse: Warehouse) -> None:
+    """Append the first valid staged row of each order that the fact table does not hold yet.
+
+    If that row is too large to store, it is reported and no later row takes its place.
+    """
+    unseen = unseen_staged_orders(feed, warehouse.facts.read_checked())
+    with staged(price_staged_orders(unseen)) as unseen:
+        warehouse.facts.append(without_too_large(unseen, too_large_table(warehouse)))
 
 
 def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -42,7 +65,8 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the feed with each row's ``failed_columns`` and ``outcome``: quarantined,
     already_loaded, repeat or loaded. A second run adds nothing to either table.
     """
-    first_rows = storable_rows(feed).groupBy("order_id").agg(F.min("row_id").alias("first_row_id"))
+    loadable = feed.where(failed_columns().isNull())
+    first_rows = loadable.groupBy("order_id").agg(F.min("row_id").alias("first_row_id"))
     unseen = without_ids(first_rows, stored_ids(warehouse.facts.read_checked(), feed))
     outcome = (
         F.when(F.col("failed_columns").isNotNull(), "quarantined")
@@ -64,23 +88,27 @@ def load_with_quarantine(feed: DataFrame, warehouse: Warehouse) -> DataFrame:
     return outcomes
 
 
-def upsert_feed(feed: DataFrame, table: FactTable) -> None:
-    """Let the last valid staged row of each order replace whatever is stored under its id."""
-    with staged(latest_staged_orders(feed)) as winners:
-        replace_orders(table, winners)
+def upsert_feed(feed: DataFrame, warehouse: Warehouse) -> None:
+    """Let the last valid staged row of each order replace whatever is stored under its id.
+
+    If that row is too large to store, it is reported and the order stays as it is.
+    """
+    with staged(price_staged_orders(latest_staged_orders(feed))) as winners:
+        storable = without_too_large(winners, too_large_table(warehouse))
+        replace_orders(warehouse.facts, storable, storable)
 
 
-def replace_orders(table: FactTable, orders: DataFrame) -> None:
-    """Store ``orders``, one row per id, in place of all stored rows with those ids.
+def replace_orders(
+    table: FactTable, outdated: DataFrame, orders: DataFrame, id_filter: Column | str = "true"
+) -> None:
+    """Remove all stored rows with an ``order_id`` of ``outdated``, and store ``orders`` instead.
 
-    Only the days that gain or lose a row are rewritten. ``orders`` is read several times.
+    The rows to remove are found on ids alone, and only the days that gain or lose a row are
+    rewritten. Both inputs are read several times. ``id_filter`` must hold for all outdated ids.
     """
-    stored = table.read_checked()
-    matches = lookup_join(stored, orders.select("order_id"), ["order_id"], "left_semi")
-    # Most orders are new. The few that replace something can often be broadcast, which spares
-    # the whole rows of the rewritten days a shuffle by id.
-    with staged(matches.select("order_id", "order_date").distinct()) as superseded:
-        days = days_of(superseded.union(orders.select(*superseded.columns)))
-        affected = stored.where(on_days(days))
-        kept = lookup_join(affected, order_ids(superseded), ["order_id"], "left_anti")
-        table.replace_days(kept.unionByName(orders.select(*stored.columns)), days)
+    stored = table.read_addressed()
+    places = stored.where(id_filter).select("order_id", "order_date", *ADDRESS)
+    matches = lookup_join(places, outdated.select("order_id"), ["order_id"], "left_semi")
+    with staged(matches) as superseded:
+        days = days_of(superseded.select("order_date").union(orders.select("order_date")))
+        table.edit_days(stored, days, superseded, orders)

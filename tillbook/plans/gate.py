@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.enrich import price_text_orders
 from tillbook.operators.quality import FAIL, PASS, blank_unreadable, errors_of, quality_report
+from tillbook.plans.retries import NOT_RUN, RetryPolicy, StepLog
+from tillbook.schemas import FILE_FACT_SCHEMA
 from tillbook.skew import lookup_join
 from tillbook.sources.order_files import OrderFile, read_orders
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, staged
 from tillbook.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -31,36 +34,86 @@ class QualityError(ValueError):
 
 @dataclass(frozen=True)
 class FileVerdict:
-    """What validation found in one order file."""
+    """What reading and validating one order file found, and how many ``retries`` it took."""
 
     file: OrderFile
     records: int = 0
     errors: Mapping[str, int] = field(default_factory=dict)
     unpriced_records: int = 0
+    read_error: str | None = None
+    retries: int = 0
 
     @property
     def status(self) -> str:
+        if self.read_error:
+            return NOT_RUN
         return FAIL if self.errors else PASS
 
     @property
     def refusal(self) -> str | None:
-        """Why the file cannot be loaded; ``None`` if it can."""
-        if self.errors:
-            return str(QualityError(self.file.name, self.errors))
-        if self.unpriced_records:
-            return f"{self.file.name} has {self.unpriced_records} orders too large to store"
-        return None
+        """Why the gate keeps the file out; ``None`` if it does not."""
+        if self.read_error:
+            return f"{self.file.name} could not be read: {self.read_error}"
+        return str(QualityError(self.file.name, self.errors)) if self.errors else None
 
 
-def validate_files(spark: SparkSession, files: Sequence[OrderFile]) -> list[FileVerdict]:
-    """Validate each file on its own, all in one scan, and log those that cannot be loaded."""
-    orders = price_text_orders(read_orders(spark, files))
+def validate_files(
+    spark: SparkSession, files: Sequence[OrderFile], policy: RetryPolicy, scratch: ExitStack
+) -> tuple[DataFrame, list[FileVerdict]]:
+    """Parse all files in one scan, judge each on its own, and log those that are kept out.
+
+    Returns the typed, priced records, which last as long as ``scratch``, and the verdicts. If the
+    scan fails, the files at fault are found and retried singly, and the others go on without them.
+    """
+    verdicts = {file.file_id: FileVerdict(file) for file in files}
+
+    def stage_readable() -> DataFrame:
+        readable = [verdict.file for verdict in verdicts.values() if not verdict.read_error]
+        priced = price_text_orders(read_orders(spark, readable))
+        return scratch.enter_context(staged(priced.select(*FILE_FACT_SCHEMA.names)))
+
+    try:
+        orders = stage_readable()
+    except Exception:
+        log.warning("reading the order files failed; looking for the files at fault")
+        verdicts |= {file.file_id: _retry(file, policy) for file in _suspects(files)}
+        orders = stage_readable()
+
     report = quality_report(orders, ["file_id"], {"unpriced": F.col("gross_sales").isNull()})
-    found = {row.file_id: (row.row_count, errors_of(row), row.unpriced) for row in report.collect()}
-    verdicts = [FileVerdict(file, *found.get(file.file_id, ())) for file in files]
-    for refusal in filter(None, (verdict.refusal for verdict in verdicts)):
+    for row in report.collect():
+        found = {"records": row.row_count, "errors": errors_of(row), "unpriced_records": row.unpriced}
+        verdicts[row.file_id] = replace(verdicts[row.file_id], **found)
+    for refusal in filter(None, (verdict.refusal for verdict in verdicts.values())):
         log.warning(refusal)
-    return verdicts
+    return orders, list(verdicts.values())
+
+
+def _read_through(files: Sequence[OrderFile]) -> None:
+    read_orders(files[0].location.spark, files).write.format("noop").mode("append").save()
+
+
+def _suspects(files: Sequence[OrderFile]) -> list[OrderFile]:
+    """Among files that cannot be read together, those that may be at fault, found by halving."""
+    if len(files) <= 1:
+        return list(files)
+    suspects = []
+    for half in (files[: len(files) // 2], files[len(files) // 2 :]):
+        try:
+            _read_through(half)
+        except Exception:
+            suspects += _suspects(half)
+    return suspects
+
+
+def _retry(file: OrderFile, policy: RetryPolicy) -> FileVerdict:
+    """Give a file that has failed once its remaining tries."""
+    steps = StepLog(replace(policy, attempts=policy.attempts - 1))
+    try:
+        steps.run(f"read {file.name}", lambda: _read_through([file]))
+    except Exception as error:
+        reason = str(error).partition("\n\tat ")[0] or type(error).__name__
+        return FileVerdict(file, read_error=reason, retries=steps.retries + 1)
+    return FileVerdict(file, retries=steps.retries + 1)
 
 
 def admit_batches(

@@ -1,11 +1,13 @@
 """The gated load: validate order files, append their unseen orders and refresh the summaries.
 
 The outcome is that of loading the files one after another. They are handled together, though, so
-the fact table is searched and summed once, not once per file.
+the fact table is searched and summed once, not once per file. A file that is unreadable, invalid or
+too large leaves the load at that point, with its own outcome, retries and end time.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
@@ -13,17 +15,18 @@ from dataclasses import dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, MapType, StringType, StructType, TimestampType
 
-from tillbook.operators.enrich import type_text_orders, with_amounts
+from tillbook.operators.claims import file_claims, refused_file_ids
 from tillbook.operators.incremental import first_per_order, stored_ids, without_ids
 from tillbook.plans.gate import FileVerdict, validate_files
 from tillbook.plans.retries import FAILED, NOT_RUN, SUCCESS, RetryPolicy, StepLog
 from tillbook.plans.summaries import refresh_summaries
-from tillbook.schemas import ORDER_COLUMNS, optional
+from tillbook.schemas import optional
 from tillbook.sources.fact_table import FactTable
 from tillbook.sources.literal import literal_rows, no_rows
-from tillbook.sources.order_files import OrderFile, list_order_files, read_orders
+from tillbook.sources.order_files import OrderFile, list_order_files
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import Table
 from tillbook.sources.warehouse import Warehouse
@@ -53,6 +56,8 @@ AUDIT_SCHEMA = StructType(
 _CHECKING_STEPS = ("list_source", "check_target", "validate")
 _WRITING_STEPS = ("select_new", "append", "refresh_summaries")
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class FileRun:
@@ -62,10 +67,10 @@ class FileRun:
     source: str
     target_table: str
     started_at: datetime
-    ended_at: datetime
-    retries: int
-    step_statuses: dict[str, str]
-    error_message: str | None
+    ended_at: datetime | None = None
+    retries: int = 0
+    step_statuses: dict[str, str] = field(default_factory=dict)
+    error_message: str | None = None
     file_id: int | None = None
     source_records: int = 0
     new_records: int = 0
@@ -96,6 +101,12 @@ def audit_table(warehouse: Warehouse) -> Table:
     return warehouse.table("load_audit", AUDIT_SCHEMA)
 
 
+def last_file_id(warehouse: Warehouse) -> int:
+    """The highest ``file_id`` that any load into the warehouse has used; 0 before the first."""
+    audit = audit_table(warehouse)
+    return (audit.read().agg(F.max("file_id")).first()[0] or 0) if audit.exists() else 0
+
+
 def load_orders(
     spark: SparkSession,
     source: str,
@@ -105,27 +116,27 @@ def load_orders(
 ) -> list[FileRun]:
     """Load the order file or folder of files ``source`` into the warehouse at ``target``.
 
-    A file that fails validation adds nothing and does not hold up the others; its run is returned
-    as FAILED. Any other failure is raised once its retries are used up. The audit rows are stored
-    in both cases. After a stop at any point, running the load again completes it.
+    A file that cannot be read, fails validation or has a new order too large to store adds nothing
+    and does not hold up the others; its run is returned as FAILED. Any other failure is raised once
+    its retries are used up. The audit rows are stored in both cases. After a stop at any point,
+    running the load again completes it.
 
     ``on_step`` is called with the name of each step that has finished, to report progress.
     """
-    load = _Load(Warehouse(spark, target), source, StepLog(policy or RetryPolicy(), on_step))
-    try:
-        load.run()
-    except Exception as error:
-        load.record(error)
-        raise
-    return load.record(None)
+    warehouse = Warehouse(spark, target)
+    load = _Load(warehouse, source, StepLog(policy or RetryPolicy(), on_step))
+    return load.run(lambda: list_order_files(spark, source, last_file_id(warehouse) + 1))
 
 
-def unseen_file_orders(admitted: Sequence[FileVerdict], facts: DataFrame) -> DataFrame:
-    """Each admitted order that is not in ``facts``, from the first file that brings it."""
-    records = read_orders(facts.sparkSession, [verdict.file for verdict in admitted])
-    orders = type_text_orders(records).select("file_id", *ORDER_COLUMNS)
-    stored = stored_ids(facts, orders, sum(verdict.records for verdict in admitted))
-    return with_amounts(without_ids(first_per_order(orders, "file_id"), stored))
+def load_files(
+    warehouse: Warehouse,
+    files: Sequence[OrderFile],
+    policy: RetryPolicy | None = None,
+    before_append: Callable[[DataFrame], None] | None = None,
+) -> list[FileRun]:
+    """``load_orders`` for some files of one folder. ``before_append`` is shown the new rows."""
+    steps = StepLog(policy or RetryPolicy())
+    return _Load(warehouse, files[0].location.parent.path, steps, before_append).run(lambda: files)
 
 
 def append_missing(table: FactTable, orders: DataFrame) -> None:
@@ -135,30 +146,53 @@ def append_missing(table: FactTable, orders: DataFrame) -> None:
 
 
 class _Load:
-    """The steps of one load, and what they have found so far."""
-
-    def __init__(self, warehouse: Warehouse, source: str, steps: StepLog):
+    """The steps of one load, and the run of each file as far as it has come."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        source: str,
+        steps: StepLog,
+        before_append: Callable[[DataFrame], None] | None = None,
+    ):
         self.warehouse = warehouse
-        self.source = source
         self.steps = steps
-        self.started_at = datetime.now(timezone.utc)
-        self.files: list[OrderFile] = []
-        self.verdicts: list[FileVerdict] = []
-        self.new_records: dict[int, int] = {}
+        self.before_append = before_append
+        self.whole = FileRun(uuid.uuid4().hex, source, warehouse.facts.location.path, _now())
+        self.open_runs: dict[int, FileRun] = {}
+        self.ended_runs: list[FileRun] = []
         self.append_started = False
 
-    def run(self) -> None:
-        spark, table, run = self.warehouse.spark, self.warehouse.facts, self.steps.run
-        self.files = run("list_source", lambda: list_order_files(spark, self.source))
+    def run(self, list_files: Callable[[], Sequence[OrderFile]]) -> list[FileRun]:
+        """Take all steps, then store and return one audit record per file."""
+        try:
+            with ExitStack() as scratch:
+                self._take_steps(list_files, scratch)
+        except Exception as error:
+            self._record(f"{type(error).__name__}: {error}")
+            raise
+        return self._record(None)
+
+    def _take_steps(self, list_files: Callable[[], Sequence[OrderFile]], scratch: ExitStack) -> None:
+        table, run = self.warehouse.facts, self.steps.run
+        files = run("list_source", list_files)
+        for file in files:
+            own = {"file_id": file.file_id, "source": file.location.path}
+            self.open_runs[file.file_id] = replace(self.whole, **own)
         stored = run("check_target", self._open_target)
-        self.verdicts = run("validate", lambda: validate_files(spark, self.files))
-        admitted = [verdict for verdict in self.verdicts if not verdict.refusal]
-        if not admitted:
+        orders, verdicts = run(
+            "validate", lambda: validate_files(table.spark, files, self.steps.policy, scratch)
+        )
+        for verdict in verdicts:
+            self._take_verdict(verdict)
+        if any(verdict.unpriced_records and not verdict.refusal for verdict in verdicts):
+            run("select_new", lambda: self._refuse_too_large(orders, stored))
+        if not self.open_runs:
             return
-        with ExitStack() as scratch:
-            new, counts = run("select_new", lambda: self._select_new(admitted, stored, scratch))
-            run("append", lambda: self._append(new, sum(counts.values())))
-        self.new_records = counts
+        new, counts = run("select_new", lambda: self._select_new(orders, stored, scratch))
+        run("append", lambda: self._append(new, sum(counts.values())))
+        for file_id, count in counts.items():
+            self.open_runs[file_id] = replace(self.open_runs[file_id], new_records=count)
         # Also without new rows: an earlier load may have stopped right after its append.
         run("refresh_summaries", lambda: refresh_summaries(table.read(), self.warehouse))
 
@@ -166,10 +200,41 @@ class _Load:
         table = self.warehouse.facts
         return table.read_checked() if table.exists() else no_rows(table.spark, table.schema)
 
+    def _take_verdict(self, verdict: FileVerdict) -> None:
+        run = replace(
+            self.open_runs.pop(verdict.file.file_id),
+            source_records=verdict.records,
+            data_quality_status=verdict.status,
+            error_counts=dict(verdict.errors),
+            retries=verdict.retries,
+        )
+        if verdict.refusal:
+            self._end(run, verdict.refusal, validate=FAILED)
+        else:
+            self.open_runs[run.file_id] = run
+
+    def _admitted(self, orders: DataFrame) -> DataFrame:
+        return orders.where(~F.col("file_id").isin([run.file_id for run in self.ended_runs]))
+
+    def _refuse_too_large(self, orders: DataFrame, stored: DataFrame) -> None:
+        """End the runs of the files that would have to store an order without amounts."""
+        with staged(file_claims(self._admitted(orders), stored)) as claims:
+            refused = refused_file_ids(claims)
+        for run in map(self.open_runs.pop, refused):
+            message = f"{run.source.rpartition('/')[2]} has a new order too large to store"
+            log.warning(message)
+            self._end(run, message, select_new=FAILED)
+
     def _select_new(
-        self, admitted: Sequence[FileVerdict], stored: DataFrame, scratch: ExitStack
+        self, orders: DataFrame, stored: DataFrame, scratch: ExitStack
     ) -> tuple[DataFrame, dict[int, int]]:
-        new = scratch.enter_context(staged(unseen_file_orders(admitted, stored)))
+        """Stage each unseen order, from the first file that brings it, and count them per file."""
+        admitted = self._admitted(orders)
+        records = sum(run.source_records for run in self.open_runs.values())
+        unseen = without_ids(first_per_order(admitted, "file_id"), stored_ids(stored, admitted, records))
+        new = scratch.enter_context(staged(unseen))
+        if self.before_append:
+            self.before_append(new)
         return new, dict(new.groupBy("file_id").count().collect())
 
     def _append(self, new: DataFrame, row_count: int) -> None:
@@ -181,40 +246,28 @@ class _Load:
             self.append_started = True
             table.append(new)
 
-    def record(self, error: Exception | None) -> list[FileRun]:
-        """Store and return one audit record per file."""
-        whole = FileRun(
-            load_id=uuid.uuid4().hex,
-            source=self.source,
-            target_table=self.warehouse.facts.location.path,
-            started_at=self.started_at,
-            ended_at=datetime.now(timezone.utc),
-            retries=self.steps.retries,
-            step_statuses=_statuses(self.steps.statuses),
-            error_message=f"{type(error).__name__}: {error}" if error else None,
+    def _end(self, run: FileRun, error_message: str | None, **own_statuses: str) -> None:
+        not_run = dict.fromkeys(_CHECKING_STEPS + _WRITING_STEPS, NOT_RUN)
+        ended = replace(
+            run,
+            ended_at=_now(),
+            retries=run.retries + self.steps.retries,
+            step_statuses=not_run | self.steps.statuses | own_statuses,
+            error_message=error_message,
         )
-        runs = [replace(whole, file_id=f.file_id, source=f.location.path) for f in self.files]
-        if self.verdicts:
-            runs = list(map(self._with_verdict, runs, self.verdicts))
-        runs = runs or [whole]
+        self.ended_runs.append(ended)
+
+    def _record(self, error_message: str | None) -> list[FileRun]:
+        for run in self.open_runs.values():
+            self._end(run, error_message)
+        if not self.ended_runs:
+            self._end(self.whole, error_message)
+        runs = sorted(self.ended_runs, key=lambda run: run.file_id)
         rows = ({name: getattr(run, name) for name in AUDIT_SCHEMA.names} for run in runs)
-        audit_table(self.warehouse).append(literal_rows(self.warehouse.spark, rows, AUDIT_SCHEMA))
+        audit = literal_rows(self.warehouse.spark, rows, AUDIT_SCHEMA)
+        audit_table(self.warehouse).append(audit.coalesce(1))
         return runs
 
-    def _with_verdict(self, run: FileRun, verdict: FileVerdict) -> FileRun:
-        run = replace(
-            run,
-            source_records=verdict.records,
-            new_records=self.new_records.get(run.file_id, 0),
-            data_quality_status=verdict.status,
-            error_counts=dict(verdict.errors),
-        )
-        if not verdict.refusal:
-            return run
-        failed_step = "validate" if verdict.errors else "select_new"
-        reached = dict.fromkeys(_CHECKING_STEPS, SUCCESS) | {failed_step: FAILED}
-        return replace(run, step_statuses=_statuses(reached), error_message=verdict.refusal)
-
 
-def _statuses(reached: dict[str, str]) -> dict[str, str]:
-    return dict.fromkeys(_CHECKING_STEPS + _WRITING_STEPS, NOT_RUN) | reached
+def _now() -> datetime:
+    return datetime.now(timezone.utc)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.incremental import smallest_per_order
+from tillbook.operators.key_screen import maybe_among
 from tillbook.operators.summaries import measures
 from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN
-from tillbook.skew import fits_broadcast
-from tillbook.sources.fact_table import FactTable, days_of, on_days
+from tillbook.skew import lookup_join
+from tillbook.sources.fact_table import ADDRESS, FactTable, days_of, on_days
 from tillbook.sources.filesystem import Location
 from tillbook.sources.scratch import materialize, staged
 
@@ -71,14 +72,14 @@ def dedupe_and_compact(table: FactTable) -> None:
 
     The table's files need not be clustered beforehand. Rows without an id are all kept.
     """
-    stored = table.read_checked(clustered=False)
+    stored = table.read_addressed(clustered=False)
     keyed = stored.where(F.col("order_id").isNotNull())
     repeats = keyed.groupBy("order_id").count().where(F.col("count") > 1).select("order_id")
+    place = F.struct(PARTITION_COLUMN, *ADDRESS)
     with staged(repeats) as repeated_ids:
-        # With few repeated ids, all other rows are spared the shuffle by id.
-        if fits_broadcast(repeated_ids):
-            doubtful = stored.join(F.broadcast(repeated_ids), "order_id", "left_semi")
-            sound = stored.join(F.broadcast(repeated_ids), "order_id", "left_anti")
-        else:
-            doubtful, sound = keyed, stored.where(F.col("order_id").isNull())
-        table.replace_days(sound.unionByName(smallest_per_order(doubtful)), days_of(stored))
+        # Only the rows that may be repeats are compared; all others are spared the shuffle by id.
+        doubtful = maybe_among(keyed, repeated_ids)
+        with staged(smallest_per_order(doubtful).select("order_id", place.alias("kept"))) as winners:
+            places = doubtful.select("order_id", PARTITION_COLUMN, *ADDRESS)
+            losers = lookup_join(places, winners, ["order_id"]).where(place != F.col("kept"))
+            table.edit_days(stored, days_of(stored), losers)

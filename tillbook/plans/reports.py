@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tillbook.operators import reports
 from tillbook.plans.summaries import stored_summaries
 from tillbook.schemas import CATEGORY_SALES, DAILY_SALES, PAYMENT_SALES, STORE_SALES, Summary
+from tillbook.session import side_by_side
 from tillbook.sources.warehouse import Warehouse
 
 Report = Callable[[Warehouse], DataFrame]
@@ -38,3 +40,10 @@ REPORTS: dict[str, Report] = {
     "net_sales_by_dimension": lambda house: reports.net_sales_by_dimension(stored_summaries(house)),
     "table_profile": _on_facts(reports.table_profile),
 }
+
+
+def publish_reports(warehouse: Warehouse, folder: str) -> None:
+    """Write every report, under its name, to a new Parquet table in ``folder``."""
+    results = {name: report(warehouse) for name, report in REPORTS.items()}
+    writes = (partial(rows.write.parquet, f"{folder}/{name}") for name, rows in results.items())
+    side_by_side(warehouse.spark, *writes)

@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from tillbook.operators.enrich import price_for_totals
 from tillbook.operators.incremental import unseen_staged_orders
-from tillbook.operators.summaries import dimension_totals, rolled_up, stack, summarize, unstack
-from tillbook.schemas import (
-    AMOUNT_COLUMNS,
-    DAILY_SALES,
-    FACT_SCHEMA,
-    SUMMARIES,
-    TOTALS_SCHEMA,
-    required,
+from tillbook.operators.summaries import (
+    dimension_totals,
+    measures_of_order,
+    stack,
+    summarize,
+    unstack,
+    whole_sums,
 )
+from tillbook.schemas import DAILY_SALES, FACT_SCHEMA, SUMMARIES, TOTALS_SCHEMA, required
 from tillbook.session import side_by_side
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import BatchLog, VersionedTable, conform
@@ -27,10 +28,10 @@ from tillbook.sources.warehouse import Warehouse
 def refresh_summaries(facts: DataFrame, warehouse: Warehouse) -> None:
     """Replace the four summary tables from one scan of ``facts``, creating those that are absent.
 
-    Without facts the stored tables are left as they are. A null in a required column fails the
-    job before any of them is touched.
+    Without facts the stored tables are left as they are. Rows that a migration brought may have
+    nulls: a null label or date is a member of its own, and a null id is not counted as an order.
     """
-    with staged(conform(dimension_totals(facts), TOTALS_SCHEMA)) as totals:
+    with staged(conform(dimension_totals(facts, counted="order_id"), TOTALS_SCHEMA)) as totals:
         if totals.isEmpty():
             writes = [warehouse.summary(each).create_if_absent for each in SUMMARIES]
         else:
@@ -48,11 +49,12 @@ class RunningDailySummary:
 
     Each update stores the orders that it adds and then a new version of the summary. Orders count
     as added only once their version is complete, so an update may be stopped or repeated.
+    Every valid order counts, however large; a sum is null if its column cannot hold it.
     """
 
     SCHEMA = StructType(DAILY_SALES.schema.fields + required(added_orders=LongType()))
     _NEEDED = ("order_id", "order_date", "quantity", "unit_price", "discount")
-    _ADDED_SCHEMA = StructType([FACT_SCHEMA[name] for name in (*_NEEDED, *AMOUNT_COLUMNS)])
+    _ADDED_SCHEMA = StructType([FACT_SCHEMA["order_id"], *DAILY_SALES.schema])
 
     def __init__(self, warehouse: Warehouse):
         folder = warehouse.root / "running_daily_sales"
@@ -77,9 +79,10 @@ class RunningDailySummary:
         self.start(facts)
         version = self.versions.numbers()[-1] + 1
         known = facts.select("order_id").union(self.added.read(before=version).select("order_id"))
-        added = self.added.write(version, unseen_staged_orders(feed, known, self._NEEDED))
-        gains = summarize(added, DAILY_SALES).withColumn("added_orders", F.col("order_count"))
+        unseen = price_for_totals(unseen_staged_orders(feed, known, self._NEEDED))
+        added = self.added.write(version, unseen.select("order_id", "order_date", *measures_of_order()))
+        gains = added.drop("order_id").withColumn("added_orders", F.col("order_count"))
         days = self.read().unionByName(gains).groupBy("order_date")
         self.versions.write(
-            version, days.agg(*rolled_up(), F.sum("added_orders").alias("added_orders"))
+            version, days.agg(*whole_sums(), F.sum("added_orders").alias("added_orders"))
         )

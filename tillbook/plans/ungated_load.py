@@ -6,13 +6,11 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.text import all_present
+from tillbook.operators.claims import file_claims, owning_claims, refused_file_ids
 from tillbook.operators.enrich import price_text_orders
-from tillbook.operators.incremental import stored_ids, without_ids
 from tillbook.plans.summaries import refresh_summaries
-from tillbook.schemas import FACT_COLUMNS, FILE_FACT_SCHEMA
+from tillbook.schemas import FILE_FACT_SCHEMA
 from tillbook.skew import shuffle_join
 from tillbook.sources.order_files import OrderFile, list_order_files, read_orders
 from tillbook.sources.scratch import materialize, staged
@@ -41,9 +39,9 @@ def load_without_gate(spark: SparkSession, source: str, target: str) -> UngatedL
     files = list_order_files(spark, source)
     priced = price_text_orders(read_orders(spark, files)).select(*FILE_FACT_SCHEMA.names)
 
-    with staged(priced) as orders, staged(_claims(orders, stored)) as claims:
-        refused_ids = _refused_file_ids(claims)
-        owners = _owners(claims, refused_ids).select("order_id", "file_id")
+    with staged(priced) as orders, staged(file_claims(orders, stored)) as claims:
+        refused_ids = refused_file_ids(claims)
+        owners = owning_claims(claims, refused_ids).select("order_id", "file_id")
         owned = shuffle_join(orders, owners, owners.columns, "left_semi")
         appended = materialize(owned.select(*orders.columns))
 
@@ -56,36 +54,3 @@ def load_without_gate(spark: SparkSession, source: str, target: str) -> UngatedL
     row_counts = warehouse.row_counts()
     log.info("rows after the load: %s", row_counts)
     return UngatedLoad(appended, refused, row_counts)
-
-
-def _claims(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """One row per unseen order and file that brings it: whether any of those rows has a null."""
-    claims = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id", "file_id")
-        .agg(F.bool_or(~all_present(FACT_COLUMNS)).alias("has_null"))
-    )
-    return without_ids(claims, stored_ids(stored, orders))
-
-
-def _owners(claims: DataFrame, refused: set[int]) -> DataFrame:
-    """Each order's claim from the first file that is not refused."""
-    return (
-        claims.where(~F.col("file_id").isin(refused))
-        .groupBy("order_id")
-        .agg(F.min("file_id").alias("file_id"), F.min_by("has_null", "file_id").alias("has_null"))
-    )
-
-
-def _refused_file_ids(claims: DataFrame) -> set[int]:
-    """The files that a load of one file at a time would refuse.
-
-    A refused file hands its orders on to later files, which may then be refused in turn. No
-    refusal is ever undone by that, so each pass can refuse all the files at fault together.
-    """
-    refused: set[int] = set()
-    while True:
-        at_fault = _owners(claims, refused).where("has_null").select("file_id").distinct().collect()
-        if not at_fault:
-            return refused
-        refused.update(row.file_id for row in at_fault)

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators import enrich, quality
+from tillbook.operators.backlog import rejected_orders
 from tillbook.operators.file_overlap import file_overlap
 from tillbook.operators.reports import ORDER_VIEW
 from tillbook.operators.schema_drift import schema_drift
 from tillbook.operators.summaries import stacked_summaries
 from tillbook.queries import shared_sql as sql
 from tillbook.queries.workspace import landed_files, landed_orders
+from tillbook.sources.datasets import order_facts
 from tillbook.sources.order_files import file_listing, read_fields, read_orders
+from tillbook.sources.scratch import materialize
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,3 +133,23 @@ SELECT s.file_id, e.file_id AS earlier_file_id, count(*) AS shared_orders,
     count(*) / s.file_orders AS share_of_file
 FROM sent s ASOF JOIN sent e ON s.order_id = e.order_id AND s.file_id > e.file_id
 GROUP BY s.file_id, e.file_id, s.file_orders"""
+
+
+def rejected_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that are still missing because every file that brought them was rejected."""
+    orders = materialize(enrich.type_text_orders(landed_orders(spark, data_dir)))
+    return rejected_orders(orders, order_facts(spark, data_dir))
+
+
+REJECTED_ORDER_BACKLOG_SQL = f"""
+WITH {sql.GATED_LOAD},
+missing AS (
+    SELECT *, file_id = max(file_id) OVER (PARTITION BY order_id) AS is_last
+    FROM priced ANTI JOIN order_facts USING (order_id) ANTI JOIN offered USING (order_id)
+    WHERE order_id IS NOT NULL)
+SELECT order_id, min(file_id) AS first_file_id, max(file_id) AS last_file_id,
+    count(*) AS deliveries, CASE
+        WHEN bool_or(is_last AND NOT ({sql.IS_SOUND})) THEN 'invalid'
+        WHEN count(*) FILTER (is_last) > 1 THEN 'repeated'
+        ELSE 'held_back' END AS reason
+FROM missing GROUP BY order_id"""

@@ -10,11 +10,14 @@ from tillbook.operators.quality import ERROR_COUNTS
 from tillbook.plans import feed_load, maintenance, summaries
 from tillbook.plans.gate import admit_batches
 from tillbook.plans.load import audit_table, load_orders
+from tillbook.plans.reports import publish_reports
+from tillbook.plans.retries import SUCCESS
 from tillbook.plans.ungated_load import load_without_gate
 from tillbook.queries import shared_sql as sql
 from tillbook.queries.files import QUALITY_REPORT_SQL
-from tillbook.queries.workspace import empty_warehouse, ready_to_load, warehouse_copy
-from tillbook.schemas import FACT_COLUMNS, FEED_SCHEMA
+from tillbook.queries.workspace import empty_warehouse, landing_folder, ready_to_load, warehouse_copy
+from tillbook.schemas import FEED_SCHEMA
+from tillbook.session import side_by_side
 from tillbook.sources.datasets import flat_orders, order_facts, order_feed
 
 
@@ -51,9 +54,8 @@ WITH {sql.GATED_LOAD},
 counts AS (
     SELECT *,
         (SELECT count(*) FROM priced p WHERE p.file_id = q.file_id) AS sent,
-        (SELECT count(gross_sales) FROM priced p WHERE p.file_id = q.file_id) AS with_amounts,
         (SELECT count(*) FROM appended a WHERE a.file_id = q.file_id) AS added,
-        file_id NOT IN (SELECT file_id FROM priced EXCEPT SELECT file_id FROM passing) AS is_loaded
+        file_id NOT IN (SELECT file_id FROM failed) AS is_loaded
     FROM ({QUALITY_REPORT_SQL}) q)
 SELECT file_id, sent AS source_records, sent AS transformed_records, added AS new_records,
     c.status AS data_quality_status,
@@ -64,7 +66,7 @@ SELECT file_id, sent AS source_records, sent AS transformed_records, added AS ne
     'file_id=' || file_id || CASE
         WHEN total_errors > 0 THEN ' failed validation: '
             || concat_ws(', ', {sql.for_each("'{0}=' || nullif({0}, 0)", ERROR_COUNTS)})
-        WHEN NOT is_loaded THEN ' has ' || (sent - with_amounts) || ' orders too large to store'
+        WHEN NOT is_loaded THEN ' has a new order too large to store'
         END AS error_message
 FROM counts c"""
 
@@ -77,34 +79,21 @@ def ungated_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNGATED_APPEND_LOAD_SQL = f"""
 WITH RECURSIVE {sql.FILE_RECORDS},
-unstored AS (
-    SELECT *, dense_rank() OVER (ORDER BY file_id) AS turn,
-        list(DISTINCT file_id) OVER (PARTITION BY order_id) AS bringers,
-        {sql.for_each("{0} IS NULL", FACT_COLUMNS, " OR ")} AS has_null
-    FROM priced ANTI JOIN order_facts USING (order_id)
-    WHERE order_id IS NOT NULL),
-progress(turn, accepted) AS (
-    SELECT CAST(0 AS BIGINT), CAST([] AS BIGINT[])
-    UNION ALL
-    SELECT u.turn, CASE WHEN bool_or(has_null AND NOT list_has_any(bringers, accepted))
-        THEN accepted ELSE list_append(accepted, file_id) END
-    FROM progress p JOIN unstored u ON u.turn = p.turn + 1
-    GROUP BY u.turn, file_id, accepted)
-SELECT file_id, {sql.FACTS} FROM unstored
-WHERE file_id IN (SELECT unnest(accepted) FROM progress)
+{sql.in_turn("priced", "order_facts")}
+SELECT file_id, {sql.FACTS} FROM unstored ANTI JOIN refused USING (file_id)
 QUALIFY file_id = min(file_id) OVER (PARTITION BY order_id)"""
 
 
 def append_new_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after appending the feed's valid, unseen orders."""
-    table = warehouse_copy(spark, data_dir).facts
-    feed_load.append_unseen(order_feed(spark, data_dir), table)
-    return table.read()
+    warehouse = warehouse_copy(spark, data_dir)
+    feed_load.append_unseen(order_feed(spark, data_dir), warehouse)
+    return warehouse.facts.read()
 
 
 APPEND_NEW_SALES_SQL = f"""
 WITH {sql.VALID_FEED}
-SELECT {sql.FACTS} FROM order_facts UNION ALL SELECT {sql.FACTS} FROM unseen"""
+SELECT {sql.FACTS} FROM order_facts UNION ALL SELECT {sql.FACTS} FROM {sql.storable("unseen")}"""
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +123,7 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 QUARANTINE_LOAD_SQL = f"""
 WITH {sql.VALID_FEED},
+storable AS {sql.storable("valid")},
 in_range AS (
     SELECT * REPLACE (
         CASE WHEN quantity > 0 THEN quantity END AS quantity,
@@ -143,7 +133,7 @@ in_range AS (
 SELECT row_id, batch_id, order_id, CASE
         WHEN row_id NOT IN (SELECT row_id FROM storable) THEN 'quarantined'
         WHEN order_id IN (SELECT order_id FROM order_facts) THEN 'already_loaded'
-        WHEN row_id IN (SELECT row_id FROM unseen) THEN 'loaded'
+        WHEN row_id IN (SELECT min(row_id) FROM storable GROUP BY order_id) THEN 'loaded'
         ELSE 'repeat' END AS outcome,
     coalesce(
         nullif(concat_ws(',', {sql.for_each("CASE WHEN {0} IS NULL THEN '{0}' END")}), ''),
@@ -154,15 +144,15 @@ FROM in_range"""
 
 def upsert_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after staged corrections have replaced the stored orders."""
-    table = warehouse_copy(spark, data_dir).facts
-    feed_load.upsert_feed(order_feed(spark, data_dir), table)
-    return table.read()
+    warehouse = warehouse_copy(spark, data_dir)
+    feed_load.upsert_feed(order_feed(spark, data_dir), warehouse)
+    return warehouse.facts.read()
 
 
 UPSERT_RESENT_ORDERS_SQL = f"""
-WITH {sql.VALID_FEED}
-SELECT {sql.FACTS} FROM order_facts ANTI JOIN latest USING (order_id)
-UNION ALL SELECT {sql.FACTS} FROM latest"""
+WITH {sql.VALID_FEED}, winners AS {sql.storable("latest")}
+SELECT {sql.FACTS} FROM order_facts ANTI JOIN winners USING (order_id)
+UNION ALL SELECT {sql.FACTS} FROM winners"""
 
 
 def refresh_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,8 +177,12 @@ def incremental_summary_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCREMENTAL_SUMMARY_UPDATE_SQL = f"""
 WITH {sql.VALID_FEED}
-SELECT order_date, count(*) AS order_count, {sql.SUMS}, count(row_id) AS added_orders
-FROM (SELECT * FROM order_facts UNION ALL BY NAME SELECT row_id, {sql.FACTS} FROM unseen)
+SELECT order_date, count(*) AS order_count,
+    {sql.whole_sum("quantity", "BIGINT")} AS total_quantity,
+    {sql.whole_sum("gross_sales")} AS gross_sales,
+    {sql.whole_sum("discount_amount")} AS total_discount,
+    {sql.whole_sum("net_sales")} AS net_sales, count(row_id) AS added_orders
+FROM (SELECT * FROM order_facts UNION ALL BY NAME {sql.priced_for_totals("unseen")})
 GROUP BY order_date"""
 
 
@@ -202,6 +196,28 @@ def partitioned_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 PARTITIONED_COPY_SQL = "SELECT * FROM flat_orders"
 
 
+def migrate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summaries after the changeover: migrate the flat table, load the files, run the reports."""
+    warehouse, flat = empty_warehouse(spark), f"{data_dir}/flat_orders.parquet"
+    source, _ = side_by_side(
+        spark,
+        lambda: landing_folder(spark, data_dir),
+        lambda: maintenance.migrate_flat_table(spark, flat, warehouse.facts),
+    )
+    if not any(run.load_status == SUCCESS for run in load_orders(spark, source, warehouse.root.path)):
+        summaries.refresh_summaries(warehouse.facts.read(), warehouse)
+    publish_reports(warehouse, f"{warehouse.root}/reports")
+    stored = summaries.stored_summaries(warehouse)
+    return stored.select("dimension", "member", "order_count", "net_sales")
+
+
+MIGRATE_LOAD_REPORT_SQL = f"""
+WITH {sql.gated_load("flat_orders")}
+SELECT dimension, member, count(order_id) AS order_count, {sql.NET_SALES}
+FROM {sql.members("loaded")}
+GROUP BY dimension, member"""
+
+
 def backfill_days(
     spark: SparkSession,
     data_dir: str,

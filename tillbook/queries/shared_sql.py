@@ -48,7 +48,7 @@ MONEY_SUMS = f"""
     {NET_SALES}"""
 SUMS = f"{TOTAL_QUANTITY}, {MONEY_SUMS}"
 STACKED_SUMS = f"""
-    CAST(sum(quantity) FILTER (dimension <> 'payment_method') AS BIGINT) AS total_quantity,
+    TRY_CAST(sum(quantity) FILTER (dimension <> 'payment_method') AS BIGINT) AS total_quantity,
     CAST(sum(gross_sales) FILTER (dimension = 'order_date') AS DECIMAL(28, 2)) AS gross_sales,
     CAST(sum(discount_amount) FILTER (dimension = 'order_date') AS DECIMAL(28, 2))
         AS total_discount,
@@ -100,17 +100,45 @@ raw AS (
 typed AS ({typed_text("raw")}),
 priced AS (SELECT file_id, {ORDERS}, {AMOUNTS} FROM typed)"""
 
-# Goes on to ``appended``, the rows that the gated load adds, and ``loaded``, the final table.
-GATED_LOAD = f"""{FILE_RECORDS},
+IS_SOUND = f"""{for_each("{0} IS NOT NULL", separator=" AND ")}
+    AND quantity > 0 AND unit_price >= 0 AND discount BETWEEN 0 AND 1"""
+
+
+def in_turn(records: str, target: str) -> str:
+    """The ``unstored`` records, and the files ``refused`` for a null in a row new at their turn."""
+    return f"""
+unstored AS (
+    SELECT *, dense_rank() OVER (ORDER BY file_id) AS turn,
+        list(DISTINCT file_id) OVER (PARTITION BY order_id) AS bringers,
+        {for_each("{0} IS NULL", FACT_COLUMNS, " OR ")} AS has_null
+    FROM {records} ANTI JOIN {target} USING (order_id)
+    WHERE order_id IS NOT NULL),
+progress(turn, accepted) AS (
+    SELECT CAST(0 AS BIGINT), CAST([] AS BIGINT[])
+    UNION ALL
+    SELECT u.turn, CASE WHEN bool_or(has_null AND NOT list_has_any(bringers, accepted))
+        THEN accepted ELSE list_append(accepted, file_id) END
+    FROM progress p JOIN unstored u ON u.turn = p.turn + 1
+    GROUP BY u.turn, file_id, accepted),
+refused AS (SELECT file_id FROM unstored EXCEPT SELECT unnest(accepted) FROM progress)"""
+
+
+def gated_load(target: str) -> str:
+    """Goes on to ``appended``, the rows that the gated load adds, and the final table ``loaded``."""
+    return f"""RECURSIVE {FILE_RECORDS},
 passing AS (
     SELECT file_id FROM priced GROUP BY file_id
-    HAVING count(DISTINCT order_id) = count(*) AND count(*) = count(*) FILTER (
-        {for_each("{0} IS NOT NULL", FACT_COLUMNS, " AND ")}
-        AND quantity > 0 AND unit_price >= 0 AND discount BETWEEN 0 AND 1)),
+    HAVING count(DISTINCT order_id) = count(*) AND count(*) = count(*) FILTER ({IS_SOUND})),
+offered AS (SELECT * FROM priced SEMI JOIN passing USING (file_id)),
+{in_turn("offered", target)},
 appended AS (
-    SELECT * FROM priced SEMI JOIN passing USING (file_id) ANTI JOIN order_facts USING (order_id)
+    SELECT file_id, {FACTS} FROM unstored ANTI JOIN refused USING (file_id)
     QUALIFY file_id = min(file_id) OVER (PARTITION BY order_id)),
-loaded AS (SELECT {FACTS} FROM order_facts UNION ALL SELECT {FACTS} FROM appended)"""
+failed AS (SELECT file_id FROM priced EXCEPT SELECT file_id FROM passing UNION FROM refused),
+loaded AS (SELECT {FACTS} FROM {target} UNION ALL SELECT {FACTS} FROM appended)"""
+
+
+GATED_LOAD = gated_load("order_facts")
 
 # The feed with nulls for the values that count as missing.
 READABLE_FEED = f"""
@@ -131,14 +159,36 @@ def priced_feed(table: str) -> str:
         FROM {table})"""
 
 
-# Goes on to the ``valid`` rows, the ``storable`` ones with amounts, and one row per order.
+def priced_for_totals(table: str) -> str:
+    """Valid feed rows with amounts of 28 digits, worked out in whole cents and ten-thousandths."""
+
+    def amount(share: str) -> str:
+        cents = f"(quantity * cents * {share} + 5000) // 10000"
+        return f"""CASE WHEN {share} = 0 THEN 0 ELSE
+            TRY(CAST(CAST({cents} AS DECIMAL(30, 0)) * 0.01 AS DECIMAL(28, 2))) END"""
+
+    return f"""SELECT *, {amount("10000")} AS gross_sales, {amount("taken")} AS discount_amount,
+        {amount("(10000 - taken)")} AS net_sales
+    FROM (
+        SELECT *, CAST(TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(28, 2)) * 100 AS HUGEINT) AS cents,
+            CAST(CAST(CAST(discount AS VARCHAR) AS DECIMAL(7, 4)) * 10000 AS INTEGER) AS taken
+        FROM {table})"""
+
+
+def whole_sum(column: str, kind: str = "DECIMAL(28, 2)") -> str:
+    """A sum that is null if ``kind`` cannot hold it, or if one of its parts was too large already."""
+    return f"CASE WHEN count({column}) = count(*) THEN TRY_CAST(sum({column}) AS {kind}) END"
+
+
+# Goes on to the ``valid`` rows, and to each order's first row if ``unseen`` and its ``latest`` row.
 VALID_FEED = f"""{READABLE_FEED},
-valid AS (
-    SELECT * FROM readable
-    WHERE {for_each("{0} IS NOT NULL", separator=" AND ")}
-        AND quantity > 0 AND unit_price >= 0 AND discount BETWEEN 0 AND 1),
-storable AS (SELECT * FROM ({priced_feed("valid")}) WHERE gross_sales IS NOT NULL),
+valid AS (SELECT * FROM readable WHERE {IS_SOUND}),
 unseen AS (
-    SELECT * FROM storable ANTI JOIN order_facts USING (order_id)
+    SELECT * FROM valid ANTI JOIN order_facts USING (order_id)
     QUALIFY row_id = min(row_id) OVER (PARTITION BY order_id)),
-latest AS (SELECT * FROM storable QUALIFY row_id = max(row_id) OVER (PARTITION BY order_id))"""
+latest AS (SELECT * FROM valid QUALIFY row_id = max(row_id) OVER (PARTITION BY order_id))"""
+
+
+def storable(table: str) -> str:
+    """The chosen rows of ``table`` whose amounts fit the fact table."""
+    return f"(SELECT * FROM ({priced_feed(table)}) WHERE gross_sales IS NOT NULL)"

@@ -22,7 +22,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the gated load appends as it picks up order files from a watched folder."""
     source, warehouse = ready_to_load(spark, data_dir)
-    job = FileLoad(spark, scratch_folder(spark, "stream"), source, warehouse.facts)
+    job = FileLoad(scratch_folder(spark, "stream"), source, warehouse)
     return job.catch_up(arriving_files(spark, source))
 
 
@@ -35,7 +35,8 @@ def stream_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(_feed(spark, data_dir))
 
 
-STREAM_NEW_ORDERS_SQL = f"WITH {sql.VALID_FEED} SELECT row_id, {sql.FACTS} FROM unseen"
+STREAM_NEW_ORDERS_SQL = f"""
+WITH {sql.VALID_FEED} SELECT row_id, {sql.FACTS} FROM {sql.storable("unseen")}"""
 
 
 def stream_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +45,11 @@ def stream_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_SUMMARIES_SQL = f"""
-WITH {sql.VALID_FEED}
-SELECT dimension, member, count(*) AS order_count, {sql.TOTAL_QUANTITY}, {sql.NET_SALES}
-FROM {sql.members("latest")}
+WITH {sql.VALID_FEED}, counted AS ({sql.priced_for_totals("latest")})
+SELECT dimension, member, count(*) AS order_count,
+    {sql.whole_sum("quantity", "BIGINT")} AS total_quantity,
+    {sql.whole_sum("net_sales")} AS net_sales
+FROM {sql.members("counted")}
 GROUP BY dimension, member"""
 
 

@@ -19,6 +19,8 @@ from pyspark.sql.types import (
 MONEY = DecimalType(18, 2)
 MONEY_TOTAL = DecimalType(28, 2)
 FRACTION = DecimalType(7, 4)
+# Quantities are summed in this type, where a bigint would overflow and stop the job.
+WIDE_QUANTITY = DecimalType(20, 0)
 
 
 def required(**columns: DataType) -> list[StructField]:
@@ -94,7 +96,12 @@ MEASURE_TYPES = {
     "net_sales": MONEY_TOTAL,
 }
 MEASURES = tuple(MEASURE_TYPES)
-TOTALS_SCHEMA = StructType(required(dimension=StringType(), member=StringType(), **MEASURE_TYPES))
+# Null is a member like any other. A sum is null if it has no values or its type cannot hold it.
+TOTALS_SCHEMA = StructType(
+    required(dimension=StringType())
+    + optional(member=StringType())
+    + [StructField(name, kind, name != "order_count") for name, kind in MEASURE_TYPES.items()]
+)
 
 
 @dataclass(frozen=True)
@@ -107,8 +114,8 @@ class Summary:
 
     @property
     def schema(self) -> StructType:
-        measures = required(**{name: MEASURE_TYPES[name] for name in self.measures})
-        return StructType([ORDER_SCHEMA[self.dimension], *measures])
+        member = StructField(self.dimension, ORDER_SCHEMA[self.dimension].dataType)
+        return StructType([member, *(TOTALS_SCHEMA[name] for name in self.measures)])
 
 
 DAILY_SALES = Summary("daily_sales", "order_date", MEASURES)

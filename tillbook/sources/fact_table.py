@@ -6,7 +6,7 @@ import json
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,20 +15,24 @@ from tillbook.skew import hot_key_test
 from tillbook.sources import layout
 from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.literal import no_rows
-from tillbook.sources.tables import conform, isolated_writer, scan_parquet
+from tillbook.sources.tables import REPLACED, conform, isolated_writer, scan_parquet
 
 Days = Collection[date | None]
 
-# Files that this module sorted carry this prefix, so a load need not read them to trust them.
-CLUSTERED_PREFIX = "clustered"
+# Together with the day, these columns tell a stored row from all others, even from its copies.
+ADDRESS = ("file_hash", "row_index")
+
 _MOST_ROWS_PER_FILE = 10_000_000
+_ROWS_PER_TASK = 2_000_000
 _REWRITES = "_rewrites"
 
 
 def on_days(days: Days) -> Column:
     """Whether a row belongs to one of ``days``, where ``None`` stands for rows without a date."""
     day = F.col(PARTITION_COLUMN)
-    dated = day.isNotNull() & day.isin([each for each in days if each is not None])
+    # As text, since Python dates before the year 1000 cannot be passed to the JVM.
+    listed = ", ".join(f"DATE'{each.isoformat()}'" for each in days if each is not None)
+    dated = day.isNotNull() & F.expr(f"{PARTITION_COLUMN} IN ({listed})" if listed else "false")
     return dated | day.isNull() if None in days else dated
 
 
@@ -67,17 +71,27 @@ class FactTable:
             scan = layout.scan_days(self.location, self.schema)
         return self._current(scan).where(on_days([day]))
 
-    def read_checked(self, clustered: bool = True) -> DataFrame:
+    def read_checked(self) -> DataFrame:
         """All rows, or ``LayoutError`` if the table is absent or laid out in another way.
 
-        Files that other writers left are checked row by row, unless ``clustered`` is off.
+        Files that no earlier call has seen are checked row by row.
         """
         scan = layout.scan_days(self.location, self.schema)
-        foreign = scan.where(~F.col("_metadata.file_name").startswith(f"{CLUSTERED_PREFIX}-"))
-        if clustered and not layout.clustering_report(foreign).first().is_clustered:
-            raise layout.LayoutError(self.location, layout.WRONG_CLUSTERING)
+        layout.require_clustered(self.location, scan)
         return self._current(scan)
 
+    def read_addressed(self, clustered: bool = True) -> DataFrame:
+        """Like ``read_checked``, with the ``ADDRESS`` by which ``edit_days`` can remove a row.
+
+        With ``clustered`` off, the order within files is not checked.
+        """
+        self.finish_rewrites()
+        scan = layout.scan_days(self.location, self.schema)
+        if clustered:
+            layout.require_clustered(self.location, scan)
+        address = F.xxhash64("_metadata.file_name"), F.col("_metadata.row_index")
+        return scan.select(*self.schema.names, *address).toDF(*self.schema.names, *ADDRESS)
+
     def create(self, rows: DataFrame) -> None:
         """Store ``rows`` as they are. The table appears only once it is complete."""
         if self.exists():
@@ -85,6 +99,7 @@ class FactTable:
         with OwnFolder(self.location.parent, "_creating") as folder:
             table = folder / "table"
             _clustered_writer(rows.select(*self.schema.names)).parquet(table.path)
+            layout.declare_partitions(table, [PARTITION_COLUMN])
             table.rename(self.location)
 
     def create_if_absent(self) -> None:
@@ -97,57 +112,80 @@ class FactTable:
         _clustered_writer(conform(rows, self.schema)).mode("append").parquet(self.location.path)
 
     def replace_days(self, rows: DataFrame, days: Days) -> None:
-        """Make ``rows``, which may derive from this table, the whole content of ``days``.
+        """Make ``rows``, which may derive from this table, the whole content of ``days``."""
+        if days:
+            self._rewrite(_clustered_writer(rows.select(*self.schema.names)), days)
 
-        Spark swaps partitions one by one, so a stop could leave a day missing. The new rows are
-        therefore saved beside the table first. Until the swap is through, readers take those days
-        from the saved rows, and the next writer finishes it.
+    def edit_days(
+        self, stored: DataFrame, days: Days, removed: DataFrame, added: DataFrame | None = None
+    ) -> None:
+        """Rewrite ``days`` without the ``removed`` rows and with the ``added`` ones.
+
+        ``stored`` is the result of ``read_addressed``; of ``removed``, only the day and the address
+        are needed. Removals meet their rows in the one shuffle that also lays out the new files.
         """
-        self.finish_rewrites()
         if not days:
             return
+        rows = stored.where(on_days(days))
+        if added is not None:
+            unstored = added.select(*self.schema.names, F.col("order_id").alias(ADDRESS[-1]))
+            rows = rows.unionByName(unstored, allowMissingColumns=True)
+        removals = removed.select(PARTITION_COLUMN, *ADDRESS, F.lit(True).alias("is_removal"))
+        # A removal sorts right behind its row.
+        by_address = Window.partitionBy(PARTITION_COLUMN, "piece").orderBy(*ADDRESS, "is_removal")
+        kept = (
+            rows.unionByName(removals, allowMissingColumns=True)
+            .withColumn("piece", F.pmod(F.xxhash64(*ADDRESS), _pieces_of_day(rows)))
+            .withColumn("goes", F.coalesce("is_removal", F.lead("is_removal").over(by_address)))
+            .where(F.col("goes").isNull())
+        )
+        self._rewrite(_sorted_writer(kept.select(*self.schema.names)), days)
+
+    def finish_rewrites(self) -> None:
+        """Complete a rewrite that was stopped while it swapped folders."""
+        for rewrite in self._pending_rewrites():
+            self._swap(rewrite)
+
+    def _rewrite(self, writer: DataFrameWriter, days: Days) -> None:
+        """Write the new days once, beside the table, and swap their folders in.
+
+        Until the swap is through, readers take those days from the new folders, and the next writer
+        finishes it. The old folders move to ``_replaced``.
+        """
         rewrite = OwnFolder(self.location / _REWRITES, "rewrite")
         try:
-            rows.select(*self.schema.names).write.parquet((rewrite / "rows").path)
-            filled = days_of(self._saved_rows(rewrite))
-            if not set(filled) <= set(days):
+            writer.parquet((rewrite / "rows").path)
+            if not _entry_names(rewrite / "rows") <= {self._day_folder(day).name for day in days}:
                 raise ValueError("some rows lie outside the days to replace")
         except Exception:
             rewrite.discard()
             raise
+        self.finish_rewrites()
         (rewrite / "days").write_text(json.dumps([day and day.isoformat() for day in days]))
         (rewrite / "days").rename(rewrite / "pending")
-        self._swap(rewrite, filled)
+        self._swap(rewrite)
         rewrite.discard()
 
-    def finish_rewrites(self) -> None:
-        """Complete a ``replace_days`` that was stopped while it swapped partitions."""
-        for rewrite in self._pending_rewrites():
-            self._swap(rewrite, days_of(self._saved_rows(rewrite)))
-
-    def _swap(self, rewrite: Location, filled: Days) -> None:
-        rows = self._saved_rows(rewrite)
-        writer = _clustered_writer(rows).option("partitionOverwriteMode", "DYNAMIC")
-        writer.mode("overwrite").parquet(self.location.path)
-        # A dynamic overwrite passes over the days for which it has no rows.
-        for day in set(_pending_days(rewrite)) - set(filled):
-            emptied = rows.drop(PARTITION_COLUMN).limit(0)
-            emptied.write.mode("overwrite").parquet(self._day_folder(day).path)
+    def _swap(self, rewrite: Location) -> None:
+        if not (rewrite / "cleared").exists():
+            replaced = {self._day_folder(day).name for day in _pending_days(rewrite)}
+            present = replaced & _entry_names(self.location)
+            self.location.move_entries(present, self.location / REPLACED / rewrite.name)
+            (rewrite / "cleared").write_text("")
+        (rewrite / "rows").move_entries(_entry_names(rewrite / "rows"), self.location)
         (rewrite / "pending").rename(rewrite / "applied")
 
     def _current(self, scan: DataFrame) -> DataFrame:
         rows = scan.select(*self.schema.names)
         for rewrite in self._pending_rewrites():
-            untouched = rows.where(~on_days(_pending_days(rewrite)))
-            rows = untouched.unionByName(self._saved_rows(rewrite))
+            if not (rewrite / "cleared").exists():
+                rows = rows.where(~on_days(_pending_days(rewrite)))
+            rows = rows.unionByName(scan_parquet(self.schema, rewrite / "rows"))
         return rows
 
     def _pending_rewrites(self) -> list[Location]:
         return (self.location / _REWRITES).folders_holding("pending")
 
-    def _saved_rows(self, rewrite: Location) -> DataFrame:
-        return scan_parquet(self.schema, rewrite / "rows")
-
     def _day_folder(self, day: date | None) -> Location:
         return self.location / f"{PARTITION_COLUMN}={day or layout.NULL_DAY}"
 
@@ -157,20 +195,36 @@ def _clustered_writer(rows: DataFrame) -> DataFrameWriter:
 
     A large day is cut along the cluster columns, so that a filter on them skips whole files.
     """
-    order = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
     if hot_key_test(rows, [PARTITION_COLUMN]) is None:
-        spread = rows.hint("rebalance", PARTITION_COLUMN)
-    else:
-        # The last two keys also split one store's orders, and the copies of one order.
-        spread = rows.repartitionByRange(*order, "order_id", F.spark_partition_id())
+        return _sorted_writer(rows.hint("rebalance", PARTITION_COLUMN))
+    # The last two keys also split one store's orders, and the copies of one order.
+    keys = PARTITION_COLUMN, *CLUSTER_COLUMNS, "order_id", F.spark_partition_id()
+    return _sorted_writer(rows.repartitionByRange(*keys))
+
+
+def _sorted_writer(rows: DataFrame) -> DataFrameWriter:
     return (
-        isolated_writer(spread.sortWithinPartitions(*order))
-        .option("mapreduce.output.basename", CLUSTERED_PREFIX)
+        isolated_writer(rows.sortWithinPartitions(PARTITION_COLUMN, *CLUSTER_COLUMNS))
         .option("maxRecordsPerFile", _MOST_ROWS_PER_FILE)
         .partitionBy(PARTITION_COLUMN)
     )
 
 
+def _pieces_of_day(rows: DataFrame) -> Column:
+    """Among how many tasks a row's day is shared: a power of two that keeps each task small."""
+    tasks = F.pow(2, F.ceil(F.log2(F.count("*") / _ROWS_PER_TASK))).cast("long").alias("tasks")
+    large = rows.groupBy(PARTITION_COLUMN).agg(tasks).where(F.col("tasks") > 1).collect()
+    pieces = F.lit(1)
+    for count in {row.tasks for row in large}:
+        days = [row[PARTITION_COLUMN] for row in large if row.tasks == count]
+        pieces = F.when(on_days(days), count).otherwise(pieces)
+    return pieces
+
+
+def _entry_names(folder: Location) -> set[str]:
+    return {entry.name for entry in folder.entries()}
+
+
 def _pending_days(rewrite: Location) -> list[date | None]:
     texts = json.loads((rewrite / "pending").first_line())
     return [text and date.fromisoformat(text) for text in texts]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,11 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> Location:
+        """The location that has this ``uri``."""
+        return cls(spark, unquote(uri))
+
     def __str__(self) -> str:
         return self.path
 
@@ -63,6 +69,13 @@ class Location:
         """A glob that matches this path alone; Spark's readers take every path as a glob."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    @property
+    def stream_pattern(self) -> str:
+        """The same for a file stream, which takes a single file only if it is named by a glob."""
+        if self.is_folder():
+            return self.pattern
+        return f"{self.parent.pattern}/{{{Location(self.spark, self.name).pattern}}}"
+
     def exists(self) -> bool:
         return self._store.exists(self._hadoop_path)
 
@@ -128,6 +141,18 @@ class Location:
         if not self._store.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"could not rename {self} to {target}")
 
+    def make_folder(self) -> None:
+        self._store.mkdirs(self._hadoop_path)
+
+    def move_entries(self, names: Iterable[str], target: Location) -> None:
+        """Move some entries of this folder to the folder ``target``, which lacks their names."""
+        target.make_folder()
+        below = self._java("org.apache.hadoop.fs.Path")
+        for name in names:
+            old, new = below(self._hadoop_path, name), below(target._hadoop_path, name)
+            if not self._store.rename(old, new):
+                raise OSError(f"could not move {name} from {self} to {target}")
+
 
 class OwnFolder(Location):
     """A uniquely named folder created by this object: the only kind of path Tillbook removes.
@@ -137,7 +162,7 @@ class OwnFolder(Location):
 
     def __init__(self, parent: Location, prefix: str):
         super().__init__(parent.spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self._store.mkdirs(self._hadoop_path)
+        self.make_folder()
 
     def __enter__(self) -> OwnFolder:
         return self

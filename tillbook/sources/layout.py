@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructType
 
-from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN
+from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN, required
 from tillbook.sources.filesystem import Location
-from tillbook.sources.tables import scan_parquet
+from tillbook.sources.tables import Table, scan_parquet
 
 OK = "ok"
 MISSING = "missing"
@@ -22,6 +22,8 @@ WRONG_CLUSTERING = "wrong_clustering"
 
 NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 _DAY_FOLDER = re.compile(rf"{PARTITION_COLUMN}=(\d{{4}}-\d\d-\d\d|{NULL_DAY})")
+_DECLARATION = "_partition_columns"
+_CHECKED_SCHEMA = StructType(required(file=StringType(), size=LongType(), modified=LongType()))
 
 
 class LayoutError(RuntimeError):
@@ -35,11 +37,19 @@ class LayoutError(RuntimeError):
         self.verdict = verdict
 
 
+def declare_partitions(table: Location, columns: Sequence[str]) -> None:
+    """Store a table's partition columns in its folder, where they show even if it has no rows."""
+    (table / _DECLARATION).write_text(",".join(columns))
+
+
 def scan_days(table: Location, schema: StructType) -> DataFrame:
     """Scan a table whose folders are days and nothing else, or raise ``LayoutError``."""
     if not table.exists():
         raise LayoutError(table, MISSING)
     names = [entry.name for entry in table.entries()]
+    declaration = table / _DECLARATION
+    if not names and declaration.exists() and declaration.first_line() != PARTITION_COLUMN:
+        raise LayoutError(table, WRONG_PARTITION)
     if names and not any("=" in name for name in names):
         raise LayoutError(table, UNPARTITIONED)
     if not all(map(_DAY_FOLDER.fullmatch, names)):
@@ -51,23 +61,53 @@ def scan_days(table: Location, schema: StructType) -> DataFrame:
     return scan
 
 
-def clustering_report(scan: DataFrame) -> DataFrame:
-    """One row: whether every file of a Parquet scan ``is_clustered``, and the ``row_count``.
+def _file_identity() -> list[Column]:
+    """What tells a file of the table from any other, and from a later one of the same name."""
+    return [
+        F.substring_index("_metadata.file_path", "/", -2).alias("file"),
+        F.col("_metadata.file_size").alias("size"),
+        F.unix_millis("_metadata.file_modification_time").alias("modified"),
+    ]
+
+
+def file_clustering(scan: DataFrame) -> DataFrame:
+    """For each file of a Parquet scan, whether it ``is_clustered``, and its ``row_count``.
 
     Rows are first reduced to the span of positions that each cluster key takes in each file. A
     file is in order exactly if those spans follow each other as their keys do.
     """
     position = F.col("_metadata.row_index")
-    spans = scan.groupBy(F.col("_metadata.file_path").alias("file"), *CLUSTER_COLUMNS).agg(
+    spans = scan.groupBy(*_file_identity(), *CLUSTER_COLUMNS).agg(
         F.min(position).alias("first"), F.max(position).alias("last"), F.count("*").alias("rows")
     )
     previous_last = F.lag("last").over(Window.partitionBy("file").orderBy(*CLUSTER_COLUMNS))
-    return spans.withColumn("misplaced", F.col("first") < previous_last).agg(
-        (F.count_if("misplaced") == 0).alias("is_clustered"),
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
+    return (
+        spans.withColumn("misplaced", F.col("first") < previous_last)
+        .groupBy(*_CHECKED_SCHEMA.names)
+        .agg((F.count_if("misplaced") == 0).alias("is_clustered"), F.sum("rows").alias("row_count"))
     )
 
 
+def require_clustered(table: Location, scan: DataFrame) -> None:
+    """Raise ``LayoutError`` unless every file in the ``scan`` of a table is in order.
+
+    Each file is read once in its life: those that pass are recorded by name, size and time.
+    """
+    checked = Table(table / "_checked" / "files", _CHECKED_SCHEMA)
+    if checked.exists():
+        listing = table.spark.read.load(table.pattern, "binaryFile", recursiveFileLookup=True)
+        files = listing.select(*_file_identity())
+        unchecked = files.join(checked.read().hint("merge"), files.columns, "left_anti").collect()
+        if not unchecked:
+            return
+        scan = scan.where(_file_identity()[0].isin([row.file for row in unchecked]))
+    found = file_clustering(scan).toArrow()
+    if not all(found["is_clustered"].to_pylist()):
+        raise LayoutError(table, WRONG_CLUSTERING)
+    if found.num_rows:
+        checked.append(table.spark.createDataFrame(found).coalesce(1))
+
+
 def audit_layouts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     """One row per named table path with its ``verdict`` and ``row_count``. Nothing is changed."""
     audits = (
@@ -79,8 +119,11 @@ def audit_layouts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
 
 def _audit(table: Location) -> DataFrame:
     try:
-        report = clustering_report(scan_days(table, FACT_SCHEMA))
-        verdict = F.when(F.col("is_clustered"), OK).otherwise(WRONG_CLUSTERING)
+        report = file_clustering(scan_days(table, FACT_SCHEMA)).agg(
+            F.count_if(~F.col("is_clustered")).alias("misordered_files"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        )
+        verdict = F.when(F.col("misordered_files") == 0, OK).otherwise(WRONG_CLUSTERING)
     except LayoutError as error:
         verdict = F.lit(error.verdict)
         if error.verdict == MISSING:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Iterable
 
@@ -12,8 +13,10 @@ from tillbook.session import temporary_settings
 from tillbook.sources.filesystem import Location, OwnFolder
 from tillbook.sources.literal import no_rows
 
+# The folder for data that has been swapped out. Tillbook leaves removing it to the operator.
+REPLACED = "_replaced"
+
 _FINISHED = "_FINISHED"
-_MERGED = "merged"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -77,6 +80,43 @@ class Table:
         isolated_writer(conform(rows, self.schema)).mode(mode).parquet(self.location.path)
 
 
+class SwappedTable(Table):
+    """A small table that must exist to be read, and that no stopped replacement leaves empty.
+
+    New contents are written beside it and swapped in. The previous ones move to ``_replaced``,
+    where a reader finds them should the swap be stopped halfway.
+    """
+
+    def exists(self) -> bool:
+        return self.location.exists() or bool(self._versions())
+
+    def read(self) -> DataFrame:
+        if self.location.exists():
+            return scan_parquet(self.schema, self.location)
+        if not (versions := self._versions()):
+            raise FileNotFoundError(f"{self.location} has not been written yet")
+        return scan_parquet(self.schema, self._replaced / str(max(versions)))
+
+    def replace(self, rows: DataFrame) -> None:
+        with OwnFolder(self.location.parent, "_replacing") as folder:
+            Table(folder / "table", self.schema).append(rows)
+            if self.location.exists():
+                self._replaced.make_folder()
+                self.location.rename(self._replaced / str(1 + max(self._versions(), default=0)))
+            (folder / "table").rename(self.location)
+
+    def create_if_absent(self) -> None:
+        if not self.exists():
+            self.replace(no_rows(self.location.spark, self.schema))
+
+    @property
+    def _replaced(self) -> Location:
+        return self.location.parent / REPLACED / self.location.name
+
+    def _versions(self) -> list[int]:
+        return [int(entry.name) for entry in self._replaced.entries()]
+
+
 class _NumberedWrites:
     """Every write goes to a new folder and counts once it has finished; none is overwritten.
 
@@ -124,22 +164,30 @@ class _NumberedWrites:
 class BatchLog(_NumberedWrites):
     """A table that grows by one numbered batch of rows at a time.
 
-    Now and then the earlier batches are copied into one folder, so that a reader opens few files
-    however long a stream has run.
+    Batches are merged in tiers: ``MERGE_AFTER`` folders of one tier become one of the next. A
+    reader thus opens few folders however long a stream has run, and a row is copied only once per
+    tier. With ``sorted_by``, merged files cover separate ranges of that column, so that a filter on
+    it skips most of them.
     """
 
-    MERGE_AFTER = 100
+    MERGE_AFTER = 10
+
+    def __init__(self, location: Location, schema: StructType, sorted_by: str | None = None):
+        super().__init__(location, schema)
+        self.sorted_by = sorted_by
 
     def write(self, number: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as batch ``number`` and read them back. Lower numbers become final."""
-        written = self._store(number, rows)
-        earlier = self._needed(before=number)
-        if len(earlier) >= self.MERGE_AFTER:
-            # What the last merge replaced was left until now for readers still at work on it.
-            self._discard_own_folders(keep=[*earlier.values(), written])
-            self._store(max(earlier), self._scan(*earlier.values()), _MERGED)
+        written = self._store(number, self._sorted(rows))
+        # What the last merge replaced was left until now for readers still at work on it.
+        self._discard_own_folders(keep=[*self._needed(number).values(), written])
+        while self._merge_newest(before=number):
+            pass
         return self._scan(written)
 
+    def next_number(self) -> int:
+        return 1 + max(self.numbers(), default=-1)
+
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those below the current batch ``before``."""
         return self._scan(*self._needed(before).values())
@@ -148,10 +196,34 @@ class BatchLog(_NumberedWrites):
         """The rows of the current batch ``number``."""
         return self._scan(self._finished()[number])
 
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+
     def _needed(self, before: int | None) -> dict[int, Location]:
-        finished = self._finished(before)
-        merges = [n for n, folder in finished.items() if folder.name.startswith(_MERGED)]
-        return {n: folder for n, folder in finished.items() if not merges or n >= merges[-1]}
+        """The folders that hold each batch once, by the last number in them, newest first."""
+        needed, covered_from = {}, None
+        for number, folder in reversed(self._finished(before).items()):
+            if covered_from is None or number < covered_from:
+                needed[number], covered_from = folder, _tier_and_first(number, folder)[1]
+        return needed
+
+    def _merge_newest(self, before: int) -> bool:
+        """Merge the newest final folders if they fill a tier, and tell whether they did."""
+        newest = list(self._needed(before).items())[: self.MERGE_AFTER]
+        spans = [_tier_and_first(*each) for each in newest]
+        if len(newest) < self.MERGE_AFTER or spans[0][0] < spans[-1][0]:
+            return False
+        rows = self._scan(*(folder for _, folder in newest))
+        if self.sorted_by:
+            rows = self._sorted(rows.repartitionByRange(self.sorted_by))
+        self._store(newest[0][0], rows, f"tier{spans[0][0] + 1}from{spans[-1][1]}")
+        return True
+
+
+def _tier_and_first(number: int, folder: Location) -> tuple[int, int]:
+    """How often the rows of a folder have been merged, and the number of its first batch."""
+    merged = re.match(r"tier([0-9]+)from([0-9]+)-", folder.name)
+    return (int(merged[1]), int(merged[2])) if merged else (0, number)
 
 
 class VersionedTable(_NumberedWrites):

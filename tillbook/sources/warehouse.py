@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from tillbook.schemas import SUMMARIES, Summary
 from tillbook.sources.fact_table import FactTable
 from tillbook.sources.filesystem import Location
-from tillbook.sources.tables import Table
+from tillbook.sources.tables import SwappedTable, Table
 
 FACT_TABLE = "order_facts"
 
@@ -24,8 +24,8 @@ class Warehouse:
     def table(self, name: str, schema: StructType) -> Table:
         return Table(self.root / name, schema)
 
-    def summary(self, summary: Summary) -> Table:
-        return self.table(summary.table, summary.schema)
+    def summary(self, summary: Summary) -> SwappedTable:
+        return SwappedTable(self.root / summary.table, summary.schema)
 
     def row_counts(self) -> dict[str, int]:
         """The number of rows in the fact table and in each of the four summaries."""

@@ -1,44 +1,51 @@
-"""Run the gated load continuously on a folder in which order files land."""
+"""Run the gated load continuously on a folder in which order files land, or on a single path."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructType
 
-from tillbook.plans.gate import FileVerdict, validate_files
-from tillbook.plans.load import append_missing, unseen_file_orders
+from tillbook.operators.incremental import in_id_ranges
+from tillbook.plans.load import FileRun, last_file_id, load_files
+from tillbook.plans.retries import RetryPolicy
 from tillbook.schemas import FILE_FACT_SCHEMA, optional
-from tillbook.sources.fact_table import FactTable
+from tillbook.skew import lookup_join
 from tillbook.sources.filesystem import Location
-from tillbook.sources.literal import literal_rows
-from tillbook.sources.order_files import OrderFile, list_order_files, order_file_uri
+from tillbook.sources.literal import literal_rows, no_rows
+from tillbook.sources.order_files import OrderFile, order_file_uri, stated_file_id
+from tillbook.sources.scratch import materialize
 from tillbook.sources.tables import BatchLog
+from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.job import StreamJob
 
+# A delivery is known by its path, size and time, so a file that is written again is a new one.
+_DELIVERY = optional(uri=StringType(), size=LongType(), modified=LongType())
 VERDICT_SCHEMA = StructType(
-    optional(
+    _DELIVERY
+    + optional(
         file_id=LongType(),
-        uri=StringType(),
         records=LongType(),
         status=StringType(),
         error_counts=MapType(StringType(), LongType()),
         refusal=StringType(),
     )
 )
+_ORIGIN_SCHEMA = FILE_FACT_SCHEMA[:2]
 
 
 def arriving_files(
     spark: SparkSession, source: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream with the ``path`` of every file or part that lands below ``source``.
+    """A stream with the ``path`` of every file or part that lands at or below ``source``.
 
     Contents are left to the load, which must read each file whole and under its own header.
     """
-    folder = Location(spark, source)
-    if not folder.exists():
+    location = Location(spark, source)
+    if not location.exists():
         raise FileNotFoundError(f"order source does not exist: {source}")
     reader = (
         spark.readStream.format("binaryFile")
@@ -47,65 +54,119 @@ def arriving_files(
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder.pattern).select(F.col("_metadata.file_path").alias("path"))
+    return reader.load(location.stream_pattern).select(F.col("_metadata.file_path").alias("path"))
 
 
 class FileLoad(StreamJob):
-    """Validate each order file that lands in ``source`` and append its unseen orders once.
+    """Give every delivery to ``source`` a run of the gated load, audit row and summaries included.
 
-    Files must appear whole. A micro-batch records its verdicts and the rows it is about to
-    append before it touches the table, so a repeat of it appends only what is still missing.
+    Files must appear whole. A delivery is due until its verdict is stored, which comes last; a
+    load that was stopped before that is run again and appends only what is still missing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, source: str, table: FactTable):
-        super().__init__(spark, folder)
-        self.source = source
-        self.table = table
+    def __init__(
+        self, folder: str, source: str, warehouse: Warehouse, policy: RetryPolicy | None = None
+    ):
+        super().__init__(warehouse.spark, folder)
+        self.source = Location(self.spark, source)
+        self.warehouse = warehouse
+        self.policy = policy
         self.verdicts = BatchLog(self.folder / "verdicts", VERDICT_SCHEMA)
-        self.appended = BatchLog(self.folder / "appended", FILE_FACT_SCHEMA)
+        self.origins = BatchLog(self.folder / "origins", _ORIGIN_SCHEMA, "order_id")
+        self._loading = Lock()
 
     def store(self, batch: DataFrame, number: int) -> None:
-        if number in self.appended.numbers():
-            append_missing(self.table, self.appended.read_batch(number))
-            return
-        verdicts = validate_files(self.spark, self._due_files(batch, number))
-        self.verdicts.write(number, self._verdict_rows(verdicts))
-        admitted = [verdict for verdict in verdicts if not verdict.refusal]
-        if admitted:
-            self.table.create_if_absent()
-            unseen = unseen_file_orders(admitted, self.table.read_checked())
-            self.table.append(self.appended.write(number, unseen))
+        announced = batch.select(order_file_uri(F.col("path"), self._parent)).distinct()
+        self.load_due({row[0] for row in announced.collect()})
+
+    def watch(self, interval: str | None = None, files_per_batch: int | None = None) -> None:
+        """Load deliveries every ``interval``; without one, load what has arrived and stop.
+
+        Spark announces each path only once, so overwritten files are looked for between triggers.
+        """
+        query = self.start(arriving_files(self.spark, self.source.path, files_per_batch), interval)
+        try:
+            seconds = interval and _in_seconds(self.spark, interval)
+            while query.isActive and not query.awaitTermination(seconds):
+                if interval and not query.status["isDataAvailable"]:
+                    self.load_due()
+            query.awaitTermination()
+            self.load_due()
+        finally:
+            query.stop()
+
+    def load_due(self, announced: Collection[str] | None = None) -> list[FileRun]:
+        """Load the deliveries without a verdict: all, or those up to the last ``announced`` URI.
+
+        Spark announces by modification time, which need not be the order of loading.
+        """
+        with self._loading:
+            due = self._due_deliveries()
+            while due and announced is not None and due[-1].uri not in announced:
+                due.pop()
+            if not due:
+                return []
+            files = self._numbered([Location.from_uri(self.spark, each.uri) for each in due])
+            runs = load_files(self.warehouse, files, self.policy, self._note_origins)
+            verdicts = literal_rows(self.spark, map(_verdict, due, runs), VERDICT_SCHEMA)
+            self.verdicts.write(self.verdicts.next_number(), verdicts.coalesce(1))
+            return runs
 
     def read(self) -> DataFrame:
-        """The rows appended so far, each with the ``file_id`` that brought it."""
-        return self.appended.read()
+        """The stored rows of the orders appended so far, each with the ``file_id`` that brought it."""
+        if not self.warehouse.facts.exists():
+            return no_rows(self.spark, FILE_FACT_SCHEMA)
+        last_claims = self.origins.read().groupBy("order_id").agg(F.max("file_id").alias("file_id"))
+        origins = materialize(last_claims)
+        facts = self.warehouse.facts.read().where(in_id_ranges(origins))
+        return lookup_join(facts, origins, ["order_id"]).select(*FILE_FACT_SCHEMA.names)
 
     def rejected_files(self) -> DataFrame:
-        """The files that were kept out, with their error counts."""
+        """The deliveries that were kept out, with their error counts."""
         return self.verdicts.read().where(F.col("refusal").isNotNull())
 
-    def _due_files(self, batch: DataFrame, number: int) -> list[OrderFile]:
-        """All files without a verdict, up to the last one that the micro-batch announces.
+    @property
+    def _parent(self) -> Location:
+        """The folder whose entries are the order files."""
+        return self.source if self.source.is_folder() else self.source.parent
 
-        Spark announces by modification time, which need not be the order of loading.
-        """
-        uris = batch.select(order_file_uri(F.col("path"), Location(self.spark, self.source)))
-        announced = {row[0] for row in uris.distinct().collect()}
-        handled = {row.uri for row in self.verdicts.read(before=number).select("uri").collect()}
-        files = list_order_files(self.spark, self.source)
-        reach = max((n for n, file in enumerate(files, 1) if file.uri in announced), default=0)
-        return [file for file in files[:reach] if file.uri not in handled]
-
-    def _verdict_rows(self, verdicts: Sequence[FileVerdict]) -> DataFrame:
-        records = (
-            {
-                "file_id": verdict.file.file_id,
-                "uri": verdict.file.uri,
-                "records": verdict.records,
-                "status": verdict.status,
-                "error_counts": verdict.errors,
-                "refusal": verdict.refusal,
-            }
-            for verdict in verdicts
+    def _note_origins(self, orders: DataFrame) -> None:
+        self.origins.write(self.origins.next_number(), orders)
+
+    def _due_deliveries(self) -> list[Row]:
+        """The deliveries without a verdict, in loading order. Only these leave the executors."""
+        parts = self.spark.read.load(self.source.pattern, "binaryFile", recursiveFileLookup=True)
+        uri = order_file_uri(F.col("_metadata.file_path"), self._parent).alias("uri")
+        deliveries = parts.groupBy(uri).agg(
+            F.sum("length").alias("size"), F.max(F.unix_millis("modificationTime")).alias("modified")
         )
-        return literal_rows(self.spark, records, VERDICT_SCHEMA)
+        handled = self.verdicts.read().hint("merge")
+        due = deliveries.join(handled, deliveries.columns, "left_anti").collect()
+        stated = {each.uri: stated_file_id(each.uri.rpartition("/")[2]) for each in due}
+        if None in stated.values():
+            return sorted(due, key=lambda each: (each.modified, each.uri))
+        return sorted(due, key=lambda each: stated[each.uri])
+
+    def _numbered(self, locations: list[Location]) -> list[OrderFile]:
+        """Files named ``file_id=N`` keep their numbers if all are new; otherwise ids count on."""
+        stated = [stated_file_id(location.name) for location in locations]
+        last = self.verdicts.read().agg(F.max("file_id")).first()[0]
+        if None in stated or (last is not None and stated[0] <= last):
+            first = 1 + max(last or 0, last_file_id(self.warehouse))
+            stated = range(first, first + len(locations))
+        return list(map(OrderFile, stated, locations))
+
+
+def _verdict(delivery: Row, run: FileRun) -> dict[str, object]:
+    return delivery.asDict() | {
+        "file_id": run.file_id,
+        "records": run.source_records,
+        "status": run.data_quality_status,
+        "error_counts": run.error_counts,
+        "refusal": run.error_message,
+    }
+
+
+def _in_seconds(spark: SparkSession, interval: str) -> float:
+    after_epoch = F.timestamp_seconds(F.lit(0)) + F.lit(interval).cast("interval")
+    return spark.range(1).select(after_epoch.cast("double")).first()[0]

@@ -25,10 +25,7 @@ def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = No
     reader = spark.readStream.schema(FEED_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A file stream takes a folder or a glob, so a single file is named by a glob.
-    return reader.parquet(
-        source.pattern if source.is_folder() else f"{source.parent.pattern}/{{{source.name}}}"
-    )
+    return reader.parquet(source.stream_pattern)
 
 
 class StreamJob(ABC):

@@ -1,7 +1,8 @@
 """Load and sum the row feed as it arrives.
 
 An order may be sent again months later, so what has been seen is kept in tables, not in
-watermarked state that would forget it.
+watermarked state that would forget it. A micro-batch pushes the ranges of its own ids into the
+scans of those tables, which then skip the rest of the history.
 """
 
 from __future__ import annotations
@@ -10,21 +11,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, LongType, StructType
 
+from tillbook.operators.enrich import price_for_totals, price_staged_orders
 from tillbook.operators.incremental import (
+    in_id_ranges,
     last_per_order,
     latest_staged_orders,
     narrowed_to,
     unseen_staged_orders,
 )
-from tillbook.operators.summaries import by_dimension, rolled_up
-from tillbook.plans.feed_load import replace_orders
-from tillbook.schemas import DIMENSIONS, FEED_FACT_SCHEMA, TOTALS_SCHEMA
+from tillbook.operators.summaries import by_dimension
+from tillbook.plans.feed_load import TOO_LARGE_SCHEMA, replace_orders, without_too_large
+from tillbook.schemas import (
+    DIMENSIONS,
+    FEED_FACT_SCHEMA,
+    MONEY_TOTAL,
+    TOTALS_SCHEMA,
+    WIDE_QUANTITY,
+    optional,
+    required,
+)
 from tillbook.skew import lookup_join
 from tillbook.sources.fact_table import FactTable
 from tillbook.sources.scratch import staged
-from tillbook.sources.tables import BatchLog, VersionedTable
+from tillbook.sources.tables import BatchLog, Table, VersionedTable
 from tillbook.streaming.job import StreamJob
 
 
@@ -33,6 +44,7 @@ class NewOrders(StreamJob):
 
     First means the lowest ``row_id``, even if that row is the last to arrive. ``read_facts`` is
     called for every micro-batch, so that a running stream sees what other loads have added.
+    If the first row is too large to store, it is reported and no later row takes its place.
     """
 
     def __init__(self, spark: SparkSession, folder: str, read_facts: Callable[[], DataFrame]):
@@ -40,61 +52,91 @@ class NewOrders(StreamJob):
         self.read_facts = read_facts
         self.accepted = FactTable(spark, (self.folder / "accepted").path, FEED_FACT_SCHEMA)
         self.accepted.create_if_absent()
+        self._too_large = Table(self.folder / "too_large_orders", TOO_LARGE_SCHEMA)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        unseen = unseen_staged_orders(batch, self.read_facts())
-        held = narrowed_to(self.accepted.read(), batch).select(
-            "order_id", F.col("row_id").alias("held_row_id")
-        )
+        in_batch = in_id_ranges(batch)
+        unseen = price_staged_orders(unseen_staged_orders(batch, self.read_facts().where(in_batch)))
+        held = narrowed_to(self._first_rows().where(in_batch), batch)
+        held = held.groupBy("order_id").agg(F.min("row_id").alias("held_row_id"))
         matched = unseen.join(held.hint("merge"), "order_id", "left")
         is_new = F.col("held_row_id").isNull()
-        is_earlier = F.col("row_id") < F.col("held_row_id")
+        # A row equal to the held one is stored again: its first try may have got only halfway.
+        is_earlier = F.col("row_id") <= F.col("held_row_id")
         with staged(matched.where(is_new | is_earlier)) as winners:
+            storable = without_too_large(winners, self._too_large)
             if winners.where(is_earlier).isEmpty():
-                self.accepted.append(winners)
+                self.accepted.append(storable)
             else:
-                replace_orders(self.accepted, winners)
+                replace_orders(self.accepted, winners.where(is_earlier), storable, in_batch)
 
     def read(self) -> DataFrame:
         return self.accepted.read()
 
+    def too_large(self) -> DataFrame:
+        """The ``row_id`` and ``order_id`` of the first rows that could not be stored."""
+        firsts = self._first_rows().groupBy("order_id").agg(F.min("row_id").alias("row_id"))
+        return self._too_large.read().join(firsts, TOO_LARGE_SCHEMA.names, "left_semi")
+
+    def _first_rows(self) -> DataFrame:
+        return self._too_large.read().union(self.accepted.read().select(*TOO_LARGE_SCHEMA.names))
+
 
 class LiveSummaries(StreamJob):
     """Totals by day, category, store and payment method over each order's latest valid row.
 
     A micro-batch adds the orders that it brings or corrects and takes their earlier versions off
-    the previous totals; orders that it does not mention are not summed again.
+    the previous totals; orders that it does not mention are not summed again. Every valid order
+    counts, however large. A sum reads as null for as long as its column cannot hold it.
     """
 
-    MEASURES = ("order_count", "total_quantity", "net_sales")
     VERSION_SCHEMA = StructType(
-        [FEED_FACT_SCHEMA[n] for n in ("order_id", "row_id", *DIMENSIONS, "quantity", "net_sales")]
+        [FEED_FACT_SCHEMA[name] for name in ("order_id", "row_id", *DIMENSIONS, "quantity")]
+        + optional(net_sales=MONEY_TOTAL)
     )
-    SCHEMA = StructType([TOTALS_SCHEMA[name] for name in ("dimension", "member", *MEASURES)])
+    # Wider than the result, so that correcting an absurd order brings the true totals back.
+    _SUMS = StructType(
+        required(
+            order_count=LongType(),
+            total_quantity=DecimalType(38, 0),
+            net_sales=DecimalType(38, 2),
+            unpriced_orders=LongType(),
+        )
+    )
+    _STATE_SCHEMA = StructType([TOTALS_SCHEMA["dimension"], TOTALS_SCHEMA["member"], *_SUMS])
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.versions = BatchLog(self.folder / "order_versions", self.VERSION_SCHEMA)
-        self.totals = VersionedTable(self.folder / "totals", self.SCHEMA)
+        self.versions = BatchLog(self.folder / "order_versions", self.VERSION_SCHEMA, "order_id")
+        self.totals = VersionedTable(self.folder / "totals", self._STATE_SCHEMA)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        arrived = self.versions.write(number, latest_staged_orders(batch))
-        history = self.versions.read(before=number)
-        counted = last_per_order(
-            lookup_join(history, arrived.select("order_id"), ["order_id"], "left_semi"), "row_id"
-        )
-        changes = _signed_changes(arrived, counted)
-        cells = changes.groupBy(*DIMENSIONS).agg(*rolled_up(self.MEASURES))
+        arrived = self.versions.write(number, price_for_totals(latest_staged_orders(batch)))
+        sums = [F.sum(name).alias(name) for name in self._SUMS.names]
+        changes = _signed_changes(arrived, self.counted_versions(arrived, number))
         totals = (
-            by_dimension(cells, DIMENSIONS, self.MEASURES)
+            by_dimension(changes.groupBy(*DIMENSIONS).agg(*sums), DIMENSIONS, self._SUMS.names)
             .unionByName(self.totals.read(before=number))
             .groupBy("dimension", "member")
-            .agg(*rolled_up(self.MEASURES))
+            .agg(*sums)
         )
         self.totals.write(number, totals.where(F.col("order_count") > 0))
 
+    def counted_versions(self, orders: DataFrame, before: int) -> DataFrame:
+        """The version in which the micro-batches below ``before`` count each of the ``orders``."""
+        history = self.versions.read(before).where(in_id_ranges(orders))
+        mentioned = lookup_join(history, orders.select("order_id"), ["order_id"], "left_semi")
+        return last_per_order(mentioned, "row_id")
+
     def read(self) -> DataFrame:
-        return self.totals.read()
+        net_sales = F.when(F.col("unpriced_orders") == 0, F.col("net_sales").try_cast(MONEY_TOTAL))
+        return self.totals.read().select(
+            "dimension",
+            "member",
+            "order_count",
+            F.col("total_quantity").try_cast("long").alias("total_quantity"),
+            net_sales.alias("net_sales"),
+        )
 
 
 def _signed_changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
@@ -110,7 +152,8 @@ def _signed_changes(arrived: DataFrame, counted: DataFrame) -> DataFrame:
         .select(
             *DIMENSIONS,
             sign.alias("order_count"),
-            (sign * F.col("quantity")).alias("total_quantity"),
-            (sign * F.col("net_sales")).alias("net_sales"),
+            (sign * F.col("quantity").cast(WIDE_QUANTITY)).alias("total_quantity"),
+            (sign * F.zeroifnull("net_sales")).alias("net_sales"),
+            F.when(F.col("net_sales").isNull(), sign).otherwise(0).alias("unpriced_orders"),
         )
     )
