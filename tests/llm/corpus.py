@@ -4,7 +4,9 @@ import random
 
 import pyarrow as pa
 
-SYLLABLES = ["ka", "lo", "mi", "ter", "an", "où", "sch", "ñe", "ra", "tion", "ul", "be", "is", "dor"]
+SYLLABLES = [
+    "ka", "lo", "mi", "ter", "an", "où", "sch", "ñe", "ra", "tion", "ul", "be", "is", "dor"
+]
 
 # Null, empty and blank texts, few words, white space of all kinds, and characters of 2 to 4 bytes.
 ODD_TEXTS = [

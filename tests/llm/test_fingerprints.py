@@ -61,7 +61,9 @@ def test_the_merged_sketches_of_overlapping_parts_equal_that_of_the_whole(spark,
 def test_sketches_survive_as_text_and_need_no_python_workers(spark, capsys):
     documents = documents_of(spark, enumerate(ODD_TEXTS)).repartition(2)
     sketched = fingerprints.fingerprint_documents(documents.withColumn("sketch", F.lit("clash")))
-    result = sketched.withColumn("again", fingerprints.from_text(fingerprints.as_text(F.col("sketch"))))
+    result = sketched.withColumn(
+        "again", fingerprints.from_text(fingerprints.as_text(F.col("sketch")))
+    )
     assert all(row["again"] == row["sketch"] for row in records(result))
     result.explain()
     assert "Python" not in capsys.readouterr().out

@@ -24,11 +24,15 @@ def weights_of(spark, weights):
 def corpus():
     """Sources of 1000, 20, 100, 80, 0 and 50 words, with repeated rows and a null id."""
     rng = random.Random(3)
-    sizes = {"big": [10] * 70 + [300], "tiny": [20], "mid": [30, 70], None: [40], "unweighted": [50]}
+    sizes = {
+        "big": [10] * 70 + [300], "tiny": [20], "mid": [30, 70], None: [40], "unweighted": [50]
+    }
     texts = [(source, prose(rng, size)) for source, some in sizes.items() for size in some]
     rows = [(number, *row) for number, row in enumerate(texts)]
     repeated = (None, None, prose(rng, 20))
-    return [*rows, repeated, repeated, (900, "blank", None), (901, "blank", " \n"), (902, "mid", "")]
+    return [
+        *rows, repeated, repeated, (900, "blank", None), (901, "blank", " \n"), (902, "mid", "")
+    ]
 
 
 WEIGHTS = {"big": 1, "tiny": 5, "mid": 2, None: 0.25, "blank": 9, "absent": 4}

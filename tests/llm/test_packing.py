@@ -26,7 +26,9 @@ def plain_ids(name, texts):
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 1, 4, 30])), min_size=1, max_size=9))
+@given(
+    st.lists(st.tuples(st.integers(1, 10), st.sampled_from([0, 1, 4, 30])), min_size=1, max_size=9)
+)
 def test_no_other_choice_of_cuts_is_cheaper(steps):
     places = list(accumulate((gap for gap, _ in steps), initial=0))
     penalties = dict(zip(places, [0, *(penalty for _, penalty in steps)]))
@@ -57,7 +59,9 @@ def test_the_stream_holds_the_tokenizer_s_ids_and_marks_sentences(name):
 
 def test_sequences_hold_every_id_once_and_in_order(spark):
     rng = random.Random(12)
-    texts = [*ODD_TEXTS, "no full stop " * 900, *(prose(rng, rng.randrange(200)) for _ in range(150))]
+    texts = [
+        *ODD_TEXTS, "no full stop " * 900, *(prose(rng, rng.randrange(200)) for _ in range(150))
+    ]
     rows = [(None, "first"), *enumerate(texts), (999, "twice"), (999, "twice")]
     documents = documents_of(spark, rng.sample(rows, len(rows))).withColumn("range", F.lit("clash"))
     rules = CutRules(length=512, between_sentences=2, within_sentence=16)
@@ -72,7 +76,8 @@ def test_sequences_hold_every_id_once_and_in_order(spark):
             piece = next(remaining)
             own = np.frombuffer(piece["ids"], "<u4").tolist()
             sequence = sequences.setdefault(piece["sequence_id"], [])
-            assert (piece["doc_id"], piece["start"], piece["doc_tokens"]) == (doc_id, done, len(ids))
+            assert (piece["doc_id"], piece["start"]) == (doc_id, done)
+            assert piece["doc_tokens"] == len(ids)
             assert piece["offset"] == len(sequence) and own == ids[done : done + piece["length"]]
             sequence += own
             done += len(own)

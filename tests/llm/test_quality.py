@@ -25,7 +25,8 @@ def test_gradients_equal_finite_differences():
     model.weights["output"] += np.linspace(-1, 1, len(model.weights["output"]))
 
     def loss_with(name, change):
-        scores = AttentionModel(model.weights | {name: model.weights[name] + change}).apply(bags).scores
+        changed = AttentionModel(model.weights | {name: model.weights[name] + change})
+        scores = changed.apply(bags).scores
         return -np.log(np.where(labels, scores, 1 - scores)).mean()
 
     for name, gradient in model.gradients(bags, labels).items():
@@ -55,7 +56,9 @@ def test_attention_finds_the_one_passage_that_spoils_a_document(spark):
     odd = [(None, text) for text in ODD_TEXTS]
     documents = documents_of(spark, rows + odd + rows[:2]).withColumn("score", F.lit("clash"))
     known = [(number, int(number % 3 > 0)) for number in range(300)]
-    model = fit_quality_model(documents, labels_of(spark, [*known, known[0], (301, None), (None, 1)]))
+    model = fit_quality_model(
+        documents, labels_of(spark, [*known, known[0], (301, None), (None, 1)])
+    )
 
     scored = records(score_quality(documents, model))
     assert len(scored) == len(rows) + len(odd) + 2

@@ -30,7 +30,9 @@ def texts(data_dir):
 
 @pytest.fixture(scope="module")
 def quality(data_dir):
-    return {r["doc_id"]: r["quality"] for r in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()}
+    return {
+        r["doc_id"]: r["quality"] for r in pq.read_table(f"{data_dir}/labels.parquet").to_pylist()
+    }
 
 
 @pytest.mark.parametrize(
@@ -66,7 +68,8 @@ def test_held_out_quality_labels_are_predicted(spark, data_dir, quality):
     rows = records(queries.quality_scores(spark, data_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0) for row in rows)
     judged = [row for row in rows if row["held_out"] and row["doc_id"] in quality]
-    assert sum(row["predicted"] == quality[row["doc_id"]] for row in judged) >= 0.9 * len(judged) > 0
+    right = sum(row["predicted"] == quality[row["doc_id"]] for row in judged)
+    assert right >= 0.9 * len(judged) > 0
 
 
 def test_near_duplicates(spark, data_dir, texts):

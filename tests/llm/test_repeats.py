@@ -32,7 +32,9 @@ def test_merged_transforms_order_all_suffixes_and_measure_their_prefixes(shards,
 
 def assert_equals_brute_force(found, rows, window):
     owners = {}
-    for doc_id, text in sorted((key, (text or "").encode()) for key, text in rows if key is not None):
+    for doc_id, text in sorted(
+        (key, (text or "").encode()) for key, text in rows if key is not None
+    ):
         for at in range(len(text) - window + 1):
             owners.setdefault(text[at : at + window], doc_id)
 
@@ -43,8 +45,10 @@ def assert_equals_brute_force(found, rows, window):
         for at in range(len(text) - window + 1 if row["doc_id"] is not None else 0):
             if owners[text[at : at + window]] < row["doc_id"]:
                 lost[at : at + window] = b"\1" * window
-        runs = [list(run) for is_lost, run in groupby(range(len(text)), lost.__getitem__) if is_lost]
-        assert row["removed"] == [{"start": run[0], "end": run[-1] + 1} for run in runs], row["doc_id"]
+        runs = [
+            list(run) for is_lost, run in groupby(range(len(text)), lost.__getitem__) if is_lost
+        ]
+        assert row["removed"] == [{"start": run[0], "end": run[-1] + 1} for run in runs]
         assert row["kept"] == bytes(byte for byte, is_lost in zip(text, lost) if not is_lost)
 
 

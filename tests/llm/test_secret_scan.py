@@ -78,7 +78,9 @@ def test_base_secrets_equal_those_of_a_plain_search(spark):
         "token" + " " * 5_000 + "= far-away",
     ]
     rows = [*enumerate(texts), (None, texts[-1]), (0, texts[0])]
-    found = records(find_secrets(documents_of(spark, rows).withColumn("secrets", F.lit(1)), BASE_RULES))
+    found = records(
+        find_secrets(documents_of(spark, rows).withColumn("secrets", F.lit(1)), BASE_RULES)
+    )
     assert len(found) == len(rows) and sum(len(row["secrets"]) for row in found) > 500
     for row in found:
         assert row["secrets"] == base_secrets(row["text"] or ""), row["text"][:200]

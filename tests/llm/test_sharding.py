@@ -47,10 +47,14 @@ def shard_sizes(store, rows):
 
 def test_growing_and_shrinking_move_only_what_must_move(spark, tmp_path):
     rng = random.Random(14)
-    texts = [*ODD_TEXTS, *(prose(rng, rng.randrange(60)) for _ in range(900)), *["copy " * 30] * 450]
+    texts = [
+        *ODD_TEXTS, *(prose(rng, rng.randrange(60)) for _ in range(900)), *["copy " * 30] * 450
+    ]
     rows = [*enumerate(texts), (None, "no id"), (7, texts[7])]
     store = ShardStore(spark, str(tmp_path / "a store"))
-    documents = documents_of(spark, rows).withColumns(dict.fromkeys(["shard", "slot"], F.lit("clash")))
+    documents = documents_of(spark, rows).withColumns(
+        dict.fromkeys(["shard", "slot"], F.lit("clash"))
+    )
     store.create(documents, shards=3, file_bytes=16_000)
     before, files = shard_sizes(store, rows), {file.file for file in store.files()}
     total = sum(before)

@@ -43,9 +43,13 @@ def test_round_trip_with_revisits_and_odd_pages(spark, tmp_path, either_size):
     revisits = [(None, common), *((number, common) for number in range(100, 160))]
     pages = pages_of(spark, [(key, URL, html) for key, html in revisits + responses])
     archive = str(tmp_path / "an archive [1]")
-    write_archive(pages.withColumn("digest", F.lit(0)), archive, frame_bytes=2_000, bundle_bytes=6_000)
+    write_archive(
+        pages.withColumn("digest", F.lit(0)), archive, frame_bytes=2_000, bundle_bytes=6_000
+    )
 
-    found = values(read_archive(spark, archive), "page_id", "url", "payload", "record_type", "refers_to")
+    found = values(
+        read_archive(spark, archive), "page_id", "url", "payload", "record_type", "refers_to"
+    )
     assert Counter(found) == Counter(
         [(key, URL, (html or "").encode(), "response", None) for key, html in responses]
         + [(key, URL, html.encode(), "revisit", -5) for key, html in revisits]
@@ -63,7 +67,9 @@ def test_a_lookup_reads_only_the_frames_it_needs(spark, tmp_path):
         bundle.write(b"damage")
 
     found = read_archive(spark, str(tmp_path), index.where("page_id > 1").select("record_id"))
-    assert values(found, "url", "payload") == [(None, b"third"), ("http://%C3%A9%20x%0D%0A", b"second")]
+    assert values(found, "url", "payload") == [
+        (None, b"third"), ("http://%C3%A9%20x%0D%0A", b"second")
+    ]
     with pytest.raises(Exception, match="ZstdError"):
         read_archive(spark, str(tmp_path)).collect()
 

@@ -70,12 +70,14 @@ class Automaton:
 
 @cache
 def compile_patterns(patterns: tuple[bytes, ...]) -> Automaton:
-    """The minimal automaton for patterns in Python's syntax, which must not refer back to groups."""
+    """The minimal automaton for patterns in Python's syntax, without back-references."""
     positions = _Positions(patterns)
     readers, byte_class = np.unique(np.array(positions.reads).T, axis=0, return_inverse=True)
     reader_sets = [sum(1 << int(place) for place in np.flatnonzero(row)) for row in readers]
     subsets, transitions = _subset_construction(positions, reader_sets)
-    accepts = np.array([[subset >> i & 1 for i in range(len(patterns))] for subset in subsets], bool)
+    accepts = np.array(
+        [[subset >> i & 1 for i in range(len(patterns))] for subset in subsets], bool
+    )
     return Automaton(byte_class.astype(np.uint8), *_minimise(transitions, accepts))
 
 
@@ -120,7 +122,9 @@ class _Positions:
                     raise ValueError(f"a finite automaton cannot match {unsupported}")
         return then
 
-    def _repeat(self, inner: _parser.SubPattern, least: int, most: int, then: int, flags: int) -> int:
+    def _repeat(
+        self, inner: _parser.SubPattern, least: int, most: int, then: int, flags: int
+    ) -> int:
         entry = then
         if most > LONGEST_COUNT:
             again = self._add()

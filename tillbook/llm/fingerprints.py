@@ -37,8 +37,8 @@ def sketch(text: Column | str, k: int = SKETCH_SIZE, shingle_words: int = SHINGL
 
         def add_part(so_far: Column, start: Column) -> Column:
             firsts = F.sequence(start, F.least(start + (_SHINGLES_PER_PART - 1), last))
-            limit = _threshold(so_far, k)
-            return merge(so_far, F.filter(F.transform(firsts, shingle_hash), lambda h: h <= limit), k)
+            hashes, limit = F.transform(firsts, shingle_hash), _threshold(so_far, k)
+            return merge(so_far, F.filter(hashes, lambda h: h <= limit), k)
 
         parts = F.sequence(F.lit(0), last, F.lit(_SHINGLES_PER_PART))
         return F.when(F.size(words) > 0, F.aggregate(parts, _empty(), add_part)).otherwise(_empty())
@@ -94,7 +94,7 @@ def fingerprint_documents(
 
 
 def merge_sketches(parts: DataFrame, keys: Sequence[str], k: int = SKETCH_SIZE) -> DataFrame:
-    """One ``sketch`` for each value of ``keys``, such as a book from its chapters or a whole source.
+    """One ``sketch`` for each value of ``keys``, such as a book from its chapters.
 
     Null is a key like any other. No task receives more than ``k`` hashes of a group from another.
     """
@@ -128,4 +128,5 @@ def _share(common: Column, sample: Column, left: Column, right: Column, k: int)
     """The ``common`` hashes as a share of those in ``sample`` for which both sketches can speak."""
     limit = F.least(_threshold(left, k), _threshold(right, k))
     known = F.array_size(F.filter(sample, lambda h: h <= limit))
-    return F.when(F.array_size(sample) == 0, 1.0).otherwise(F.try_divide(F.array_size(common), known))
+    share = F.try_divide(F.array_size(common), known)
+    return F.when(F.array_size(sample) == 0, 1.0).otherwise(share)

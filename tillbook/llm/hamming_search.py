@@ -142,7 +142,7 @@ def _probes(queries: DataFrame, segments: list[range], radius: int) -> DataFrame
 
 
 def _verify(probes: DataFrame, index: DataFrame, segments: list[range]) -> DataFrame:
-    """The probed codes within their query's bound, each reported only by the first step to see it."""
+    """The probed codes within their query's bound, each from the first step that sees it."""
     difference = F.col("query").bitwiseXOR(F.col("code"))
     first_step = F.least(
         *(

@@ -66,7 +66,13 @@ def plan_mix(
     whole_epochs = F.call_function("div", budget, epoch_size)
     taken = whole_epochs * size + F.least(size, F.greatest(left_in_last_epoch, F.lit(0)))
     return lookup_join(placed, targets, ["source_key"]).select(
-        "key.doc_id", "source_key.source", size, "source_size", "target", taken.alias("taken"), "key"
+        "key.doc_id",
+        "source_key.source",
+        size,
+        "source_size",
+        "target",
+        taken.alias("taken"),
+        "key",
     )
 
 
@@ -112,15 +118,17 @@ def _random_key(seed: int) -> Column:
     return F.struct(F.xxhash64(F.lit(seed), "doc_id", _source_key(), "text").alias("lot"), "doc_id")
 
 
-def _source_targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
+def _source_targets(
+    sized: DataFrame, weights: DataFrame, share: float, max_epochs: int
+) -> DataFrame:
     """Each source's size and its target, min(cap, level * weight), by water filling.
 
     Sources reach their caps in the order of cap per weight. Supposing that exactly those before a
     source are full gives a level that is never too high, and is right for the first source that is
     not full. The level is therefore the largest of these guesses.
     """
-    weights = weights.groupBy(_source_key().alias("source_key")).agg(F.sum("weight").alias("weight"))
     cap, weight = F.col("cap"), F.col("weight")
+    weights = weights.groupBy(_source_key().alias("source_key")).agg(F.sum(weight).alias("weight"))
     sources = (
         sized.groupBy("source_key")
         .agg(F.sum("size").alias("source_size"))

@@ -25,7 +25,8 @@ from tillbook.llm.settings import use_small_batches
 from tillbook.llm.tokens import Encoder, TokenStream
 
 _PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "doc_id long, start long, length long, doc_tokens long, "
+    "sequence_id long, offset long, ids binary"
 )
 _SLICE_BYTES = 1 << 20
 _SLICE_TOKENS = 1 << 20
@@ -82,7 +83,9 @@ def pack_documents(
     )
 
 
-def assemble_sequences(pieces: DataFrame, length: int = CutRules.length, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, length: int = CutRules.length, pad_id: int = 0
+) -> DataFrame:
     """Join pieces into rows of ``sequence_id``, ``tokens`` (before padding) and ``ids``.
 
     A sequence is padded to ``length`` unless its number of tokens is a power of two.
@@ -126,15 +129,15 @@ def choose_cuts(places: list[int], penalties: list[int], length: int) -> list[in
 
 def _possible_cuts(stream: TokenStream, rules: CutRules) -> tuple[list[int], list[int]]:
     """The places at which a sequence may end, and the penalty of each."""
-    kinds = np.zeros(len(stream.ids) + 1, np.uint8)
-    kinds[stream.sentence_ends] = 2
-    kinds[stream.document_offsets] = 1
-    borders = np.flatnonzero(kinds)
-    inner = (np.diff(borders) - 1) // rules.longest_uncut
-    kinds[np.repeat(borders[:-1], inner) + spread(np.ones_like(inner), inner) * rules.longest_uncut] = 3
-    places = np.flatnonzero(kinds)
-    penalties = np.array([0, 0, rules.between_sentences, rules.within_sentence])
-    return places.tolist(), penalties[kinds[places]].tolist()
+    borders = np.union1d(stream.sentence_ends, stream.document_offsets)
+    extra = (np.diff(borders) - 1) // rules.longest_uncut
+    steps = spread(np.ones_like(extra), extra)
+    within = np.repeat(borders[:-1], extra) + steps * rules.longest_uncut
+    places = np.sort(np.concatenate([borders, within]))
+    penalties = np.full(len(places), rules.between_sentences)
+    penalties[places.searchsorted(within)] = rules.within_sentence
+    penalties[places.searchsorted(stream.document_offsets)] = 0
+    return places.tolist(), penalties.tolist()
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.Table]:
@@ -152,7 +155,10 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 
 def _pack_range(
-    batches: Iterable[pa.RecordBatch], make_encoder: partial[Encoder], rules: CutRules, block_bytes: int
+    batches: Iterable[pa.RecordBatch],
+    make_encoder: partial[Encoder],
+    rules: CutRules,
+    block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     encoder, sequence_count = make_encoder(), 0
     for block in _blocks(batches, block_bytes):

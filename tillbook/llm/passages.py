@@ -22,7 +22,7 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class Bags:
-    """The passages of several documents: one row of ``features`` each, and where documents begin."""
+    """One row of ``features`` for each passage of some documents, and where each one begins."""
 
     features: np.ndarray
     offsets: np.ndarray
@@ -54,7 +54,8 @@ def describe_passages(texts: pa.Array) -> Bags:
     counts = np.maximum(1, -(-lengths // PASSAGE_BYTES))
     document = np.repeat(np.arange(len(lengths)), counts)
     place = spread(np.zeros_like(counts), counts)
-    borders = np.append(offsets[document] + place * lengths[document] // counts[document], len(data))
+    starts = offsets[document] + place * lengths[document] // counts[document]
+    borders = np.append(starts, len(data))
     sizes = np.diff(borders)
 
     cells = np.repeat(np.arange(len(sizes)) * 256, sizes) + data

@@ -29,11 +29,12 @@ def fit_quality_model(
     max_passages: int = 100_000,
     seed: int = 0,
 ) -> AttentionModel:
-    """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label`` 0 or 1).
+    """Learn from ``documents`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``).
 
-    The model sees a repeatable random sample of whole documents: at most ``max_documents`` labelled
-    ids with ``max_passages`` passages in all. Null ids and null labels are ignored, several labels
-    of one id are averaged, and without any example the model scores everything 0.5.
+    A label is 1 for a good document and 0 for a bad one. The model sees a repeatable random sample
+    of whole documents: at most ``max_documents`` labelled ids with ``max_passages`` passages in
+    all. Null ids and null labels are ignored, several labels of one id are averaged, and without
+    any example the model scores everything 0.5.
     """
     lot = F.xxhash64(F.lit(seed), "doc_id")
     chosen = (
@@ -59,7 +60,8 @@ def fit_quality_model(
         return AttentionModel.untrained(seed)
     data, offsets = flat_bytes(sample["features"])
     rows = data.view(np.float32).reshape(-1, FEATURE_COUNT)
-    return AttentionModel.fit(Bags(rows, offsets // rows[0].nbytes), sample["label"].to_numpy(), seed)
+    bags = Bags(rows, offsets // rows[0].nbytes)
+    return AttentionModel.fit(bags, sample["label"].to_numpy(), seed)
 
 
 def score_quality(documents: DataFrame, model: AttentionModel) -> DataFrame:

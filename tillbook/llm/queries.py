@@ -30,7 +30,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAREST_EMBEDDINGS_SQL = """
 WITH codes AS (
     SELECT vec_id, CAST(list_sum([
-        CASE WHEN embedding[i + 1] > 0 AND NOT isnan(embedding[i + 1]) THEN 1::HUGEINT << i ELSE 0 END
+        CASE WHEN embedding[i + 1] > 0 AND NOT isnan(embedding[i + 1])
+             THEN 1::HUGEINT << i ELSE 0 END
         FOR i IN range(64)
     ]) AS UBIGINT) AS code
     FROM embeddings WHERE embedding IS NOT NULL
@@ -40,7 +41,8 @@ WITH codes AS (
     FROM codes q, codes c WHERE q.vec_id % 20 = 0
 )
 SELECT query_id,
-       CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbour_id) AS INTEGER) AS rank,
+       CAST(row_number() OVER (PARTITION BY query_id ORDER BY distance, neighbour_id) AS INTEGER)
+           AS rank,
        neighbour_id, distance
 FROM distances QUALIFY rank <= 10
 """
@@ -74,8 +76,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has not seen the held-out labels."""
-    scored = score_quality(datasets.documents(spark, data_dir), recipe.quality_model(spark, data_dir))
-    return scored.select(
+    model = recipe.quality_model(spark, data_dir)
+    return score_quality(datasets.documents(spark, data_dir), model).select(
         "doc_id",
         recipe.is_held_out().alias("held_out"),
         "score",
@@ -103,7 +105,7 @@ WITH payloads AS (
     FROM pages
 ), compared AS (
     SELECT *, CASE WHEN payload_bytes >= 100
-                   THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+        THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,
@@ -135,4 +137,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         datasets.documents(spark, data_dir), tokenizer_file(recipe.VOCABULARY), recipe.END_ID
     )
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

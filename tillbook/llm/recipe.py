@@ -24,5 +24,6 @@ def quality_model(spark: SparkSession, data_dir: str) -> AttentionModel:
     """The classifier learned from a data folder's quality labels that are not held out."""
     labels = datasets.labels(spark, data_dir).where(~is_held_out())
     return fit_quality_model(
-        datasets.documents(spark, data_dir), labels.select("doc_id", F.col("quality").alias("label"))
+        datasets.documents(spark, data_dir),
+        labels.select("doc_id", F.col("quality").alias("label")),
     )

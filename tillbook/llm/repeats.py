@@ -97,7 +97,7 @@ def _repeated_spans(passages: DataFrame, window: int, max_route_bytes: int) -> D
 
 
 def _judge_passages(distinct: DataFrame, window: int, max_route_bytes: int) -> DataFrame:
-    """Each passage's ``key`` and ``first_id``, with the ``spans`` that an earlier document holds."""
+    """Each passage's ``key`` and ``first_id``, and the ``spans`` that earlier documents hold."""
     crowded = materialize(
         distinct.groupBy("route")
         .agg(F.sum(F.length("passage")).alias("bytes"))
@@ -139,7 +139,7 @@ def _judge_windows(passages: DataFrame, window: int) -> DataFrame:
 
 
 def _merge_routes(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Judge passages sorted by route, taking as many whole routes at a time as fit the CPU cache."""
+    """Judge passages sorted by route, as many whole routes at a time as fit the CPU cache."""
     for batch, routes in whole_groups(batches, "route"):
         route_bytes = np.add.reduceat(pc.binary_length(batch["passage"]).to_numpy(), routes[:-1])
         for some in bounded_slices(route_bytes, _MERGE_BYTES):

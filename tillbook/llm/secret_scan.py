@@ -49,7 +49,9 @@ BASE_RULES = (
 )
 # Credentials in well-known formats.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----"),
+    Rule(
+        "private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----"
+    ),
     Rule("web_token", r"\beyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
     Rule("bearer", r"\bBearer ([\w.~+/-]+=*)", group=1, min_length=20),
     Rule("prefixed_token", r"\b(?:gh[opsu]_|xox[abp]-|sk_live_)[\w-]+", min_length=24),

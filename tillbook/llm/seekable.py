@@ -1,6 +1,6 @@
 """Files in the Zstandard seekable format: independent frames, then a table of their sizes.
 
-The table sits in a skippable frame, so any Zstandard decoder can also read the file straight through.
+The table sits in a skippable frame, so any Zstandard decoder can read the file straight through.
 """
 
 from __future__ import annotations

@@ -45,7 +45,7 @@ class ShardFile:
 
 @dataclass(frozen=True)
 class Resharding:
-    """What a resharding did. ``transfers`` has the planned bytes from each old to each new shard."""
+    """What a resharding did. ``transfers`` has the planned bytes per old and new shard."""
 
     transfers: np.ndarray
     moved_bytes: int
@@ -68,7 +68,9 @@ class ShardStore:
         """
         if self._versions():
             raise FileExistsError(self.location.path)
-        sized = documents.withColumns({"size": byte_count("text") + 1, _PLACEMENT: F.xxhash64("text")})
+        sized = documents.withColumns(
+            {"size": byte_count("text") + 1, _PLACEMENT: F.xxhash64("text")}
+        )
         groups = sized.groupBy(_PLACEMENT).agg(F.sum("size").alias(_LOOKUP))
         with shuffles_released(self.spark), staged(groups) as groups:
             shard_bytes = (groups.agg(F.sum(_LOOKUP)).first()[0] or 0) // shards
@@ -93,7 +95,7 @@ class ShardStore:
         return sorted((ShardFile(**line) for line in lines), key=lambda f: (f.shard, f.first_slot))
 
     def read(self) -> DataFrame:
-        """All rows, each with its ``size``, ``shard`` and ``slot``, which counts from 0 per shard."""
+        """All rows, each with its ``size``, ``shard`` and ``slot``, counted from 0 per shard."""
         places = self._manifest().select(
             F.col("file").alias(_FILE), F.struct("shard", "first_slot").alias(_LOOKUP)
         )
@@ -132,8 +134,9 @@ class ShardStore:
         if affected:
             lines = ({_FILE: file.file, _LOOKUP: route} for file, route in affected.items())
             schema = StructType.fromDDL(f"{_FILE} string, {_LOOKUP} array<int>")
+            destinations = literal_rows(self.spark, lines, schema)
             moved = (
-                lookup_join(self._scan(list(affected)), literal_rows(self.spark, lines, schema), [_FILE])
+                lookup_join(self._scan(list(affected)), destinations, [_FILE])
                 .withColumn("shard", F.col(_LOOKUP)[_block() % F.size(_LOOKUP)])
                 .drop(_FILE, _LOOKUP, "slot")
             )
@@ -188,7 +191,9 @@ class ShardStore:
     def _scan_paths(self, paths: Sequence[Location]) -> DataFrame:
         columns = self.location / "columns"
         reader = self.spark.read.schema(self.spark.read.parquet(columns.pattern).schema)
-        rows = reader.parquet(*(path.pattern for path in paths or [columns]), recursiveFileLookup=True)
+        rows = reader.parquet(
+            *(path.pattern for path in paths or [columns]), recursiveFileLookup=True
+        )
         source = rows.metadataColumn("_metadata")
         return rows.withColumns(
             {_FILE: F.substring_index(source["file_path"], "/", -3), "slot": source["row_index"]}
@@ -205,7 +210,8 @@ class ShardStore:
             .agg(F.count("*"), F.sum("size"), F.min(_PLACEMENT).alias("first"))
             .collect()
         )
-        added = [ShardFile(*line[:4], 0) for line in sorted(written, key=lambda line: line["first"])]
+        written.sort(key=lambda line: line["first"])
+        added = [ShardFile(*line[:4], first_slot=0) for line in written]
 
         lines, slots = [], {}
         for file in [*kept, *added]:

@@ -169,7 +169,9 @@ def _links(distinct: DataFrame, max_distance: int, strip_size: int) -> DataFrame
     )
 
 
-def _spanning_links(batches: Iterable[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
+def _spanning_links(
+    batches: Iterable[pa.RecordBatch], max_distance: int
+) -> Iterator[pa.RecordBatch]:
     """Verify all pairs of each tile, and link each fingerprint to the first of its cluster."""
     for batch, offsets in whole_groups(batches, "tile"):
         fingerprints = batch["fingerprint"].to_numpy()

@@ -23,7 +23,7 @@ from tillbook.llm.batches import (
 
 _SLICE_BYTES = 256 << 10
 _WORDS_PER_CALL = 256
-# Latin, Greek or Cyrillic letters, then perhaps punctuation. In lower case, İ is not only a letter.
+# Latin, Greek or Cyrillic letters, then perhaps punctuation. Lower case splits İ in two.
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ωА-я]+)(?P<rest>[.,;:!?*#$%&)]*)$"
 _PROBE = " It's a PROBE,\tof  White\r\nspace: 12 3. Été!? (x*#$%&); "
 
@@ -75,11 +75,14 @@ class Encoder:
             sentence_ends.append(done + ends + offsets[1:].searchsorted(ends))
             done += len(streams[-1])
         return TokenStream(
-            np.concatenate(streams), offsets_of(np.concatenate(lengths)), np.concatenate(sentence_ends)
+            np.concatenate(streams),
+            offsets_of(np.concatenate(lengths)),
+            np.concatenate(sentence_ends),
         )
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
 
     def _by_word(self, slices: list[pa.Array]) -> Iterator[_Encoded]:
         words, first_words, last_words = [], [], []

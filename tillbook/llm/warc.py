@@ -146,7 +146,9 @@ def read_archive(spark: SparkSession, path: str, wanted: DataFrame | None = None
 def _record_id(page_id: Column) -> Column:
     """A name-based UUID, so that a revisit can work out the id of its response."""
     digits = F.md5(F.concat_ws(":", page_id, "digest"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
+    return F.regexp_replace(
+        digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5"
+    )
 
 
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
