@@ -23,7 +23,7 @@ from tillbook.sources.scratch import materialize, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. It learns from the folder's labels."""
+    """Drop the documents that a classifier learned from the folder's labels rejects."""
     wrapped = docs.select(F.struct("*").alias("document"), "text")
     scored = score_quality(wrapped, recipe.quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= recipe.LEAST_QUALITY).select("document.*")
@@ -62,7 +62,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents and return the packed pieces.
 
-    Each stage's result is written to the shared scratch folder and removed once the next is written.
+    Each stage's result is written to the shared folder and removed once the next is written.
     """
     *filters, (_, last) = STAGES
     docs = datasets.documents(spark, sf_dir)
