@@ -117,7 +117,9 @@ def test_a_damaged_file_fails_alone_with_its_own_retries_and_end(warehouse, run,
     assert run(str(source / "a.csv"))[0].file_id == 4
 
 
-def test_a_migrated_table_with_nulls_can_be_loaded_and_reported(spark, warehouse, deliver, run, awkward_dir):
+def test_a_migrated_table_with_nulls_can_be_loaded_and_reported(
+    spark, warehouse, deliver, run, awkward_dir
+):
     migrate_flat_table(spark, f"{awkward_dir}/flat_orders.parquet", warehouse.facts)
     assert run(deliver([line(777_777)]))[0].new_records == 1
 

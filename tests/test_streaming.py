@@ -12,7 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import fact, facts_of, feed_of, line, moment, sent, values, write_csv, write_parquet
+from tests.builders import (
+    fact,
+    facts_of,
+    feed_of,
+    line,
+    moment,
+    sent,
+    values,
+    write_csv,
+    write_parquet,
+)
 from tests.comparison import assert_matches_sql
 from tillbook.operators.incremental import in_id_ranges
 from tillbook.plans.load import audit_table
@@ -157,7 +167,8 @@ def test_a_running_watch_on_one_path_keeps_the_summaries_current(spark, tmp_path
 
     def summarized_after(runs):
         deadline = time.monotonic() + 240
-        while job.verdicts.next_number() < runs and not watch.done() and time.monotonic() < deadline:
+        while job.verdicts.next_number() < runs:
+            assert not watch.done() and time.monotonic() < deadline
             time.sleep(0.5)
         return values(warehouse.summary(DAILY_SALES).read(), "order_count")
 
@@ -216,7 +227,9 @@ def test_a_batch_s_ids_reach_the_scans_of_the_history(spark, tmp_path, warehouse
 
     warehouse.facts.create(facts_of(spark, [fact(1)]))
     with (
-        mock.patch.object(orders, "unseen_staged_orders", wraps=orders.unseen_staged_orders) as facts,
+        mock.patch.object(
+            orders, "unseen_staged_orders", wraps=orders.unseen_staged_orders
+        ) as facts,
         mock.patch.object(orders, "narrowed_to", wraps=orders.narrowed_to) as accepted,
     ):
         NewOrders(spark, str(tmp_path / "new"), warehouse.facts.read).store(batch, 0)

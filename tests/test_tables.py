@@ -186,7 +186,9 @@ def test_a_log_shows_only_the_last_finished_try_of_each_batch(spark, warehouse):
     assert values(log.read(before=1), "id") == [0]
 
 
-def test_a_long_log_is_merged_in_tiers_without_losing_or_doubling_a_row(spark, warehouse, monkeypatch):
+def test_a_long_log_is_merged_in_tiers_without_losing_or_doubling_a_row(
+    spark, warehouse, monkeypatch
+):
     monkeypatch.setattr(BatchLog, "MERGE_AFTER", 2)
     log, folders = BatchLog(warehouse.root, IDS, sorted_by="id"), {}
     for number in (0, 1, 2, 2, 3, 4, 5, 6, 7, 7):

@@ -147,10 +147,14 @@ def test_the_running_summary_counts_nothing_twice_after_a_stop_or_a_rerun(spark,
     ]
 
 
-def test_an_order_too_large_to_store_is_reported_and_no_other_row_stands_in(spark, warehouse, table):
+def test_an_order_too_large_to_store_is_reported_and_no_other_row_stands_in(
+    spark, warehouse, table
+):
     huge = {"quantity": 10**15, "unit_price": 100.0}
     for _ in range(2):
-        feed_load.upsert_feed(feed_of(spark, [sent(1, 2, quantity=5), sent(2, 2, **huge)]), warehouse)
+        feed_load.upsert_feed(
+            feed_of(spark, [sent(1, 2, quantity=5), sent(2, 2, **huge)]), warehouse
+        )
     feed_load.append_unseen(feed_of(spark, [sent(3, 7, **huge), sent(4, 7), sent(5, 8)]), warehouse)
 
     assert values(table.read()) == values(facts_of(spark, [*STORED, fact(8)]))
@@ -168,14 +172,18 @@ def test_the_running_summary_counts_orders_that_no_fact_row_could_hold(spark, wa
     ]
 
 
-def test_the_earliest_and_latest_years_pass_through_an_upsert_and_the_drift(spark, warehouse, table):
+def test_the_earliest_and_latest_years_pass_through_an_upsert_and_the_drift(
+    spark, warehouse, table
+):
     days = [date(1, 1, 1), date(26, 7, 1), date(9999, 12, 31)]
     for quantity in (1, 2):
         rows = [sent(n, 50 + n, order_date=str(d), quantity=quantity) for n, d in enumerate(days)]
         feed_load.upsert_feed(feed_of(spark, rows), warehouse)
     odd = table.read_checked().where("order_id >= 50")
     assert values(odd, "order_date", "quantity") == [(each, 2) for each in days]
-    assert values(audits.table_drift(odd, table.read()).where("only_fact = 0"), "order_date") == days
+    assert values(
+        audits.table_drift(odd, table.read()).where("only_fact = 0"), "order_date"
+    ) == days
 
 
 @pytest.mark.parametrize("job", ["upsert", "compact"])
@@ -183,7 +191,9 @@ def test_rewritten_rows_are_shuffled_once_and_written_once(
     spark, warehouse, table, as_if_large, monkeypatch, capsys, job
 ):
     monkeypatch.setattr(fact_table, "_ROWS_PER_TASK", 1)
-    with mock.patch.object(fact_table, "isolated_writer", wraps=fact_table.isolated_writer) as write:
+    with mock.patch.object(
+        fact_table, "isolated_writer", wraps=fact_table.isolated_writer
+    ) as write:
         if job == "upsert":
             feed_load.upsert_feed(feed_of(spark, [sent(1, 1)]), warehouse)
         else:

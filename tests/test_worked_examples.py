@@ -29,7 +29,9 @@ def sale(net, **changes):
 def test_order_id_gaps(run):
     ids = [(1, 0), (2, 3), (2, 1), (4, 4), (5, 5), (9, 6)]
     facts = [fact(order_id, order_date=day(offset)) for order_id, offset in ids]
-    assert run("order_id_gaps", facts=facts) == [(3, 3, 1, day(1), day(4)), (6, 8, 3, day(5), day(6))]
+    assert run("order_id_gaps", facts=facts) == [
+        (3, 3, 1, day(1), day(4)), (6, 8, 3, day(5), day(6))
+    ]
 
 
 def test_resent_files(run):
@@ -58,7 +60,9 @@ def test_file_schema_drift(run):
 def test_an_overflowing_sum_is_null_and_stops_no_other_file(run):
     huge = {"quantity": 9 * 10**18, "unit_price": 0}
     files = {1: (HEADER, [line(1, **huge), line(2, **huge)]), 2: (HEADER, [line(3)])}
-    found = run("source_summaries", "dimension", "file_id", "order_count", "total_quantity", files=files)
+    found = run(
+        "source_summaries", "dimension", "file_id", "order_count", "total_quantity", files=files
+    )
     assert found[:2] == [("category", 1, 2, None), ("category", 2, 1, 1)]
 
 
@@ -100,7 +104,9 @@ def test_batch_mix_drift(run):
 def test_late_arrivals(run):
     dates = ["2026-09-01", "2026-08-31", "2026-08-30", "2026-08-30", "2026-09-02", "2026-9-1"]
     before_midnight = moment(hours=23, minutes=59)
-    feed = [sent(n, 1, order_date=text, received_at=before_midnight) for n, text in enumerate(dates)]
+    feed = [
+        sent(n, 1, order_date=text, received_at=before_midnight) for n, text in enumerate(dates)
+    ]
     feed.append(sent(9, 2, order_date=None, batch_id=2))
     assert run("late_arrivals", feed=feed) == [(1, 5, 1, 2, 1, 2, 4), (2, 0, 1, 0, 0, None, 0)]
 
@@ -149,7 +155,9 @@ def test_product_category_conflicts(run):
 
 def test_missing_store_days(run):
     trade = {"S1": [0, 1, 1, 5, 7], "s1": [3], "S3": [9]}
-    facts = [fact(1, store_id=name, order_date=day(n)) for name, days in trade.items() for n in days]
+    facts = [
+        fact(1, store_id=name, order_date=day(n)) for name, days in trade.items() for n in days
+    ]
     found = run("missing_store_days", facts=facts)
     assert found == [("S1", day(2), day(4), 3, 2), ("S1", day(6), day(6), 1, 1)]
 
@@ -169,7 +177,9 @@ def test_store_rolling_sales(run):
 
 
 def test_monthly_growth(run):
-    nets = [("A", JUNE, 800), ("A", JULY, 799), ("A", SEPTEMBER, 5), ("B", JUNE, 0), ("B", JULY, 799)]
+    nets = [
+        ("A", JUNE, 800), ("A", JULY, 799), ("A", SEPTEMBER, 5), ("B", JUNE, 0), ("B", JULY, 799)
+    ]
     facts = [sale(net, category=name, order_date=month) for name, month, net in nets]
     assert run("monthly_growth", facts=[*facts, sale(1, category="C")]) == [
         ("A", JUNE, 800, None, None, 1),

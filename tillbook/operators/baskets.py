@@ -144,9 +144,11 @@ def frequent_sets(
     )
     tails, levels = _first_tails(baskets, found, width), [found]
     while not found.isEmpty():
-        with staged(found.groupBy("prefix").agg(F.collect_list("last").alias("partners"))) as partners:
-            narrowed = lookup_join(tails.where(F.size("tail") > 1), partners, ["prefix"])
-            narrowed = narrowed.withColumn("tail", F.sort_array(F.array_intersect("partners", "tail")))
+        partners = found.groupBy("prefix").agg(F.collect_list("last").alias("partners"))
+        with staged(partners) as partners:
+            joined = lookup_join(tails.where(F.size("tail") > 1), partners, ["prefix"])
+            frequent = F.sort_array(F.array_intersect("partners", "tail"))
+            narrowed = joined.withColumn("tail", frequent)
             tails = materialize(_sum_baskets(_extend_prefixes(narrowed), "prefix", "tail"))
         grown = _sum_baskets(tails.withColumn("last", F.explode("tail")), "prefix", "last")
         found = materialize(grown.where(F.col("baskets") >= needed))

@@ -32,8 +32,8 @@ def in_id_ranges(batch: DataFrame) -> Column:
     cells are left out of the ranges.
     """
     ids, shifts = batch.select("order_id").dropna(), range(0, 64, 7)
-    counts = ids.agg(*(F.approx_count_distinct(F.shiftright("order_id", n)) for n in shifts)).first()
-    shift = next(n for n, count in zip(shifts, counts) if count <= _MOST_ID_CELLS)
+    counts = ids.agg(*(F.approx_count_distinct(F.shiftright("order_id", n)) for n in shifts))
+    shift = next(n for n, count in zip(shifts, counts.first()) if count <= _MOST_ID_CELLS)
     by_cell = ids.groupBy(F.shiftright("order_id", shift))
     cells = sorted(row[1:] for row in by_cell.agg(F.min("order_id"), F.max("order_id")).collect())
     if not cells:

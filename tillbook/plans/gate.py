@@ -81,8 +81,12 @@ def validate_files(
 
     report = quality_report(orders, ["file_id"], {"unpriced": F.col("gross_sales").isNull()})
     for row in report.collect():
-        found = {"records": row.row_count, "errors": errors_of(row), "unpriced_records": row.unpriced}
-        verdicts[row.file_id] = replace(verdicts[row.file_id], **found)
+        verdicts[row.file_id] = replace(
+            verdicts[row.file_id],
+            records=row.row_count,
+            errors=errors_of(row),
+            unpriced_records=row.unpriced,
+        )
     for refusal in filter(None, (verdict.refusal for verdict in verdicts.values())):
         log.warning(refusal)
     return orders, list(verdicts.values())

@@ -173,7 +173,9 @@ class _Load:
             raise
         return self._record(None)
 
-    def _take_steps(self, list_files: Callable[[], Sequence[OrderFile]], scratch: ExitStack) -> None:
+    def _take_steps(
+        self, list_files: Callable[[], Sequence[OrderFile]], scratch: ExitStack
+    ) -> None:
         table, run = self.warehouse.facts, self.steps.run
         files = run("list_source", list_files)
         for file in files:
@@ -231,7 +233,8 @@ class _Load:
         """Stage each unseen order, from the first file that brings it, and count them per file."""
         admitted = self._admitted(orders)
         records = sum(run.source_records for run in self.open_runs.values())
-        unseen = without_ids(first_per_order(admitted, "file_id"), stored_ids(stored, admitted, records))
+        known = stored_ids(stored, admitted, records)
+        unseen = without_ids(first_per_order(admitted, "file_id"), known)
         new = scratch.enter_context(staged(unseen))
         if self.before_append:
             self.before_append(new)

@@ -79,7 +79,8 @@ def dedupe_and_compact(table: FactTable) -> None:
     with staged(repeats) as repeated_ids:
         # Only the rows that may be repeats are compared; all others are spared the shuffle by id.
         doubtful = maybe_among(keyed, repeated_ids)
-        with staged(smallest_per_order(doubtful).select("order_id", place.alias("kept"))) as winners:
+        winners = smallest_per_order(doubtful).select("order_id", place.alias("kept"))
+        with staged(winners) as winners:
             places = doubtful.select("order_id", PARTITION_COLUMN, *ADDRESS)
             losers = lookup_join(places, winners, ["order_id"]).where(place != F.col("kept"))
             table.edit_days(stored, days_of(stored), losers)

@@ -80,7 +80,9 @@ class RunningDailySummary:
         version = self.versions.numbers()[-1] + 1
         known = facts.select("order_id").union(self.added.read(before=version).select("order_id"))
         unseen = price_for_totals(unseen_staged_orders(feed, known, self._NEEDED))
-        added = self.added.write(version, unseen.select("order_id", "order_date", *measures_of_order()))
+        added = self.added.write(
+            version, unseen.select("order_id", "order_date", *measures_of_order())
+        )
         gains = added.drop("order_id").withColumn("added_orders", F.col("order_count"))
         days = self.read().unionByName(gains).groupBy("order_date")
         self.versions.write(

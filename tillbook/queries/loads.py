@@ -15,7 +15,12 @@ from tillbook.plans.retries import SUCCESS
 from tillbook.plans.ungated_load import load_without_gate
 from tillbook.queries import shared_sql as sql
 from tillbook.queries.files import QUALITY_REPORT_SQL
-from tillbook.queries.workspace import empty_warehouse, landing_folder, ready_to_load, warehouse_copy
+from tillbook.queries.workspace import (
+    empty_warehouse,
+    landing_folder,
+    ready_to_load,
+    warehouse_copy,
+)
 from tillbook.schemas import FEED_SCHEMA
 from tillbook.session import side_by_side
 from tillbook.sources.datasets import flat_orders, order_facts, order_feed
@@ -197,14 +202,15 @@ PARTITIONED_COPY_SQL = "SELECT * FROM flat_orders"
 
 
 def migrate_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summaries after the changeover: migrate the flat table, load the files, run the reports."""
+    """The summaries after migrating the flat table, loading the files and running the reports."""
     warehouse, flat = empty_warehouse(spark), f"{data_dir}/flat_orders.parquet"
     source, _ = side_by_side(
         spark,
         lambda: landing_folder(spark, data_dir),
         lambda: maintenance.migrate_flat_table(spark, flat, warehouse.facts),
     )
-    if not any(run.load_status == SUCCESS for run in load_orders(spark, source, warehouse.root.path)):
+    runs = load_orders(spark, source, warehouse.root.path)
+    if not any(run.load_status == SUCCESS for run in runs):
         summaries.refresh_summaries(warehouse.facts.read(), warehouse)
     publish_reports(warehouse, f"{warehouse.root}/reports")
     stored = summaries.stored_summaries(warehouse)

@@ -124,7 +124,7 @@ refused AS (SELECT file_id FROM unstored EXCEPT SELECT unnest(accepted) FROM pro
 
 
 def gated_load(target: str) -> str:
-    """Goes on to ``appended``, the rows that the gated load adds, and the final table ``loaded``."""
+    """Goes on to ``appended``, what the gated load adds, and the final table ``loaded``."""
     return f"""RECURSIVE {FILE_RECORDS},
 passing AS (
     SELECT file_id FROM priced GROUP BY file_id
@@ -170,13 +170,14 @@ def priced_for_totals(table: str) -> str:
     return f"""SELECT *, {amount("10000")} AS gross_sales, {amount("taken")} AS discount_amount,
         {amount("(10000 - taken)")} AS net_sales
     FROM (
-        SELECT *, CAST(TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(28, 2)) * 100 AS HUGEINT) AS cents,
+        SELECT *,
+            CAST(TRY_CAST(CAST(unit_price AS VARCHAR) AS DECIMAL(28, 2)) * 100 AS HUGEINT) AS cents,
             CAST(CAST(CAST(discount AS VARCHAR) AS DECIMAL(7, 4)) * 10000 AS INTEGER) AS taken
         FROM {table})"""
 
 
 def whole_sum(column: str, kind: str = "DECIMAL(28, 2)") -> str:
-    """A sum that is null if ``kind`` cannot hold it, or if one of its parts was too large already."""
+    """A sum that is null if ``kind`` cannot hold it, or if a part was too large already."""
     return f"CASE WHEN count({column}) = count(*) THEN TRY_CAST(sum({column}) AS {kind}) END"
 
 

@@ -109,8 +109,7 @@ def read_orders(spark: SparkSession, files: Sequence[OrderFile]) -> DataFrame:
     or absent. ``malformed`` marks lines with more or fewer fields than their header.
     """
     places = [f"int(array_position(header, '{name}')) - 1 AS {name}" for name in ORDER_COLUMNS]
-    listing = file_listing(spark, files).selectExpr("uri", "file_id", "size(header) AS width", *places)
-    return _read(spark, files, listing).selectExpr(
+    return _read(spark, files, places).selectExpr(
         "file_id",
         *(f"nullif(get(fields, {name}), '') AS {name}" for name in ORDER_COLUMNS),
         "size(fields) <> width AS malformed",
@@ -119,8 +118,7 @@ def read_orders(spark: SparkSession, files: Sequence[OrderFile]) -> DataFrame:
 
 def read_fields(spark: SparkSession, files: Sequence[OrderFile]) -> DataFrame:
     """Every record as ``file_id`` and ``fields``, an array in the order of the file's header."""
-    listing = file_listing(spark, files).selectExpr("uri", "file_id", "size(header) AS width")
-    return _read(spark, files, listing).selectExpr(
+    return _read(spark, files).selectExpr(
         "file_id", "transform(slice(fields, 1, width), field -> nullif(field, '')) AS fields"
     )
 
@@ -137,8 +135,8 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
 
 
-def _read(spark: SparkSession, files: Sequence[OrderFile], listing: DataFrame) -> DataFrame:
-    """The ``fields`` of every line, beside the columns that ``listing`` has for its file."""
+def _read(spark: SparkSession, files: Sequence[OrderFile], places: Sequence[str] = ()) -> DataFrame:
+    """Every line's ``fields``, with its ``file_id`` and its header's ``width`` and ``places``."""
     by_header = defaultdict(list)
     for file in files:
         if file.header_line:
@@ -147,6 +145,8 @@ def _read(spark: SparkSession, files: Sequence[OrderFile], listing: DataFrame) -
     for header_line, alike in by_header.items():
         lines = lines.unionByName(_scan_lines(spark, header_line, alike))
 
+    listing = file_listing(spark, files).withColumn("width", F.size("header"))
+    listing = listing.selectExpr("uri", "file_id", "width", *places)
     if len(files) <= _BROADCAST_FILES:
         listing = F.broadcast(listing)
     file_id = F.expr("coalesce(file_id, raise_error('read from an unlisted file: ' || uri))")

@@ -113,7 +113,7 @@ class FileLoad(StreamJob):
             return runs
 
     def read(self) -> DataFrame:
-        """The stored rows of the orders appended so far, each with the ``file_id`` that brought it."""
+        """The orders appended so far, as stored, each with the ``file_id`` that brought it."""
         if not self.warehouse.facts.exists():
             return no_rows(self.spark, FILE_FACT_SCHEMA)
         last_claims = self.origins.read().groupBy("order_id").agg(F.max("file_id").alias("file_id"))
@@ -138,7 +138,8 @@ class FileLoad(StreamJob):
         parts = self.spark.read.load(self.source.pattern, "binaryFile", recursiveFileLookup=True)
         uri = order_file_uri(F.col("_metadata.file_path"), self._parent).alias("uri")
         deliveries = parts.groupBy(uri).agg(
-            F.sum("length").alias("size"), F.max(F.unix_millis("modificationTime")).alias("modified")
+            F.sum("length").alias("size"),
+            F.max(F.unix_millis("modificationTime")).alias("modified"),
         )
         handled = self.verdicts.read().hint("merge")
         due = deliveries.join(handled, deliveries.columns, "left_anti").collect()
