@@ -62,7 +62,7 @@ def test_sequences_hold_every_id_once_and_in_order(spark):
     texts = [
         *ODD_TEXTS, "no full stop " * 900, *(prose(rng, rng.randrange(200)) for _ in range(150))
     ]
-    rows = [(None, "first"), *enumerate(texts), (999, "twice"), (999, "twice")]
+    rows = [(None, "first"), *enumerate(texts), (998, "twice"), (999, "once"), (998, "twice")]
     documents = documents_of(spark, rng.sample(rows, len(rows))).withColumn("range", F.lit("clash"))
     rules = CutRules(length=512, between_sentences=2, within_sentence=16)
     packed = pack_documents(documents, tokenizer_file(WORD_BPE), END_ID, rules, range_bytes=60_000)
@@ -81,6 +81,7 @@ def test_sequences_hold_every_id_once_and_in_order(spark):
             assert piece["offset"] == len(sequence) and own == ids[done : done + piece["length"]]
             sequence += own
             done += len(own)
+    assert [piece["copy"] for piece in pieces] == [0] * (len(pieces) - 1) + [1]
     assert not list(remaining) and max(map(len, sequences.values())) <= 512
     assert sum(map(len, sequences.values())) > 0.95 * 512 * len(sequences)
 
@@ -91,6 +92,14 @@ def test_sequences_hold_every_id_once_and_in_order(spark):
     assert not sequences
 
 
+def test_an_id_with_more_text_than_a_task_may_hold_is_packed_in_blocks(spark):
+    documents = documents_of(spark, [(7, "word " * 150_000)] * 5)
+    packed = pack_documents(documents, tokenizer_file(WORD_BPE), END_ID, range_bytes=100_000)
+    pieces = values(packed, "copy", "length", "sequence_id", "offset")
+    assert len({piece[2:] for piece in pieces}) == len(pieces)
+    assert [sum(p[1] for p in pieces if p[0] == copy) for copy in range(5)] == [150_001] * 5
+
+
 def test_ranges_hold_similar_amounts_of_text(spark):
     documents = documents_of(spark, [(n**3, "x" * 99) for n in range(-5, 5)] + [(None, "x")])
     starts = range_starts(documents, range_bytes=200)

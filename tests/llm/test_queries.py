@@ -6,14 +6,16 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparison import assert_matches_sql
-from tests.llm.corpus import records
+from tests.llm.corpus import ODD_TEXTS, records
 from tests.llm.test_packing import WORD_BPE, plain_ids
 from tests.llm.test_secret_scan import base_secrets
 from tests.llm.test_simhash import plain_components, plain_fingerprint
 from tillbook.llm import datasets, queries
+from tillbook.sources.literal import literal_rows
 from tillbook.sources.scratch import materialize
 
 
@@ -81,14 +83,38 @@ def test_near_duplicates(spark, data_dir, texts):
     assert records(queries.near_duplicates(spark, data_dir).orderBy("doc_id")) == expected
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, texts, quality):
-    docs, results = datasets.documents(spark, data_dir), []
-    columns = docs.dtypes
+def stage_results(spark, docs, data_dir):
+    """The rows after each stage of the pipeline, none of which but the last changes the columns."""
+    columns, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, data_dir))
         results.append(records(docs.orderBy("doc_id")))
-    good, distinct, masked, mixed, pieces = results
+    return results
+
+
+def test_the_pipeline_takes_odd_rows_and_clashing_columns(spark, data_dir, texts, quality):
+    first, second, *_ = (texts[key] for key, label in quality.items() if label)
+    rows = [{"doc_id": number, "text": text} for number, text in enumerate(ODD_TEXTS, 10)]
+    rows += [{"doc_id": 1, "text": first}] * 2 + [{"text": second + " token=made-up"}, {}]
+    clashes = ["score", "document", "fingerprint", "secrets", "key", "size", "range", "count"]
+    docs = literal_rows(spark, rows, datasets.documents(spark, data_dir).schema)
+    docs = docs.withColumns(dict.fromkeys(clashes, F.lit("clash")))
+    good, distinct, masked, mixed, pieces = stage_results(spark, docs, data_dir)
+
+    assert [[row["doc_id"] for row in rows].count(1) for rows in (good, distinct)] == [2, 1]
+    assert any((row["text"] or "").endswith(" token=[REDACTED]") for row in masked)
+    assert mixed == [row for row in masked if (row["text"] or "").strip()]
+    assert {piece["doc_id"] for piece in pieces} == {row["doc_id"] for row in mixed}
+
+
+def test_the_pipeline_takes_an_empty_table(spark, data_dir):
+    assert stage_results(spark, datasets.documents(spark, data_dir).limit(0), data_dir) == [[]] * 5
+
+
+def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, quality):
+    docs = datasets.documents(spark, data_dir)
+    good, distinct, masked, mixed, pieces = stage_results(spark, docs, data_dir)
 
     kept = {row["doc_id"] for row in good}
     assert sum((key in kept) == label for key, label in quality.items()) >= 0.95 * len(quality)

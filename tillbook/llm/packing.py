@@ -9,7 +9,7 @@ are shuffled once and tokenized once.
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,14 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import binary_array, bounded_slices, spread, text_slices
+from tillbook.llm.batches import binary_array, bounded_slices, run_offsets, spread, text_slices
 from tillbook.llm.columns import or_empty
 from tillbook.llm.ranges import range_number, range_starts
 from tillbook.llm.settings import use_small_batches
 from tillbook.llm.tokens import Encoder, TokenStream
 
 _PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, "
+    "doc_id long, copy long, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
 _SLICE_BYTES = 1 << 20
@@ -59,10 +59,11 @@ def pack_documents(
     A document is the ids of its ``text`` followed by ``end_id``. A piece has ``doc_id``, ``start``
     within the document, ``length``, the document's ``doc_tokens``, ``sequence_id``, ``offset``
     within the sequence, and ``ids`` as little-endian unsigned 32-bit numbers. Sequence ids rise
-    with the document ids but have gaps. Every executor must be able to open ``tokenizer_path``.
+    in packing order but have gaps. Every executor must be able to open ``tokenizer_path``.
 
-    A null or empty text is ``end_id`` alone. Every row is packed: null ids come first, and rows
-    with one id follow each other. Other columns are ignored.
+    A null or empty text is ``end_id`` alone. Every row is packed, and null is the smallest id. Rows
+    with one id, such as the epochs of a mix, are numbered in ``copy``. A range packs all its first
+    copies, then all second ones, so that copies stay apart. Other columns are ignored.
     """
     use_small_batches(documents.sparkSession)
     starts = range_starts(documents, range_bytes)
@@ -154,23 +155,38 @@ def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(block)
 
 
+def _copy_by_copy(blocks: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Number the rows of each id as ``copy``, and order each block by that number first."""
+    last_id, last_copy = None, -1
+    for block in blocks:
+        doc_ids = block["doc_id"]
+        sizes = np.diff(run_offsets(doc_ids.is_null().to_numpy(), doc_ids.fill_null(0).to_numpy()))
+        firsts = np.zeros_like(sizes)
+        if doc_ids[0].as_py() == last_id:
+            firsts[0] = last_copy + 1
+        copies = spread(firsts, sizes)
+        last_id, last_copy = doc_ids[-1].as_py(), copies[-1]
+        block = block.append_column("copy", [copies])
+        yield block.sort_by("copy") if copies.any() else block
+
+
 def _pack_range(
     batches: Iterable[pa.RecordBatch],
-    make_encoder: partial[Encoder],
+    make_encoder: Callable[[], Encoder],
     rules: CutRules,
     block_bytes: int,
 ) -> Iterator[pa.RecordBatch]:
     encoder, sequence_count = make_encoder(), 0
-    for block in _blocks(batches, block_bytes):
+    for block in _copy_by_copy(_blocks(batches, block_bytes)):
         stream = encoder.encode(block["text"])
         cuts = np.array(choose_cuts(*_possible_cuts(stream, rules), rules.length))
         first_sequence = (block["range"][0].as_py() << 32) + sequence_count
         sequence_count += len(cuts) - 1
-        yield from _pieces(block["doc_id"].combine_chunks(), stream, cuts, first_sequence)
+        yield from _pieces(block, stream, cuts, first_sequence)
 
 
 def _pieces(
-    doc_ids: pa.Array, stream: TokenStream, cuts: np.ndarray, first_sequence: int
+    block: pa.Table, stream: TokenStream, cuts: np.ndarray, first_sequence: int
 ) -> Iterator[pa.RecordBatch]:
     all_borders = np.union1d(cuts, stream.document_offsets)
     doc_tokens = np.diff(stream.document_offsets)
@@ -180,7 +196,8 @@ def _pieces(
         sequence = cuts.searchsorted(borders[:-1], "right") - 1
         yield pa.record_batch(
             {
-                "doc_id": doc_ids.take(document),
+                "doc_id": block["doc_id"].take(document).combine_chunks(),
+                "copy": block["copy"].take(document).combine_chunks(),
                 "start": borders[:-1] - stream.document_offsets[document],
                 "length": np.diff(borders),
                 "doc_tokens": doc_tokens[document],
