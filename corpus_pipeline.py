@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, and any others that their input has. Every stage
+works on whole texts of any length, and gives no rows for no rows.
+
+Usage: spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,33 +23,47 @@ from tillbook.llm.secret_scan import redact_secrets
 from tillbook.llm.settings import shuffles_released
 from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.tokens import tokenizer_file
+from tillbook.session import build_session
 from tillbook.sources.scratch import materialize, staged
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from the folder's labels rejects."""
+    """Drop the documents that a classifier learned from the folder's labels rejects.
+
+    Only the text counts, so repeated rows share their fate. A null text is judged as an empty one.
+    Without any labels, everything is kept.
+    """
     wrapped = docs.select(F.struct("*").alias("document"), "text")
     scored = score_quality(wrapped, recipe.quality_model(spark, sf_dir))
     return scored.where(F.col("score") >= recipe.LEAST_QUALITY).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact or near copies, keep the document with the smallest id."""
+    """Of each group of exact or near copies, keep the document with the smallest id.
+
+    Repeated rows leave one. Null and blank texts form one group, and a null id loses to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a mask. No document is dropped."""
+    """Replace every secret by a mask. No row is dropped, and null texts stay null."""
     return _recounted(redact_secrets(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document appears once for each epoch that takes it."""
+    """Bring the sources to their weights. A document appears once for each epoch that takes it.
+
+    Null is a source of its own, repeated rows each count, and texts without words are left out.
+    """
     return _recounted(mix_sources(docs, cyclic_weights(docs, recipe.SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and lay their pieces into sequences of 4096 tokens."""
+    """Tokenize the documents and lay their pieces into sequences of 4096 tokens.
+
+    Every row is packed, with repeats numbered in ``copy``. A null or empty text is one end token.
+    """
     pieces = pack_documents(docs, tokenizer_file(recipe.VOCABULARY), recipe.END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -78,3 +96,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars`` true after texts have changed; a null text keeps its count."""
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the packed pieces")
+    args = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        run(spark, args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
