@@ -224,15 +224,12 @@ def _cut_passages(documents: pa.Table, stretches: pa.Table, window: int) -> pa.T
     lengths = np.minimum(np.repeat(lengths, texts), offsets[row + 1] - at)
     row, passages, at, lengths = (x[lengths >= window] for x in (row, passages, at, lengths))
 
-    view = data.data
     return pa.table(
         {
             "doc_id": doc_ids[row],
             "version": versions[row],
             "start": passages["start"].astype(np.int64),
             "route": np.ascontiguousarray(passages["route"]),
-            "passage": pa.array(
-                (view[a:b] for a, b in zip(at.tolist(), (at + lengths).tolist())), pa.binary()
-            ),
+            "passage": binary_array(data[spread(at, lengths)], offsets_of(lengths)),
         }
     )
