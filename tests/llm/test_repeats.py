@@ -1,6 +1,5 @@
 """Merged transforms against sorted suffixes, and removal against a table of all windows."""
 
-import os
 import random
 from itertools import groupby, pairwise
 
@@ -15,19 +14,25 @@ from tillbook.llm import bwt
 from tillbook.llm.repeats import remove_repeats
 
 shard_bytes = st.lists(st.sampled_from([0, 0, 1, 255]), min_size=1, max_size=40).map(bytes)
+shard_bytes |= st.builds(bytes.__mul__, shard_bytes, st.integers(2, 30))
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
-@given(st.lists(shard_bytes, min_size=1, max_size=4), st.integers(1, 30))
-def test_merged_transforms_order_all_suffixes_and_measure_their_prefixes(shards, depth):
-    prefixes = [(shard * 31)[at : at + depth] for shard in shards for at in range(len(shard))]
-    transforms = [bwt.transform(np.frombuffer(shard, np.uint8), depth) for shard in shards]
-    suffixes, common = bwt.merge(transforms, depth)
-
-    assert sorted(suffixes) == list(range(len(prefixes)))
-    assert [prefixes[at] for at in suffixes] == sorted(prefixes)
-    shared = [len(os.path.commonprefix(pair)) for pair in pairwise(sorted(prefixes))]
-    assert common.tolist() == [0, *shared]
+@given(st.lists(shard_bytes, min_size=1, max_size=4), st.integers(1, 12))
+def test_merged_transforms_find_all_common_prefixes_in_order(shards, depth):
+    prefixes = [shard[at : at + depth] for shard in shards for at in range(len(shard))]
+    is_wanted = np.array(
+        [len(prefix) == depth and at % 7 > 0 for at, prefix in enumerate(prefixes)]
+    )
+    transforms = [bwt.transform(np.frombuffer(shard, np.uint8)) for shard in shards]
+    for shard, transform in zip(shards, transforms):
+        assert transform.starts.tolist() == sorted(range(len(shard) + 1), key=lambda at: shard[at:])
+    suffixes, offsets = bwt.repeated_intervals(transforms, is_wanted, depth)
+
+    in_order = sorted(np.flatnonzero(is_wanted), key=prefixes.__getitem__)
+    alike = [list(group) for _, group in groupby(in_order, prefixes.__getitem__)]
+    found = [sorted(suffixes[start:end]) for start, end in pairwise(offsets)]
+    assert found == [group for group in alike if len(group) > 1]
 
 
 def assert_equals_brute_force(found, rows, window):

@@ -1,7 +1,6 @@
 """Burrows-Wheeler transforms of shards, merged by interleave refinement (Holt and McMillan, 2014).
 
-A shard is read as a ring of bytes, so it needs no terminator and may hold any byte. Suffixes are
-ordered only as deep as the caller asks: beyond that, their order does not affect the result.
+The end of a shard sorts before every byte without being one, so a shard may hold any bytes.
 """
 
 from __future__ import annotations
@@ -11,64 +10,83 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillbook.llm.batches import offsets_of
+from tillbook.llm.batches import offsets_of, run_offsets
+
+_PASSES_PER_PRUNING = 8
 
 
 @dataclass(frozen=True)
 class Transform:
-    """A shard's suffixes in order: where each starts, and the byte before it."""
+    """A shard's suffixes in order, from the empty one: where each starts, and the byte before."""
 
     starts: np.ndarray
     symbols: np.ndarray
 
+    def step_back(self) -> np.ndarray:
+        """For each row, the row of the suffix one byte longer: the last-to-first mapping."""
+        by_symbol = self.symbols.argsort(stable=True)
+        rows = np.zeros(len(by_symbol), np.int64)
+        rows[by_symbol[by_symbol != self.starts.argmin()]] = np.arange(1, len(rows))
+        return rows
+
 
-def transform(shard: np.ndarray, depth: int) -> Transform:
-    """Order the suffixes of a non-empty shard by at least their first ``depth`` bytes.
+def transform(shard: np.ndarray) -> Transform:
+    """Order the suffixes of a non-empty shard.
 
-    Each sort packs the ranks of as many consecutive prefixes as fit into 64 bits.
+    Each round sorts the suffixes that are still tied, by the ranks of as many consecutive known
+    prefixes as fit into 64 bits.
     """
-    ranks, known = shard.astype(np.uint64), 1
-    while True:
-        rank_bits = max(1, int(ranks.max()).bit_length())
-        parts = min(64 // rank_bits, -(-depth // known))
-        keys = np.zeros(len(shard), np.uint64)
-        for part in range(parts):
+    ranks = np.append(shard.astype(np.uint64) + 1, np.uint64(0))
+    starts, tied, known = np.arange(len(ranks)), np.arange(len(ranks)), 1
+    while len(tied):
+        rank_bits = int(ranks.max()).bit_length()
+        suffixes, keys = starts[tied], np.zeros(len(tied), np.uint64)
+        for part in range(64 // rank_bits):
             keys <<= rank_bits
-            keys |= np.roll(ranks, -part * known)
-        starts, known = np.argsort(keys), known * parts
-        if known >= depth:
-            return Transform(starts, shard[starts - 1])
-        ranks[starts] = offsets_of(np.diff(keys[starts]) != 0)
-
-
-def merge(transforms: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the shards' suffixes from their transforms alone, without comparing any text.
-
-    Returns the suffix starts in merged order, as positions in the shards laid end to end, and the
-    length of the prefix that each suffix shares with the one before it, up to ``depth``.
-
-    The interleave begins with one shard after the other. A pass deals the suffixes out by the byte
-    before them, keeping their order, and steps back to that byte; the interleave is then right for
-    one more byte. Neighbours share that longer prefix if they got the same byte and came from one
-    interval of equal prefixes.
+            keys |= ranks.take(suffixes + part * known, mode="clip")
+        order = keys.argsort()
+        groups = run_offsets(keys[order])
+        sizes = np.diff(groups)
+        starts[tied] = suffixes = suffixes[order]
+        ranks[suffixes] = np.repeat(tied[groups[:-1]], sizes)
+        tied, known = tied[np.repeat(sizes > 1, sizes)], known * (64 // rank_bits)
+    return Transform(starts, shard[starts - 1])
+
+
+def repeated_intervals(
+    transforms: Sequence[Transform], is_wanted: np.ndarray, depth: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Merge the transforms far enough to find the suffixes with ``depth`` bytes of common prefix.
+
+    Positions count through the shards laid end to end. ``is_wanted`` marks the suffixes to merge;
+    each must have ``depth`` bytes left in its shard. Returns, in merged order, the positions of
+    those that share their prefix with another, and the offsets of the intervals of equal prefixes.
+
+    No text is compared. The interleave begins ``depth`` bytes behind the wanted suffixes, with one
+    shard after the other. A pass deals the rows out by their symbol, keeping their order, and steps
+    back to that byte; the interleave is then right for one more byte. The common prefix of two
+    neighbours has grown by that byte if they got the same symbol and came from one interval. A row
+    that is alone in its interval is settled and can be left out (Egidi and Manzini, 2017).
     """
-    shard_offsets = offsets_of([len(shard.symbols) for shard in transforms])
-    placed = list(zip(transforms, shard_offsets))
+    first_rows = offsets_of([len(shard.starts) for shard in transforms])
+    first_bytes = first_rows - np.arange(len(first_rows))
     symbols = np.concatenate([shard.symbols for shard in transforms])
-    rows = np.arange(len(symbols))
-    step_back = np.empty_like(rows)
-    step_back[np.concatenate([s.symbols.argsort(stable=True) + at for s, at in placed])] = rows
-    symbol_borders = offsets_of(np.bincount(symbols))[:-1]
+    starts = np.concatenate([shard.starts + at for shard, at in zip(transforms, first_bytes)])
+    step_back = np.concatenate(
+        [shard.step_back() + at for shard, at in zip(transforms, first_rows)]
+    )
+    is_deep = np.concatenate([shard.starts >= depth for shard in transforms])
+    rows = np.flatnonzero(is_deep & is_wanted.take(starts - depth, mode="clip"))
 
     intervals = np.zeros(len(rows), np.int32)
-    is_border = np.zeros(len(rows), bool)
-    common_prefix = np.full(len(rows), depth, np.min_scalar_type(depth))
-    for _ in range(depth):
-        dealt = symbols.take(rows).argsort(stable=True)
-        rows, intervals = step_back.take(rows).take(dealt), intervals.take(dealt)
-        np.not_equal(intervals[1:], intervals[:-1], out=is_border[1:])
-        is_border[symbol_borders] = True
-        common_prefix -= is_border
-        intervals[:] = is_border
-        np.cumsum(intervals, out=intervals)
-    return np.concatenate([shard.starts + at for shard, at in placed])[rows], common_prefix
+    for remaining in reversed(range(depth)):
+        before = symbols.take(rows)
+        dealt = before.argsort(stable=True)
+        rows, before, intervals = step_back[rows[dealt]], before[dealt], intervals[dealt]
+        is_border = np.ones(len(rows) + 1, bool)
+        is_border[1:-1] = (before[1:] != before[:-1]) | (intervals[1:] != intervals[:-1])
+        intervals = np.cumsum(is_border[:-1], dtype=np.int32)
+        if remaining % _PASSES_PER_PRUNING == 0:
+            is_open = ~(is_border[:-1] & is_border[1:])
+            rows, intervals = rows[is_open], intervals[is_open]
+    return starts[rows], run_offsets(intervals)

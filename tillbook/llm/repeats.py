@@ -29,7 +29,7 @@ from tillbook.sources.scratch import materialize, staged
 MIN_BYTES = 50
 
 _SHARDS = 4
-_MERGE_BYTES = 48 << 10
+_MERGE_BYTES = 96 << 10
 _SPANS = "array<struct<start:long,end:long>>"
 _ROW, _RESULT = "_repeats_row", "_repeats_result"
 
@@ -151,14 +151,11 @@ def _merge_shards(passages: pa.RecordBatch, window: int) -> pa.RecordBatch:
     passages = passages.take(np.argsort(shard, stable=True))
     data, offsets = flat_bytes(passages["passage"])
     shard_borders = offsets[run_offsets(np.sort(shard))]
-    transforms = [bwt.transform(data[start:end], window) for start, end in pairwise(shard_borders)]
-    suffixes, common_prefix = bwt.merge(transforms, window)
+    transforms = [bwt.transform(data[start:end]) for start, end in pairwise(shard_borders)]
 
-    # A suffix that runs into the next passage before a window is full stands for no real string.
     passage_at = np.repeat(np.arange(len(passages), dtype=np.int32), np.diff(offsets))
-    is_real = suffixes + window <= offsets[1:][passage_at[suffixes]]
-    intervals = run_offsets(np.cumsum(common_prefix < window)[is_real])
-    suffixes = suffixes[is_real]
+    has_window = np.arange(len(data)) + window <= offsets[1:][passage_at]
+    suffixes, intervals = bwt.repeated_intervals(transforms, has_window, window)
     ids = passages["first_id"].to_numpy()[passage_at[suffixes]]
     owners = np.repeat(np.minimum.reduceat(ids, intervals[:-1]), np.diff(intervals))
 
