@@ -24,11 +24,17 @@ _REGISTER_BITS = 14
 _QUANTILE_ACCURACY = 2_000
 # A frequent value's count is off by at most 3.5 parts in this many of all rows.
 _TRACKED_VALUES = 10_000
-# All the sketches of one group are merged by a single task. Reading with no more tasks than this
-# keeps their number from growing with the table.
+# Sketches are merged in two levels: first those of this many tasks, then the results.
+_TASKS_PER_MERGE = 1_000
+# Spark hides the sketches behind some estimates and merges all those of a group in a single task.
+# Reading with no more tasks than this keeps their number from growing with the table.
 _MOST_TASKS = 10_000
 
 
+def _in_merge_groups(facts: DataFrame) -> DataFrame:
+    return facts.withColumn("merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+
+
 def distinct_customers(facts: DataFrame) -> DataFrame:
     """Exact orders and estimated customers for every row of the four summaries."""
     dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
@@ -49,9 +55,13 @@ def customer_sketches(facts: DataFrame) -> DataFrame:
     """One sketch of the ``customers`` per category and day, to be stored."""
     # The sketch skips empty text, so it is given a hash of the id.
     customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
-    sketch = F.hll_sketch_agg(customer, _REGISTER_BITS)
-    days = facts.coalesce(_MOST_TASKS).groupBy("category", "order_date")
-    return days.agg(sketch.alias("customers"))
+    return (
+        _in_merge_groups(facts.select("category", "order_date", "customer_id"))
+        .groupBy("category", "order_date", "merge_group")
+        .agg(F.hll_sketch_agg(customer, _REGISTER_BITS).alias("customers"))
+        .groupBy("category", "order_date")
+        .agg(F.hll_union_agg("customers").alias("customers"))
+    )
 
 
 def active_customers(sketches: DataFrame, periods: Sequence[int] = (7, 28)) -> DataFrame:
