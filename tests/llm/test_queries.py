@@ -96,6 +96,7 @@ def stage_results(spark, docs, data_dir):
 def test_the_pipeline_takes_odd_rows_and_clashing_columns(spark, data_dir, texts, quality):
     first, second, *_ = (texts[key] for key, label in quality.items() if label)
     rows = [{"doc_id": number, "text": text} for number, text in enumerate(ODD_TEXTS, 10)]
+    # The credential is made up for the test.
     rows += [{"doc_id": 1, "text": first}] * 2 + [{"text": second + " token=made-up"}, {}]
     clashes = ["score", "document", "fingerprint", "secrets", "key", "size", "range", "count"]
     docs = literal_rows(spark, rows, datasets.documents(spark, data_dir).schema)

@@ -69,6 +69,13 @@ def test_growing_and_shrinking_move_only_what_must_move(spark, tmp_path):
     assert shard_sizes(store, rows) == pytest.approx([total / 4, total * 3 / 4], rel=0.01)
 
 
+def test_small_groups_of_equal_texts_stay_in_one_shard(spark, tmp_path):
+    store = ShardStore(spark, str(tmp_path))
+    store.create(documents_of(spark, [(n, f"text {n % 100}") for n in range(500)]), shards=2)
+    store.reshard(store.equal_capacities(5))
+    assert store.read().select("text", "shard").distinct().count() == 100
+
+
 def test_a_stopped_resharding_leaves_the_old_shards_in_force(spark, tmp_path):
     rows = [(number, f"{number:09}") for number in range(20)]
     store = ShardStore(spark, str(tmp_path))

@@ -46,7 +46,7 @@ def test_any_four_flipped_bits_leave_one_choice_of_blocks_untouched(count):
         assert any(not mask & flipped for mask in masks)
 
 
-def test_groups_are_exact_with_chains_copies_and_crowded_buckets(spark, as_if_large):
+def test_groups_are_exact_with_chains_copies_and_crowded_buckets(spark):
     rng = random.Random(8)
 
     def flip(fingerprint, bits, among=64):
@@ -64,7 +64,7 @@ def test_groups_are_exact_with_chains_copies_and_crowded_buckets(spark, as_if_la
     assert values(found, "doc_id", "component_id") == plain_components(fingerprints)
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays(spark, either_size):
     rng = random.Random(9)
     long, other, unkeyed = prose(rng, 3_000), prose(rng, 50), prose(rng, 50)
     copies = [(5, long), (3, long + " end"), (3, long + " end"), (None, long)]

@@ -26,7 +26,7 @@ from tillbook.sources.scratch import staged
 
 _BLOCKS_PER_FILE = 256
 # Equal texts stay together unless they fill more than a file or this part of a shard.
-_LARGEST_GROUP = 1 / 32
+_LARGEST_GROUP = 1 / 8
 
 _MANIFEST = "file string, shard int, rows long, bytes long, first_slot long"
 _PLACEMENT, _FILE, _LOOKUP = "_shard_placement", "_shard_file", "_shard_lookup"
@@ -74,7 +74,7 @@ class ShardStore:
         groups = sized.groupBy(_PLACEMENT).agg(F.sum("size").alias(_LOOKUP))
         with shuffles_released(self.spark), staged(groups) as groups:
             shard_bytes = (groups.agg(F.sum(_LOOKUP)).first()[0] or 0) // shards
-            # There are at most 32 of these for each file that is about to be written.
+            # There are at most eight of these for each file that is about to be written.
             large = groups.where(F.col(_LOOKUP) > min(file_bytes, shard_bytes * _LARGEST_GROUP))
             salted = F.when(F.col(_LOOKUP).isNotNull(), F.xxhash64(_PLACEMENT, "doc_id"))
             file_count = shards * (shard_bytes // file_bytes + 1)
