@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import secrets
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -102,7 +103,7 @@ class SwappedTable(Table):
             Table(folder / "table", self.schema).append(rows)
             if self.location.exists():
                 self._replaced.make_folder()
-                self.location.rename(self._replaced / str(1 + max(self._versions(), default=0)))
+                self.location.rename(self._replaced / str(time.time_ns()))
             (folder / "table").rename(self.location)
 
     def create_if_absent(self) -> None:
