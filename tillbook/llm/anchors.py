@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.batches import (
     binary_array,
+    bounded_slices,
     flat_bytes,
     offsets_of,
     run_offsets,
@@ -224,12 +225,16 @@ def _cut_passages(documents: pa.Table, stretches: pa.Table, window: int) -> pa.T
     lengths = np.minimum(np.repeat(lengths, texts), offsets[row + 1] - at)
     row, passages, at, lengths = (x[lengths >= window] for x in (row, passages, at, lengths))
 
+    contents = [
+        binary_array(data[spread(at[some], lengths[some])], offsets_of(lengths[some]))
+        for some in bounded_slices(lengths, _SLICE_BYTES)
+    ]
     return pa.table(
         {
             "doc_id": doc_ids[row],
             "version": versions[row],
             "start": passages["start"].astype(np.int64),
             "route": np.ascontiguousarray(passages["route"]),
-            "passage": binary_array(data[spread(at, lengths)], offsets_of(lengths)),
+            "passage": pa.chunked_array(contents, pa.binary()),
         }
     )

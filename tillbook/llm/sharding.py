@@ -63,7 +63,8 @@ class ShardStore:
     def create(self, documents: DataFrame, shards: int, file_bytes: int = 32 << 20) -> None:
         """Deal all rows of ``documents`` into ``shards`` by a hash of their ``text``.
 
-        A row's size is the UTF-8 bytes of its text plus 1; null has none. All columns are stored,
+        A row's size is the UTF-8 bytes of its text plus 1; null has none. Repeated rows and null
+        ids are kept, a row is never split, and no rows make an empty store. All columns are stored,
         but ``read`` replaces those named ``size``, ``shard`` or ``slot``.
         """
         if self._versions():
