@@ -7,10 +7,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import values
-from tillbook.operators import key_screen, sampling
+from tests.builders import fact, facts_of, values
+from tillbook.operators import key_screen, sampling, sketches
 from tillbook.queries import estimates
-from tillbook.schemas import DIMENSIONS
+from tillbook.schemas import DIMENSIONS, FACT_SCHEMA
 from tillbook.sources.datasets import order_facts
 
 
@@ -77,6 +77,27 @@ def test_heavy_hitters(spark, data_dir, facts):
         assert all(abs(n / len(facts) - shares[member]) <= 0.001 for member, n in listed.items())
 
 
+@pytest.mark.parametrize(
+    "estimate",
+    [sketches.distinct_customers, sketches.order_value_quantiles, sketches.heavy_hitters],
+)
+def test_merging_in_two_levels_changes_no_small_result(spark, monkeypatch, estimate):
+    rows = [fact(n, customer_id=f"C{n % 17}", store_id=f"S{n % 3}") for n in range(90)]
+    facts = facts_of(spark, rows)
+    facts = facts.withColumn("net_sales", (facts.order_id / 4).cast("decimal(18,2)"))
+    in_one_task = set(estimate(facts.coalesce(1)).collect())
+    monkeypatch.setattr(sketches, "_TASKS_PER_MERGE", 2)
+    assert in_one_task and set(estimate(facts.repartition(7)).collect()) == in_one_task
+
+
+def test_estimates_of_an_empty_table(spark, warehouse):
+    empty = warehouse.table("empty", FACT_SCHEMA)
+    empty.create_if_absent()
+    assert sketches.distinct_customers(empty.read()).collect() == []
+    assert sketches.heavy_hitters(empty.read()).collect() == []
+    assert values(sketches.order_value_quantiles(empty.read())) == [(None, 0, None, None, None)]
+
+
 def test_the_key_screen_misses_no_loaded_order(spark, data_dir, facts):
     found = estimates.loaded_key_screen(spark, data_dir).toPandas().set_index("order_id")
     feed = pd.read_parquet(f"{data_dir}/order_feed.parquet", dtype_backend="pyarrow")

@@ -1,11 +1,14 @@
-"""Estimates from small, mergeable sketches. Tasks exchange sketches and never orders."""
+"""Estimates from small, mergeable sketches. Tasks exchange sketches and never orders.
+
+Sketches are merged in two levels, so a table may be read by any number of tasks.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType, StringType, StructType
 
@@ -16,49 +19,48 @@ CUSTOMER_SKETCH_SCHEMA = StructType(
     optional(category=StringType(), order_date=DateType(), customers=BinaryType())
 )
 
-# The standard error of a distinct count.
-_DISTINCT_ERROR = 0.015
-# A stored sketch has 2**14 HyperLogLog registers: 16 KiB at most, and a standard error of 0.8%.
+# A customer sketch has 2**14 HyperLogLog registers: 16 KiB at most, and a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+# With KLL sketches of this size, 99 in 100 quantiles are off by less than 0.08% of the ranks.
+_QUANTILE_SKETCH_SIZE = 4_096
 # A frequent value's count is off by at most 3.5 parts in this many of all rows.
 _TRACKED_VALUES = 10_000
-# Sketches are merged in two levels: first those of this many tasks, then the results.
+# The first level merges the sketches of this many tasks, and the second level its results.
 _TASKS_PER_MERGE = 1_000
-# Spark hides the sketches behind some estimates and merges all those of a group in a single task.
-# Reading with no more tasks than this keeps their number from growing with the table.
-_MOST_TASKS = 10_000
 
 
 def _in_merge_groups(facts: DataFrame) -> DataFrame:
     return facts.withColumn("merge_group", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
 
 
+def _customer_sketch() -> Column:
+    # The sketch skips empty text, so it is given a hash of the id.
+    customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
+    return F.hll_sketch_agg(customer, _REGISTER_BITS).alias("customers")
+
+
 def distinct_customers(facts: DataFrame) -> DataFrame:
     """Exact orders and estimated customers for every row of the four summaries."""
     dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in DIMENSIONS))
     member = F.coalesce(*(F.col(name).cast("string") for name in DIMENSIONS))
     return (
-        facts.coalesce(_MOST_TASKS)
-        .groupingSets([[name] for name in DIMENSIONS], *DIMENSIONS)
+        _in_merge_groups(facts.select(*DIMENSIONS, "customer_id"))
+        .groupingSets([[name, "merge_group"] for name in DIMENSIONS], *DIMENSIONS, "merge_group")
+        .agg(dimension.alias("dimension"), F.count("*").alias("order_count"), _customer_sketch())
+        .groupBy("dimension", member.alias("member"))
         .agg(
-            dimension.alias("dimension"),
-            F.count("*").alias("order_count"),
-            F.approx_count_distinct("customer_id", _DISTINCT_ERROR).alias("customers"),
+            F.sum("order_count").alias("order_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers"),
         )
-        .select("dimension", member.alias("member"), "order_count", "customers")
     )
 
 
 def customer_sketches(facts: DataFrame) -> DataFrame:
     """One sketch of the ``customers`` per category and day, to be stored."""
-    # The sketch skips empty text, so it is given a hash of the id.
-    customer = F.when(F.col("customer_id").isNotNull(), F.xxhash64("customer_id"))
     return (
         _in_merge_groups(facts.select("category", "order_date", "customer_id"))
         .groupBy("category", "order_date", "merge_group")
-        .agg(F.hll_sketch_agg(customer, _REGISTER_BITS).alias("customers"))
+        .agg(_customer_sketch())
         .groupBy("category", "order_date")
         .agg(F.hll_union_agg("customers").alias("customers"))
     )
@@ -77,19 +79,30 @@ def active_customers(sketches: DataFrame, periods: Sequence[int] = (7, 28)) -> D
 
 def order_value_quantiles(facts: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of net sales per store, and overall under a null ``store_id``."""
-    fractions = [percent / 100 for percent in percents]
-    estimates = [
-        F.count("*").alias("order_count"),
-        F.percentile_approx("net_sales", fractions, _QUANTILE_ACCURACY).alias("quantiles"),
-    ]
-    facts = facts.coalesce(_MOST_TASKS)
-    per_store, overall = facts.groupBy("store_id").agg(*estimates), facts.agg(*estimates)
-    return per_store.unionByName(overall, allowMissingColumns=True).select(
-        "store_id",
-        "order_count",
-        *(F.get("quantiles", index).alias(f"p{percent}") for index, percent in enumerate(percents)),
+    cents, size = (F.col("net_sales") * 100).cast("long"), F.lit(_QUANTILE_SKETCH_SIZE)
+    merged = (
+        F.coalesce(F.sum("order_count"), F.lit(0)).alias("order_count"),
+        F.call_function("kll_merge_agg_bigint", F.col("cents"), size).alias("cents"),
+    )
+    per_store = (
+        _in_merge_groups(facts.select("store_id", "net_sales"))
+        .groupBy("store_id", "merge_group")
+        .agg(
+            F.count("*").alias("order_count"),
+            F.kll_sketch_agg_bigint(cents, size).alias("cents"),
+        )
+        .groupBy("store_id")
+        .agg(*merged)
     )
 
+    def percentile(percent: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("cents", F.lit(percent / 100))
+        amount = (found.cast("decimal(18,0)") / 100).cast(facts.schema["net_sales"].dataType)
+        return F.when(F.kll_sketch_get_n_bigint("cents") > 0, amount).alias(f"p{percent}")
+
+    groups = per_store.unionByName(per_store.agg(*merged), allowMissingColumns=True)
+    return groups.select("store_id", "order_count", *map(percentile, percents))
+
 
 def heavy_hitters(
     facts: DataFrame,
@@ -101,14 +114,23 @@ def heavy_hitters(
     None of them is missed. Values with four fifths of that share or more may be listed too.
     """
     most = math.ceil(1 / (0.8 * share))
-    sizes = F.lit(most), F.lit(max(_TRACKED_VALUES, 40 * most))
-    tops = (
-        F.call_function("approx_top_k", F.col(name).cast("string"), *sizes).alias(name)
-        for name in columns
-    )
+    tracked = F.lit(max(_TRACKED_VALUES, 40 * most))
+
+    def sketch(name: str) -> Column:
+        values = F.col(name).cast("string")
+        return F.call_function("approx_top_k_accumulate", values, tracked).alias(name)
+
+    def top(name: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        return F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias(name)
+
     return (
-        facts.coalesce(_MOST_TASKS)
-        .agg(F.count("*").alias("rows"), *tops)
+        _in_merge_groups(facts.select(*columns))
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("rows"), *map(sketch, columns))
+        # Spark cannot combine zero sketches; with a key, a task without any has nothing to do.
+        .groupBy(F.lit(True))
+        .agg(F.sum("rows").alias("rows"), *map(top, columns))
         .unpivot("rows", list(columns), "dimension", "top")
         .select("rows", "dimension", F.inline("top").alias("member", "estimated_orders"))
         .where(F.col("estimated_orders") >= F.col("rows") * 0.9 * share)
