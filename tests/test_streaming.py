@@ -108,6 +108,34 @@ def test_a_late_row_cancels_a_silence(spark, tmp_path, arrive):
     assert values(silences) == [("S1", next_day, None)]
 
 
+def test_a_batch_stores_only_the_hours_that_it_touches(spark, tmp_path):
+    job = QualityWindows(spark, str(tmp_path))
+    job.store(feed_of(spark, [sent(n, n, received_at=moment(hours=n)) for n in range(5)]), 0)
+    job.store(feed_of(spark, [sent(9, 9, quantity=0, received_at=moment(hours=2))]), 1)
+    assert values(job.hours.read_batch(1), "row_count", "alert") == [(2, True)]
+
+    job.store(feed_of(spark, []), 2)
+    assert values(job.read(), "row_count", "alert") == [(1, False)] * 4 + [(2, True)]
+
+
+def test_a_batch_stores_only_the_silences_that_it_changes(spark, tmp_path):
+    def store(number, *hours):
+        job.store(feed_of(spark, [sent(n, n, received_at=moment(hours=n)) for n in hours]), number)
+
+    def silences(*spans):
+        return [("S1", moment(hours=start), moment(hours=end)) for start, end in spans]
+
+    job = StoreSilence(spark, str(tmp_path))
+    assert job.read().isEmpty()
+    store(0, 0, 10, 20, 30, 60, 90, 120)
+    store(1, 5, 125)
+    assert job.earlier.read_batch(1).isEmpty()
+    store(2)
+    store(3, -20, 45, 70, 80)
+    assert values(job.read()) == silences((-20, 0), (30, 45), (45, 60), (90, 120))
+    assert values(job.latest.read()) == [("S1", moment(hours=120), moment(hours=125))]
+
+
 def test_a_late_row_joins_two_visits_and_leaves_earlier_ones_alone(spark, tmp_path, arrive):
     job = CustomerVisits(spark, str(tmp_path / "job"))
     early, late = sent(1, 1, received_at=moment(days=-1)), sent(3, 2, received_at=moment(hours=1))

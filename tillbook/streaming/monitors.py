@@ -1,7 +1,7 @@
 """Watch the row feed for bad values and for stores that have fallen silent.
 
-Both jobs keep one small state row per slot of time. They need no watermark, so a row counts
-however late it comes, and their state does not grow with the number of orders.
+Neither job has a watermark, so a row counts however late it comes. A micro-batch reads the stored
+result only as far back as its own earliest row, and writes only what it changes.
 """
 
 from __future__ import annotations
@@ -16,76 +16,123 @@ from tillbook.functions.dates import further_apart, slot_start
 from tillbook.operators import quality
 from tillbook.schemas import optional, required
 from tillbook.sources.scratch import staged
-from tillbook.sources.tables import VersionedTable
+from tillbook.sources.tables import BatchLog, VersionedTable
+from tillbook.streaming.changes import change_schema, changes_between, earliest, standing
 from tillbook.streaming.job import StreamJob
 
-# Rows are combined before the shuffle, so a few state stores suffice on a cluster of any size.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
-
 
 class QualityWindows(StreamJob):
-    """Missing and out-of-range values per UTC hour of ``received_at``, with an ``alert`` flag."""
+    """Missing and out-of-range values per UTC hour of ``received_at``, with an ``alert`` flag.
+
+    Each micro-batch stores a new ``version`` of the hours that it has rows for.
+    """
 
-    COUNTS = ("missing_values", *quality.RANGE_COUNTS)
+    FAULTS = ("missing_values", *quality.RANGE_COUNTS)
+    COUNTS = ("row_count", *FAULTS)
     SCHEMA = StructType(
-        required(hour_start=TimestampType(), row_count=LongType())
-        + required(**dict.fromkeys(COUNTS, LongType()), alert=BooleanType())
+        required(hour_start=TimestampType(), **dict.fromkeys(COUNTS, LongType()))
+        + required(alert=BooleanType(), version=LongType())
     )
-    output_mode = "complete"
-    settings = _SMALL_STATE
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = VersionedTable(self.folder / "hours", self.SCHEMA)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        hour = slot_start(F.col("received_at"), timedelta(hours=1)).alias("hour_start")
-        hours = quality.blank_unreadable(stream).groupBy(hour)
-        return hours.agg(F.count("*").alias("row_count"), *quality.violation_counts())
+        self.hours = BatchLog(self.folder / "hour_versions", self.SCHEMA, "hour_start")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        hours = batch.withColumn("missing_values", quality.sum_of(quality.NULL_COUNTS))
-        self.hours.write(number, hours.withColumn("alert", quality.sum_of(self.COUNTS) > 0))
+        with staged(self._hourly(batch).withColumn("version", F.lit(number))) as added:
+            touched = F.col("hour_start") >= earliest(added, "hour_start")
+            hours = (
+                self._latest(self.hours.read(before=number).where(touched))
+                .drop("alert")
+                .unionByName(added)
+                .groupBy("hour_start")
+                .agg(*(F.sum(n).alias(n) for n in self.COUNTS), F.max("version").alias("version"))
+                .where(F.col("version") == number)
+            )
+            self.hours.write(number, hours.withColumn("alert", quality.sum_of(self.FAULTS) > 0))
 
     def read(self) -> DataFrame:
-        return self.hours.read()
+        return self._latest(self.hours.read()).drop("version")
+
+    def _hourly(self, batch: DataFrame) -> DataFrame:
+        hour = slot_start(F.col("received_at"), timedelta(hours=1)).alias("hour_start")
+        return (
+            quality.blank_unreadable(batch)
+            .groupBy(hour)
+            .agg(F.count("*").alias("row_count"), *quality.violation_counts())
+            .withColumn("missing_values", quality.sum_of(quality.NULL_COUNTS))
+            .select("hour_start", *self.COUNTS)
+        )
+
+    @staticmethod
+    def _latest(versions: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*versions.columns), "version").alias("latest")
+        return versions.groupBy("hour_start").agg(latest).select("latest.*")
 
 
 class StoreSilence(StreamJob):
     """Stretches longer than ``limit`` in which a store sent nothing; a null end means ongoing.
 
-    No such stretch fits inside a slot of that length, so the first and last sign of life in each
-    slot are all that must be remembered.
+    Only the spells of activity between silences are kept: each store's latest one, and a log of
+    the earlier ones with the time at which the store ``resumed``. Late rows extend or join them.
     """
 
-    SCHEMA = StructType(
-        required(store_id=StringType(), silent_from=TimestampType())
-        + optional(silent_until=TimestampType())
+    SPELL_SCHEMA = StructType(
+        optional(store_id=StringType()) + required(first=TimestampType(), last=TimestampType())
     )
-    output_mode = "complete"
-    settings = _SMALL_STATE
+    CHANGE_SCHEMA = change_schema(StructType([*SPELL_SCHEMA, *required(resumed=TimestampType())]))
 
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = timedelta(hours=12)):
         super().__init__(spark, folder)
         self.limit = limit
-        self.silences = VersionedTable(self.folder / "silences", self.SCHEMA)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Rows without a store stay in: they too tell how far time has moved on.
-        seen = F.col("received_at")
-        slots = stream.groupBy("store_id", slot_start(seen, self.limit).alias("slot"))
-        return slots.agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
+        self.latest = VersionedTable(self.folder / "latest_spells", self.SPELL_SCHEMA)
+        self.earlier = BatchLog(self.folder / "spell_changes", self.CHANGE_SCHEMA, "resumed")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with staged(batch) as slots:
-            now = slots.agg(F.max("last")).scalar()
-            resumed = F.lead("first").over(Window.partitionBy("store_id").orderBy("slot"))
-            pauses = slots.where(F.col("store_id").isNotNull()).select(
-                "store_id", F.col("last").alias("silent_from"), resumed.alias("silent_until")
-            )
-            end = F.coalesce("silent_until", now)
-            too_long = further_apart(F.col("silent_from"), end, self.limit)
-            self.silences.write(number, pauses.where(too_long))
+        resumed = F.col("resumed")
+        with staged(self._signs_of_life(batch)) as signs:
+            touched = resumed >= earliest(signs, "first")
+            reopened = standing(self.earlier.read(before=number).where(touched))
+            known = self.latest.read(before=number).unionByName(reopened.drop("resumed"))
+            with staged(self._spells(known.unionByName(signs))) as spells:
+                ended = spells.where(resumed.isNotNull())
+                self.earlier.write(number, changes_between(reopened, ended))
+                self.latest.write(number, spells.where(resumed.isNull()))
 
     def read(self) -> DataFrame:
-        return self.silences.read()
+        # A micro-batch counts once its latest spells are stored, which comes last.
+        finished = 1 + max(self.latest.numbers(), default=-1)
+        latest = self.latest.read(before=finished)
+        now = latest.agg(F.max("last")).scalar()
+        ongoing = latest.where(further_apart(F.col("last"), now, self.limit))
+        return (
+            standing(self.earlier.read(before=finished))
+            .unionByName(ongoing, allowMissingColumns=True)
+            .where(F.col("store_id").isNotNull())
+            .select("store_id", "last", "resumed")
+            .toDF("store_id", "silent_from", "silent_until")
+        )
+
+    def _signs_of_life(self, batch: DataFrame) -> DataFrame:
+        """Each store's first and last row per slot; no silence fits inside a slot of ``limit``."""
+        # Rows without a store stay in: they too tell how far time has moved on.
+        seen = F.col("received_at")
+        return (
+            batch.where(seen.isNotNull())
+            .groupBy("store_id", slot_start(seen, self.limit))
+            .agg(F.min(seen).alias("first"), F.max(seen).alias("last"))
+            .select(*self.SPELL_SCHEMA.names)
+        )
+
+    def _spells(self, stretches: DataFrame) -> DataFrame:
+        """Join the stretches of activity, overlapping or not, that no silence separates."""
+        in_order = Window.partitionBy("store_id").orderBy("first", "last")
+        reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        after_silence = further_apart(reached, F.col("first"), self.limit)
+        return (
+            stretches.withColumn("after_silence", after_silence)
+            .withColumn("spell", F.count_if("after_silence").over(in_order))
+            .groupBy("store_id", "spell")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+            .select(*self.SPELL_SCHEMA.names, F.lead("first").over(in_order).alias("resumed"))
+        )

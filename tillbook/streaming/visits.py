@@ -6,7 +6,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
 
 from tillbook.functions.dates import shifted
 from tillbook.operators.visits import (
@@ -16,10 +15,10 @@ from tillbook.operators.visits import (
     assemble_visits,
     visitor_activity,
 )
-from tillbook.schemas import required
 from tillbook.skew import shuffle_join
 from tillbook.sources.scratch import staged
 from tillbook.sources.tables import BatchLog
+from tillbook.streaming.changes import change_schema, earliest, standing
 from tillbook.streaming.job import StreamJob
 
 
@@ -31,7 +30,7 @@ class CustomerVisits(StreamJob):
     assembles that stretch of each visitor's activity again.
     """
 
-    CHANGE_SCHEMA = StructType(VISIT_SCHEMA.fields + required(sign=IntegerType()))
+    CHANGE_SCHEMA = change_schema(VISIT_SCHEMA)
 
     def __init__(self, spark: SparkSession, folder: str, gap: timedelta = timedelta(minutes=30)):
         super().__init__(spark, folder)
@@ -53,7 +52,7 @@ class CustomerVisits(StreamJob):
             self.changes.write(number, self._added(stretch).unionByName(withdrawn))
 
     def read(self) -> DataFrame:
-        return _standing(self.changes.read())
+        return standing(self.changes.read())
 
     def _added(self, activity: DataFrame) -> DataFrame:
         return assemble_visits(activity, self.gap).withColumn("sign", F.lit(1))
@@ -61,17 +60,10 @@ class CustomerVisits(StreamJob):
     def _reopened(self, arrived: DataFrame, number: int) -> DataFrame:
         """Standing visits that end no earlier than ``gap`` before their visitor's new rows."""
         reach = arrived.groupBy(*VISITOR).agg(shifted(F.min("first"), -self.gap).alias("since"))
-        return _standing(_from_since(self.changes.read(before=number), "visit_end", reach))
+        return standing(_from_since(self.changes.read(before=number), "visit_end", reach))
 
 
 def _from_since(rows: DataFrame, time: str, since: DataFrame) -> DataFrame:
     """The rows of the visitors in ``since`` whose ``time`` is not before the visitor's own."""
-    # The overall bound reaches the Parquet scan, which then skips the old batches.
-    earliest = since.agg(F.unix_micros(F.min("since"))).first()[0]
-    recent = rows.where(F.col(time) >= F.timestamp_micros(F.lit(earliest).cast("bigint")))
+    recent = rows.where(F.col(time) >= earliest(since, "since"))
     return shuffle_join(recent, since, VISITOR).where(F.col(time) >= F.col("since")).drop("since")
-
-
-def _standing(changes: DataFrame) -> DataFrame:
-    net = changes.groupBy(*VISIT_SCHEMA.names).agg(F.sum("sign").alias("sign"))
-    return net.where(F.col("sign") > 0).drop("sign")
