@@ -3,19 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schemas import FEED_SCHEMA
-from tillbook.session import temporary_settings
 from tillbook.sources.filesystem import Location
 
-# A stream copies the session's settings as it starts, so jobs with their own take turns.
-_STARTING = Lock()
-
 
 def feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Staged orders from a Parquet file, or from a folder as files arrive in it."""
@@ -35,20 +29,13 @@ class StreamJob(ABC):
     ``store`` must leave the same tables however often it runs.
     """
 
-    output_mode = "append"
-    settings: Mapping[str, str] = {}
-
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = Location(spark, folder)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose state Spark keeps in the checkpoint."""
-        return stream
-
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
-        """Bring the stored tables up to date with one micro-batch of ``prepare``'s output."""
+        """Bring the stored tables up to date with one micro-batch."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -57,15 +44,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Look for input every ``interval``; without one, take what has arrived and stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self.store)
-            .trigger(**trigger)
-        )
-        with _STARTING, temporary_settings(self.spark, self.settings):
-            return writer.start()
+        writer = stream.writeStream.option("checkpointLocation", (self.folder / "checkpoint").path)
+        return writer.foreachBatch(self.store).trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run and return the result."""
