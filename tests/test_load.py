@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import data_files, day, fact, facts_of, line, values, write_csv
-from tillbook.plans import load
+from tillbook.operators.summaries import stacked_summaries
+from tillbook.plans import load, summaries
 from tillbook.plans.maintenance import migrate_flat_table
 from tillbook.plans.reports import REPORTS
 from tillbook.plans.retries import RetryPolicy
@@ -59,6 +60,41 @@ def test_loads_add_to_the_history_and_a_rerun_adds_nothing(warehouse, deliver, r
     assert audit(warehouse, "new_records") == [0, 1, 2]
 
 
+@pytest.fixture
+def full_sums():
+    """Counts how often the whole fact table is summed."""
+    with mock.patch.object(
+        summaries, "refresh_summaries", wraps=summaries.refresh_summaries
+    ) as refresh:
+        yield refresh
+
+
+def assert_summaries_are_current(warehouse):
+    expected = stacked_summaries(warehouse.facts.read(), counted="order_id")
+    assert values(stored_summaries(warehouse)) == values(expected)
+
+
+def test_a_load_sums_only_its_rows_unless_the_table_changed(
+    spark, warehouse, deliver, run, full_sums
+):
+    run(deliver([line(1), line(2, store_id="S2")]))
+    run(deliver([line(2), line(3, quantity=4), line(4, order_date="0026-07-01", category="New")]))
+    assert full_sums.call_count == 1
+    assert_summaries_are_current(warehouse)
+
+    warehouse.facts.replace_days(facts_of(spark, [fact(1, quantity=7)]), [day(0)])
+    run(deliver([line(5)]))
+    assert full_sums.call_count == 2
+    assert_summaries_are_current(warehouse)
+
+
+def test_a_sum_without_values_is_summed_afresh(spark, warehouse, deliver, run):
+    warehouse.facts.create(facts_of(spark, [fact(1, store_id="S2", net_sales=None)]))
+    summaries.refresh_summaries(warehouse.facts.read(), warehouse, warehouse.facts.version())
+    run(deliver([line(2, store_id="S2")]))
+    assert values(stored_summaries(warehouse), "order_count", "net_sales") == [(2, 10)] * 4
+
+
 def test_a_failing_file_adds_nothing_and_holds_up_no_other(warehouse, deliver, run):
     bad = [line(1, unit_price=1), line(2, discount=1.5)]
     runs = run(deliver(bad, [line(1, unit_price=2)], [], [line(1, unit_price=3), line(4)]))
@@ -163,7 +199,7 @@ def test_a_retried_append_doubles_no_row(warehouse, deliver, run):
 def test_a_step_is_tried_three_times_and_a_restart_repairs_the_summaries(warehouse, deliver, run):
     run(deliver([line(1)]))
     source = deliver([line(2)])
-    with mock.patch.object(load, "refresh_summaries", side_effect=OSError("disk full")) as refresh:
+    with mock.patch.object(load, "update_summaries", side_effect=OSError("disk full")) as refresh:
         with pytest.raises(OSError):
             run(source)
     assert refresh.call_count == 3

@@ -112,7 +112,7 @@ def compact(spark: SparkSession, args: Namespace) -> int:
 def refresh(spark: SparkSession, args: Namespace) -> int:
     """Rebuild the four summary tables from the fact table."""
     warehouse = Warehouse(spark, args.target)
-    refresh_summaries(warehouse.facts.read(), warehouse)
+    refresh_summaries(warehouse.facts.read(), warehouse, warehouse.facts.version())
     return OK
 
 

@@ -1,8 +1,8 @@
 """The gated load: validate order files, append their unseen orders and refresh the summaries.
 
 The outcome is that of loading the files one after another. They are handled together, though, so
-the fact table is searched and summed once, not once per file. A file that is unreadable, invalid or
-too large leaves the load at that point, with its own outcome, retries and end time.
+the fact table is searched once, not once per file. A file that is unreadable, invalid or too large
+leaves the load at that point, with its own outcome, retries and end time.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from tillbook.operators.claims import file_claims, refused_file_ids
 from tillbook.operators.incremental import first_per_order, stored_ids, without_ids
 from tillbook.plans.gate import FileVerdict, validate_files
 from tillbook.plans.retries import FAILED, NOT_RUN, SUCCESS, RetryPolicy, StepLog
-from tillbook.plans.summaries import refresh_summaries
+from tillbook.plans.summaries import update_summaries
 from tillbook.schemas import optional
 from tillbook.sources.fact_table import FactTable
 from tillbook.sources.literal import literal_rows, no_rows
@@ -161,7 +161,7 @@ class _Load:
         self.whole = FileRun(uuid.uuid4().hex, source, warehouse.facts.location.path, _now())
         self.open_runs: dict[int, FileRun] = {}
         self.ended_runs: list[FileRun] = []
-        self.append_started = False
+        self.version_before: str | None = None
 
     def run(self, list_files: Callable[[], Sequence[OrderFile]]) -> list[FileRun]:
         """Take all steps, then store and return one audit record per file."""
@@ -196,7 +196,7 @@ class _Load:
         for file_id, count in counts.items():
             self.open_runs[file_id] = replace(self.open_runs[file_id], new_records=count)
         # Also without new rows: an earlier load may have stopped right after its append.
-        run("refresh_summaries", lambda: refresh_summaries(table.read(), self.warehouse))
+        run("refresh_summaries", lambda: update_summaries(self.warehouse, new, self.version_before))
 
     def _open_target(self) -> DataFrame:
         table = self.warehouse.facts
@@ -243,10 +243,12 @@ class _Load:
     def _append(self, new: DataFrame, row_count: int) -> None:
         table = self.warehouse.facts
         table.create_if_absent()
-        if self.append_started:
+        is_retry = self.version_before is not None
+        if is_retry:
             append_missing(table, new)
-        elif row_count:
-            self.append_started = True
+            return
+        self.version_before = table.version()
+        if row_count:
             table.append(new)
 
     def _end(self, run: FileRun, error_message: str | None, **own_statuses: str) -> None:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -25,18 +26,53 @@ from tillbook.sources.tables import BatchLog, VersionedTable, conform
 from tillbook.sources.warehouse import Warehouse
 
 
-def refresh_summaries(facts: DataFrame, warehouse: Warehouse) -> None:
+def refresh_summaries(facts: DataFrame, warehouse: Warehouse, version: str | None = None) -> None:
     """Replace the four summary tables from one scan of ``facts``, creating those that are absent.
 
     Without facts the stored tables are left as they are. Rows that a migration brought may have
     nulls: a null label or date is a member of its own, and a null id is not counted as an order.
+    If ``facts`` is a ``version`` of the fact table, ``update_summaries`` can build on the result.
     """
     with staged(conform(dimension_totals(facts, counted="order_id"), TOTALS_SCHEMA)) as totals:
         if totals.isEmpty():
-            writes = [warehouse.summary(each).create_if_absent for each in SUMMARIES]
+            for summary in SUMMARIES:
+                warehouse.summary(summary).create_if_absent()
         else:
-            writes = [partial(warehouse.summary(s).replace, unstack(totals, s)) for s in SUMMARIES]
-        side_by_side(warehouse.spark, *writes)
+            _replace_summaries(totals, warehouse, version)
+
+
+def update_summaries(warehouse: Warehouse, appended: DataFrame, version_before: str) -> None:
+    """Bring the summaries up to date after rows were ``appended`` to a version of the fact table.
+
+    If all four describe that version, only the appended rows are summed. Otherwise, as after a
+    stopped load or a rewrite, the whole table is; so it is if a sum is null and cannot be added to.
+    """
+    version = warehouse.facts.version()
+    described = {warehouse.summary(summary).source_version() for summary in SUMMARIES}
+    if described == {version}:
+        return
+    if described == {version_before}:
+        parts = stored_summaries(warehouse).unionByName(dimension_totals(appended))
+        with staged(parts.groupBy("dimension", "member").agg(*whole_sums())) as totals:
+            if totals.where(_lacks_a_sum()).isEmpty():
+                _replace_summaries(totals, warehouse, version)
+                return
+    refresh_summaries(warehouse.facts.read(), warehouse, version)
+
+
+def _lacks_a_sum() -> Column:
+    """Whether a stacked row has a null among the measures that its summary table stores."""
+    tests = (
+        (F.col("dimension") == summary.dimension) & F.col(measure).isNull()
+        for summary in SUMMARIES
+        for measure in summary.measures
+    )
+    return reduce(or_, tests)
+
+
+def _replace_summaries(totals: DataFrame, warehouse: Warehouse, version: str | None) -> None:
+    writes = (partial(warehouse.summary(s).replace, unstack(totals, s), version) for s in SUMMARIES)
+    side_by_side(warehouse.spark, *writes)
 
 
 def stored_summaries(warehouse: Warehouse) -> DataFrame:

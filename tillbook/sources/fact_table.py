@@ -55,6 +55,12 @@ class FactTable:
     def exists(self) -> bool:
         return self.location.exists()
 
+    def version(self) -> str:
+        """A digest of the files' names, sizes and times, which any change of the rows alters."""
+        files = layout.list_files(self.location)
+        digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+        return json.dumps([*digest, *(rewrite.name for rewrite in self._pending_rewrites())])
+
     def read(self) -> DataFrame:
         """All rows. A filter on ``order_date`` reads only the matching folders."""
         return self._current(scan_parquet(self.schema, self.location))

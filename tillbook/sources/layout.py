@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 
 from tillbook.schemas import CLUSTER_COLUMNS, FACT_SCHEMA, PARTITION_COLUMN, required
 from tillbook.sources.filesystem import Location
-from tillbook.sources.tables import Table, scan_parquet
+from tillbook.sources.tables import Table, few_listing_tasks, scan_parquet
 
 OK = "ok"
 MISSING = "missing"
@@ -70,6 +70,13 @@ def _file_identity() -> list[Column]:
     ]
 
 
+def list_files(table: Location) -> DataFrame:
+    """The table's files by name, size and time. None of them is opened."""
+    with few_listing_tasks(table.spark):
+        listing = table.spark.read.load(table.pattern, "binaryFile", recursiveFileLookup=True)
+    return listing.select(*_file_identity())
+
+
 def file_clustering(scan: DataFrame) -> DataFrame:
     """For each file of a Parquet scan, whether it ``is_clustered``, and its ``row_count``.
 
@@ -95,8 +102,7 @@ def require_clustered(table: Location, scan: DataFrame) -> None:
     """
     checked = Table(table / "_checked" / "files", _CHECKED_SCHEMA)
     if checked.exists():
-        listing = table.spark.read.load(table.pattern, "binaryFile", recursiveFileLookup=True)
-        files = listing.select(*_file_identity())
+        files = list_files(table)
         unchecked = files.join(checked.read().hint("merge"), files.columns, "left_anti").collect()
         if not unchecked:
             return

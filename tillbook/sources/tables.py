@@ -6,8 +6,9 @@ import re
 import secrets
 import time
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from tillbook.session import temporary_settings
@@ -18,6 +19,7 @@ from tillbook.sources.literal import no_rows
 REPLACED = "_replaced"
 
 _FINISHED = "_FINISHED"
+_SOURCE_VERSION = "_source_version"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -36,10 +38,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*map(conformed, schema))
 
 
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, readers list folders in one task per core instead of one per subfolder."""
+    return temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)})
+
+
 def scan_parquet(schema: StructType, *folders: Location) -> DataFrame:
-    """Read Parquet folders, listing them in one task per core instead of one per subfolder."""
+    """Read Parquet folders with a declared schema."""
     spark = folders[0].spark
-    with temporary_settings(spark, {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}):
+    with few_listing_tasks(spark):
         return spark.read.schema(schema).parquet(*(folder.pattern for folder in folders))
 
 
@@ -98,9 +105,16 @@ class SwappedTable(Table):
             raise FileNotFoundError(f"{self.location} has not been written yet")
         return scan_parquet(self.schema, self._replaced / str(max(versions)))
 
-    def replace(self, rows: DataFrame) -> None:
+    def source_version(self) -> str | None:
+        """The version of the data that the rows were derived from, if their writer named one."""
+        note = self.location / _SOURCE_VERSION
+        return note.first_line() if note.exists() else None
+
+    def replace(self, rows: DataFrame, source_version: str | None = None) -> None:
         with OwnFolder(self.location.parent, "_replacing") as folder:
             Table(folder / "table", self.schema).append(rows)
+            if source_version:
+                (folder / "table" / _SOURCE_VERSION).write_text(source_version)
             if self.location.exists():
                 self._replaced.make_folder()
                 self.location.rename(self._replaced / str(time.time_ns()))
