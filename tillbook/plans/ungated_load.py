@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.operators.claims import file_claims, owning_claims, refused_file_ids
 from tillbook.operators.enrich import price_text_orders
-from tillbook.plans.summaries import refresh_summaries
+from tillbook.plans.summaries import update_summaries
 from tillbook.schemas import FILE_FACT_SCHEMA
 from tillbook.skew import shuffle_join
 from tillbook.sources.order_files import OrderFile, list_order_files, read_orders
@@ -48,9 +48,10 @@ def load_without_gate(spark: SparkSession, source: str, target: str) -> UngatedL
     refused = [file for file in files if file.file_id in refused_ids]
     for file in refused:
         log.warning("%s was refused: a new order lacks a required value", file.name)
+    version_before = warehouse.facts.version()
     if not appended.isEmpty():
         warehouse.facts.append(appended)
-    refresh_summaries(warehouse.facts.read(), warehouse)
+    update_summaries(warehouse, appended, version_before)
     row_counts = warehouse.row_counts()
     log.info("rows after the load: %s", row_counts)
     return UngatedLoad(appended, refused, row_counts)
