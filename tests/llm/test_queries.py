@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.comparison import assert_matches_sql
-from tests.llm.corpus import ODD_TEXTS, records
+from tests.llm.corpus import ODD_TEXTS, documents_of, records
 from tests.llm.test_packing import WORD_BPE, plain_ids
 from tests.llm.test_secret_scan import base_secrets
 from tests.llm.test_simhash import plain_components, plain_fingerprint
@@ -51,12 +51,38 @@ def test_queries_match_their_sql(spark, data_dir, query, sql):
 
 def test_secret_spans(spark, data_dir, texts):
     for row in records(queries.secret_spans(spark, data_dir)):
-        secrets = base_secrets(texts[row["doc_id"]])
+        secrets = base_secrets(texts[row["doc_id"]], whole_match=True)
         listed = ",".join("{kind}:{start}:{end}".format(**secret) for secret in secrets)
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(secrets)
 
 
+def test_the_span_of_an_assignment_begins_at_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("\N{GRINNING FACE} PassWord: 'abc123'", "assign:2:19"),
+        (f'token = "{"ab12" * 6}"', "assign:0:33,hex:9:33"),
+        ("api_key=AKIA" + "X" * 16, "assign:0:28,access:8:28"),
+        ("0" * 23 + "apikey=made-up", "hex:0:24,assign:23:37"),
+        ("password = short", ""),
+        ("secret:token: swallowed", ""),
+        (None, ""),
+    ]
+    documents = documents_of(spark, enumerate(text for text, _ in cases))
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = records(queries.secret_spans(spark, str(tmp_path)).orderBy("doc_id"))
+    assert found == [
+        {
+            "doc_id": doc_id,
+            **{f"n_{kind}": spans.count(kind) for kind in ("assign", "access", "hex")},
+            "base_sha256": hashlib.sha256(spans.encode()).hexdigest(),
+            "spans": spans,
+        }
+        for doc_id, (_, spans) in enumerate(cases)
+    ]
+
+
 def test_source_mix(spark, data_dir, texts):
     rows, taken = records(queries.source_mix(spark, data_dir)), Counter()
     for row in rows:

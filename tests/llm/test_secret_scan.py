@@ -21,14 +21,14 @@ PIECES = [
 ]
 
 
-def base_secrets(text):
+def base_secrets(text, whole_match=False):
     searches = [
         ("assign", re.finditer(ASSIGN, text, re.I | re.A), 2, 6),
         ("access", re.finditer("AKIA[A-Z0-9]+", text), 0, 20),
         ("hex", re.finditer("[0-9a-f]+", text), 0, 24),
     ]
     found = [
-        {"kind": kind, "start": match.start(group), "end": match.end(group)}
+        {"kind": kind, "start": match.start(0 if whole_match else group), "end": match.end(group)}
         for kind, matches, group, least in searches
         for match in matches
         if len(match[group]) >= least

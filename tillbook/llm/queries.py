@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillbook.llm.mixing import cyclic_weights, plan_mix
 from tillbook.llm.packing import pack_documents
 from tillbook.llm.quality import score_quality
 from tillbook.llm.repeats import remove_repeats
-from tillbook.llm.secret_scan import BASE_RULES, find_secrets
+from tillbook.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from tillbook.llm.simhash import near_duplicate_groups
 from tillbook.llm.tokens import tokenizer_file
 from tillbook.llm.warc import read_archive, write_archive
@@ -49,7 +51,10 @@ FROM distances QUALIFY rank <= 10
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document: counts and a digest of the three base kinds, and all spans."""
+    """The secrets in each document: counts and a digest of the three base kinds, and all spans.
+
+    A base span is a whole match, so that of an assignment runs from its name to its value's end.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
@@ -59,7 +64,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(spans, ",")
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(datasets.documents(spark, data_dir)).select(
+    rules = [*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES]
+    return find_secrets(datasets.documents(spark, data_dir), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -26,13 +26,15 @@ class Rule:
     """A pattern over UTF-8 bytes whose ``group`` is a secret if it has ``min_length`` bytes.
 
     Matches are taken leftmost first and do not overlap. One that is too short is dropped, but
-    still uses up its text.
+    still uses up its text. The span is that of the group, or with ``whole_match`` that of the whole
+    match, such as a value together with its name.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 # Values assigned to telling names, cloud access key ids and long hexadecimal keys.
@@ -142,7 +144,7 @@ def _confirm(
             continue
         start, end = match.span(rule.group)
         if end - start >= rule.min_length:
-            yield row, start, end
+            yield row, *(match.span() if rule.whole_match else (start, end))
         candidate = starts.searchsorted(offsets[row] + match.end())
 
 
