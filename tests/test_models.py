@@ -12,6 +12,7 @@ from tillbook.models import anomalies, demand, recommendations, repeat_purchase,
 from tillbook.models.holdout import cutoff_date
 from tillbook.operators.quality import valid_rows
 from tillbook.queries import models
+from tillbook.session import temporary_settings
 from tillbook.sources.datasets import order_facts, order_feed
 
 
@@ -153,6 +154,28 @@ def test_suggestions_equal_scoring_every_product(spark, awkward_dir, either_size
     assert values(found, "customer_id", "position", "product_id") == expected
 
 
+@pytest.mark.parametrize("tasks_per_core", [2, 6])
+def test_a_task_scores_no_more_customers_when_the_history_grows(spark, tasks_per_core):
+    customers = 100 * tasks_per_core * spark.sparkContext.defaultParallelism
+    history = spark.range(4 * customers).selectExpr(
+        "concat('C', id div 4) AS customer_id",
+        "concat('P', id % 37) AS product_id",
+        "concat('K', id % 37 % 3) AS category",
+    )
+    expected = values(recommendations.recommend_products(history))
+    settings = spark.conf.getAll
+
+    with temporary_settings(spark, {"spark.tillbook.recommendationTaskOrders": "400"}):
+        found = recommendations.recommend_products(history)
+
+    assert values(found) == expected and len(expected) == 5 * customers
+    assert spark.conf.getAll == settings
+    # Each scoring task writes one file.
+    assert len(found.inputFiles()) == customers // 100
+    by_task = found.withColumn("file", F.input_file_name()).groupBy("file")
+    assert max(values(by_task.agg(F.count_distinct("customer_id").alias("n")), "n")) < 200
+
+
 def test_slipped_decimal_points_rank_near_the_top_of_the_sample_feed(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     feed = valid_rows(order_feed(spark, data_dir))
